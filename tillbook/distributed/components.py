@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
     while not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_merge_ends(edges, merges[-1]))
     if not merges:
         return edges.select("node", F.col("neighbour").alias("component"))
 
@@ -53,7 +53,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for _ in edges.columns:
         edges = lookup(edges, merge, ["node"], "inner", spread_by=["neighbour"]).select(
             F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import stack
 from tillbook.distributed.scratch import materialize
 
 LINE_BLOCK_BITS = 14
@@ -26,28 +27,33 @@ def running(
     order: Order,
     aggregate: Aggregate = F.sum,
 ) -> DataFrame:
-    """Add ``output``: the sum, minimum or maximum of ``value`` up to each row of its group.
+    """Set ``output`` to the sum, minimum or maximum of ``value`` up to each row of its group.
 
     The pieces are Spark's range partitions, which are even however skewed the groups are. Their
     bounds come from a sample, so they are written out before being read twice.
     """
     sliced = materialize(
-        rows.withColumns({"_value": value, "_group": F.struct(F.lit(0), *group)})
+        rows.withColumn(output, value)
         .repartitionByRange(*group, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
-    earlier_slices = (
-        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seeds = (
-        sliced.groupBy("_group", "_slice")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumn("_value", aggregate("_value").over(earlier_slices))
-        .where(F.col("_value").isNotNull())
-        .select("_slice", "_value", *[F.col("_group")[name].alias(name) for name in group])
-    )
-    result = _run_from_seeds(sliced, seeds, output, ["_slice", *group], order, aggregate)
-    return result.drop("_group", "_slice")
+    piece = ["_slice", *group]
+    slices = max(len(sliced.inputFiles()), 1)
+    seeds = sliced.limit(0)
+    if slices > 1:
+        earlier = (
+            Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        )
+        # Rows without a value, which may be nearly all, only tell which pieces there are.
+        seeds = (
+            stack(sliced.dropna(subset=output), sliced.select(*piece).distinct())
+            .groupBy(*piece)
+            .agg(aggregate(output).alias(output))
+            .withColumn(output, aggregate(output).over(earlier))
+            .dropna(subset=output)
+        )
+    seeded = _with_seeds(sliced, seeds).repartitionById(slices, "_slice")
+    return _accumulate(seeded, output, piece, order, aggregate).drop("_slice")
 
 
 def number_rows(rows: DataFrame, output: str, group: Sequence[str], order: Order) -> DataFrame:
@@ -69,32 +75,27 @@ def running_line_total(
     """
     block_order = [*order, "source_file", "_block"]
     block = [*group, *block_order]
-    blocked = lines.withColumns({"_value": value, "_block": line_block()})
-    totals = blocked.groupBy(*block).agg(F.sum("_value").alias("_total"))
-    seeds = running(totals, "_through", F.col("_total"), group, block_order).select(
-        *block,
-        (F.col("_through").cast(totals.schema["_total"].dataType) - F.col("_total")).alias("_value"),
-    )
-    return _run_from_seeds(blocked, seeds, output, block, ["line_no"], F.sum).drop("_block")
+    blocked = lines.withColumns({output: value, "_block": line_block()})
+    totals = blocked.groupBy(*block).agg(F.sum(output).alias("_total"))
+    own, total_type = F.col("_total"), totals.schema["_total"].dataType
+    # A sum of sums has the widest decimal type, from which subtracting would cost a decimal place.
+    before = (F.col(output).cast(total_type) - own).cast(total_type)
+    seeds = running(totals, output, own, group, block_order).select(*block, before.alias(output))
+    seeded = _with_seeds(blocked, seeds)
+    return _accumulate(seeded, output, block, ["line_no"], F.sum).drop("_block")
 
 
-def _run_from_seeds(
-    rows: DataFrame,
-    seeds: DataFrame,
-    output: str,
-    piece: Sequence[str],
-    order: Order,
-    aggregate: Aggregate,
+def _with_seeds(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    return stack(rows, seeds.withColumn("_is_seed", F.lit(True)))
+
+
+def _accumulate(
+    seeded: DataFrame, output: str, piece: Sequence[str], order: Order, aggregate: Aggregate
 ) -> DataFrame:
     seed_first = (
         Window.partitionBy(*piece)
-        .orderBy(F.desc("_is_seed"), *order)
+        .orderBy(F.desc_nulls_last("_is_seed"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        rows.withColumn("_is_seed", F.lit(False))
-        .unionByName(seeds.withColumn("_is_seed", F.lit(True)), allowMissingColumns=True)
-        .withColumn(output, aggregate("_value").over(seed_first))
-        .where(~F.col("_is_seed"))
-        .drop("_is_seed", "_value")
-    )
+    accumulated = seeded.withColumn(output, aggregate(output).over(seed_first))
+    return accumulated.where(F.col("_is_seed").isNull()).drop("_is_seed")

@@ -13,7 +13,8 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 def quote_field(text: Column) -> Column:
     """The text as a field: quoted only if it holds a comma, a quote or a line break."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    needs_quotes = F.greatest(*[text.contains(special) for special in ',"\r\n'])
+    return F.when(needs_quotes, quoted).otherwise(text)
 
 
 def join_fields(*fields: Column) -> Column:
@@ -41,7 +42,5 @@ def count_quotes(text: Column) -> Column:
 def is_well_formed(line: Column, starts_in_quotes: Column, ends_in_quotes: Column) -> Column:
     """Whether a line of a file, which may begin or end within a quoted field, is valid CSV."""
     completed = F.concat_ws("", F.when(starts_in_quotes, '"'), line, F.when(ends_in_quotes, '"'))
-    return F.is_valid_utf8(line) & (
-        ~(completed.contains('"') | line.contains("\r"))
-        | completed.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    )
+    is_plain = ~(line.contains('"') | line.contains("\r"))
+    return is_plain | completed.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillbook.schemas import CENTS, MONEY, MONEY_TOTAL
 
@@ -46,6 +47,8 @@ def ratio(part: Column, whole: Column) -> Column:
 
 def money_text(amount: Column) -> Column:
     """The exact amount with the fewest of two to four decimals, like ``0.50`` or ``1200.125``."""
-    text = amount.cast(MONEY).cast("string")
-    spare_zeros = F.when(text.endswith("00"), 2).when(text.endswith("0"), 1).otherwise(0)
-    return F.left(text, F.length(text) - spare_zeros)
+    text = F.when(amount == 0, "0.00")
+    for decimals in (2, 3):
+        shorter = amount.cast(DecimalType(MONEY.precision, decimals))
+        text = text.when(shorter == amount, shorter.cast("string"))
+    return text.otherwise(amount.cast("string"))

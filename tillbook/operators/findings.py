@@ -37,20 +37,19 @@ def reconcile_days(sales: DataFrame) -> DataFrame:
 
 
 def collect_findings(
-    invalid: DataFrame, deliveries: DataFrame, uncoded_items: DataFrame
+    invalid: DataFrame, deliveries: DataFrame, uncoded_items: DataFrame, uncoded_sites: DataFrame
 ) -> DataFrame:
     """One row per finding and batch.
 
-    ``deliveries`` are judged and have their ``net`` and ``site_id``. Those that are held back are
-    not examined for balance or codes, since they will have to be sent again anyway.
+    ``deliveries`` are vetted and have their ``net``. Those that are held back are not examined
+    for balance, since they will have to be sent again anyway.
     """
     postable = deliveries.where(~is_held())
     mixed_files = deliveries.select(*BATCH_FILE, "site_count").dropna().distinct()
     contested_days = deliveries.select(*BATCH_DAY, "file_count").dropna().distinct()
-    uncoded_sites = postable.where(F.col("site_id").isNull()).select("batch_id", "site").distinct()
 
     lacking = F.concat_ws(
-        " and no ", F.when(F.isnull("site"), "site"), F.when(F.isnull("end_date"), "date")
+        " and no ", F.when(F.isnull("site"), "site"), F.when(F.isnull("business_date"), "date")
     )
     day = F.col("business_date").cast("string")
     kinds = [

@@ -2,7 +2,7 @@
 
 A *delivery* is what one file says about one site-day. Both checks between files are decided on
 deliveries, which are far fewer than lines, and only the few that fail are joined back to the lines.
-All functions expect a ``batch_id`` column and judge each batch on its own.
+All functions expect a ``batch_id`` column and check each batch on its own.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +22,12 @@ BATCH_DAY = ("batch_id", *SITE_DAY)
 DELIVERY = (*BATCH_FILE, *SITE_DAY)
 
 
-def judge_deliveries(deliveries: DataFrame, one_site_per_file: bool = True) -> DataFrame:
+def check_deliveries(deliveries: DataFrame, one_site_per_file: bool = True) -> DataFrame:
     """Add the ``reason`` for holding each delivery back, or null if it may post.
 
     ``site_count`` is set where the file names several sites, and ``file_count`` where the day comes
-    in several files, of which no one can tell the right one. ``deliveries`` is read three times.
+    in several files, of which no one can tell the right one. ``deliveries`` may hold several rows
+    per delivery, and is read three times.
     """
     mixed_files = (
         deliveries.groupBy(*BATCH_FILE)
@@ -35,45 +36,39 @@ def judge_deliveries(deliveries: DataFrame, one_site_per_file: bool = True) -> D
     )
     contested_days = (
         deliveries.groupBy(*BATCH_DAY)
-        .agg(F.count("*").alias("file_count"))
+        .agg(F.count_distinct("source_file").alias("file_count"))
         .where(F.col("file_count") > 1)
     )
-    judged = lookup(deliveries, mixed_files, BATCH_FILE, spread_by=SITE_DAY)
-    judged = lookup(judged, contested_days, BATCH_DAY, spread_by=["source_file"])
+    vetted = lookup(deliveries, mixed_files, BATCH_FILE, spread_by=SITE_DAY)
+    vetted = lookup(vetted, contested_days, BATCH_DAY, spread_by=["source_file"])
     reason = F.when(F.col("site_count").isNotNull(), MULTIPLE_SITES).when(
         F.col("file_count").isNotNull(), MULTIPLE_FILES
     )
-    return judged.withColumn("reason", reason)
+    return vetted.withColumn("reason", reason)
 
 
 def is_held() -> Column:
     return F.col("reason").isNotNull()
 
 
-def mark_final(judged: DataFrame) -> DataFrame:
+def mark_final(vetted: DataFrame) -> DataFrame:
     """Add ``is_final``: whether a delivery may post and no later batch posts its day again."""
     # A day has one postable delivery per batch at most. Held ones have no such bound, so they are
     # kept out of its window.
     rivals = Window.partitionBy(*SITE_DAY, F.when(is_held(), F.col("source_file")))
     is_last = F.col("batch_id") == F.max("batch_id").over(rivals)
-    return judged.withColumn("is_final", ~is_held() & is_last)
+    return vetted.withColumn("is_final", ~is_held() & is_last)
 
 
 def held_lines(sales: DataFrame, one_site_per_file: bool = True) -> DataFrame:
     """The lines that carry money but must not post, unchanged, each with its ``reason``."""
     lines = valid_lines(sales)
-    held = lookup(lines, _held_deliveries(lines, one_site_per_file), DELIVERY, "inner")
+    reasons = vetted_deliveries(lines, one_site_per_file).where(is_held())
+    held = lookup(lines, reasons.select(*DELIVERY, "reason"), DELIVERY, "inner")
     invalid = invalid_lines(sales).withColumn("reason", F.lit(INVALID_ROW))
     return invalid.unionByName(held.drop("business_date"))
 
 
-def postable_lines(sales: DataFrame, one_site_per_file: bool = True) -> DataFrame:
-    """The valid lines that are not held back."""
-    lines = valid_lines(sales)
-    return lookup(lines, _held_deliveries(lines, one_site_per_file), DELIVERY, "anti")
-
-
-def _held_deliveries(lines: DataFrame, one_site_per_file: bool) -> DataFrame:
-    deliveries = materialize(lines.select(*DELIVERY).distinct())
-    judged = judge_deliveries(deliveries, one_site_per_file)
-    return judged.where(is_held()).select(*DELIVERY, "reason")
+def vetted_deliveries(lines: DataFrame, one_site_per_file: bool = True) -> DataFrame:
+    """The deliveries of valid ``lines``, after ``check_deliveries``."""
+    return check_deliveries(materialize(lines.select(*DELIVERY).distinct()), one_site_per_file)

@@ -7,7 +7,7 @@ an edit that is logged twice counts once. Kinds other than ``set`` and ``delete`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup
+from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.running import running
 from tillbook.functions.names import clean_code
 from tillbook.operators.cleaning import drop_empty_amounts
@@ -58,12 +58,11 @@ def code_lines_as_of(sales: DataFrame, item_map: DataFrame, edits: DataFrame) ->
     changes = _effective(edits).select(
         "item_name", F.col("edited_at").alias("moment"), _edit().alias("edit")
     )
-    # Edits have no file, which sorts them before the lines of the same moment.
-    timeline = lines.unionByName(changes, allowMissingColumns=True)
-    timeline = running(
-        timeline, "in_force", F.col("edit"), ["item_name"], ["moment", *LINE_KEY], F.max
-    )
-    edit = F.col("in_force")
+    # Edits have no turn, which sorts them before the lines of the same moment. Among themselves
+    # those lines may take any order, as long as a crowd of them can be split.
+    timeline = stack(lines.withColumn("turn", F.hash(*LINE_KEY)), changes)
+    edit = F.col("edit")
+    timeline = running(timeline, "edit", edit, ["item_name"], ["moment", "turn"], F.max)
 
     def as_of(column: str) -> Column:
         return F.when(edit.isNull(), F.col(column)).when(edit["edit_kind"] == SET, edit[column])

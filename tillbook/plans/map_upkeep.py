@@ -19,16 +19,18 @@ def register_names(
     table: KeyedTable, kind: MapKind, rows: DataFrame, first_seen: str | None = None
 ) -> None:
     """Append the names in ``rows`` that the map lacks, for the bookkeepers to code."""
+    table.recover()
     with scratch_scope(table.spark):
         table.append(placeholder_rows(rows, table.read(), kind, first_seen))
 
 
 def apply_map_edits(item_map: KeyedTable, edits: DataFrame) -> None:
     """Update, insert and delete items as the edit log says. Applying it again changes nothing."""
+    item_map.recover()
     with scratch_scope(item_map.spark):
         deciding = materialize(last_edits(edits))
         deleted = deciding.where(F.col("edit_kind") == DELETE)
-        item_map.replace(materialize(edited_rows(item_map.read(), deciding)), dropped=deleted)
+        item_map.replace(edited_rows(item_map.read(), deciding), dropped=deleted)
 
 
 def recode_journal(ledger: Ledger, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
@@ -38,6 +40,7 @@ def recode_journal(ledger: Ledger, rules: PostingRules = DEFAULT_RULES) -> DataF
     the reclassifications are what a ledger that already holds those months has to book.
     """
     spark = ledger.spark
+    ledger.recover()
     maps = ledger.item_map.read(), ledger.site_map.read()
     recoding = Recoding.of(ledger.journal.read(), *maps, rules)
     report, changed = run_together(

@@ -36,4 +36,4 @@ def _record(scores: DataFrame, ledger: Ledger, batch_id: str) -> None:
     logger.info("%s: %s", batch_id, metrics)
     values = F.array(*[F.lit(value).cast("double") for value in metrics.values()])
     named = F.explode(F.map_from_arrays(F.lit(list(metrics)), values)).alias("metric", "value")
-    ledger.model_scores.store(ledger.model_scores.batch(batch_id).select(named), batch_id)
+    ledger.model_scores.store(ledger.spark.range(1, numPartitions=1).select(named), batch_id)

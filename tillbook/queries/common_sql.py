@@ -26,7 +26,7 @@ def off_by_message(amount: str) -> str:
     return f"strftime(business_date, '%-m-%-d-%y') || ' - off by $' || CAST({amount} AS VARCHAR)"
 
 
-def judged(batch: str = "1") -> str:
+def vetted(batch: str = "1") -> str:
     """The valid lines, with whether their file is ``mixed`` and their day ``contested``."""
     return f"""
     SELECT *,
@@ -105,8 +105,8 @@ sites AS (
   SELECT site, row_no, {code("site_id")} AS site_id
   FROM site_map WHERE site IS NOT NULL
   QUALIFY row_no = min(row_no) OVER (PARTITION BY site)),
-judged AS ({judged()}),
-posted AS (SELECT * FROM judged WHERE NOT mixed AND NOT contested),
+vetted AS ({vetted()}),
+posted AS (SELECT * FROM vetted WHERE NOT mixed AND NOT contested),
 imbalances AS (
   SELECT site, business_date, sum(amount) AS net, {cents("sum(amount)")} AS off_by
   FROM valid GROUP BY site, business_date HAVING off_by <> 0),

@@ -4,7 +4,7 @@ from tillbook.queries.common_sql import WITH_INPUTS, total
 
 CHECK_SINGLE_SITE = f"""{WITH_INPUTS}
 SELECT source_file, count(DISTINCT site) AS site_count, list_sort(list(DISTINCT site)) AS sites
-FROM judged WHERE mixed GROUP BY source_file"""
+FROM vetted WHERE mixed GROUP BY source_file"""
 
 CHECK_SINGLE_SOURCE = f"""{WITH_INPUTS}
 SELECT site, business_date, source_file,
@@ -12,14 +12,14 @@ SELECT site, business_date, source_file,
        row_number() OVER (
          PARTITION BY site, business_date ORDER BY max(received_at), source_file) AS version,
        max(received_at) AS received_at, count(*) AS line_count, {total("amount")} AS net
-FROM judged WHERE contested GROUP BY site, business_date, source_file"""
+FROM vetted WHERE contested GROUP BY site, business_date, source_file"""
 
 FILE_CONTROL_TOTALS = f"""{WITH_INPUTS},
 fates AS (
   SELECT l.source_file, l.amount,
          CASE WHEN coalesce(l.amount, 0) = 0 THEN 'empty' WHEN j.site IS NULL THEN 'invalid'
               WHEN j.mixed OR j.contested THEN 'held' ELSE 'posted' END AS fate
-  FROM sales_lines l LEFT JOIN judged j USING (source_file, line_no))
+  FROM sales_lines l LEFT JOIN vetted j USING (source_file, line_no))
 SELECT source_file, count(*) AS lines_read,
        count(*) FILTER (WHERE fate = 'empty') AS empty_lines,
        count(*) FILTER (WHERE fate = 'invalid') AS invalid_lines,
@@ -42,7 +42,7 @@ SELECT source_file,
 FROM contents QUALIFY group_size > 1"""
 
 GROUP_OVERLAPPING_FILES = f"""{WITH_INPUTS},
-shared AS (SELECT DISTINCT site, business_date, source_file FROM judged WHERE contested),
+shared AS (SELECT DISTINCT site, business_date, source_file FROM vetted WHERE contested),
 links AS (
   SELECT DISTINCT a.source_file, b.source_file AS other
   FROM shared a JOIN shared b USING (site, business_date)),

@@ -32,7 +32,7 @@ def validate_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sales workbook can be posted, and if not, why."""
     folder = sales_workbooks(Dataset(spark, data_dir))
     scan = intake.read_sales_folder(folder, new_ledger(spark), BATCH_ID)
-    return scan.verdicts.select("file_path", "status", "first_bad_row")
+    return scan.outcomes.select("file_path", "status", "first_bad_row")
 
 
 def scan_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

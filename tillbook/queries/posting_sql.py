@@ -8,7 +8,7 @@ from tillbook.queries.common_sql import (
     WITH_INPUTS,
     cents,
     journal_of,
-    judged,
+    vetted,
     off_by_message,
     summary_of,
 )
@@ -28,7 +28,7 @@ _WITH_BATCH = f"{WITH_INPUTS}, batch AS ({journal_of('posted')})"
 _WITH_NIGHTS = f"""{WITH_INPUTS},
 winning AS (
   SELECT *, CAST(received_at AS DATE) AS batch_date
-  FROM ({judged("CAST(received_at AS DATE)")})
+  FROM ({vetted("CAST(received_at AS DATE)")})
   WHERE NOT mixed AND NOT contested
   QUALIFY batch_date = max(batch_date) OVER (PARTITION BY site, business_date)),
 store AS (
@@ -53,7 +53,7 @@ FROM sold WHERE site IS NULL OR end_date IS NULL
 UNION ALL
 SELECT source_file, line_no, site, end_date, item_name, amount,
        CASE WHEN mixed THEN 'multiple_sites' ELSE 'multiple_files' END
-FROM judged WHERE mixed OR contested"""
+FROM vetted WHERE mixed OR contested"""
 
 ASSEMBLE_JOURNAL = f"{_WITH_BATCH} SELECT * FROM batch"
 
@@ -79,12 +79,12 @@ FROM (
   UNION ALL BY NAME
   SELECT 'multiple_sites' AS kind, source_file,
          'Number of Sites Error: ' || count(DISTINCT site) || ' in ' || source_file AS message
-  FROM judged WHERE mixed GROUP BY source_file
+  FROM vetted WHERE mixed GROUP BY source_file
   UNION ALL BY NAME
   SELECT 'multiple_files' AS kind, site, business_date,
          'More than one file found: ' || count(DISTINCT source_file) || ' for ' || site || ' on '
            || CAST(business_date AS VARCHAR) AS message
-  FROM judged WHERE contested GROUP BY site, business_date
+  FROM vetted WHERE contested GROUP BY site, business_date
   UNION ALL BY NAME
   SELECT 'unbalanced_day' AS kind, site, business_date, {cents("sum(amount)")} AS off_by,
          {off_by_message("off_by")} AS message

@@ -73,8 +73,12 @@ def monetary_unit_sample(journal: DataFrame, start: Decimal, interval: Decimal)
     if interval <= 0:
         raise ValueError("the sampling interval must be positive")
 
+    # Whole numbers divide exactly, and much faster than decimals.
+    numerator, denominator = interval.as_integer_ratio()
+
     def points_up_to(amount: Column) -> Column:
-        whole_intervals = F.call_function("div", amount - F.lit(start), F.lit(interval))
+        past_start = ((amount - F.lit(start)) * denominator).cast("long")
+        whole_intervals = F.call_function("div", past_start, F.lit(numerator).cast("long"))
         return F.when(amount >= F.lit(start), whole_intervals + 1).otherwise(0)
 
     lines = journal.where(is_sales_line())

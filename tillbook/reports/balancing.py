@@ -47,9 +47,8 @@ def explain_imbalances(sales: DataFrame) -> DataFrame:
 
 def match_offsetting_days(imbalances: DataFrame, within_days: int = 7) -> DataFrame:
     """The pairs of nearby days of one site whose ``imbalances`` cancel: sales on a wrong date."""
-    following = (
-        Window.partitionBy("site").orderBy(F.unix_date("business_date")).rangeBetween(1, within_days)
-    )
+    by_date = Window.partitionBy("site").orderBy(F.unix_date("business_date"))
+    following = by_date.rangeBetween(1, within_days)
     later_days = F.collect_list(F.struct("business_date", "amount")).over(following)
     first_date, second_date = F.col("business_date"), F.col("later.business_date")
     return (

@@ -7,7 +7,7 @@ from tillbook.distributed.joins import lookup
 from tillbook.distributed.scratch import materialize
 from tillbook.functions.money import credit, debit, to_cents, total
 from tillbook.operators.cleaning import as_one_batch, assign_period, valid_lines
-from tillbook.operators.holdback import DELIVERY, is_held, judge_deliveries
+from tillbook.operators.holdback import is_held, vetted_deliveries
 from tillbook.operators.journal import build_journal
 from tillbook.operators.recoding import changed_totals
 from tillbook.operators.summary import ACCOUNT_SECTION, TENDER_SECTION, summary_section
@@ -58,8 +58,7 @@ def correction_deltas(
 ) -> DataFrame:
     """What posting ``sales`` as one batch would change in days already stored, per account."""
     lines = valid_lines(as_one_batch(sales))
-    deliveries = materialize(lines.select(*DELIVERY).distinct())
-    posted = judge_deliveries(deliveries, rules.one_site_per_file).where(~is_held())
+    posted = vetted_deliveries(lines, rules.one_site_per_file).where(~is_held())
     stored_days = journal.select(*SITE_DAY).distinct()
     corrected = materialize(posted.select(*SITE_DAY).join(stored_days, list(SITE_DAY), "semi"))
 

@@ -76,12 +76,12 @@ def propose_correcting_entries(
         _clue(days, F.when(is_small, "till_difference").otherwise("unexplained")),
     )
     strength = F.array_position(F.lit(list(CAUSES)), F.col("cause")).alias("strength")
-    verdicts = materialize(
+    outcomes = materialize(
         clues.groupBy(*SITE_DAY, "off_by")
         .agg(F.min(F.struct(strength, "cause", *_EVIDENCE, *_OTHER_DAY)).alias("best"))
         .select(*SITE_DAY, "off_by", "best.*")
     )
-    return _book(_drafts(verdicts, lines), item_map, site_map, policy)
+    return _book(_drafts(outcomes, lines), item_map, site_map, policy)
 
 
 def _clue(rows: DataFrame, cause: Column) -> DataFrame:
@@ -161,9 +161,9 @@ def _lost_lines(journal: DataFrame, days: DataFrame, lines: DataFrame) -> DataFr
     return _clue(lookup(stored, still_there, alike, "anti", match_nulls=True), F.lit("lost_line"))
 
 
-def _drafts(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
+def _drafts(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
     is_resent = F.col("cause") == "resent_day"
-    resent = verdicts.where(is_resent).select(
+    resent = outcomes.where(is_resent).select(
         *SITE_DAY, "cause", F.col("source_file").alias("newest_file")
     )
     reversals = (
@@ -174,7 +174,7 @@ def _drafts(verdicts: DataFrame, lines: DataFrame) -> DataFrame:
         .agg((-total("amount")).alias("amount"))
         .where(F.col("amount") != 0)
     )
-    others = verdicts.where(~is_resent).withColumn("amount", (-F.col("off_by")).cast(MONEY_TOTAL))
+    others = outcomes.where(~is_resent).withColumn("amount", (-F.col("off_by")).cast(MONEY_TOTAL))
     return stack(others, reversals)
 
 

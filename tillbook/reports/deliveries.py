@@ -11,7 +11,7 @@ from tillbook.distributed.running import number_rows
 from tillbook.distributed.scratch import materialize
 from tillbook.functions.money import debit_and_credit_totals, total
 from tillbook.operators import cleaning
-from tillbook.operators.holdback import BATCH_FILE, is_held, judge_deliveries
+from tillbook.operators.holdback import BATCH_FILE, check_deliveries, is_held
 from tillbook.schemas import SITE_DAY, SITE_MONTH
 
 
@@ -50,7 +50,7 @@ def days_in_several_files(sales: DataFrame) -> DataFrame:
 
 
 def file_control_totals(sales: DataFrame, one_site_per_file: bool = True) -> DataFrame:
-    """What becomes of every line and all the money of each file when ``sales`` post as one batch."""
+    """What becomes of the lines and the money of each file when ``sales`` post as one batch."""
     is_valid = cleaning.has_amount() & cleaning.has_site_and_date()
     # Empty and invalid lines get a null site-day, which takes part in neither check.
     site_day = [F.when(is_valid, F.col(column)).alias(column) for column in SITE_DAY]
@@ -70,7 +70,7 @@ def file_control_totals(sales: DataFrame, one_site_per_file: bool = True) -> Dat
         for name in ("empty", "invalid", "held", "posted")
     ]
     return (
-        judge_deliveries(groups, one_site_per_file)
+        check_deliveries(groups, one_site_per_file)
         .groupBy("source_file")
         .agg(
             F.sum("lines").alias("lines_read"),
@@ -130,7 +130,8 @@ def overlapping_file_groups(sales: DataFrame) -> DataFrame:
 
     A day links each of its files to its first file only, never to each other.
     """
-    deliveries = materialize(cleaning.valid_lines(sales).select(*SITE_DAY, "source_file").distinct())
+    lines = cleaning.valid_lines(sales)
+    deliveries = materialize(lines.select(*SITE_DAY, "source_file").distinct())
     contested = materialize(
         deliveries.groupBy(*SITE_DAY)
         .agg(F.min("source_file").alias("neighbour"), F.count("*").alias("files"))

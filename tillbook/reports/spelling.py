@@ -116,11 +116,12 @@ def _single_edit_links(forms: DataFrame) -> DataFrame:
     of them is enough. Digests first discard the many patterns that only one form has.
     """
     node, cut, width = F.col("node"), F.col("cut"), F.col("width")
+    head, tail = F.left(node, cut), F.substr(node, cut + width + 1)
     patterns = (
         forms.withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(node))))
         .where(cut + width <= F.length(node))
-        .select(node, F.left(node, cut).alias("head"), F.substr(node, cut + width + 1).alias("tail"))
+        .select(node, head.alias("head"), tail.alias("tail"))
         .withColumn("digest", F.xxhash64("head", "tail"))
     )
     repeated = patterns.groupBy("digest").count().where(F.col("count") > 1).select("digest")

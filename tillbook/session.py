@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One posting run compiles more than the default 100 classes, so later runs would start cold.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RUNTIME_SETTINGS = {
     # Till exports are tiny. A lower cost per file packs more of them into each task.
     "spark.sql.files.openCostInBytes": "512k",
@@ -12,6 +20,8 @@ RUNTIME_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merge a busy site's arrivals into sessions before the shuffle rather than after it.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -22,7 +32,7 @@ def build_session(
     builder = SparkSession.builder.appName("tillbook")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

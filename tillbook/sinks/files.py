@@ -10,17 +10,22 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import filesystem
+from tillbook.sources.folder import UNFINISHED_SUFFIX
 
 
-def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
-    """Write one file per ``file_path``, made of its chunks' ``content`` in the given order.
+def write_files(
+    chunks: DataFrame, folder: str, per: Sequence[str] = ("file_path",), order: Sequence[str] = ()
+) -> None:
+    """Write one file ``per`` group, from the ``content`` of its chunks in the given order.
 
-    A file is written under a hidden name and then renamed. Readers therefore never see half of
-    one, and a task that is retried merely writes the same bytes again.
+    Only the first chunk of a file needs to carry its ``file_path``. A file is written under a
+    hidden name and then renamed, so readers never see half of one, and a task that is retried
+    merely writes the same bytes again.
     """
     spark = chunks.sparkSession
     filesystem.make_folder(spark, folder)
@@ -28,22 +33,21 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> No
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = filesystem.arrow_path(root)
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
-        for file_path, file_rows in itertools.groupby(rows, key=lambda row: row[0]):
+        for file_path, runs in itertools.groupby(_runs_of_bytes(batches), key=lambda run: run[0]):
             if {"", ".", ".."} & set(file_path.split("/")):
                 raise ValueError(f"{file_path!r} is not a plain path within the folder")
             target = f"{base}/{file_path}"
-            unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
+            unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
             file_system.create_dir(posixpath.dirname(target))
             with file_system.open_output_stream(unfinished) as stream:
-                for _, content in file_rows:
-                    stream.write(content.as_buffer())
+                for _, content in runs:
+                    stream.write(content)
             file_system.move(unfinished, target)
         yield from ()
 
     (
-        chunks.repartition("file_path")
-        .sortWithinPartitions("file_path", *order)
+        chunks.repartition(*per)
+        .sortWithinPartitions(*per, *order)
         .select("file_path", F.col("content").cast("binary"))
         .mapInArrow(write, "file_path string")
         .write.format("noop")
@@ -55,3 +59,16 @@ def write_files(chunks: DataFrame, folder: str, order: Sequence[str] = ()) -> No
 def unpack_archive(archive: DataFrame, folder: str) -> None:
     """Restore a folder from a table with one row of ``file_path`` and ``file_bytes`` per file."""
     write_files(archive.select("file_path", F.col("file_bytes").alias("content")), folder)
+
+
+def _runs_of_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each file's path with its share of each batch, joined without a loop over the chunks."""
+    file_path = None
+    for batch in batches:
+        paths, contents = batch.columns
+        named = compute.indices_nonzero(paths.is_valid()).to_pylist()
+        bounds = sorted({0, *named, len(batch)})
+        runs = pa.ListArray.from_arrays(bounds, contents)
+        for start, run in zip(bounds, compute.binary_join(runs, pa.scalar(b"", contents.type))):
+            file_path = paths[start].as_py() if paths[start].is_valid else file_path
+            yield file_path, run.as_buffer()

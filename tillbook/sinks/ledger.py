@@ -77,6 +77,7 @@ class Ledger:
         journal: DataFrame | None = None,
     ) -> "Ledger":
         """Start from existing maps or an existing journal. Tables with rows are left alone."""
+        self.recover()
         given = {self.item_map: item_map, self.site_map: site_map, self.journal: journal}
         loads = [
             functools.partial(table.append, rows)
@@ -86,6 +87,11 @@ class Ledger:
         run_together(self.spark, *loads)
         return self
 
+    def recover(self) -> None:
+        """Undo any write that a crash cut off. Every job that writes starts with this."""
+        for table in (self.item_map, self.site_map, self.journal, self.summary):
+            table.recover()
+
     def read_journal(self) -> DataFrame:
         return self.journal.read().select(*JOURNAL.names)
 

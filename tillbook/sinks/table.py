@@ -1,7 +1,8 @@
 """Parquet tables in which all rows of a key are replaced together."""
 
-import functools
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import filesystem
-from tillbook.distributed.joins import lookup
+from tillbook.distributed.joins import lookup, stack
+from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.schemas import INT, schema_of
 
 BUCKET = "bucket"
@@ -51,12 +53,19 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
-        self._buckets_if_new = buckets
+        by_cluster = max(1, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
+        self._buckets_if_new = buckets or by_cluster
+        self._buckets_note = f"{self.path}/_buckets"
+        self._backup_note = f"{self.path}/_backup"
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
         return not self._top_folders()
 
+    def partition_values(self) -> set[str]:
+        """The values of the first partition column that have a folder."""
+        return set(self._top_folders())
+
     def read(self) -> DataFrame:
         """All rows. A table that was never written has none."""
         return self._scan().select(*self.layout.schema.names)
@@ -80,6 +89,7 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack become null."""
+        self.recover()
         self._write(self._conform(rows), "append")
 
     def replace(
@@ -87,32 +97,65 @@ class KeyedTable:
     ) -> None:
         """Let ``rows`` take the place of all stored rows with their keys or with ``dropped`` keys.
 
-        ``rows`` are scanned for their keys unless the caller already has them, with their
-        partition columns, as ``keys``.
+        A caller who has the keys of ``rows`` at hand, with their partition columns, passes them as
+        ``keys``. Otherwise ``rows`` go through a scratch table, because they are needed twice.
+        """
+        self.recover()
+        if self.is_empty():
+            self._write(self._conform(rows), "overwrite")
+            return
+        with scratch_scope(self.spark):
+            if keys is None:
+                keys = rows = materialize(rows)
+            changes = self._conform(keys).withColumn("_filled", F.lit(True))
+            if dropped is not None:
+                changes = stack(changes, self._conform(dropped).withColumn("_filled", F.lit(False)))
+            touched = self._partitions(changes, "_filled")
+            with self._backed_up(self._scan_partitions(touched)) as stored:
+                carried = self._rows_to_carry(stored, changes, touched)
+                self._write(stack(self._conform(rows), carried), "overwrite")
+
+    def recover(self) -> None:
+        """Put back the partitions of a ``replace`` that was cut off, so that it can be repeated.
+
+        A job that reads this table in order to write to it calls this first.
+        """
+        if backup := filesystem.read_note(self.spark, self._backup_note):
+            self._write(self._read_folders([f"{backup}/rows"]), "overwrite")
+            filesystem.write_note(self.spark, self._backup_note, "")
+
+    @contextmanager
+    def _backed_up(self, stored: DataFrame) -> Iterator[DataFrame]:
+        """Keep a copy of ``stored`` until the block has succeeded.
+
+        Spark swaps a partition in two steps, and a crash between them would lose the rows of all
+        the other keys in it.
         """
-        rows = self._conform(rows)
-        changes = (rows if keys is None else self._conform(keys)).withColumn("_filled", F.lit(True))
-        if dropped is not None:
-            changes = changes.unionByName(self._conform(dropped).withColumn("_filled", F.lit(False)))
-        if not self.is_empty():
-            rows = rows.unionByName(self._rows_to_carry(changes))
-        self._write(rows, "overwrite")
-
-    def _rows_to_carry(self, changes: DataFrame) -> DataFrame:
-        """What the partitions with changes must hold besides the new rows."""
+        backup = f"_backup-{uuid.uuid4().hex}"
+        stored.write.parquet(f"{self.path}/{backup}/rows")
+        filesystem.write_note(self.spark, self._backup_note, backup)
+        yield self._read_folders([f"{backup}/rows"])
+        filesystem.write_note(self.spark, self._backup_note, "")
+        file_system, own_folder = filesystem.hadoop_path(self.spark, f"{self.path}/{backup}")
+        file_system.delete(own_folder, True)
+
+    def _rows_to_carry(
+        self, stored: DataFrame, changes: DataFrame, touched: list[Row]
+    ) -> DataFrame:
+        """What the ``touched`` partitions must hold besides the new rows."""
         layout = self.layout
-        touched = self._partitions(changes, "_filled")
-        stored = self._scan_partitions(touched)
         changed_keys = changes.select(*layout.key).distinct()
-        kept = lookup(stored, changed_keys, layout.key, "anti", spread_by=layout.sort_by)
+        kept = lookup(
+            stored, changed_keys, layout.key, "anti", spread_by=layout.sort_by, match_nulls=True
+        )
 
         filled = [partition for partition in touched if partition["_filled"]]
         if len(filled) == len(touched):
             return kept
         # Spark leaves a partition as it is when there is nothing to write to it. One blank row,
         # which no read returns, makes it replace a partition that may have lost all its rows.
-        blanks = stored.where(~self._is_in(filled)).select(*layout.partition_by).distinct()
-        return kept.unionByName(blanks, allowMissingColumns=True)
+        blanks = stored.select(*layout.partition_by).distinct().where(~self._is_in(filled))
+        return stack(kept, blanks)
 
     def _partitions(self, rows: DataFrame, *flags: str) -> list[Row]:
         """One entry per folder, so the calendar and the number of buckets bound this list."""
@@ -128,20 +171,22 @@ class KeyedTable:
 
     def _scan(self, top_values: Collection | None = None) -> DataFrame:
         folders = self._top_folders()
-        if top_values is not None:
-            wanted = {str(value) for value in top_values}
-            folders = [name for name in folders if unquote(name.partition("=")[2]) in wanted]
-        if not folders:
+        wanted = folders.keys() if top_values is None else folders.keys() & map(str, top_values)
+        if not wanted:
             return self._conform(self.spark.range(0).limit(0))
-        reader = self.spark.read.schema(schema_of(self.layout.schema, **{BUCKET: INT}))
-        paths = [filesystem.literal_glob(f"{self.path}/{name}") for name in folders]
-        rows = reader.option("basePath", self.path).parquet(*paths)
+        rows = self._read_folders([folders[value] for value in sorted(wanted)], basePath=self.path)
         return rows.where(F.col(self.layout.required).isNotNull())
 
-    def _top_folders(self) -> list[str]:
+    def _read_folders(self, names: list[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(schema_of(self.layout.schema, **{BUCKET: INT}))
+        paths = [filesystem.literal_glob(f"{self.path}/{name}") for name in names]
+        return reader.options(**options).parquet(*paths)
+
+    def _top_folders(self) -> dict[str, str]:
+        """The name of each folder of the first partition column, by its value."""
         prefix = f"{self.layout.partition_by[0]}="
         names = filesystem.child_names(self.spark, self.path)
-        return [name for name in names if name.startswith(prefix)]
+        return {unquote(name[len(prefix) :]): name for name in names if name.startswith(prefix)}
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -154,21 +199,14 @@ class KeyedTable:
         return rows.select(*columns).withColumn(BUCKET, self._bucket(F.col(self.layout.bucket_by)))
 
     def _bucket(self, value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(self._buckets)).cast(INT)
+        return F.pmod(F.xxhash64(value), F.lit(self._buckets())).cast(INT)
 
-    @functools.cached_property
     def _buckets(self) -> int:
-        recorded = filesystem.read_note(self.spark, self._buckets_note)
-        by_cluster = max(1, self.spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
-        return int(recorded or self._buckets_if_new or by_cluster)
-
-    @property
-    def _buckets_note(self) -> str:
-        return f"{self.path}/_buckets"
+        return int(filesystem.read_note(self.spark, self._buckets_note) or self._buckets_if_new)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         if self.is_empty():
-            filesystem.write_note(self.spark, self._buckets_note, str(self._buckets))
+            filesystem.write_note(self.spark, self._buckets_note, str(self._buckets()))
         partition_by = self.layout.partition_by
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         (
@@ -184,22 +222,21 @@ class KeyedTable:
 class BatchTable(KeyedTable):
     """A table with one partition per ``batch_id``. Storing a batch again replaces it whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, sort_by: tuple[str, ...]):
-        layout = Layout(schema, ("batch_id",), ("batch_id", BUCKET), "batch_id", sort_by, sort_by[0])
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, sort_by: tuple[str, ...]
+    ):
+        key = ("batch_id",)
+        layout = Layout(schema, key, (*key, BUCKET), "batch_id", sort_by, required=sort_by[0])
         super().__init__(spark, path, layout, buckets=1)
 
-    def batch(self, batch_id: str) -> DataFrame:
-        """A list of batches that holds just this one."""
-        return self.spark.range(1, numPartitions=1).select(F.lit(batch_id).alias("batch_id"))
-
     def store(self, rows: DataFrame, batch_id: str) -> None:
         """Make ``rows``, even if there are none, the content of one batch."""
-        self.store_batches(rows.withColumn("batch_id", F.lit(batch_id)), self.batch(batch_id))
+        self.store_batches(rows.withColumn("batch_id", F.lit(batch_id)), [batch_id])
 
-    def store_batches(self, rows: DataFrame, batches: DataFrame) -> None:
-        """Make ``rows`` the content of the ``batches``, each row under its own ``batch_id``."""
-        if not self.is_empty():
+    def store_batches(self, rows: DataFrame, batch_ids: Collection[str]) -> None:
+        """Make ``rows`` the content of these batches, each row under its own ``batch_id``."""
+        if stored_before := sorted(self.partition_values() & set(batch_ids)):
             # A blank row for each batch that had rows clears it even if it has none now.
-            blanks = batches.select("batch_id").intersect(self.read().select("batch_id"))
-            rows = rows.unionByName(blanks, allowMissingColumns=True)
+            one_row = self.spark.range(1, numPartitions=1)
+            rows = stack(rows, one_row.select(F.explode(F.lit(stored_before)).alias("batch_id")))
         self._write(self._conform(rows), "overwrite")

@@ -1,16 +1,15 @@
 """The CSV files that the ledger imports: one per site and month, with a header, rows in order.
 
-One file has one writer, however large the site. So that this task has nothing to do but copy
-bytes, rows are formatted, ordered and packed into chunks of bounded size by the whole cluster.
+One file has one writer. For an ordinary month that task also sorts the records. A large month is
+first ordered and packed into chunks by the whole cluster, which leaves its writer only the copying.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup
-from tillbook.distributed.running import LINE_BLOCK_BITS, line_block
+from tillbook.distributed.joins import lookup, stack
+from tillbook.distributed.running import line_block
+from tillbook.distributed.scratch import materialize
 from tillbook.functions.csv_text import join_fields, quote_field, split_fields, unquote_field
 from tillbook.functions.labels import MONTH_TITLE
 from tillbook.functions.money import money_text
@@ -23,6 +22,7 @@ from tillbook.sources.csv_records import read_csv_records
 from tillbook.sources.folder import Folder
 
 HEADER = ",".join(UPLOAD_HEADERS.values())
+LARGE_MONTH_ROWS = 250_000
 
 
 def upload_file_path() -> Column:
@@ -38,22 +38,34 @@ def upload_file_path() -> Column:
 
 
 def write_upload_files(
-    journal: DataFrame, folder: str, layout: UploadFormat = DEFAULT_RULES.upload
+    journal: DataFrame,
+    folder: str,
+    layout: UploadFormat = DEFAULT_RULES.upload,
+    large_month_rows: int = LARGE_MONTH_ROWS,
 ) -> None:
     """Write or replace the file of each site and month in ``journal``, which holds whole months."""
-    order = [*JOURNAL_ORDER, "source_file", "block"]
-    rows = format_upload_rows(journal, layout, keep=[*SITE_MONTH, *JOURNAL_ORDER, *LINE_KEY])
-    chunks = _pack(rows.withColumn("block", line_block()), [*SITE_MONTH, *order], "line_no")
-    chunks = _with_headers(chunks, journal.select(*SITE_MONTH).distinct())
-    write_files(chunks.withColumn("file_path", upload_file_path()), folder, order)
+    order = [*JOURNAL_ORDER, *LINE_KEY]
+
+    def records(rows: DataFrame) -> DataFrame:
+        return _as_records(format_upload_rows(rows, layout, keep=[*SITE_MONTH, *order]))
+
+    months = materialize(journal.groupBy(*SITE_MONTH).count())
+    large = months.where(F.col("count") > large_month_rows).select(*SITE_MONTH)
+    if large.isEmpty():
+        chunks = records(journal)
+    else:
+        packed = _pack_blocks(records(lookup(journal, large, SITE_MONTH, "semi")))
+        chunks = stack(records(lookup(journal, large, SITE_MONTH, "anti")), packed)
+    headers = _headers(months.select(*SITE_MONTH), upload_file_path())
+    write_files(stack(chunks, headers), folder, per=SITE_MONTH, order=order)
 
 
 def write_numbered_files(rows: DataFrame, names: DataFrame, folder: str) -> None:
     """Write ``<file_path>.csv`` for each of ``names``, from upload rows with a ``row_pos``."""
-    rows = rows.withColumn("block", F.shiftright("row_pos", LINE_BLOCK_BITS))
-    chunks = _with_headers(_pack(rows, ["file_path", "block"], "row_pos"), names)
-    chunks = chunks.withColumn("file_path", F.concat("file_path", F.lit(".csv")))
-    write_files(chunks, folder, ["block"])
+    name = F.col("file_path").alias("name")
+    records = _as_records(rows.select(name, "row_pos", *UPLOAD.names))
+    headers = _headers(names.select(name), F.concat("name", F.lit(".csv")))
+    write_files(stack(records, headers), folder, per=["name"], order=["row_pos"])
 
 
 def read_upload_records(folder: str, months: DataFrame) -> DataFrame:
@@ -61,10 +73,10 @@ def read_upload_records(folder: str, months: DataFrame) -> DataFrame:
 
     The header is row 0.
     """
-    files = Folder(folder, ".csv", recursive=True)
-    records = read_csv_records(months.sparkSession, files).records
-    owners = months.select(*SITE_MONTH).distinct().withColumn("file_path", upload_file_path())
-    return lookup(records, owners, ["file_path"], "inner", spread_by=["record_no"]).select(
+    csv = read_csv_records(months.sparkSession, Folder(folder, ".csv", recursive=True))
+    named = months.select(*SITE_MONTH).distinct().withColumn("file_path", upload_file_path())
+    owners = csv.files.join(named, "file_path").select("file_id", *SITE_MONTH)
+    return lookup(csv.records, owners, ["file_id"], "inner", spread_by=["record_no"]).select(
         *SITE_MONTH, F.col("record_no").alias("row_pos"), F.col("record").alias("csv_record")
     )
 
@@ -80,22 +92,28 @@ def read_upload_rows(folder: str, months: DataFrame) -> DataFrame:
     return rows.select(*SITE_MONTH, "row_pos", *columns).fillna("", ["ref_1", "ref_2"])
 
 
-def _pack(rows: DataFrame, chunk: Sequence[str], position: str) -> DataFrame:
+def _as_records(rows: DataFrame) -> DataFrame:
+    """Replace the upload columns by ``content``: the CSV record with its line ending."""
     fields = [
         money_text(F.col(field.name))
         if field.dataType == MONEY
         else quote_field(F.col(field.name).cast("string"))
         for field in UPLOAD
     ]
-    records = F.sort_array(F.collect_list(F.struct(position, "csv_record")))["csv_record"]
+    record = F.concat(join_fields(*fields), F.lit("\n"))
+    return rows.withColumn("content", record).drop(*UPLOAD.names)
+
+
+def _pack_blocks(records: DataFrame) -> DataFrame:
+    """Join the records of each block of lines into one chunk, which sorts where they would."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "content")))["content"]
     return (
-        rows.withColumn("csv_record", join_fields(*fields))
-        .groupBy(*chunk)
-        .agg(F.concat(F.array_join(records, "\n"), F.lit("\n")).alias("content"))
+        records.groupBy(*SITE_MONTH, *JOURNAL_ORDER, "source_file", line_block().alias("block"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "").alias("content"))
+        .drop("block")
     )
 
 
-def _with_headers(chunks: DataFrame, files: DataFrame) -> DataFrame:
-    """Add a header chunk per file. Its ordering columns are null, which sorts first."""
-    headers = files.withColumn("content", F.lit(HEADER + "\n"))
-    return chunks.unionByName(headers, allowMissingColumns=True)
+def _headers(files: DataFrame, file_path: Column) -> DataFrame:
+    """The first chunk of each file. It has no ordering columns, and nulls sort first."""
+    return files.withColumns({"file_path": file_path, "content": F.lit(HEADER + "\n")})

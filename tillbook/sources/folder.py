@@ -1,28 +1,34 @@
 """The files waiting in a folder, as DataFrames.
 
-Spark's file sources silently pass over empty files and names that begin with ``_`` or ``.``, and
-cannot open a name with ``:``. A sales file must never go unnoticed, so those few are added from a
-second listing.
+Spark's file sources silently pass over names that begin with ``_`` or ``.`` and files that hold no
+more than a byte order mark, and cannot open a name with ``:``. A sales file must never go
+unnoticed, so those few are added from a second listing.
 """
 
+import codecs
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook import filesystem
 from tillbook.functions.labels import MONTH_TITLE
 
 LOCK_FILE_PREFIX = "~$"
+UNFINISHED_SUFFIX = ".tillbook-part"
+NAME_SPARK_SKIPS = r"(^|/)[_.]|:|\._COPYING_$"
 
-_NAME_SPARK_SKIPS = r"(^|/)[_.]|:|\._COPYING_$"
+_SIZE_SPARK_SKIPS = len(codecs.BOM_UTF8)
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _FILES = "file_path string, size_bytes long, content binary"
 
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -36,7 +42,7 @@ class Folder:
 
     def accepts(self, file_path: Column) -> Column:
         """Whether a path within the folder names one of the files that count."""
-        accepted = file_path.endswith(self.suffix)
+        accepted = file_path.endswith(self.suffix) & ~file_path.endswith(UNFINISHED_SUFFIX)
         if self.excluded_text:
             accepted &= ~file_path.contains(self.excluded_text)
         if self.skip_lock_files:
@@ -54,9 +60,8 @@ def drop_folder(path: str, suffix: str = ".xlsx", excluded_text: str = MONTH_TIT
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """``file_path`` and ``size_bytes`` of each file that counts. No file is opened."""
     listed = _binary_files(spark, spark.read, folder).drop("content")
-    return listed.unionByName(spark.createDataFrame(_list_passed_over(spark, folder)).where(
-        folder.accepts(F.col("file_path"))
-    ))
+    others = spark.createDataFrame(_list_passed_over(spark, folder))
+    return listed.unionByName(others.where(folder.accepts(F.col("file_path"))))
 
 
 def read_files(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -71,29 +76,31 @@ def stream_files(spark: SparkSession, folder: Folder, files_per_batch: int) -> D
 
 
 def read_text_lines(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The LF-separated lines of each file. A large file is read by many tasks.
+    """The bytes of each LF-separated ``line`` of each file. A large file is read by many tasks.
 
-    Ordering a file's lines by ``split_start`` and ``line_order`` gives their order in the file.
-    ``is_split`` tells whether the file has several splits. An empty file has one empty line.
+    ``file_id`` and ``split_start`` name the split that a line is in, and ``is_split`` tells whether
+    its file has several. An empty file has one empty line.
     """
     lines = _load(spark, spark.read.format("text").option("lineSep", "\n"), folder).select(
-        "file_path",
+        "file_id",
         F.col("_metadata.file_block_start").alias("split_start"),
         (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("is_split"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.col("value").alias("line"),
+        F.col("value").cast("binary").alias("line"),
     )
-    text = F.col("content").cast("string")
-    text = F.when(text.startswith("\N{BOM}"), F.substr(text, F.lit(2))).otherwise(text)
-    other_lines = F.when(F.is_valid_utf8(text), F.split(text, "\n")).otherwise(F.array(text))
-    return lines.unionByName(
-        passed_over_files(spark, folder).select(
-            "file_path",
-            F.lit(0).alias("split_start"),
-            F.lit(False).alias("is_split"),
-            F.posexplode(other_lines).alias("line_order", "line"),
-        )
+    # Latin-1 maps bytes to characters one to one, so invalid UTF-8 survives the splitting.
+    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    others = passed_over_files(spark, folder).select(
+        F.replace("file_path", F.lit("%"), F.lit("%25")).alias("file_id"),
+        F.lit(0).alias("split_start"),
+        F.lit(False).alias("is_split"),
+        F.explode(F.split(text, "\n")).alias("line"),
     )
+    return lines.unionByName(others.withColumn("line", F.encode("line", "ISO-8859-1")))
+
+
+def path_of_file_id(file_id: Column) -> Column:
+    """The path within the folder. An id is that path percent-encoded, as Spark reports it."""
+    return F.url_decode(F.replace(file_id, F.lit("+"), F.lit("%2B")))
 
 
 def passed_over_files(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -119,24 +126,35 @@ def _list_passed_over(spark: SparkSession, folder: Folder) -> pa.Table:
     found = []
     for entry in file_system.get_file_info(arrow_fs.FileSelector(base, recursive=folder.recursive)):
         name = entry.path.removeprefix(base).lstrip("/")
-        if entry.is_file and (entry.size == 0 or re.search(_NAME_SPARK_SKIPS, name)):
+        if entry.is_file and (entry.size <= _SIZE_SPARK_SKIPS or re.search(NAME_SPARK_SKIPS, name)):
             found.append({"file_path": name, "size_bytes": entry.size})
     schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
     return pa.Table.from_pylist(found, schema)
 
 
-def _binary_files(spark: SparkSession, reader, folder: Folder) -> DataFrame:
+def _binary_files(spark: SparkSession, reader: Reader, folder: Folder) -> DataFrame:
     files = _load(spark, reader.format("binaryFile").schema(_BINARY_FILE), folder)
-    return files.select("file_path", F.col("length").alias("size_bytes"), "content")
+    file_path = path_of_file_id(F.col("file_id")).alias("file_path")
+    return files.select(file_path, F.col("length").alias("size_bytes"), "content")
 
 
-def _load(spark: SparkSession, reader, folder: Folder) -> DataFrame:
-    """Load the folder with a ``file_path`` column. Files that do not count are never opened."""
+def _load(spark: SparkSession, reader: Reader, folder: Folder) -> DataFrame:
+    """Load the folder with a ``file_id`` column. Files that do not count are never opened.
+
+    Spark repeats the test of a file for each of its rows, so the path is decoded only if need be.
+    """
     root = filesystem.qualified(spark, folder.path).rstrip("/")
     loaded = reader.options(
         recursiveFileLookup=True, pathGlobFilter="*" + filesystem.literal_glob(folder.suffix)
     ).load(filesystem.literal_glob(root))
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    file_path = F.substr(full_path, F.lit(len(root) + 2))
-    counts = folder.accepts(file_path) & ~file_path.rlike(_NAME_SPARK_SKIPS)
-    return loaded.where(counts).withColumn("file_path", file_path)
+    after_root = len(filesystem.as_url(spark, root)) + 1
+    slash_and_id = F.substr("_metadata.file_path", F.lit(after_root))
+    file_id = F.substr("_metadata.file_path", F.lit(after_root + 1))
+
+    counts = F.col("_metadata.file_size") > _SIZE_SPARK_SKIPS
+    counts &= ~(slash_and_id.contains("/_") | slash_and_id.contains(":"))
+    if not folder.recursive:
+        counts &= ~file_id.contains("/")
+    if folder.excluded_text or folder.skip_lock_files:
+        counts &= folder.accepts(path_of_file_id(file_id))
+    return loaded.where(counts).withColumn("file_id", file_id)

@@ -73,7 +73,7 @@ def _value(column: str) -> Column:
 
 
 def _rejected_sheets(rows: DataFrame) -> DataFrame:
-    def verdict(sheet: str) -> Column:
+    def outcome(sheet: str) -> Column:
         usable = F.bool_or(F.when(F.col("sheet_name") == sheet, F.col("has_headers")))
         status = (
             F.when(F.max("error").isNotNull(), "unreadable")
@@ -82,7 +82,7 @@ def _rejected_sheets(rows: DataFrame) -> DataFrame:
         )
         return F.struct(F.lit(sheet).alias("sheet_name"), status.alias("status"))
 
-    sheets = F.array(verdict(ITEM_SHEET), verdict(SITE_SHEET))
+    sheets = F.array(outcome(ITEM_SHEET), outcome(SITE_SHEET))
     return (
         rows.groupBy("file_path")
         .agg(sheets.alias("sheets"), F.max("error").alias("error"))

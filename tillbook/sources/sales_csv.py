@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup
+from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize
 from tillbook.functions.csv_text import split_fields, unquote_field
 from tillbook.schemas import LOCAL_TIME, MONEY, SALES_HEADERS
@@ -22,19 +22,17 @@ def scan_sales_csv(spark: SparkSession, folder: Folder) -> DataFrame:
     a single line 0 with the problem ``bad_file``.
     """
     csv = read_csv_records(spark, folder)
-    records = csv.records.select(
-        F.col("file_path").alias("source_file"),
-        F.col("record_no").alias("line_no"),
-        split_fields(F.col("record")).alias("fields"),
+    files = csv.files.select("file_id", F.col("file_path").alias("source_file"))
+    fields = split_fields(F.col("record")).alias("fields")
+    records = csv.records.select("file_id", F.col("record_no").alias("line_no"), fields)
+    layouts = materialize(files.join(_layouts(records.where("line_no = 0")), "file_id", "left"))
+    lines = lookup(
+        records.where("line_no > 0"), layouts.dropna(), ["file_id"], "inner", spread_by=["line_no"]
     )
-    layouts = materialize(_layouts(records.where(F.col("line_no") == 0)))
-    lines = lookup(records.where(F.col("line_no") > 0), layouts, ["source_file"], "inner")
-    bad_files = (
-        csv.files.select(F.col("file_path").alias("source_file"))
-        .join(layouts, "source_file", "anti")
-        .withColumns({"line_no": F.lit(0), "problem": F.lit("bad_file")})
+    bad_files = layouts.where(F.col("field_count").isNull()).select(
+        "source_file", F.lit(0).alias("line_no"), F.lit("bad_file").alias("problem")
     )
-    return _typed(lines).unionByName(bad_files, allowMissingColumns=True)
+    return stack(_typed(lines), bad_files)
 
 
 def _layouts(headers: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
     return (
         headers.withColumns(positions)
         .where(F.least(*positions) > 0)
-        .select("source_file", F.size("fields").alias("field_count"), *positions)
+        .select("file_id", F.size("fields").alias("field_count"), *positions)
     )
 
 

@@ -21,29 +21,29 @@ UNREADABLE = "unreadable"
 class WorkbookScan:
     """What a set of sales workbooks holds.
 
-    ``verdicts`` has one row per file: ``file_path``, ``status``, ``first_bad_row``, the decoder's
+    ``outcomes`` has one row per file: ``file_path``, ``status``, ``first_bad_row``, the decoder's
     ``error``, and the ``line_count`` and ``net`` of its accepted lines. The status is the first
     that applies of ``unreadable``, ``missing_sheet``, ``missing_column``, ``bad_amount``,
     ``bad_date`` and ``ok``. ``lines`` has the sales lines of the files that are ``ok``.
     """
 
-    verdicts: DataFrame
+    outcomes: DataFrame
     lines: DataFrame
 
     @property
     def rejected(self) -> DataFrame:
-        return self.verdicts.where(F.col("status") != ACCEPTED)
+        return self.outcomes.where(F.col("status") != ACCEPTED)
 
 
 def scan_sales_workbooks(files: DataFrame, sheet: str = SALES_SHEET) -> WorkbookScan:
     """Decode each workbook of ``files`` once, check it and type its lines."""
     rows = materialize(_typed_rows(sheet_rows(files, lambda name: name == sheet)))
-    verdicts = _verdicts(rows)
-    rejected = verdicts.where(F.col("status") != ACCEPTED).select(
+    outcomes = _outcomes(rows)
+    rejected = outcomes.where(F.col("status") != ACCEPTED).select(
         F.col("file_path").alias("source_file")
     )
     lines = rows.where("is_line").select(*SHEET_LINES.names)
-    return WorkbookScan(verdicts, lookup(lines, rejected, ["source_file"], "anti"))
+    return WorkbookScan(outcomes, lookup(lines, rejected, ["source_file"], "anti"))
 
 
 def _typed_rows(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def _typed_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(rows: DataFrame) -> DataFrame:
+def _outcomes(rows: DataFrame) -> DataFrame:
     is_line = F.col("is_line")
 
     def first_bad(column: str):

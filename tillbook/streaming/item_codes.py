@@ -27,6 +27,7 @@ class ItemCodes:
 
     def seed(self, item_map: DataFrame) -> "ItemCodes":
         """Start from the rows that count in ``item_map``, unless the table has been written."""
+        self.table.recover()
         if self.table.is_empty():
             self.table.append(first_rows(item_map, ITEMS))
         return self

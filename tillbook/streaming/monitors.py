@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.distributed.joins import lookup
-from tillbook.distributed.scratch import materialize
 from tillbook.functions.money import debit_and_credit_totals, difference, to_cents
 from tillbook.operators.cleaning import assign_period, drop_empty_amounts, valid_lines
 from tillbook.schemas import (
@@ -42,7 +41,9 @@ BALANCES = Layout(
     sort_by=SITE_DAY,
     required="site",
 )
-NEW_ITEMS = schema_of(item_name=TEXT, first_received_at=LOCAL_TIME, first_file=TEXT, line_count=LONG)
+NEW_ITEMS = schema_of(
+    item_name=TEXT, first_received_at=LOCAL_TIME, first_file=TEXT, line_count=LONG
+)
 SILENCES = schema_of(site=TEXT, silent_from=LOCAL_TIME, resumed_at=LOCAL_TIME)
 
 
@@ -69,7 +70,7 @@ class DayBalances:
         return runner.start(assign_period(days), self._store, checkpoint, "update", every)
 
     def _store(self, changed_days: DataFrame, batch_no: int) -> None:
-        self.table.replace(changed_days)
+        self.table.replace(changed_days, keys=changed_days)
 
 
 class NewItemAlerts:
@@ -105,7 +106,7 @@ class NewItemAlerts:
         batch_id = runner.batch_name(batch_no)
         alerted = self.alerts.read().where(F.col("batch_id") < batch_id)
         self.alerts.store(changed_names.join(alerted, "item_name", "anti"), batch_id)
-        self.table.replace(changed_names)
+        self.table.replace(changed_names, keys=changed_names)
 
 
 class SilentSites:
@@ -127,7 +128,8 @@ class SilentSites:
         spells = sales.groupBy("site", spell).agg(
             F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival")
         )
-        return runner.start(spells, self._store, f"{self.root}/progress/silences", "complete", every)
+        checkpoint = f"{self.root}/progress/silences"
+        return runner.start(spells, self._store, checkpoint, "complete", every)
 
     def _store(self, spells: DataFrame, batch_no: int) -> None:
         clock = spells.agg(F.max("last_arrival")).scalar()
@@ -138,4 +140,5 @@ class SilentSites:
             .select("site", F.col("last_arrival").alias("silent_from"), resumed.alias("resumed_at"))
             .where(F.coalesce("resumed_at", clock) > deadline)
         )
-        self.table.replace(materialize(silences), dropped=self.table.read())
+        self.table.recover()
+        self.table.replace(silences, dropped=self.table.read())
