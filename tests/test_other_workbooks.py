@@ -5,7 +5,12 @@ import pytest
 from tests.support import by_hand
 from tests.support.frames import assert_same_rows, frame, read_folder, rows, write_folder
 from tests.support.workbooks import workbook
-from tillbook.plans.intake import export_month_workbooks, load_lookup_workbooks
+from tillbook.operators.upload import format_upload_rows
+from tillbook.plans.intake import (
+    export_month_workbooks,
+    import_month_workbooks,
+    load_lookup_workbooks,
+)
 from tillbook.queries import files as queries
 from tillbook.schemas import ITEM_MAP, UPLOAD_HEADERS
 from tillbook.sources.folder import Folder
@@ -70,6 +75,37 @@ def test_a_month_workbook_becomes_one_csv_in_its_own_sheet_order(ledger, tmp_pat
     ]
 
 
+def test_imported_workbooks_become_journal_days_unless_they_cannot_be_placed(ledger, tmp_path):
+    def book(*day):
+        return workbook({"9": [HEADERS, *day]})
+
+    sale = upload_row("Voucher", credit=5)
+    entry = upload_row("GSR B1G1 Sold Dscnt", debit=5, account=None)
+    books = {
+        "Sales Entry - A - B - May 2017.xlsx": book(sale, entry, upload_row("Old", day="12/31/99")),
+        "Sales Entry - C - May 2017.xlsx": book(sale, upload_row("Cash", day="today")),
+        "Sales Entry - D - May 2017.xlsx": book(sale),
+        "Sales Entry - D - June 2017.xlsx": book(sale),
+        "untitled.xlsx": book(sale),
+    }
+    import_month_workbooks(Folder(write_folder(tmp_path / "in", books)), ledger, "old")
+    assert rows(ledger.read_journal(), "site", "period", "leg", "site_id", "amount") == [
+        ("A - B", "1999-12", 0, "101", 0),
+        ("A - B", "2017-05", 0, "101", 5),
+        ("A - B", "2017-05", 2, None, -5),
+    ]
+    statuses = [status for _, status in rows(ledger.rejected_files.read(), "file_path", "status")]
+    assert statuses == ["unplaced", "multiple_files", "multiple_files", "unplaced"]
+
+
+def test_the_imported_sample_workbooks_export_to_the_same_rows(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    books = by_hand.archived_files(data_dir, "month_books")
+    expected = [row[:2] + row[3:] for book in books.items() for row in by_hand.month_rows(*book)]
+    journal = queries.import_month_workbooks(spark, data_dir)
+    assert_same_rows(format_upload_rows(journal, keep=["source_file", "line_no"]), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "archive", "read"),
     [

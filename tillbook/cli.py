@@ -72,6 +72,11 @@ def convert_months(spark: SparkSession, args: Arguments) -> None:
     intake.export_month_workbooks(_workbooks(args), _ledger(spark, args), args.batch_id)
 
 
+def import_months(spark: SparkSession, args: Arguments) -> None:
+    """Carry a folder of month workbooks over into the journal."""
+    intake.import_month_workbooks(_workbooks(args), _ledger(spark, args), args.batch_id, args.rules)
+
+
 def apply_edits(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet table of edits into the ledger's item map."""
     edits = spark.read.schema(schemas.MAP_EDITS).parquet(args.source)
@@ -160,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add(backfill, "source", *ledger, "--first", "--last", *run)
     add(export, "periods", *ledger, "--rules")
     add(convert_months, "source", *ledger, "--batch-id", "--suffix", suffix=".xlsx")
+    add(import_months, "source", *ledger, "--batch-id", "--suffix", "--rules", suffix=".xlsx")
     add(apply_edits, "source", *ledger)
     add(recode, *ledger, "--rules", "--output")
     add(watch, "source", "--ledger", "--suffix", "--every", suffix=".xlsx")

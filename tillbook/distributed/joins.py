@@ -36,7 +36,7 @@ def lookup(
     join shuffles of its own on both sides, which adaptive execution needs in order to split a hot
     key further.
     """
-    if not is_small(table):
+    if not (is_small(table) or _is_written(table)):
         table = materialize(table)
     their_keys = {key: f"_their_{key}" for key in on}
     table = table.withColumnsRenamed(their_keys)
@@ -56,3 +56,7 @@ def lookup(
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, matched by column name. A column that a table lacks is null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def _is_written(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"

@@ -26,18 +26,20 @@ def running(
     group: Sequence[str],
     order: Order,
     aggregate: Aggregate = F.sum,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Set ``output`` to the sum, minimum or maximum of ``value`` up to each row of its group.
 
     The pieces are Spark's range partitions, which are even however skewed the groups are. Their
-    bounds come from a sample, so they are written out before being read twice.
+    bounds come from a sample, so they are written out before being read twice. Rows that tie in
+    ``order`` stay in one piece unless they differ in ``spread_by``.
     """
     sliced = materialize(
         rows.withColumn(output, value)
-        .repartitionByRange(*group, *order)
+        .repartitionByRange(*group, *order, *spread_by)
         .withColumn("_slice", F.spark_partition_id())
     )
-    piece = ["_slice", *group]
+    piece = [*group, "_slice"]
     slices = max(len(sliced.inputFiles()), 1)
     seeds = sliced.limit(0)
     if slices > 1:

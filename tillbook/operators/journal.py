@@ -4,7 +4,7 @@ Entries are computed from the day's unrounded sums of sales lines, so they never
 another, and each of them nets to zero.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import to_cents
 from tillbook.operators.cleaning import assign_period
 from tillbook.operators.mapping import lookup_item_codes, lookup_site_ids
-from tillbook.rules import (
-    DEFAULT_RULES,
-    OFFSET_LEGS,
-    SALES_LEG,
-    SPLIT_LEGS,
-    Leg,
-    OffsetRule,
-    PostingRules,
-    SplitRule,
-)
+from tillbook.rules import DEFAULT_RULES, SALES_LEG, Leg, OffsetRule, PostingRules, SplitRule
 from tillbook.schemas import JOURNAL, MONEY, MONEY_TOTAL, SITE_DAY
 
 
@@ -101,32 +92,27 @@ def assemble_journal(
 
 def _offset_legs(rule: OffsetRule) -> Column:
     amount = to_cents("offset_base")
-    return _legs("offset_base", OFFSET_LEGS, [(rule.liability, amount), (rule.contra, -amount)])
+    return _legs("offset_base", rule.legs, [amount, -amount])
 
 
 def _split_legs(rule: SplitRule) -> Column:
     receivable = to_cents(F.col("split_base") * F.lit(rule.receivable_ratio))
     discount = to_cents(F.col("split_base") * F.lit(rule.discount_ratio))
-    bookings = [
-        (rule.receivable, receivable),
-        (rule.discount, discount),
-        (rule.contra, -receivable - discount),
-    ]
-    return _legs("split_base", SPLIT_LEGS, bookings)
+    return _legs("split_base", rule.legs, [receivable, discount, -receivable - discount])
 
 
-def _legs(base: str, numbers: Sequence[int], bookings: Sequence[tuple[Leg, Column]]) -> Column:
-    """An array with one struct per leg; empty unless ``base`` rounds to at least a cent."""
-    legs = [
+def _legs(base: str, legs: Mapping[int, Leg], amounts: Sequence[Column]) -> Column:
+    """An array with one struct per leg; empty if ``base`` is zero at cent precision."""
+    booked = [
         F.struct(
             F.lit(number).alias("leg"),
             F.lit(leg.account).alias("gl_account"),
             F.lit(leg.label).alias("item_name"),
             amount.cast(MONEY).alias("amount"),
         )
-        for number, (leg, amount) in zip(numbers, bookings, strict=True)
+        for (number, leg), amount in zip(legs.items(), amounts, strict=True)
     ]
-    return F.when(to_cents(base) != 0, F.array(*legs)).otherwise(F.array())
+    return F.when(to_cents(base) != 0, F.array(*booked)).otherwise(F.array())
 
 
 def _entry_rows(days: DataFrame, legs: Column) -> DataFrame:

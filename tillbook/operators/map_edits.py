@@ -58,16 +58,16 @@ def code_lines_as_of(sales: DataFrame, item_map: DataFrame, edits: DataFrame) ->
     changes = _effective(edits).select(
         "item_name", F.col("edited_at").alias("moment"), _edit().alias("edit")
     )
-    # Edits have no turn, which sorts them before the lines of the same moment. Among themselves
-    # those lines may take any order, as long as a crowd of them can be split.
-    timeline = stack(lines.withColumn("turn", F.hash(*LINE_KEY)), changes)
-    edit = F.col("edit")
-    timeline = running(timeline, "edit", edit, ["item_name"], ["moment", "turn"], F.max)
+    # An edit comes before the lines of the same moment.
+    edit, is_line = F.col("edit"), F.col("amount").isNotNull()
+    timeline = running(
+        stack(lines, changes), "edit", edit, ["item_name"], ["moment", is_line], F.max, LINE_KEY
+    )
 
     def as_of(column: str) -> Column:
         return F.when(edit.isNull(), F.col(column)).when(edit["edit_kind"] == SET, edit[column])
 
-    return lookup_item_codes(timeline.where(F.col("amount").isNotNull()), item_map).select(
+    return lookup_item_codes(timeline.where(is_line), item_map).select(
         *LINE_KEY,
         "item_name",
         "amount",

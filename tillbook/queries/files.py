@@ -25,7 +25,7 @@ def discover_sales_files(
 ) -> DataFrame:
     """The sales workbooks waiting in the drop folder, with their sizes."""
     path = unpacked(Dataset(spark, data_dir), "drop_files")
-    return list_files(spark, drop_folder(path, suffix, excluded_text))
+    return list_files(spark, drop_folder(path, suffix, excluded_text)).drop("modified_at")
 
 
 def validate_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +64,11 @@ def export_month_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the month workbooks to upload files, and return their rows."""
     folder = Folder(unpacked(Dataset(spark, data_dir), "month_books"), recursive=True)
     return intake.export_month_workbooks(folder, new_ledger(spark), BATCH_ID).rows
+
+
+def import_month_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the month workbooks over into an empty journal, and return the journal."""
+    folder = Folder(unpacked(Dataset(spark, data_dir), "month_books"), recursive=True)
+    ledger = new_ledger(spark)
+    intake.import_month_workbooks(folder, ledger, BATCH_ID)
+    return ledger.read_journal()

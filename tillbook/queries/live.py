@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.scratch import new_folder
-from tillbook.queries.workspace import new_ledger, sales_workbooks
+from tillbook.queries.workspace import WORKBOOK_SUFFIX, new_ledger
+from tillbook.sinks.files import unpack_archive
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.folder import drop_folder
 from tillbook.streaming.intake import WorkbookIntake
 from tillbook.streaming.item_codes import ItemCodes
 from tillbook.streaming.monitors import DayBalances, NewItemAlerts, SilentSites
 from tillbook.streaming.posting import start_posting
-from tillbook.streaming.runner import StartJob, replay
+from tillbook.streaming.runner import StartJob, replay, time_spans
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of accepted and rejected workbooks, once the drop folder has been taken in."""
     job = WorkbookIntake(spark, new_folder(spark, "live"))
-    job.start(sales_workbooks(Dataset(spark, data_dir))).awaitTermination()
+    folder = drop_folder(new_folder(spark, "drop_files"), WORKBOOK_SUFFIX)
+    for files in time_spans(Dataset(spark, data_dir).archive("drop_files"), "modified_at"):
+        unpack_archive(files, folder.path)
+        job.start(folder).awaitTermination()
     return job.log.read().select("file_path", "status", "line_count", "net")
 
 

@@ -9,7 +9,7 @@ from tillbook.distributed.joins import stack
 from tillbook.distributed.running import running_line_total
 from tillbook.functions.money import difference, total
 from tillbook.operators.journal import adjusting_entries, entry_bases, is_sales_line, split_entries
-from tillbook.rules import DEFAULT_RULES, SPLIT_LEGS, PostingRules, SplitRule
+from tillbook.rules import DEFAULT_RULES, PostingRules, SplitRule
 from tillbook.schemas import LINE_KEY, MONEY_TOTAL, SITE_DAY, SITE_MONTH
 
 
@@ -44,11 +44,9 @@ def restate_split_entries(journal: DataFrame, rule: SplitRule) -> DataFrame:
         .groupBy(*SITE_MONTH, "business_date")
         .agg(F.sum("amount").alias("split_base"))
     )
-    accounts = F.map_from_arrays(
-        F.lit(list(SPLIT_LEGS)),
-        F.lit([rule.receivable.account, rule.discount.account, rule.contra.account]),
-    )
-    stored = journal.where(F.col("leg").isin(*SPLIT_LEGS))
+    codes = [leg.account for leg in rule.legs.values()]
+    accounts = F.map_from_arrays(F.lit(list(rule.legs)), F.lit(codes))
+    stored = journal.where(F.col("leg").isin(*rule.legs))
     return (
         stack(
             stored.withColumnRenamed("amount", "stored"),

@@ -33,9 +33,10 @@ def suggest_item_matches(sales: DataFrame, item_map: DataFrame, max_distance: in
         .withColumn("piece_no", F.explode(F.lit(list(range(max_distance + 1)))))
         .withColumn("piece", _piece(F.col("coded_plain"), F.lit(0), max_distance))
     )
+    sold = find_uncoded(drop_empty_amounts(sales), item_map, ITEMS)
+    # Written out, or the join's null tests would compute a plain form for every sales line.
     uncoded = (
-        find_uncoded(drop_empty_amounts(sales), item_map, ITEMS)
-        .select("item_name", plain.alias("plain"))
+        materialize(sold.select("item_name", plain.alias("plain")))
         .select("*", F.inline(_placements(max_distance)))
         .withColumn("coded_length", F.length("plain") - F.col("extra_length"))
         .withColumn("piece", _piece(F.col("plain"), F.col("shift"), max_distance))

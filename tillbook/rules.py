@@ -8,8 +8,6 @@ from dataclasses import dataclass, is_dataclass, replace
 from decimal import Decimal
 
 SALES_LEG = 0
-OFFSET_LEGS = (1, 2)
-SPLIT_LEGS = (3, 4, 5)
 
 
 @dataclass(frozen=True)
@@ -28,6 +26,11 @@ class OffsetRule:
     liability: Leg = Leg("2164", "GSR B1G1 Sold")
     contra: Leg = Leg("2165", "GSR B1G1 Sold Dscnt")
 
+    @property
+    def legs(self) -> dict[int, Leg]:
+        """The legs by their number in the journal."""
+        return {1: self.liability, 2: self.contra}
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -44,6 +47,11 @@ class SplitRule:
         if isinstance(self.receivable_ratio, float) or isinstance(self.discount_ratio, float):
             raise TypeError("split ratios must be Decimal: a float would make the cents inexact")
 
+    @property
+    def legs(self) -> dict[int, Leg]:
+        """The legs by their number in the journal."""
+        return {3: self.receivable, 4: self.discount, 5: self.contra}
+
 
 @dataclass(frozen=True)
 class UploadFormat:

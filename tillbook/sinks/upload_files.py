@@ -34,7 +34,8 @@ def upload_file_path() -> Column:
     site, period = file_name_part(F.col("site")), file_name_part(F.col("period"))
     digest = F.left(F.sha2(F.concat_ws("/", "period", "site"), 256), F.lit(16))
     name = F.concat_ws(" - ", F.lit(MONTH_TITLE), site, period, digest)
-    return F.concat(period, F.lit("/"), name, F.lit(".csv"))
+    # Unlike ``concat`` this is never null, so a join on it adds no null test to the scan below.
+    return F.format_string("%s/%s.csv", period, name)
 
 
 def write_upload_files(

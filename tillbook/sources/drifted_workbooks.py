@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.scratch import materialize
-from tillbook.functions.cells import Cell, any_filled
+from tillbook.functions.cells import any_filled, pick_cells
 from tillbook.functions.typed_text import parse_amount, parse_moment
 from tillbook.schemas import MONEY, SALES_HEADERS, SHEET_LINES
 from tillbook.sources.sales_workbooks import SALES_SHEET, UNREADABLE
@@ -62,7 +62,10 @@ def _find_tables(rows: DataFrame, sheet: str) -> DataFrame:
         )
         for column, aliases in HEADER_ALIASES.items()
     }
-    renamed = [_cell(column).stored != header for column, header in SALES_HEADERS.items()]
+    renamed = [
+        F.element_at("cells", F.col(f"{column}_at").cast("int")) != header
+        for column, header in SALES_HEADERS.items()
+    ]
     table = F.struct(
         (F.col("sheet_name") != sheet).alias("on_other_sheet"),
         "sheet_no",
@@ -80,12 +83,8 @@ def _find_tables(rows: DataFrame, sheet: str) -> DataFrame:
     )
 
 
-def _cell(column: str) -> Cell:
-    return Cell.at(F.col(f"{column}_at"))
-
-
 def _read_lines(rows: DataFrame) -> DataFrame:
-    cells = {column: _cell(column) for column in SALES_HEADERS}
+    rows, cells = pick_cells(rows, {column: F.col(f"{column}_at") for column in SALES_HEADERS})
     amount, end_date = cells["amount"], cells["end_date"]
     typed_amount = F.when(~amount.is_number, parse_amount(amount.stored))
     typed_date = F.when(~end_date.is_number, parse_moment(end_date.stored))

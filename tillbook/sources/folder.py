@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import TimestampType
 
 from tillbook import filesystem
 from tillbook.functions.labels import MONTH_TITLE
+from tillbook.schemas import BYTES, LONG, TEXT, schema_of
 
 LOCK_FILE_PREFIX = "~$"
 UNFINISHED_SUFFIX = ".tillbook-part"
@@ -25,7 +28,7 @@ NAME_SPARK_SKIPS = r"(^|/)[_.]|:|\._COPYING_$"
 
 _SIZE_SPARK_SKIPS = len(codecs.BOM_UTF8)
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_FILES = "file_path string, size_bytes long, content binary"
+_LISTING = schema_of(file_path=TEXT, size_bytes=LONG, modified_at=TimestampType())
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -58,14 +61,14 @@ def drop_folder(path: str, suffix: str = ".xlsx", excluded_text: str = MONTH_TIT
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """``file_path`` and ``size_bytes`` of each file that counts. No file is opened."""
+    """``file_path``, ``size_bytes`` and ``modified_at`` of each file that counts, unopened."""
     listed = _binary_files(spark, spark.read, folder).drop("content")
     others = spark.createDataFrame(_list_passed_over(spark, folder))
     return listed.unionByName(others.where(folder.accepts(F.col("file_path"))))
 
 
 def read_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``content`` of each file that counts."""
+    """Like ``list_files``, with the ``content`` of each file."""
     return _binary_files(spark, spark.read, folder).unionByName(passed_over_files(spark, folder))
 
 
@@ -114,11 +117,11 @@ def passed_over_files(spark: SparkSession, folder: Folder) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = filesystem.arrow_path(root)
         for batch in batches:
-            for file in batch.to_pylist():
-                with file_system.open_input_file(f"{base}/{file['file_path']}") as stream:
-                    yield pa.RecordBatch.from_pylist([{**file, "content": stream.read()}])
+            for index, file_path in enumerate(batch["file_path"].to_pylist()):
+                with file_system.open_input_file(f"{base}/{file_path}") as stream:
+                    yield batch.slice(index, 1).append_column("content", [stream.read()])
 
-    return files.mapInArrow(fetch, _FILES)
+    return files.mapInArrow(fetch, schema_of(_LISTING, content=BYTES))
 
 
 def _list_passed_over(spark: SparkSession, folder: Folder) -> pa.Table:
@@ -127,15 +130,14 @@ def _list_passed_over(spark: SparkSession, folder: Folder) -> pa.Table:
     for entry in file_system.get_file_info(arrow_fs.FileSelector(base, recursive=folder.recursive)):
         name = entry.path.removeprefix(base).lstrip("/")
         if entry.is_file and (entry.size <= _SIZE_SPARK_SKIPS or re.search(NAME_SPARK_SKIPS, name)):
-            found.append({"file_path": name, "size_bytes": entry.size})
-    schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
-    return pa.Table.from_pylist(found, schema)
+            found.append({"file_path": name, "size_bytes": entry.size, "modified_at": entry.mtime})
+    return pa.Table.from_pylist(found, to_arrow_schema(_LISTING))
 
 
 def _binary_files(spark: SparkSession, reader: Reader, folder: Folder) -> DataFrame:
     files = _load(spark, reader.format("binaryFile").schema(_BINARY_FILE), folder)
-    file_path = path_of_file_id(F.col("file_id")).alias("file_path")
-    return files.select(file_path, F.col("length").alias("size_bytes"), "content")
+    files = files.select(path_of_file_id(F.col("file_id")), "length", "modificationTime", "content")
+    return files.toDF(*_LISTING.names, "content")
 
 
 def _load(spark: SparkSession, reader: Reader, folder: Folder) -> DataFrame:
@@ -147,12 +149,12 @@ def _load(spark: SparkSession, reader: Reader, folder: Folder) -> DataFrame:
     loaded = reader.options(
         recursiveFileLookup=True, pathGlobFilter="*" + filesystem.literal_glob(folder.suffix)
     ).load(filesystem.literal_glob(root))
-    after_root = len(filesystem.as_url(spark, root)) + 1
-    slash_and_id = F.substr("_metadata.file_path", F.lit(after_root))
-    file_id = F.substr("_metadata.file_path", F.lit(after_root + 1))
+    after_root = len(filesystem.as_url(spark, root).encode()) + 2
+    url_bytes = F.col("_metadata.file_path").cast("binary")
+    file_id = F.substr(url_bytes, F.lit(after_root)).cast("string")
 
     counts = F.col("_metadata.file_size") > _SIZE_SPARK_SKIPS
-    counts &= ~(slash_and_id.contains("/_") | slash_and_id.contains(":"))
+    counts &= ~(file_id.startswith("_") | file_id.contains("/_") | file_id.contains(":"))
     if not folder.recursive:
         counts &= ~file_id.contains("/")
     if folder.excluded_text or folder.skip_lock_files:

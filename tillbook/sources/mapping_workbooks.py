@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.running import number_rows
 from tillbook.distributed.scratch import materialize
-from tillbook.functions.cells import Cell, has_headers
+from tillbook.functions.cells import has_headers, pick_cells, under_headers
 from tillbook.operators.mapping import ITEMS, SITES, MapKind
 from tillbook.sources.xlsx import sheet_rows
 
@@ -42,18 +42,19 @@ class MappingScan:
 def scan_mapping_workbooks(files: DataFrame) -> MappingScan:
     """Decode both lookup sheets of each workbook. An unusable sheet does not affect the other."""
     decoded = sheet_rows(files, lambda name: name in (ITEM_SHEET, SITE_SHEET))
-    values = [_value(column).alias(column) for column in ITEM_HEADERS]
+    on_items, on_sites = under_headers(ITEM_HEADERS), under_headers(SITE_HEADERS)
+    positions = {name: _by_sheet(on_items[name], on_sites.get(name)) for name in ITEM_HEADERS}
+    decoded, cells = pick_cells(decoded, positions)
+    is_usable = _by_sheet(has_headers(ITEM_HEADERS.values()), has_headers(SITE_HEADERS.values()))
     rows = materialize(
         decoded.select(
             "file_path",
             "sheet_name",
             "error",
             _by_sheet(F.lit(ITEMS.name), F.lit(SITES.name)).alias("map_name"),
-            _by_sheet(has_headers(ITEM_HEADERS.values()), has_headers(SITE_HEADERS.values())).alias(
-                "has_headers"
-            ),
+            is_usable.alias("has_headers"),
             (F.col("row_no") - 1).alias("row_no"),
-            *values,
+            *[cell.text().alias(name) for name, cell in cells.items()],
         )
     )
     is_entry = F.col("has_headers") & (F.col("row_no") > 0) & F.coalesce(*ITEM_HEADERS).isNotNull()
@@ -67,11 +68,6 @@ def _by_sheet(on_item_sheet: Column, on_site_sheet: Column | None) -> Column:
     return F.when(F.col("sheet_name") == ITEM_SHEET, on_item_sheet).otherwise(on_site_sheet)
 
 
-def _value(column: str) -> Column:
-    on_site_sheet = Cell.under(SITE_HEADERS[column]).text() if column in SITE_HEADERS else None
-    return _by_sheet(Cell.under(ITEM_HEADERS[column]).text(), on_site_sheet)
-
-
 def _rejected_sheets(rows: DataFrame) -> DataFrame:
     def outcome(sheet: str) -> Column:
         usable = F.bool_or(F.when(F.col("sheet_name") == sheet, F.col("has_headers")))

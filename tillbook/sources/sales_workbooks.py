@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.scratch import materialize
-from tillbook.functions.cells import Cell, any_filled, has_headers
+from tillbook.functions.cells import any_filled, has_headers, pick_cells, under_headers
 from tillbook.functions.money import total
 from tillbook.schemas import SALES_HEADERS, SHEET_LINES
 from tillbook.sources.xlsx import sheet_rows
@@ -47,7 +47,7 @@ def scan_sales_workbooks(files: DataFrame, sheet: str = SALES_SHEET) -> Workbook
 
 
 def _typed_rows(rows: DataFrame) -> DataFrame:
-    cells = {column: Cell.under(header) for column, header in SALES_HEADERS.items()}
+    rows, cells = pick_cells(rows, under_headers(SALES_HEADERS))
     return rows.select(
         F.col("file_path").alias("source_file"),
         (F.col("row_no") - 1).alias("line_no"),

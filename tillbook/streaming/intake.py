@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.distributed.joins import lookup
 from tillbook.distributed.scratch import scratch_scope
-from tillbook.schemas import LINE_KEY, LONG, MONEY_TOTAL, SHEET_LINES, TEXT, schema_of
+from tillbook.schemas import LINE_KEY, LOCAL_TIME, LONG, MONEY_TOTAL, SHEET_LINES, TEXT, schema_of
 from tillbook.sinks.table import BatchTable
 from tillbook.sources.folder import NAME_SPARK_SKIPS, Folder, passed_over_files, stream_files
 from tillbook.sources.sales_workbooks import scan_sales_workbooks
@@ -26,12 +27,13 @@ class WorkbookIntake:
     """Appends the ``lines`` of accepted workbooks, and notes every workbook in a ``log``.
 
     A file counts once per name, and must appear in the folder complete, by a move or a rename.
+    Its lines are ``received_at`` its modification time, so they can be posted in nightly batches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        lines_schema = schema_of(SHEET_LINES, batch_id=TEXT)
+        lines_schema = schema_of(SHEET_LINES, received_at=LOCAL_TIME, batch_id=TEXT)
         self.lines = BatchTable(spark, f"{root}/sales_lines", lines_schema, LINE_KEY)
         self.log = BatchTable(spark, f"{root}/intake_log", INTAKE_LOG, ("file_path",))
 
@@ -61,5 +63,6 @@ class WorkbookIntake:
     def _take_in(self, files: DataFrame, batch_id: str) -> None:
         with scratch_scope(self.spark):
             scan = scan_sales_workbooks(files)
-            self.lines.store(scan.lines, batch_id)
+            arrivals = files.select("file_path", "modified_at").toDF("source_file", "received_at")
+            self.lines.store(lookup(scan.lines, arrivals, ["source_file"]), batch_id)
             self.log.store(scan.outcomes, batch_id)
