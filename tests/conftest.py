@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import awkward
-from tests.support.frames import settings
+from tests.support.frames import AS_IF_LARGE, settings
 from tillbook.session import build_session
 from tillbook.sinks.ledger import Ledger
 
@@ -12,7 +12,8 @@ from tillbook.sinks.ledger import Ledger
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -32,16 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make tiny inputs take the paths of huge ones: no broadcasts, many splits, small batches."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -14,6 +14,14 @@ from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
 from tillbook import schemas
 
+# These make tiny inputs take the paths of huge ones: no broadcasts, several slices, small batches.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+}
+
 _FROM_TEXT = {
     DecimalType: Decimal,
     DateType: date.fromisoformat,

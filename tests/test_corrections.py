@@ -22,8 +22,11 @@ def test_each_planted_mistake_is_recognised_and_booked_on_its_account(spark):
         spark,
         site("balanced", WASH, WAX, CASH),
         site("clock", WASH, CASH) + site("clock", WAX, day="1999-12-31", first_line=3),
+        site("copied", WASH, WAX, WAX, CASH),
+        file_lines("copy", "copied", DAY, WASH, WAX, WAX, CASH),
         site("lost", WASH, CASH),
-        site("midnight", WASH, CASH) + file_lines("next", "midnight", "2017-03-06", WAX),
+        site("midnight", WASH, CASH) + site("midnight", WAX, day="2017-03-06", first_line=3),
+        file_lines("next", "midnight", "2017-03-06", WASH, ("Wax", 5), ("Cash", -75)),
         site("mystery", WASH, ("Cash", -11)),
         site("resent", WAX),
         file_lines("again", "resent", DAY, WASH, WAX, CASH, received_at="2017-05-01"),
@@ -38,6 +41,10 @@ def test_each_planted_mistake_is_recognised_and_booked_on_its_account(spark):
     assert rows(drafts, "site", "cause", "gl_account", "debit", "credit") == [
         ("clock", "misplaced_sales", "4010", 0, 30),
         ("clock", "misplaced_sales", "4010", 30, 0),
+        ("copied", "keyed_twice", "4010", 30, 0),
+        ("copied", "resent_day", "1099", 0, 100),
+        ("copied", "resent_day", "4000", 70, 0),
+        ("copied", "resent_day", "4010", 60, 0),
         ("lost", "lost_line", "4010", 0, 30),
         ("midnight", "misplaced_sales", "4010", 0, 30),
         ("midnight", "misplaced_sales", "4010", 30, 0),

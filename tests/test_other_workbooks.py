@@ -103,7 +103,8 @@ def test_the_imported_sample_workbooks_export_to_the_same_rows(spark, data_root)
     books = by_hand.archived_files(data_dir, "month_books")
     expected = [row[:2] + row[3:] for book in books.items() for row in by_hand.month_rows(*book)]
     journal = queries.import_month_workbooks(spark, data_dir)
-    assert_same_rows(format_upload_rows(journal, keep=["source_file", "line_no"]), expected)
+    upload = format_upload_rows(journal, keep=["source_file", "line_no"])
+    assert_same_rows(upload.replace("", None, ["ref_1", "ref_2"]), expected)
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,12 @@
 """Every query that SQL can state returns just what DuckDB computes."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support.frames import assert_matches_sql, run_sql
+from tests.support.awkward import write_tables
+from tests.support.frames import AS_IF_LARGE, assert_matches_sql, run_sql, settings
 from tillbook.queries.catalog import named_queries
 
 QUERIES = named_queries()
@@ -15,15 +17,45 @@ STATEMENTS = {
 }
 
 
+def run_all(spark, data_dir: str, names=STATEMENTS) -> dict[str, Future]:
+    """Run a few queries at a time: on data this small, each leaves most cores idle."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, data_dir)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, data_root):
+    return run_all(spark, str(data_root / "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_all(spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    return run_all(spark, write_tables(tmp_path_factory.mktemp("empty")), QUERIES)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_on_the_sample_tables(on_sample, data_root, name):
+    assert_matches_sql(on_sample[name].result(), data_root / "sf0.001", STATEMENTS[name])
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_by_the_paths_for_large_data(spark, awkward_dir, name):
+def test_on_awkward_rows_by_the_paths_for_large_data(on_awkward_rows, awkward_dir, name):
     _, expected = run_sql(awkward_dir, STATEMENTS[name])
     assert expected, "the awkward rows should give every query something to find"
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+    assert_matches_sql(on_awkward_rows[name].result(), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows_and_no_error(on_empty_tables, name):
+    assert on_empty_tables[name].result().isEmpty()

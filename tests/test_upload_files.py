@@ -1,15 +1,19 @@
 from itertools import groupby
 
 import pytest
+from pyarrow.fs import LocalFileSystem
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from tests.support.frames import assert_same_rows, frame, read_folder, run_sql, settings
+from tillbook import filesystem
 from tillbook.operators.upload import upload_rows
 from tillbook.queries.posting_sql import EXPORT_UPLOAD_CSV
 from tillbook.schemas import FILE_ARCHIVE
 from tillbook.sinks.files import unpack_archive
 from tillbook.sinks.upload_files import LARGE_MONTH_ROWS, read_upload_rows, write_upload_files
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.folder import UNFINISHED_SUFFIX
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -39,6 +43,25 @@ def test_a_second_export_replaces_the_files_and_they_read_back_as_written(
     assert_same_rows(read_back, upload_rows(journal).replace("", None, "description"))
 
 
+def test_a_task_that_dies_while_writing_leaves_no_broken_file(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    class DiesAtFirst(LocalFileSystem):
+        def move(self, source, target):
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made up for the test")
+            super().move(source, target)
+
+    journal = Dataset(spark, awkward_dir).journal
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "arrow_path", lambda uri: (DiesAtFirst(), str(tmp_path)))
+        write_upload_files(journal, str(tmp_path))
+
+    assert any(name.endswith(UNFINISHED_SUFFIX) for name in read_folder(tmp_path))
+    expected = upload_rows(journal).replace("", None, "description")
+    assert_same_rows(read_upload_rows(str(tmp_path), journal), expected)
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     archive = frame(spark, FILE_ARCHIVE, [("../outside", "2017-01-01", b"x")])
     with pytest.raises(PythonException, match="not a plain path"):

@@ -16,9 +16,10 @@ from tillbook.operators.journal import code_lines, is_sales_line
 from tillbook.reports.balancing import match_offsetting_days
 from tillbook.schemas import LINE_KEY, MONEY_TOTAL, SITE_DAY
 
-# The causes that can be recognised, from the strongest evidence to the weakest.
+RESENT_DAY = "resent_day"
+
+# What else can be recognised, from the strongest evidence to the weakest.
 CAUSES = (
-    "resent_day",  # several files supply the day, and the newest balances on its own
     "keyed_twice",  # the day is off by a line that it holds twice
     "unplaced_line",  # its file has a line without a site or date that would balance it
     "misplaced_sales",  # a nearby day, or another day of its file, is off by the opposite amount
@@ -29,6 +30,7 @@ CAUSES = (
     "unexplained",
 )
 
+_VERSION = (*SITE_DAY, "source_file")
 _EVIDENCE = (*LINE_KEY, "item_name")
 _OTHER_DAY = ("other_site", "other_date")
 
@@ -50,38 +52,77 @@ def propose_correcting_entries(
     journal: DataFrame,
     policy: CorrectionPolicy = CorrectionPolicy(),
 ) -> DataFrame:
-    """The draft journal lines for each unbalanced day, with the likeliest of the ``CAUSES``.
+    """The draft journal lines for each unbalanced day, each with its ``cause``.
 
-    Adding a day's drafts to its lines balances it. A resent day gets one draft per item, which
-    reverse its older files. Any other day gets one draft, on the account of the line that is the
-    evidence (``source_file``, ``line_no``) or else on an account of the ``policy``.
+    Adding a day's drafts to its lines balances it. If the day was sent again, its older versions
+    are first reversed item by item. What is left then gets one draft with the likeliest of the
+    ``CAUSES``, on the account of the line that is the evidence (``source_file``, ``line_no``) or
+    else on an account of the ``policy``.
     """
-    imbalances = materialize(reconcile_days(sales).drop("message"))
-    days = imbalances.withColumnRenamed("amount", "off_by")
-    lines = materialize(lookup(valid_lines(sales), days, SITE_DAY, "inner"))
-    deliveries = materialize(
-        lines.groupBy(*SITE_DAY, "off_by", "source_file").agg(
-            F.max("received_at").alias("received_at"), F.sum("amount").alias("net")
+    days = materialize(_off_by(sales))
+    lines = materialize(lookup(valid_lines(sales), days, SITE_DAY, "semi"))
+    superseded = _superseded_versions(lines)
+    reversals = (
+        lookup(lines, superseded, _VERSION, "semi")
+        .groupBy(*_VERSION, "item_name")
+        .agg((-total("amount")).alias("amount"), F.lit(RESENT_DAY).alias("cause"))
+        .where(F.col("amount") != 0)
+    )
+    current = lookup(lines, superseded, _VERSION, "anti")
+    fixes = _diagnose(current, invalid_lines(sales), journal, policy)
+    return _book(lookup(stack(fixes, reversals), days, SITE_DAY), item_map, site_map, policy)
+
+
+def _off_by(sales: DataFrame) -> DataFrame:
+    return reconcile_days(sales).select(*SITE_DAY, F.col("amount").alias("off_by"))
+
+
+def _superseded_versions(lines: DataFrame) -> DataFrame:
+    """The older files of a day that are a version of it.
+
+    Lines that are few both for the day and for their file have merely run over from another day.
+    """
+    versions = materialize(
+        lines.groupBy(*_VERSION).agg(
+            F.max("received_at").alias("received_at"), F.count("*").alias("lines")
         )
     )
-    surplus = _first_lines(lines.where(to_cents("amount") == F.col("off_by")))
+    newest = versions.groupBy(*SITE_DAY).agg(
+        F.max(F.struct("received_at", "source_file", "lines")).alias("newest")
+    )
+    files = versions.groupBy("source_file").agg(F.sum("lines").alias("file_lines"))
+    versions = lookup(versions, newest, SITE_DAY, spread_by=["source_file"])
+    return (
+        lookup(versions, files, ["source_file"], spread_by=SITE_DAY)
+        .where(F.col("source_file") != F.col("newest.source_file"))
+        .where(2 * F.col("lines") >= F.least("newest.lines", "file_lines"))
+        .select(*_VERSION)
+    )
+
+
+def _diagnose(
+    lines: DataFrame, invalid: DataFrame, journal: DataFrame, policy: CorrectionPolicy
+) -> DataFrame:
+    """One draft for each day that ``lines`` leave unbalanced, from its strongest clue."""
+    days = materialize(_off_by(lines))
+    lines = materialize(lookup(lines, days, SITE_DAY, "inner"))
+    deliveries = lines.select(*_VERSION, "off_by").distinct()
+    surplus = _most_repeated(lines.where(to_cents("amount") == F.col("off_by")))
     is_small = F.abs("off_by") <= policy.till_tolerance
     clues = stack(
-        _resent_days(deliveries),
         _clue(surplus, F.when(F.col("copies") > 1, "keyed_twice").otherwise("stray_line")),
-        _unplaced_lines(sales, deliveries),
-        _misplaced_sales(imbalances, deliveries, surplus, policy),
+        _unplaced_lines(invalid, deliveries),
+        _misplaced_sales(days, deliveries, surplus, policy),
         _lost_lines(journal, days, lines),
         _clue(lines.where(to_cents(2 * F.col("amount")) == F.col("off_by")), F.lit("wrong_sign")),
         _clue(days, F.when(is_small, "till_difference").otherwise("unexplained")),
     )
     strength = F.array_position(F.lit(list(CAUSES)), F.col("cause")).alias("strength")
-    outcomes = materialize(
-        clues.groupBy(*SITE_DAY, "off_by")
+    return (
+        clues.groupBy(*SITE_DAY, (-F.col("off_by")).cast(MONEY_TOTAL).alias("amount"))
         .agg(F.min(F.struct(strength, "cause", *_EVIDENCE, *_OTHER_DAY)).alias("best"))
-        .select(*SITE_DAY, "off_by", "best.*")
+        .select(*SITE_DAY, "amount", "best.*")
     )
-    return _book(_drafts(outcomes, lines), item_map, site_map, policy)
 
 
 def _clue(rows: DataFrame, cause: Column) -> DataFrame:
@@ -89,7 +130,7 @@ def _clue(rows: DataFrame, cause: Column) -> DataFrame:
     return rows.select(*SITE_DAY, "off_by", cause.alias("cause"), *known)
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
+def _most_repeated(lines: DataFrame) -> DataFrame:
     """One line per day: the last copy of the most repeated one, with its number of ``copies``."""
     return (
         lines.groupBy(*SITE_DAY, "off_by", "item_name", "amount")
@@ -100,17 +141,9 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _resent_days(deliveries: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("received_at", "source_file", "net"))
-    days = deliveries.groupBy(*SITE_DAY, "off_by").agg(newest.alias("newest"))
-    balanced = days.select("*", "newest.*").where(to_cents("net") == 0)
-    return _clue(balanced, F.lit("resent_day"))
-
-
-def _unplaced_lines(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _unplaced_lines(invalid: DataFrame, deliveries: DataFrame) -> DataFrame:
     unplaced = (
-        invalid_lines(sales)
-        .groupBy("source_file", (-to_cents("amount")).alias("off_by"))
+        invalid.groupBy("source_file", (-to_cents("amount")).alias("off_by"))
         .agg(F.min(F.struct("line_no", "item_name")).alias("line"))
         .select("source_file", "off_by", "line.*")
     )
@@ -119,13 +152,14 @@ def _unplaced_lines(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _misplaced_sales(
-    imbalances: DataFrame, deliveries: DataFrame, surplus: DataFrame, policy: CorrectionPolicy
+    days: DataFrame, deliveries: DataFrame, surplus: DataFrame, policy: CorrectionPolicy
 ) -> DataFrame:
     """Both days of each pair that cancels out, with the line that moved if it was a single one."""
 
     def day(date: str, off_by: Column) -> Column:
         return F.struct("site", F.col(date).alias("business_date"), off_by.alias("off_by"))
 
+    imbalances = days.withColumnRenamed("off_by", "amount")
     nearby = match_offsetting_days(imbalances, policy.within_days).select(
         day("first_date", F.col("amount")).alias("one"),
         day("second_date", -F.col("amount")).alias("two"),
@@ -161,23 +195,6 @@ def _lost_lines(journal: DataFrame, days: DataFrame, lines: DataFrame) -> DataFr
     return _clue(lookup(stored, still_there, alike, "anti", match_nulls=True), F.lit("lost_line"))
 
 
-def _drafts(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
-    is_resent = F.col("cause") == "resent_day"
-    resent = outcomes.where(is_resent).select(
-        *SITE_DAY, "cause", F.col("source_file").alias("newest_file")
-    )
-    reversals = (
-        lookup(lines, resent, SITE_DAY, "inner")
-        .where(F.col("source_file") != F.col("newest_file"))
-        .withColumn("source_file", F.col("newest_file"))
-        .groupBy(*SITE_DAY, "off_by", "cause", "source_file", "item_name")
-        .agg((-total("amount")).alias("amount"))
-        .where(F.col("amount") != 0)
-    )
-    others = outcomes.where(~is_resent).withColumn("amount", (-F.col("off_by")).cast(MONEY_TOTAL))
-    return stack(others, reversals)
-
-
 def _book(
     drafts: DataFrame, item_map: DataFrame, site_map: DataFrame, policy: CorrectionPolicy
 ) -> DataFrame:

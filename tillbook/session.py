@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
 RUNTIME_SETTINGS = {
     # Till exports are tiny. A lower cost per file packs more of them into each task.
     "spark.sql.files.openCostInBytes": "512k",
+    # A micro-batch looks up each of its files in a task of its own, unless this limits the tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # The live tables keep state for every site-day, which should not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
