@@ -82,6 +82,13 @@ def test_a_stopped_run_is_finished_by_resuming(spark, sales, unbroken, tmp_path,
     assert read_folder(tmp_path / "findings") == findings_files
 
 
+def test_resuming_starts_over_if_more_sales_have_come_in(spark, sales, unbroken, tmp_path):
+    ledger = with_maps(spark, tmp_path)
+    post_nightly_batches(sales.where("source_file != 'h'"), ledger, stop_after="journal")
+    post_nightly_batches(sales, ledger, resume=True)
+    assert contents(ledger) == unbroken
+
+
 def test_a_run_that_fails_before_noting_its_writes_doubles_nothing(
     spark, sales, unbroken, tmp_path, monkeypatch
 ):

@@ -48,6 +48,10 @@ class Posting:
         deliveries = lookup_site_ids(_deliveries(digest, rules), site_map, spread_by=DELIVERY)
         return cls(sales, item_map, site_map, rules, digest, materialize(deliveries))
 
+    def fingerprint(self) -> int:
+        """A number that changes when a delivery is added or removed, or any of its sums changes."""
+        return self.digest.agg(F.bit_xor(F.xxhash64(*self.digest.columns))).first()[0] or 0
+
     def days(self) -> DataFrame:
         """The site-days that get posted, one row each."""
         return cleaning.assign_period(self.deliveries.where("is_final")).drop("source_file")
