@@ -138,8 +138,13 @@ def _stored_journal(chance: random.Random) -> list[tuple]:
     dates = [date(2017, 8, 30), date(2017, 8, 31), date(2017, 10, 29), date(2017, 11, 1)]
     places = [(0, "old", 1), (0, "old", 20_000), (0, "Old", 1), (0, None, None), (0, "old", None)]
     places += [(leg, None, None) for leg in (1, 2, 3, 4, 5, 7)] + [(3, "by hand", 1)]
+
+    def period(day: date) -> str:
+        """A few rows have been moved to another period by hand."""
+        return "2017-09" if chance.random() < 0.1 else f"{day:%Y-%m}"
+
     return [
-        (site, f"{day:%Y-%m}", day, *place, pick(["1", "01", 'a"b', None]))
+        (site, period(day), day, *place, pick(["1", "01", 'a"b', None]))
         + (pick(["1099", "2164", "4000", None]), pick(ITEMS), pick(FLAGS))
         + (pick([_amount(chance), _amount(chance), _amount(chance), 0]),)
         for site in SITES

@@ -1,6 +1,7 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.frames import assert_same_rows, final_plan, frame, rows
 from tillbook.schemas import FINDINGS, JOURNAL
@@ -37,6 +38,12 @@ def test_a_replaced_day_leaves_no_old_rows_and_touches_no_other_date(spark, ledg
     assert changed and all("business_date=2017-03-05" in name for name in changed)
 
 
+def test_a_day_is_replaced_whichever_period_it_was_filed_under(spark, ledger):
+    moved = days(spark, ("North", "2017-03-31", 1)).withColumn("period", F.lit("2017-04"))
+    ledger.seed(journal=moved).journal.replace(days(spark, ("North", "2017-03-31", 2)))
+    assert rows(ledger.read_journal(), "period", "amount") == [("2017-03", 2)]
+
+
 def test_a_crash_while_swapping_a_partition_loses_no_other_site(spark, tmp_path, monkeypatch):
     ledger = Ledger(spark, str(tmp_path), buckets=1)
     ledger.seed(journal=days(spark, ("North", "2017-03-05", 1), ("South", "2017-03-05", 2)))

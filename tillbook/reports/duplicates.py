@@ -57,12 +57,14 @@ def _disputed_lines(lines: DataFrame, suspects: DataFrame) -> DataFrame:
         .count()
         .select(*groups.columns, F.struct(*CONTENT, "count").alias("tally"))
     )
-    disputed = (
+    disputed = materialize(
         tallies.groupBy("fingerprint", "suspects", "tally")
         .count()
         .where(F.col("count") < F.col("suspects"))
         .select("fingerprint", "tally")
     )
+    if disputed.isEmpty():
+        tallies = tallies.limit(0)
     return (
         tallies.join(disputed, ["fingerprint", "tally"], "semi")
         .groupBy("source_file")

@@ -98,7 +98,10 @@ def cluster_item_spellings(sales: DataFrame, item_map: DataFrame) -> DataFrame:
         .agg(F.count("is_sold").alias("line_count"))
         .withColumn("node", plain_form(F.col("item_name")))
     )
-    families = connected_components(_single_edit_links(names.select("node").distinct()))
+    # Forms take few bytes but much work, so Spark is not left to size their tasks.
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    forms = names.select("node").repartition(cores, "node").distinct()
+    families = connected_components(_single_edit_links(forms))
     names = lookup(names, families, ["node"], spread_by=["item_name"]).select(
         "item_name", "line_count", F.coalesce("component", "node").alias("family")
     )

@@ -1,7 +1,7 @@
 """Parquet tables in which all rows of a key are replaced together."""
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -111,9 +111,11 @@ class KeyedTable:
             if dropped is not None:
                 changes = stack(changes, self._conform(dropped).withColumn("_filled", F.lit(False)))
             touched = self._partitions(changes, "_filled")
-            with self._backed_up(self._scan_partitions(touched)) as stored:
-                carried = self._rows_to_carry(stored, changes, touched)
-                self._write(stack(self._conform(rows), carried), "overwrite")
+            stored = self._scan_partitions(touched)
+            blanks = self._blanks(stored, [each for each in touched if each["_filled"]])
+            with self._backed_up(stored) as copy:
+                kept = self._without_keys(copy, changes)
+                self._write(stack(self._conform(rows), kept, blanks), "overwrite")
 
     def recover(self) -> None:
         """Put back the partitions of a ``replace`` that was cut off, so that it can be repeated.
@@ -139,35 +141,30 @@ class KeyedTable:
         file_system, own_folder = filesystem.hadoop_path(self.spark, f"{self.path}/{backup}")
         file_system.delete(own_folder, True)
 
-    def _rows_to_carry(
-        self, stored: DataFrame, changes: DataFrame, touched: list[Row]
-    ) -> DataFrame:
-        """What the ``touched`` partitions must hold besides the new rows."""
-        layout = self.layout
-        changed_keys = changes.select(*layout.key).distinct()
-        kept = lookup(
-            stored, changed_keys, layout.key, "anti", spread_by=layout.sort_by, match_nulls=True
-        )
+    def _without_keys(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        key, spread_by = self.layout.key, self.layout.sort_by
+        changed_keys = changes.select(*key).distinct()
+        return lookup(stored, changed_keys, key, "anti", spread_by=spread_by, match_nulls=True)
+
+    def _blanks(self, stored: DataFrame, filled: list[Row]) -> DataFrame:
+        """One blank row, which no read returns, for each partition that gets no new rows.
 
-        filled = [partition for partition in touched if partition["_filled"]]
-        if len(filled) == len(touched):
-            return kept
-        # Spark leaves a partition as it is when there is nothing to write to it. One blank row,
-        # which no read returns, makes it replace a partition that may have lost all its rows.
-        blanks = stored.select(*layout.partition_by).distinct().where(~self._is_in(filled))
-        return stack(kept, blanks)
+        Spark leaves a partition as it is when there is nothing to write to it, even if all its
+        rows should go.
+        """
+        columns = self.layout.partition_by
+        return stored.where(~_is_in(filled, columns)).select(*columns).distinct()
 
     def _partitions(self, rows: DataFrame, *flags: str) -> list[Row]:
         """One entry per folder, so the calendar and the number of buckets bound this list."""
         return rows.select(*self.layout.partition_by, *flags).distinct().collect()
 
     def _scan_partitions(self, partitions: list[Row]) -> DataFrame:
-        return self._scan({partition[0] for partition in partitions}).where(self._is_in(partitions))
-
-    def _is_in(self, partitions: list[Row]) -> Column:
+        """Every partition that may hold a key of the given ones, whatever its other columns say."""
         columns = self.layout.partition_by
-        names = {"/".join(str(partition[column]) for column in columns) for partition in partitions}
-        return F.concat_ws("/", *columns).isin(sorted(names))
+        keyed = [column for column in columns if column in (*self.layout.key, BUCKET)]
+        top_values = {partition[0] for partition in partitions} if columns[0] in keyed else None
+        return self._scan(top_values).where(_is_in(partitions, keyed))
 
     def _scan(self, top_values: Collection | None = None) -> DataFrame:
         folders = self._top_folders()
@@ -240,3 +237,8 @@ class BatchTable(KeyedTable):
             one_row = self.spark.range(1, numPartitions=1)
             rows = stack(rows, one_row.select(F.explode(F.lit(stored_before)).alias("batch_id")))
         self._write(self._conform(rows), "overwrite")
+
+
+def _is_in(partitions: list[Row], columns: Sequence[str]) -> Column:
+    names = {"/".join(str(partition[column]) for column in columns) for partition in partitions}
+    return F.concat_ws("/", *columns).isin(sorted(names))

@@ -35,7 +35,7 @@ BALANCES = Layout(
         balanced=FLAG,
         last_received_at=LOCAL_TIME,
     ),
-    key=SITE_DAY,
+    key=("period", *SITE_DAY),
     partition_by=("period", BUCKET),
     bucket_by="site",
     sort_by=SITE_DAY,
