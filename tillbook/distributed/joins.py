@@ -11,12 +11,7 @@ from tillbook.distributed.scratch import materialize
 from tillbook.schemas import LINE_KEY
 
 SALTS = 8
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(
@@ -30,24 +25,22 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row per key. ``how``: left, inner, semi or anti.
 
-    The table is broadcast only if it is small. Estimates of filters and aggregates are far too
-    high, so a table that looks large is first written out to learn its true size. If it really is
-    large, the rows of each key are salted by their ``spread_by`` columns. The salt also gives the
-    join shuffles of its own on both sides, which adaptive execution needs in order to split a hot
-    key further.
+    The table is broadcast only if its size allows. Otherwise the rows of each key are salted by
+    their ``spread_by`` columns. The salt also gives the join shuffles of its own on both sides,
+    which adaptive execution needs in order to split a hot key further.
     """
-    if not (is_small(table) or _is_written(table)):
-        table = materialize(table)
+    table, is_small = _measure(table)
     their_keys = {key: f"_their_{key}" for key in on}
     table = table.withColumnsRenamed(their_keys)
     matches = [
         F.col(ours).eqNullSafe(F.col(theirs)) if match_nulls else F.col(ours) == F.col(theirs)
         for ours, theirs in their_keys.items()
     ]
-    if is_small(table):
+    if is_small:
         table = F.broadcast(table)
     else:
-        table = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+        # Without the hint, the planner would go by the compressed size and might still broadcast.
+        table = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS))))).hint("merge")
         matches.append(F.pmod(F.hash(*spread_by), F.lit(SALTS)) == F.col("_salt"))
     joined = rows.join(table, functools.reduce(operator.and_, matches), how)
     return joined.drop("_salt", *their_keys.values())
@@ -58,5 +51,24 @@ def stack(*tables: DataFrame) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def _is_written(rows: DataFrame) -> bool:
-    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it is within the session's broadcast threshold and the row limit.
+
+    Spark's estimate for a filter or an aggregate is the size of the files behind it. Unless even
+    those are tiny, the table is written out to learn its own size. Keys can compress very well, so
+    near the threshold the rows are counted too.
+    """
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tiny = limit // 10
+    if _file_bytes(table) > tiny and _plan(table).nodeName() != "LogicalRelation":
+        table = materialize(table)
+    size = _file_bytes(table)
+    return table, size <= tiny or (size <= limit and table.count() <= MAX_BROADCAST_ROWS)
+
+
+def _file_bytes(table: DataFrame) -> int:
+    return int(_plan(table).stats().sizeInBytes())
+
+
+def _plan(table: DataFrame):
+    return table._jdf.queryExecution().optimizedPlan()

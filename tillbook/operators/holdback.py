@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.scratch import materialize
-from tillbook.operators.cleaning import invalid_lines, valid_lines
+from tillbook.operators import cleaning
 from tillbook.schemas import SITE_DAY
 
 INVALID_ROW = "invalid_row"
@@ -62,11 +62,15 @@ def mark_final(vetted: DataFrame) -> DataFrame:
 
 def held_lines(sales: DataFrame, one_site_per_file: bool = True) -> DataFrame:
     """The lines that carry money but must not post, unchanged, each with its ``reason``."""
-    lines = valid_lines(sales)
-    reasons = vetted_deliveries(lines, one_site_per_file).where(is_held())
-    held = lookup(lines, reasons.select(*DELIVERY, "reason"), DELIVERY, "inner")
-    invalid = invalid_lines(sales).withColumn("reason", F.lit(INVALID_ROW))
-    return invalid.unionByName(held.drop("business_date"))
+    held = vetted_deliveries(cleaning.valid_lines(sales), one_site_per_file).where(is_held())
+    lines = cleaning.assign_business_date(cleaning.drop_empty_amounts(sales))
+    reason = F.when(cleaning.has_site_and_date(), F.col("reason")).otherwise(INVALID_ROW)
+    return (
+        lookup(lines, held.select(*DELIVERY, "reason"), DELIVERY)
+        .withColumn("reason", reason)
+        .where(is_held())
+        .drop("business_date")
+    )
 
 
 def vetted_deliveries(lines: DataFrame, one_site_per_file: bool = True) -> DataFrame:

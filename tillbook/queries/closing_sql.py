@@ -2,10 +2,12 @@
 
 from tillbook.queries.common_sql import CREDIT, DEBIT, WITH_INPUTS, cents, journal_of, total
 
-_STORED_BASES = f"""
-  SELECT site, period, business_date,
-         {total("amount", "gl_account = '2164'")} AS s, {total("amount", "pwc = 'x'")} AS p
-  FROM stored_journal WHERE leg = 0 GROUP BY ALL"""
+
+def _stored_bases(day: str) -> str:
+    return f"""
+    SELECT {day}, {total("amount", "gl_account = '2164'")} AS s, {total("amount", "pwc = 'x'")} AS p
+    FROM stored_journal WHERE leg = 0 GROUP BY ALL"""
+
 
 _BALANCE_COLUMNS = f"""
   {DEBIT} AS debit, {CREDIT} AS credit, {total("amount")} AS balance, count(*) AS row_count"""
@@ -100,7 +102,7 @@ WINDOW account AS (PARTITION BY period, gl_account)
 QUALIFY item_rank <= 10"""
 
 AUDIT_STORED_ENTRIES = f"""
-WITH bases AS ({_STORED_BASES}),
+WITH bases AS ({_stored_bases("site, business_date")}),
 expected AS (
   SELECT site, business_date, unnest([1, 2]) AS leg,
          unnest([{cents("s")}, -{cents("s")}]) AS amount
@@ -124,7 +126,7 @@ WITH restated AS (
   SELECT site, period, unnest([3, 4, 5]) AS leg,
          unnest([{cents("p * 0.25")}, {cents("p * 0.75")},
                  -{cents("p * 0.25")} - {cents("p * 0.75")}]) AS restated
-  FROM ({_STORED_BASES}) WHERE {cents("p")} <> 0)
+  FROM ({_stored_bases("site, period, business_date")}) WHERE {cents("p")} <> 0)
 SELECT site, period, leg, ['1201', '2163', '2162'][leg - 2] AS gl_account,
        {total("amount")} AS stored_amount, {total("restated")} AS restated_amount,
        CAST(restated_amount - stored_amount AS DECIMAL(28, 4)) AS delta

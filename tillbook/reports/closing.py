@@ -62,6 +62,12 @@ def correction_deltas(
     stored_days = journal.select(*SITE_DAY).distinct()
     corrected = materialize(posted.select(*SITE_DAY).join(stored_days, list(SITE_DAY), "semi"))
 
+    # Only sums are compared, so one line per day and item does as well as all of them.
+    by_item = materialize(
+        lookup(lines, corrected, SITE_DAY, "semi")
+        .groupBy(*SITE_DAY, "source_file", "item_name")
+        .agg(F.min("line_no").alias("line_no"), F.sum("amount").alias("amount"))
+    )
     old = lookup(journal, corrected, SITE_DAY, "semi")
-    new = build_journal(lookup(lines, corrected, SITE_DAY, "semi"), item_map, site_map, rules)
+    new = build_journal(by_item, item_map, site_map, rules)
     return changed_totals(old, new, [*SITE_DAY, "site_id", "gl_account"], "stored_amount")

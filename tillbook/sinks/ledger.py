@@ -93,6 +93,7 @@ class Ledger:
             table.recover()
 
     def read_journal(self) -> DataFrame:
+        """The whole journal, without the columns that tell which batch posted a row."""
         return self.journal.read().select(*JOURNAL.names)
 
     def read_month(self, site: str, period: str) -> DataFrame:

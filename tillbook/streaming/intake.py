@@ -40,6 +40,7 @@ class WorkbookIntake:
     def start(
         self, folder: Folder, every: str | None = None, files_per_batch: int = 100_000
     ) -> StreamingQuery:
+        """Start or resume the job. See ``runner.start`` for ``every``."""
         # A name that Spark does not see cannot set off a micro-batch, so look for such files now.
         # The id stays the same until the log is written, which makes this safe to repeat.
         start_id = f"start-{len(self.log.partition_values())}"

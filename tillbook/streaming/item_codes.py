@@ -33,6 +33,7 @@ class ItemCodes:
         return self
 
     def start(self, edits: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job. See ``runner.start`` for ``every``."""
         checkpoint = f"{self.root}/progress/item_codes"
         return runner.start(last_edits(edits), self._store, checkpoint, "update", every)
 

@@ -55,6 +55,7 @@ class DayBalances:
         self.table = KeyedTable(spark, f"{root}/day_balances", BALANCES)
 
     def start(self, sales: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job. See ``runner.start`` for ``every``."""
         days = (
             valid_lines(sales)
             .groupBy(*SITE_DAY)
@@ -89,6 +90,7 @@ class NewItemAlerts:
     def start(
         self, sales: DataFrame, item_map: DataFrame, every: str | None = None
     ) -> StreamingQuery:
+        """Start or resume the job. See ``runner.start`` for ``every``."""
         named = drop_empty_amounts(sales).where(F.col("item_name").isNotNull())
         first = F.min(F.struct("received_at", "source_file"))
         names = (
@@ -124,6 +126,7 @@ class SilentSites:
         self.table = KeyedTable(spark, f"{root}/silences", layout)
 
     def start(self, sales: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job. See ``runner.start`` for ``every``."""
         spell = F.session_window("received_at", f"{self.quiet_hours} hours")
         spells = sales.groupBy("site", spell).agg(
             F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival")
