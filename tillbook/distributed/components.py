@@ -21,9 +21,9 @@ BATCHES_PER_MERGE = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From text columns ``node, neighbour`` to ``node, component``, for all nodes with an edge.
+    """From columns ``node, neighbour`` to ``node, component``, for all nodes with an edge.
 
-    A component is labelled with an arbitrary one of its nodes.
+    Nodes are texts or numbers. A component is labelled with an arbitrary one of its nodes.
     """
     merges = []
     edges = materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
@@ -44,10 +44,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in edges.columns]
+    node_type = edges.schema["node"].dataType.simpleString()
     return (
         edges.hint("rebalance", "neighbour")
         .select("node", "neighbour", *priorities)
-        .mapInArrow(_leaders_within_batches, "node string, leader string, priority long")
+        .mapInArrow(_leaders_within_batches, f"node {node_type}, leader {node_type}, priority long")
         .groupBy("node")
         .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
     )
