@@ -29,7 +29,7 @@ def lookup(
     their ``spread_by`` columns. The salt also gives the join shuffles of its own on both sides,
     which adaptive execution needs in order to split a hot key further.
     """
-    table, is_small = _measure(table)
+    table, is_small = measure(table)
     their_keys = {key: f"_their_{key}" for key in on}
     table = table.withColumnsRenamed(their_keys)
     matches = [
@@ -51,7 +51,7 @@ def stack(*tables: DataFrame) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
+def measure(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, and whether it is within the session's broadcast threshold and the row limit.
 
     Spark's estimate for a filter or an aggregate is the size of the files behind it. Unless even
