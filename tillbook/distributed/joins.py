@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.scratch import materialize
 from tillbook.schemas import LINE_KEY
+from tillbook.session import byte_setting
 
 SALTS = 8
 MAX_BROADCAST_ROWS = 1_000_000
@@ -30,7 +31,8 @@ def lookup(
     which adaptive execution needs in order to split a hot key further.
     """
     table, is_small = measure(table)
-    their_keys = {key: f"_their_{key}" for key in on}
+    their_keys = {key: spare_name(rows, f"_their_{key}") for key in on}
+    salt = spare_name(rows, "_salt")
     table = table.withColumnsRenamed(their_keys)
     matches = [
         F.col(ours).eqNullSafe(F.col(theirs)) if match_nulls else F.col(ours) == F.col(theirs)
@@ -40,10 +42,18 @@ def lookup(
         table = F.broadcast(table)
     else:
         # Without the hint, the planner would go by the compressed size and might still broadcast.
-        table = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS))))).hint("merge")
-        matches.append(F.pmod(F.hash(*spread_by), F.lit(SALTS)) == F.col("_salt"))
+        table = table.withColumn(salt, F.explode(F.lit(list(range(SALTS))))).hint("merge")
+        matches.append(F.pmod(F.hash(*spread_by), F.lit(SALTS)) == F.col(salt))
     joined = rows.join(table, functools.reduce(operator.and_, matches), how)
-    return joined.drop("_salt", *their_keys.values())
+    return joined.drop(salt, *their_keys.values())
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -58,7 +68,7 @@ def measure(table: DataFrame) -> tuple[DataFrame, bool]:
     those are tiny, the table is written out to learn its own size. Keys can compress very well, so
     near the threshold the rows are counted too.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     tiny = limit // 10
     if _file_bytes(table) > tiny and _plan(table).nodeName() != "LogicalRelation":
         table = materialize(table)

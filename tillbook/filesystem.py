@@ -11,7 +11,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path objects of ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session gives equal results."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ STARTUP_SETTINGS = {
 }
 
 RUNTIME_SETTINGS = {
-    # Till exports are tiny. A lower cost per file packs more of them into each task.
+    # A day's partition may be tiny. A lower cost per file packs more of them into each task.
     "spark.sql.files.openCostInBytes": "512k",
     # A micro-batch looks up each of its files in a task of its own, unless this limits the tasks.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
@@ -39,3 +40,9 @@ def build_session(
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting like ``10m`` or ``134217728b``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
