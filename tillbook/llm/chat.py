@@ -118,7 +118,10 @@ def format_conversations(
 
 
 def locate_turns(template: Template, turns: Sequence[Turn], context: int = 0) -> Rendering:
-    """Render the turns and find their spans, leaving out the first ``context`` turns."""
+    """Render the turns and find their spans, leaving out the first ``context`` turns.
+
+    If a turn writes its text more than once, the text's span runs from the first to the last time.
+    """
     turns = list(turns)
     formatted = template(turns)
     previous = template(turns[:context]) if context else ""

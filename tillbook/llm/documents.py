@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import measure
+from tillbook.distributed.joins import measure, spare_name
 
 CHUNK_BYTES = 1 << 19
 
@@ -24,14 +24,6 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def beside_texts(table: DataFrame) -> DataFrame:
     """Ready a narrow table with a row per document for a join to the texts.
 

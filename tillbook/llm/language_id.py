@@ -14,8 +14,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup
-from tillbook.llm.documents import chunk_slices, in_chunks, spare_name, whole_text
+from tillbook.distributed.joins import lookup, spare_name
+from tillbook.llm.documents import chunk_slices, in_chunks, whole_text
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64

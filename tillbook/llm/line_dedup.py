@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import stack
+from tillbook.distributed.joins import spare_name, stack
 from tillbook.distributed.scratch import materialize
-from tillbook.llm.documents import beside_texts, spare_name, whole_text
+from tillbook.llm.documents import beside_texts, whole_text
 
 _HASH = ["high", "low"]
 _ORDER = [*_HASH, "doc_id", "position"]

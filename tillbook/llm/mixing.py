@@ -10,10 +10,10 @@ The plan has one row per source and decides by a hash of the id, so applying it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup, stack
+from tillbook.distributed.joins import lookup, spare_name, stack
 from tillbook.distributed.running import number_rows, running
 from tillbook.distributed.scratch import materialize
-from tillbook.llm.documents import spare_name, whole_text
+from tillbook.llm.documents import whole_text
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:

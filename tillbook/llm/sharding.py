@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import constant, spare_name
+from tillbook.distributed.joins import spare_name
+from tillbook.llm.documents import constant
 
 SLOT_BLOCK_BITS = 15
 
