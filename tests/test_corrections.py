@@ -58,6 +58,54 @@ def test_each_planted_mistake_is_recognised_and_booked_on_its_account(spark):
     ]
 
 
+def drafts_for(spark, *files) -> list[tuple]:
+    maps = frame(spark, ITEM_MAP, ITEM_ROWS), frame(spark, SITE_MAP, [])
+    sales, journal = sales_frame(spark, *files), frame(spark, JOURNAL, [])
+    drafts = propose_correcting_entries(sales, *maps, journal)
+    return rows(drafts, F.dayofmonth("business_date"), "cause", "source_file", "debit", "credit")
+
+
+def test_a_late_file_with_a_sale_after_midnight_does_not_supersede_the_next_day(spark):
+    late = {"received_at": "2017-05-01"}
+    assert drafts_for(
+        spark,
+        file_lines("5th", "North", DAY, WASH, CASH, **late),
+        file_lines("5th", "North", "2017-03-06 00:10", WAX, first_line=3, **late),
+        file_lines("6th", "North", "2017-03-06", WASH, WAX, CASH),
+    ) == [(5, "misplaced_sales", "5th", 0, 30), (6, "misplaced_sales", "5th", 30, 0)]
+
+
+def test_a_paid_sale_after_midnight_is_no_version_of_the_next_day_either(spark):
+    late = {"received_at": "2017-05-01"}
+    assert drafts_for(
+        spark,
+        file_lines("5th", "North", DAY, WASH, WAX, CASH, **late),
+        file_lines("5th", "North", "2017-03-06 00:10", WAX, ("Cash", -30), first_line=4, **late),
+        file_lines("6th", "North", "2017-03-06", WASH, WAX, ("Cash", -99)),
+    ) == [(6, "till_difference", None, 1, 0)]
+
+
+def test_a_much_shorter_resend_among_other_days_supersedes_the_long_version(spark):
+    late = {"received_at": "2017-05-01"}
+    assert drafts_for(
+        spark,
+        file_lines("first", "North", DAY, *[WASH] * 20, CASH),
+        file_lines("week", "North", "2017-03-04", *[WASH, WAX, CASH] * 10, **late),
+        file_lines("week", "North", DAY, WAX, ("Cash", -30), first_line=31, **late),
+    ) == [(5, "resent_day", "first", 0, 100), (5, "resent_day", "first", 1400, 0)]
+
+
+def test_a_copied_file_takes_its_sale_after_midnight_with_it(spark):
+    def delivered(name):
+        after_midnight = file_lines(name, "North", "2017-03-06 00:10", WAX, first_line=3)
+        return file_lines(name, "North", DAY, WASH, CASH) + after_midnight
+
+    assert drafts_for(spark, delivered("a"), delivered("b"))[-2:] == [
+        (6, "misplaced_sales", "b", 30, 0),
+        (6, "resent_day", "a", 30, 0),
+    ]
+
+
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
 def test_the_drafts_balance_every_unbalanced_day_and_touch_no_other(
     spark, data_root, awkward_dir, dataset

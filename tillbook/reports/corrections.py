@@ -13,14 +13,16 @@ from tillbook.functions.money import credit, debit, to_cents, total
 from tillbook.operators.cleaning import invalid_lines, valid_lines
 from tillbook.operators.findings import reconcile_days
 from tillbook.operators.journal import code_lines, is_sales_line
+from tillbook.operators.mapping import lookup_item_codes
 from tillbook.reports.balancing import match_offsetting_days
-from tillbook.schemas import LINE_KEY, MONEY_TOTAL, SITE_DAY
+from tillbook.rules import DEFAULT_RULES
+from tillbook.schemas import LINE_KEY, LOCAL_TIME, MONEY_TOTAL, SITE_DAY
 
 RESENT_DAY = "resent_day"
 
 # What else can be recognised, from the strongest evidence to the weakest.
 CAUSES = (
-    "keyed_twice",  # the day is off by a line that it holds twice
+    "keyed_twice",  # the day is off by a line that one of its files holds twice
     "unplaced_line",  # its file has a line without a site or date that would balance it
     "misplaced_sales",  # a nearby day, or another day of its file, is off by the opposite amount
     "lost_line",  # the stored version of the day has a line that would balance it
@@ -37,12 +39,14 @@ _OTHER_DAY = ("other_site", "other_date")
 
 @dataclass(frozen=True)
 class CorrectionPolicy:
-    """Where money goes that no item accounts for, and how far to look for a misplaced sale."""
+    """Where money goes that no item accounts for, and how to recognise a misplaced sale."""
 
     over_short_account: str = "6900"
     suspense_account: str = "9999"
     till_tolerance: Decimal = Decimal("20.00")
     within_days: int = 7
+    opening_hour: int = 5
+    tender_account: str = DEFAULT_RULES.tender_account
 
 
 def propose_correcting_entries(
@@ -61,14 +65,17 @@ def propose_correcting_entries(
     """
     days = materialize(_off_by(sales))
     lines = materialize(lookup(valid_lines(sales), days, SITE_DAY, "semi"))
-    superseded = _superseded_versions(lines)
+    deliveries = materialize(_deliveries(lines, valid_lines(sales), item_map, policy))
+    superseded = materialize(_superseded(deliveries))
     reversals = (
         lookup(lines, superseded, _VERSION, "semi")
         .groupBy(*_VERSION, "item_name")
         .agg((-total("amount")).alias("amount"), F.lit(RESENT_DAY).alias("cause"))
         .where(F.col("amount") != 0)
     )
-    current = lookup(lines, superseded, _VERSION, "anti")
+    standing = deliveries.join(superseded, list(_VERSION), "anti")
+    standing = standing.select(*_VERSION, (~F.col("is_version")).alias("is_spilled"))
+    current = lookup(lines, standing, _VERSION, "inner")
     fixes = _diagnose(current, invalid_lines(sales), journal, policy)
     return _book(lookup(stack(fixes, reversals), days, SITE_DAY), item_map, site_map, policy)
 
@@ -77,27 +84,54 @@ def _off_by(sales: DataFrame) -> DataFrame:
     return reconcile_days(sales).select(*SITE_DAY, F.col("amount").alias("off_by"))
 
 
-def _superseded_versions(lines: DataFrame) -> DataFrame:
-    """The older files of a day that are a version of it.
+def _deliveries(
+    lines: DataFrame, all_lines: DataFrame, item_map: DataFrame, policy: CorrectionPolicy
+) -> DataFrame:
+    """What each file says about each day of ``lines``, and whether that ``is_version`` of the day.
 
-    Lines that are few both for the day and for their file have merely run over from another day.
+    A file of one day is a version of it. In a file of several days, a version is a closed till:
+    sales together with their payments. Other lines, and those rung up in the small hours, have
+    only spilled over from another day of the file.
     """
-    versions = materialize(
-        lines.groupBy(*_VERSION).agg(
-            F.max("received_at").alias("received_at"), F.count("*").alias("lines")
+    day = F.struct(*SITE_DAY)
+    several_days = (
+        all_lines.select(*_VERSION)
+        .distinct()
+        .groupBy("source_file")
+        .agg((F.min(day) != F.max(day)).alias("has_other_days"))
+    )
+    is_payment = F.col("gl_account").eqNullSafe(policy.tender_account)
+    is_closed = (F.bool_or(is_payment) & F.bool_or(~is_payment)) | (to_cents(F.sum("amount")) == 0)
+    # Midnight sharp is how tills write a date without a time.
+    has_time = F.col("end_date") > F.col("business_date").cast(LOCAL_TIME)
+    in_small_hours = F.bool_and(has_time & (F.hour("end_date") < policy.opening_hour))
+    deliveries = (
+        lookup_item_codes(lines, item_map)
+        .groupBy(*_VERSION)
+        .agg(
+            F.max("received_at").alias("received_at"),
+            (is_closed & ~in_small_hours).alias("is_whole_day"),
         )
     )
+    return lookup(deliveries, several_days, ["source_file"], spread_by=SITE_DAY).withColumn(
+        "is_version", F.col("is_whole_day") | ~F.col("has_other_days")
+    )
+
+
+def _superseded(deliveries: DataFrame) -> DataFrame:
+    """All versions of a day but the newest, and what they had spilled over into the next day."""
+    versions = deliveries.where("is_version")
     newest = versions.groupBy(*SITE_DAY).agg(
-        F.max(F.struct("received_at", "source_file", "lines")).alias("newest")
+        F.max(F.struct("received_at", "source_file"))["source_file"].alias("newest_file")
     )
-    files = versions.groupBy("source_file").agg(F.sum("lines").alias("file_lines"))
-    versions = lookup(versions, newest, SITE_DAY, spread_by=["source_file"])
-    return (
-        lookup(versions, files, ["source_file"], spread_by=SITE_DAY)
-        .where(F.col("source_file") != F.col("newest.source_file"))
-        .where(2 * F.col("lines") >= F.least("newest.lines", "file_lines"))
+    older = (
+        lookup(versions, newest, SITE_DAY, spread_by=["source_file"])
+        .where(F.col("source_file") != F.col("newest_file"))
         .select(*_VERSION)
     )
+    day_after = older.withColumn("business_date", F.date_add("business_date", 1))
+    spilled = deliveries.where(~F.col("is_version")).join(day_after, list(_VERSION), "semi")
+    return older.unionByName(spilled.select(*_VERSION))
 
 
 def _diagnose(
@@ -131,12 +165,15 @@ def _clue(rows: DataFrame, cause: Column) -> DataFrame:
 
 
 def _most_repeated(lines: DataFrame) -> DataFrame:
-    """One line per day: the last copy of the most repeated one, with its number of ``copies``."""
+    """One line per day, with its number of ``copies`` in its file.
+
+    It is the last copy of the most repeated line, and of single lines one that has spilled over.
+    """
     return (
-        lines.groupBy(*SITE_DAY, "off_by", "item_name", "amount")
+        lines.groupBy(*_VERSION, "is_spilled", "off_by", "item_name", "amount")
         .agg(F.count("*").alias("copies"), F.max(F.struct(*_EVIDENCE)).alias("line"))
         .groupBy(*SITE_DAY, "off_by")
-        .agg(F.max(F.struct("copies", "line")).alias("best"))
+        .agg(F.max(F.struct("copies", "is_spilled", "line")).alias("best"))
         .select(*SITE_DAY, "off_by", "best.copies", "best.line.*")
     )
 
