@@ -42,14 +42,20 @@ def lookup_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_unmapped_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sold items that have no account, with the placeholder that stands in for one."""
+    """The sold items that have no account, with the placeholder that stands in for one.
+
+    Lines without a name post without an account too, so null is listed like a name.
+    """
     lines = drop_empty_amounts(spark, data_dir)
     items = mapping.find_uncoded(lines, Dataset(spark, data_dir).item_map, mapping.ITEMS)
     return items.withColumn("placeholder", F.lit(PLACEHOLDER_CODE))
 
 
 def find_unmapped_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selling sites that have no code, with the placeholder that stands in for one."""
+    """The selling sites that have no code, with the placeholder that stands in for one.
+
+    Lines without a site are held back and need no code, so null is not listed.
+    """
     lines = drop_empty_amounts(spark, data_dir).where(F.col("site").isNotNull())
     sites = mapping.find_uncoded(lines, Dataset(spark, data_dir).site_map, mapping.SITES)
     return sites.withColumn("placeholder", F.lit(PLACEHOLDER_CODE))
