@@ -1,3 +1,4 @@
+import dataclasses
 import shutil
 
 import pytest
@@ -5,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support.frames import assert_same_rows, final_plan, frame, rows
 from tillbook.schemas import FINDINGS, JOURNAL
-from tillbook.sinks.ledger import Ledger
+from tillbook.sinks.ledger import JOURNAL_LAYOUT, Ledger
+from tillbook.sinks.table import KeyedTable
 from tillbook.sources.dataset import Dataset
 
 
@@ -85,6 +87,39 @@ def test_reading_a_month_lists_one_period_and_prunes_to_one_bucket(spark, ledger
     assert "isnotnull(bucket" in final_plan(month).split("PartitionFilters")[1]
 
 
+def test_a_correction_lists_only_its_own_day_and_bucket(spark, tmp_path, monkeypatch):
+    ledger = Ledger(spark, str(tmp_path), buckets=4)
+    dates = ["2017-02-05", "2017-03-05", "2017-03-06"]
+    ledger.seed(journal=days(spark, *[(f"site {n}", day, 1) for n in range(20) for day in dates]))
+    correction = days(spark, ("site 1", "2017-03-05", 9))
+
+    def partitions(files) -> set[tuple]:
+        return {tuple(name.split("/")[-3:-1]) for name in files if "_backup" not in name}
+
+    (own,) = partitions(ledger.journal.read_near(correction.drop("period")).inputFiles())
+    assert own[0] == "business_date=2017-03-05"
+    month = [name for name in ledger.read_months(correction).inputFiles() if "/journal/" in name]
+    assert partitions(month) == {own, ("business_date=2017-03-06", own[1])}
+
+    listed, read_folders = [], ledger.journal._read_folders
+
+    def read_and_note(*args, **options):
+        found = read_folders(*args, **options)
+        listed.extend(found.inputFiles())
+        return found
+
+    monkeypatch.setattr(ledger.journal, "_read_folders", read_and_note)
+    ledger.journal.replace(correction)
+    assert partitions(listed) == {own}
+
+
+def test_a_new_table_gets_buckets_for_the_sites_that_it_starts_with(spark, tmp_path):
+    layout = dataclasses.replace(JOURNAL_LAYOUT, names_per_bucket=10)
+    table = KeyedTable(spark, str(tmp_path), layout)
+    table.append(days(spark, *[(f"site {number}", "2017-03-05", 1) for number in range(35)]))
+    assert len(list(tmp_path.rglob("bucket=*"))) == 4
+
+
 def test_storing_a_batch_again_replaces_it_even_with_nothing(spark, ledger):
     def findings(*kinds):
         return frame(spark, FINDINGS, [{"kind": kind} for kind in kinds])

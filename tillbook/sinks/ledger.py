@@ -28,7 +28,7 @@ from tillbook.sinks.table import BUCKET, BatchTable, KeyedTable, Layout
 JOURNAL_LAYOUT = Layout(
     schema=schema_of(JOURNAL, batch_id=TEXT, received_at=LOCAL_TIME),
     key=SITE_DAY,
-    partition_by=("period", BUCKET, "business_date"),
+    partition_by=("period", "business_date", BUCKET),
     bucket_by="site",
     sort_by=("site", "leg", *LINE_KEY),
     required="leg",
@@ -63,11 +63,13 @@ class Ledger:
         self.summary = KeyedTable(spark, f"{root}/summary", SUMMARY_LAYOUT, buckets)
         self.findings = BatchTable(spark, f"{root}/findings", FINDINGS, ("kind", *LINE_KEY))
         self.quarantine = BatchTable(spark, f"{root}/quarantine", QUARANTINE, LINE_KEY)
+        self.bad_records = BatchTable(spark, f"{root}/bad_records", QUARANTINE, LINE_KEY)
         self.rejected_files = BatchTable(
             spark, f"{root}/rejected_files", REJECTED_FILES, ("file_path",)
         )
         self.model_scores = BatchTable(spark, f"{root}/model_scores", MODEL_SCORES, ("metric",))
         self.upload_folder = f"{root}/upload"
+        self.withdrawn_folder = f"{root}/withdrawn_uploads"
         self.runs_folder = f"{root}/runs"
 
     def seed(
@@ -101,8 +103,12 @@ class Ledger:
         return self.journal.read_partitions([period], bucket_of=site).select(*JOURNAL.names)
 
     def read_months(self, months: DataFrame) -> DataFrame:
-        """The whole stored month of each ``site`` and ``period`` in ``months``."""
-        months = months.select(*SITE_MONTH).distinct()
-        periods = [row.period for row in months.select("period").distinct().collect()]
-        stored = self.journal.read_partitions(periods).select(*JOURNAL.names)
-        return lookup(stored, months, SITE_MONTH, "semi")
+        """The whole stored month of each ``site`` and ``period``, from just their buckets."""
+        months = months.select(*SITE_MONTH)
+        stored = self.journal.read_near(months).select(*JOURNAL.names)
+        return lookup(stored, months.distinct(), SITE_MONTH, "semi")
+
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """The stored rows of each ``site`` and ``business_date``, with their batch."""
+        days = days.select(*SITE_DAY)
+        return lookup(self.journal.read_near(days), days.distinct(), SITE_DAY, "semi")

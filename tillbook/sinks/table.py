@@ -1,12 +1,14 @@
 """Parquet tables in which all rows of a key are replaced together."""
 
+import posixpath
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +18,8 @@ from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.schemas import INT, schema_of
 
 BUCKET = "bucket"
-CORES_PER_BUCKET = 32
+
+Partition = Mapping[str, object]
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,7 @@ class Layout:
     A folder per site would mean millions of tiny files, so tables are partitioned by time and by
     ``BUCKET``, a hash of the ``bucket_by`` column. ``sort_by`` orders the rows within a file and
     tells apart the rows of one key. ``required`` names a column that is never null.
+    ``names_per_bucket`` sizes a new table; the default makes a day's bucket half a million lines.
     """
 
     schema: StructType
@@ -34,6 +38,7 @@ class Layout:
     bucket_by: str
     sort_by: tuple[str, ...]
     required: str
+    names_per_bucket: int = 20_000
 
     @classmethod
     def by_name(cls, schema: StructType, name: str, sort_by: str) -> "Layout":
@@ -46,29 +51,29 @@ class KeyedTable:
 
     It expects one writer at a time. ``buckets`` counts only when the table is created: more
     buckets make a small correction cheaper, fewer make files larger. By default the number follows
-    the size of the cluster.
+    the distinct names in the first write.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout
-        by_cluster = max(1, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
-        self._buckets_if_new = buckets or by_cluster
+        self._buckets_if_new = buckets
+        self._noted_buckets = None
         self._buckets_note = f"{self.path}/_buckets"
         self._backup_note = f"{self.path}/_backup"
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._top_folders()
+        return not self.partition_values()
 
     def partition_values(self) -> set[str]:
         """The values of the first partition column that have a folder."""
-        return set(self._top_folders())
+        return set(self._subfolders("", self.layout.partition_by[0]))
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written has none."""
-        return self._scan().select(*self.layout.schema.names)
+        return self._scan_partitions([{}]).select(*self.layout.schema.names)
 
     def read_partitions(self, values: Collection, bucket_of: str | None = None) -> DataFrame:
         """The rows with one of ``values`` in the first partition column.
@@ -76,20 +81,25 @@ class KeyedTable:
         No other folder is even listed. With ``bucket_of``, only the rows that have this value in
         the ``bucket_by`` column are returned, and only their bucket is read.
         """
-        rows = self._scan(values)
+        rows = self._scan_partitions([{self.layout.partition_by[0]: value} for value in values])
         if bucket_of is not None:
             in_bucket = F.col(BUCKET) == self._bucket(F.lit(bucket_of))
             rows = rows.where(in_bucket & (F.col(self.layout.bucket_by) == bucket_of))
         return rows.select(*self.layout.schema.names)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """All rows of the partitions in which ``keys``, with their partition columns, belong."""
-        partitions = self._partitions(self._conform(keys))
+        """All rows of the partitions that may hold ``keys``. No other partition is listed.
+
+        ``keys`` have the ``bucket_by`` column, and any partition columns that narrow the search.
+        """
+        known = [name for name in self.layout.partition_by if name in (*keys.columns, BUCKET)]
+        partitions = _partitions(self._conform(keys), known)
         return self._scan_partitions(partitions).select(*self.layout.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack become null."""
         self.recover()
+        self._create_if_absent(rows)
         self._write(self._conform(rows), "append")
 
     def replace(
@@ -101,17 +111,19 @@ class KeyedTable:
         ``keys``. Otherwise ``rows`` go through a scratch table, because they are needed twice.
         """
         self.recover()
-        if self.is_empty():
-            self._write(self._conform(rows), "overwrite")
-            return
         with scratch_scope(self.spark):
             if keys is None:
                 keys = rows = materialize(rows)
+            if self._create_if_absent(keys):
+                self._write(self._conform(rows), "overwrite")
+                return
             changes = self._conform(keys).withColumn("_filled", F.lit(True))
             if dropped is not None:
                 changes = stack(changes, self._conform(dropped).withColumn("_filled", F.lit(False)))
-            touched = self._partitions(changes, "_filled")
-            stored = self._scan_partitions(touched)
+            touched = _partitions(changes, [*self.layout.partition_by, "_filled"])
+            # A key's old rows may be in any partition that agrees in the key's own columns.
+            keyed = set(self.layout.partition_by) & {*self.layout.key, BUCKET}
+            stored = self._scan_partitions([{it: each[it] for it in keyed} for each in touched])
             blanks = self._blanks(stored, [each for each in touched if each["_filled"]])
             with self._backed_up(stored) as copy:
                 kept = self._without_keys(copy, changes)
@@ -146,7 +158,7 @@ class KeyedTable:
         changed_keys = changes.select(*key).distinct()
         return lookup(stored, changed_keys, key, "anti", spread_by=spread_by, match_nulls=True)
 
-    def _blanks(self, stored: DataFrame, filled: list[Row]) -> DataFrame:
+    def _blanks(self, stored: DataFrame, filled: Sequence[Partition]) -> DataFrame:
         """One blank row, which no read returns, for each partition that gets no new rows.
 
         Spark leaves a partition as it is when there is nothing to write to it, even if all its
@@ -155,36 +167,49 @@ class KeyedTable:
         columns = self.layout.partition_by
         return stored.where(~_is_in(filled, columns)).select(*columns).distinct()
 
-    def _partitions(self, rows: DataFrame, *flags: str) -> list[Row]:
-        """One entry per folder, so the calendar and the number of buckets bound this list."""
-        return rows.select(*self.layout.partition_by, *flags).distinct().collect()
-
-    def _scan_partitions(self, partitions: list[Row]) -> DataFrame:
-        """Every partition that may hold a key of the given ones, whatever its other columns say."""
-        columns = self.layout.partition_by
-        keyed = [column for column in columns if column in (*self.layout.key, BUCKET)]
-        top_values = {partition[0] for partition in partitions} if columns[0] in keyed else None
-        return self._scan(top_values).where(_is_in(partitions, keyed))
-
-    def _scan(self, top_values: Collection | None = None) -> DataFrame:
-        folders = self._top_folders()
-        wanted = folders.keys() if top_values is None else folders.keys() & map(str, top_values)
-        if not wanted:
+    def _scan_partitions(self, wanted: Sequence[Partition]) -> DataFrame:
+        folders = self._find_folders("", wanted, self.layout.partition_by) if wanted else []
+        if not folders:
             return self._conform(self.spark.range(0).limit(0))
-        rows = self._read_folders([folders[value] for value in sorted(wanted)], basePath=self.path)
+        rows = self._read_folders(folders, basePath=self.path)
         return rows.where(F.col(self.layout.required).isNotNull())
 
+    def _find_folders(
+        self, parent: str, wanted: Sequence[Partition], columns: Sequence[str]
+    ) -> list[str]:
+        """The fewest folders that hold just the wanted partitions below ``parent``.
+
+        A column that the partitions leave out matches every value. Only the names of folders on
+        the way are listed, never the files of another partition.
+        """
+        given = [column for column in columns if column in wanted[0]]
+        if given == [BUCKET] and len({each[BUCKET] for each in wanted}) == self._buckets():
+            given = []
+        if not given:
+            return [parent] if parent or not self.is_empty() else []
+        by_value = defaultdict(list)
+        for each in wanted:
+            by_value[str(each.get(columns[0]))].append(each)
+        children, found = self._subfolders(parent, columns[0]), []
+        for value, child in children.items():
+            if matching := (by_value[value] if columns[0] in given else wanted):
+                found += self._find_folders(child, matching, columns[1:])
+        return [parent] if found and found == list(children.values()) else found
+
+    def _subfolders(self, parent: str, column: str) -> dict[str, str]:
+        """The folder of each value of a partition column, relative to the table."""
+        names = filesystem.child_names(self.spark, f"{self.path}/{parent}")
+        return {
+            unquote(name.partition("=")[2]): posixpath.join(parent, name)
+            for name in sorted(names)
+            if name.startswith(f"{column}=")
+        }
+
     def _read_folders(self, names: list[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(schema_of(self.layout.schema, **{BUCKET: INT}))
         paths = [filesystem.literal_glob(f"{self.path}/{name}") for name in names]
         return reader.options(**options).parquet(*paths)
 
-    def _top_folders(self) -> dict[str, str]:
-        """The name of each folder of the first partition column, by its value."""
-        prefix = f"{self.layout.partition_by[0]}="
-        names = filesystem.child_names(self.spark, self.path)
-        return {unquote(name[len(prefix) :]): name for name in names if name.startswith(prefix)}
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
         columns = [
@@ -199,11 +224,25 @@ class KeyedTable:
         return F.pmod(F.xxhash64(value), F.lit(self._buckets())).cast(INT)
 
     def _buckets(self) -> int:
-        return int(filesystem.read_note(self.spark, self._buckets_note) or self._buckets_if_new)
+        """The noted number. It is final, and remembered, once the table has rows."""
+        if self._noted_buckets:
+            return self._noted_buckets
+        noted = int(filesystem.read_note(self.spark, self._buckets_note) or 1)
+        self._noted_buckets = None if self.is_empty() else noted
+        return noted
+
+    def _create_if_absent(self, keys: DataFrame) -> bool:
+        """Settle the number of buckets of an empty table, and tell whether it was empty."""
+        if not self.is_empty():
+            return False
+        buckets = self._buckets_if_new
+        if buckets is None:
+            (names,) = keys.agg(F.approx_count_distinct(self.layout.bucket_by)).first()
+            buckets = names // self.layout.names_per_bucket + 1
+        filesystem.write_note(self.spark, self._buckets_note, str(buckets))
+        return True
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        if self.is_empty():
-            filesystem.write_note(self.spark, self._buckets_note, str(self._buckets()))
         partition_by = self.layout.partition_by
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         (
@@ -232,6 +271,7 @@ class BatchTable(KeyedTable):
 
     def store_batches(self, rows: DataFrame, batch_ids: Collection[str]) -> None:
         """Make ``rows`` the content of these batches, each row under its own ``batch_id``."""
+        self._create_if_absent(rows)
         if stored_before := sorted(self.partition_values() & set(batch_ids)):
             # A blank row for each batch that had rows clears it even if it has none now.
             one_row = self.spark.range(1, numPartitions=1)
@@ -239,6 +279,11 @@ class BatchTable(KeyedTable):
         self._write(self._conform(rows), "overwrite")
 
 
-def _is_in(partitions: list[Row], columns: Sequence[str]) -> Column:
+def _partitions(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
+    """One entry per folder, so the calendar and the number of buckets bound this list."""
+    return [row.asDict() for row in rows.select(*columns).distinct().collect()]
+
+
+def _is_in(partitions: Sequence[Partition], columns: Sequence[str]) -> Column:
     names = {"/".join(str(partition[column]) for column in columns) for partition in partitions}
     return F.concat_ws("/", *columns).isin(sorted(names))
