@@ -35,8 +35,8 @@ def repair_workbooks(files: DataFrame, rejected: DataFrame, sheet: str = SALES_S
     statuses = materialize(rejected.select("file_path", "status"))
     readable = statuses.where(F.col("status") != UNREADABLE)
     chosen = lookup(files, readable, ["file_path"], "semi", spread_by=["file_path"])
-    rows = sheet_rows(chosen, lambda name: True).where(F.col("row_no") > 0).drop("header", "error")
-    rows = materialize(rows)
+    rows = sheet_rows(chosen, lambda name: True).where(F.col("row_no") > 0)
+    rows = materialize(rows.drop("missing_headers", "error"))
 
     tables = _find_tables(rows, sheet)
     below = lookup(rows, tables, ["file_path", "sheet_no"], "inner", spread_by=["row_no"])

@@ -41,8 +41,9 @@ class MappingScan:
 
 def scan_mapping_workbooks(files: DataFrame) -> MappingScan:
     """Decode both lookup sheets of each workbook. An unusable sheet does not affect the other."""
-    decoded = sheet_rows(files, lambda name: name in (ITEM_SHEET, SITE_SHEET))
-    on_items, on_sites = under_headers(ITEM_HEADERS), under_headers(SITE_HEADERS)
+    headers = [*ITEM_HEADERS.values(), *SITE_HEADERS.values()]
+    decoded = sheet_rows(files, lambda name: name in (ITEM_SHEET, SITE_SHEET), headers)
+    on_items, on_sites = under_headers(ITEM_HEADERS, headers), under_headers(SITE_HEADERS, headers)
     positions = {name: _by_sheet(on_items[name], on_sites.get(name)) for name in ITEM_HEADERS}
     decoded, cells = pick_cells(decoded, positions)
     is_usable = _by_sheet(has_headers(ITEM_HEADERS.values()), has_headers(SITE_HEADERS.values()))

@@ -37,7 +37,8 @@ class WorkbookScan:
 
 def scan_sales_workbooks(files: DataFrame, sheet: str = SALES_SHEET) -> WorkbookScan:
     """Decode each workbook of ``files`` once, check it and type its lines."""
-    rows = materialize(_typed_rows(sheet_rows(files, lambda name: name == sheet)))
+    decoded = sheet_rows(files, lambda name: name == sheet, list(SALES_HEADERS.values()))
+    rows = materialize(_typed_rows(decoded))
     outcomes = materialize(_outcomes(rows))
     rejected = outcomes.where(F.col("status") != ACCEPTED).select(
         F.col("file_path").alias("source_file")
