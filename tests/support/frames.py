@@ -8,11 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
-from tillbook import schemas
+from tillbook import filesystem, schemas
 
 # These make tiny inputs take the paths of huge ones: no broadcasts, several slices, small batches.
 AS_IF_LARGE = {
@@ -114,6 +115,19 @@ def read_folder(folder) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
+def note_listings(monkeypatch, log: Path):
+    """From now on, note every listing that a task makes. Returns a function that gives them."""
+
+    class Noting(LocalFileSystem):
+        def get_file_info(self, selector):
+            with log.open("a") as notes:
+                notes.write(f"{selector.base_dir} recursive={selector.recursive}\n")
+            return super().get_file_info(selector)
+
+    monkeypatch.setattr(filesystem, "arrow_path", lambda uri: (Noting(), uri.removeprefix("file:")))
+    return lambda: log.read_text().splitlines()
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     before = {name: spark.conf.get(name) for name in changes}

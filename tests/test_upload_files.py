@@ -4,13 +4,14 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from tests.support.frames import assert_same_rows, frame, read_folder, run_sql, settings
+from tests.support.frames import assert_same_rows, frame, read_folder, rows, run_sql, settings
 from tillbook import filesystem
 from tillbook.operators.upload import upload_rows
 from tillbook.queries.posting_sql import EXPORT_UPLOAD_CSV
 from tillbook.schemas import FILE_ARCHIVE
-from tillbook.sinks.files import unpack_archive
+from tillbook.sinks.files import unpack_archive, write_parts
 from tillbook.sinks.upload_files import LARGE_MONTH_ROWS, read_upload_rows, write_upload_files
 from tillbook.sources.dataset import Dataset
 from tillbook.sources.folder import UNFINISHED_SUFFIX
@@ -32,6 +33,16 @@ def test_each_site_and_month_gets_one_file_with_exactly_its_records(
     assert len({name.lower() for name in written}) == len(written)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_large_file_is_sorted_and_written_by_several_tasks(spark, tmp_path):
+    chunks = spark.range(900).orderBy(F.hash("id")).withColumn("file_path", F.lit("one.csv"))
+    chunks = chunks.withColumn("content", F.format_string("%03d\n", "id"))
+    parts = rows(write_parts(chunks, f"file:{tmp_path}", ["id"]), "position", "part")
+    contents = [(tmp_path / name).read_text() for _, name in parts]
+    assert len(parts) == 3 and max(map(len, contents)) < 0.5 * sum(map(len, contents))
+    assert "".join(contents) == "".join(f"{number:03}\n" for number in range(900))
+
+
 def test_a_second_export_replaces_the_files_and_they_read_back_as_written(
     spark, awkward_dir, tmp_path
 ):

@@ -7,6 +7,9 @@ order their columns freely, and a guess about money is worse than a rejection.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.schemas import MONEY
+
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 
 
@@ -22,6 +25,19 @@ def join_fields(*fields: Column) -> Column:
     return F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in fields])
 
 
+def split_records(content: Column) -> Column:
+    """The records in a file's bytes, without blank lines; null unless it is sound CSV in UTF-8."""
+    text = content.cast("string")
+    text = F.when(text.startswith("\N{BOM}"), F.substr(text, F.lit(2))).otherwise(text)
+    is_csv = F.is_valid_utf8(text) & text.rlike(rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\r?\z")
+    return F.when(is_csv, F.regexp_extract_all(text, F.lit(_RECORD), 0))
+
+
+def parse_amount_field(text: Column) -> Column:
+    """The amount, or null unless the text is a plain decimal number that money can hold."""
+    return F.when(text.rlike(r"\A-?[0-9]{1,14}(\.[0-9]{1,4})?\z"), text.try_cast(MONEY))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a well-formed record, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))

@@ -7,53 +7,98 @@ which is too slow for a file per site and month.
 import itertools
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import compute
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import filesystem
+from tillbook.distributed.scratch import materialize, new_folder, scratch_scope
 from tillbook.sources.folder import UNFINISHED_SUFFIX
 
+_COPY_BYTES = 8 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def write_files(
     chunks: DataFrame, folder: str, per: Sequence[str] = ("file_path",), order: Sequence[str] = ()
 ) -> None:
     """Write one file ``per`` group, from the ``content`` of its chunks in the given order.
 
-    Only the first chunk of a file needs to carry its ``file_path``. A file is written under a
-    hidden name and then renamed, so readers never see half of one, and a task that is retried
-    merely writes the same bytes again.
+    One task sorts each file, so this is for files of bounded size. Only the first chunk of a file
+    needs to carry its ``file_path``.
+    """
+    root = _made_folder(chunks, folder)
+
+    def write(batches: Batches) -> None:
+        file_system, base = filesystem.arrow_path(root)
+        for file_path, contents in _contents_by_file(batches):
+            _publish(file_system, _within(base, file_path), contents)
+
+    _for_each_task(_in_order(chunks.repartition(*per), [*per, *order]), write)
+
+
+def write_large_files(
+    chunks: DataFrame, folder: str, per: Sequence[str], order: Sequence[str]
+) -> None:
+    """Like ``write_files`` for files of any size. Every chunk carries its ``file_path``.
+
+    Many tasks each sort one range of the chunks and write it as a part to the shared folder. What
+    is left for a file's own task is a plain stream copy of its parts.
     """
     spark = chunks.sparkSession
-    filesystem.make_folder(spark, folder)
-    root = filesystem.qualified(spark, folder)
+    root = _made_folder(chunks, folder)
+    with scratch_scope(spark):
+        parts_root = _made_folder(chunks, new_folder(spark, "parts"))
+
+        def join(batches: Batches) -> None:
+            file_system, base = filesystem.arrow_path(root)
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for file_path, own in itertools.groupby(rows, key=lambda row: row["file_path"]):
+                contents = _read_in_turn(parts_root, (row["part"] for row in own))
+                _publish(file_system, _within(base, file_path), contents)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = materialize(write_parts(chunks, parts_root, [*per, *order]))
+        by_file = parts.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        _for_each_task(by_file.sortWithinPartitions("file_path", "position"), join)
+
+
+def write_parts(chunks: DataFrame, root: str, order: Sequence[str]) -> DataFrame:
+    """When run, writes the chunks as parts, and gives each one's ``file_path, part, position``.
+
+    A retried task writes under new names, and only the names of its last attempt are returned.
+    """
+
+    def write(batches: Batches) -> Batches:
         file_system, base = filesystem.arrow_path(root)
-        for file_path, runs in itertools.groupby(_runs_of_bytes(batches), key=lambda run: run[0]):
-            if {"", ".", ".."} & set(file_path.split("/")):
-                raise ValueError(f"{file_path!r} is not a plain path within the folder")
-            target = f"{base}/{file_path}"
-            unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
-            file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(unfinished) as stream:
-                for _, content in runs:
-                    stream.write(content)
-            file_system.move(unfinished, target)
-        yield from ()
+        for file_path, contents in _contents_by_file(batches):
+            part = uuid.uuid4().hex
+            _write_bytes(file_system, f"{base}/{part}", contents)
+            yield pa.record_batch({"file_path": [file_path], "part": [part]})
+
+    ranges = _in_order(chunks.repartitionByRange(*order), order)
+    written = ranges.mapInArrow(write, "file_path string, part string")
+    return written.withColumn("position", F.spark_partition_id())
+
+
+def move_files(files: DataFrame, folder: str, new_home: str) -> None:
+    """Move each ``file_path`` that exists in ``folder`` to the same path in ``new_home``."""
+    roots = [filesystem.qualified(files.sparkSession, path) for path in (folder, new_home)]
+
+    def move(batches: Batches) -> None:
+        (file_system, old_base), (_, new_base) = map(filesystem.arrow_path, roots)
+        for batch in batches:
+            for file_path in batch["file_path"].to_pylist():
+                source, target = _within(old_base, file_path), _within(new_base, file_path)
+                if file_system.get_file_info(source).is_file:
+                    file_system.create_dir(posixpath.dirname(target))
+                    file_system.move(source, target)
 
-    (
-        chunks.repartition(*per)
-        .sortWithinPartitions(*per, *order)
-        .select("file_path", F.col("content").cast("binary"))
-        .mapInArrow(write, "file_path string")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+    _for_each_task(files.select("file_path"), move)
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
@@ -61,14 +106,66 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     write_files(archive.select("file_path", F.col("file_bytes").alias("content")), folder)
 
 
-def _runs_of_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+def _made_folder(rows: DataFrame, folder: str) -> str:
+    filesystem.make_folder(rows.sparkSession, folder)
+    return filesystem.qualified(rows.sparkSession, folder)
+
+
+def _in_order(chunks: DataFrame, order: Sequence[str]) -> DataFrame:
+    return chunks.sortWithinPartitions(*order).select("file_path", F.col("content").cast("binary"))
+
+
+def _for_each_task(rows: DataFrame, action: Callable[[Batches], None]) -> None:
+    def run(batches: Batches) -> Batches:
+        action(batches)
+        yield from ()
+
+    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+
+
+def _within(base: str, file_path: str) -> str:
+    if {"", ".", ".."} & set(file_path.split("/")):
+        raise ValueError(f"{file_path!r} is not a plain path within the folder")
+    return f"{base}/{file_path}"
+
+
+def _publish(file_system: FileSystem, target: str, contents: Iterable[pa.Buffer]) -> None:
+    """Write under a hidden name and then rename.
+
+    Readers thus never see half a file, and a task that is retried merely writes the same again.
+    """
+    unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
+    file_system.create_dir(posixpath.dirname(target))
+    _write_bytes(file_system, unfinished, contents)
+    file_system.move(unfinished, target)
+
+
+def _write_bytes(file_system: FileSystem, path: str, contents: Iterable[pa.Buffer]) -> None:
+    with file_system.open_output_stream(path, compression=None) as stream:
+        for content in contents:
+            stream.write(content)
+
+
+def _read_in_turn(root: str, names: Iterable[str]) -> Iterator[pa.Buffer]:
+    file_system, base = filesystem.arrow_path(root)
+    for name in names:
+        with file_system.open_input_stream(f"{base}/{name}") as stream:
+            while content := stream.read_buffer(_COPY_BYTES):
+                yield content
+
+
+def _contents_by_file(batches: Batches) -> Iterator[tuple[str, Iterator[pa.Buffer]]]:
+    for file_path, runs in itertools.groupby(_runs_of_bytes(batches), key=lambda run: run[0]):
+        yield file_path, (content for _, content in runs)
+
+
+def _runs_of_bytes(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
     """Each file's path with its share of each batch, joined without a loop over the chunks."""
     file_path = None
     for batch in batches:
-        paths, contents = batch.columns
-        named = compute.indices_nonzero(paths.is_valid()).to_pylist()
-        bounds = sorted({0, *named, len(batch)})
-        runs = pa.ListArray.from_arrays(bounds, contents)
-        for start, run in zip(bounds, compute.binary_join(runs, pa.scalar(b"", contents.type))):
-            file_path = paths[start].as_py() if paths[start].is_valid else file_path
+        paths, contents = compute.run_end_encode(batch["file_path"]), batch["content"]
+        runs = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], contents)
+        joined = compute.binary_join(runs, pa.scalar(b"", contents.type))
+        for named, run in zip(paths.values.to_pylist(), joined):
+            file_path = file_path if named is None else named
             yield file_path, run.as_buffer()

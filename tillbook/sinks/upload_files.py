@@ -1,14 +1,13 @@
 """The CSV files that the ledger imports: one per site and month, with a header, rows in order.
 
-One file has one writer. For an ordinary month that task also sorts the records. A large month is
-first ordered and packed into chunks by the whole cluster, which leaves its writer only the copying.
+An ordinary month is sorted and written by one task. A large month is sorted and written in parts
+by the whole cluster, and the parts are then joined.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, stack
-from tillbook.distributed.running import line_block
 from tillbook.distributed.scratch import materialize
 from tillbook.functions.csv_text import join_fields, quote_field, split_fields, unquote_field
 from tillbook.functions.labels import MONTH_TITLE
@@ -17,13 +16,16 @@ from tillbook.functions.names import file_name_part
 from tillbook.operators.upload import JOURNAL_ORDER, format_upload_rows
 from tillbook.rules import DEFAULT_RULES, UploadFormat
 from tillbook.schemas import LINE_KEY, MONEY, SITE_MONTH, UPLOAD, UPLOAD_HEADERS
-from tillbook.sinks.files import write_files
+from tillbook.sinks.files import write_files, write_large_files
 from tillbook.sources.csv_records import read_csv_records
-from tillbook.sources.folder import Folder
+from tillbook.sources.folder import Folder, list_files
 
 HEADER = ",".join(UPLOAD_HEADERS.values())
 LARGE_MONTH_ROWS = 250_000
 
+_ORDER = (*JOURNAL_ORDER, *LINE_KEY)
+_FILE_PATH = rf"\A([^/]+)/{MONTH_TITLE} - ([^/]+) - \1 - \p{{XDigit}}{{16}}\.csv\z"
+
 
 def upload_file_path() -> Column:
     """Like ``2017-03/Sales Entry - North - 2017-03 - 5c1f09a2b7d3e864.csv``.
@@ -38,46 +40,74 @@ def upload_file_path() -> Column:
     return F.format_string("%s/%s.csv", period, name)
 
 
+def with_file_paths(months: DataFrame) -> DataFrame:
+    """``site, period, file_path`` once for each site and month in ``months``."""
+    return months.select(*SITE_MONTH).distinct().withColumn("file_path", upload_file_path())
+
+
 def write_upload_files(
     journal: DataFrame,
     folder: str,
     layout: UploadFormat = DEFAULT_RULES.upload,
     large_month_rows: int = LARGE_MONTH_ROWS,
-) -> None:
-    """Write or replace the file of each site and month in ``journal``, which holds whole months."""
-    order = [*JOURNAL_ORDER, *LINE_KEY]
+) -> DataFrame:
+    """Write or replace the file of each site and month in ``journal``, which holds whole months.
 
-    def records(rows: DataFrame) -> DataFrame:
-        return _as_records(format_upload_rows(rows, layout, keep=[*SITE_MONTH, *order]))
+    Returns the ``site`` and ``period`` of the files written.
+    """
 
-    months = materialize(journal.groupBy(*SITE_MONTH).count())
-    large = months.where(F.col("count") > large_month_rows).select(*SITE_MONTH)
-    if large.isEmpty():
-        chunks = records(journal)
-    else:
-        packed = _pack_blocks(records(lookup(journal, large, SITE_MONTH, "semi")))
-        chunks = stack(records(lookup(journal, large, SITE_MONTH, "anti")), packed)
-    headers = _headers(months.select(*SITE_MONTH), upload_file_path())
-    write_files(stack(chunks, headers), folder, per=SITE_MONTH, order=order)
+    def chunks(rows: DataFrame, files: DataFrame, *keep: str) -> DataFrame:
+        """The records and the headers. A header has no ordering columns, and nulls sort first."""
+        records = _as_records(format_upload_rows(rows, layout, keep=[*SITE_MONTH, *_ORDER, *keep]))
+        return stack(records, files.withColumn("content", F.lit(HEADER + "\n")))
+
+    sizes = materialize(journal.groupBy(*SITE_MONTH).count())
+    is_large = F.col("count") > large_month_rows
+    large, ordinary = (
+        sizes.where(condition).select(*SITE_MONTH, upload_file_path().alias("file_path"))
+        for condition in (is_large, ~is_large)
+    )
+    if not large.isEmpty():
+        named = lookup(journal, large, SITE_MONTH, "inner")
+        write_large_files(chunks(named, large, "file_path"), folder, SITE_MONTH, _ORDER)
+        journal = lookup(journal, large, SITE_MONTH, "anti")
+    write_files(chunks(journal, ordinary), folder, SITE_MONTH, _ORDER)
+    return sizes.select(*SITE_MONTH)
 
 
 def write_numbered_files(rows: DataFrame, names: DataFrame, folder: str) -> None:
     """Write ``<file_path>.csv`` for each of ``names``, from upload rows with a ``row_pos``."""
-    name = F.col("file_path").alias("name")
-    records = _as_records(rows.select(name, "row_pos", *UPLOAD.names))
-    headers = _headers(names.select(name), F.concat("name", F.lit(".csv")))
-    write_files(stack(records, headers), folder, per=["name"], order=["row_pos"])
+    path = F.concat("file_path", F.lit(".csv")).alias("file_path")
+    records = _as_records(rows.select(path, "row_pos", *UPLOAD.names))
+    headers = names.select(path, F.lit(HEADER + "\n").alias("content"))
+    write_large_files(stack(records, headers), folder, ["file_path"], ["row_pos"])
+
+
+def upload_folder(path: str) -> Folder:
+    return Folder(path, ".csv", recursive=True, may_be_absent=True)
+
+
+def list_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files named like an upload file, with the ``site`` and ``period`` that the name shows.
+
+    Those are exact only for short, plain names. ``with_file_paths`` leads from exact ones to paths.
+    """
+    shown = {
+        "site": F.regexp_extract("file_path", _FILE_PATH, 2),
+        "period": F.regexp_extract("file_path", _FILE_PATH, 1),
+    }
+    files = list_files(spark, upload_folder(folder))
+    return files.where(F.col("file_path").rlike(_FILE_PATH)).withColumns(shown)
 
 
 def read_upload_records(folder: str, months: DataFrame) -> DataFrame:
     """``site, period, row_pos, csv_record`` from the files that exist for the given site-months.
 
-    The header is row 0.
+    The header is row 0. No other file is opened.
     """
-    csv = read_csv_records(months.sparkSession, Folder(folder, ".csv", recursive=True))
-    named = months.select(*SITE_MONTH).distinct().withColumn("file_path", upload_file_path())
-    owners = csv.files.join(named, "file_path").select("file_id", *SITE_MONTH)
-    return lookup(csv.records, owners, ["file_id"], "inner", spread_by=["record_no"]).select(
+    files = list_files(months.sparkSession, upload_folder(folder))
+    files = materialize(files.join(with_file_paths(months), "file_path"))
+    return read_csv_records(files, upload_folder(folder), keep=SITE_MONTH).select(
         *SITE_MONTH, F.col("record_no").alias("row_pos"), F.col("record").alias("csv_record")
     )
 
@@ -103,18 +133,3 @@ def _as_records(rows: DataFrame) -> DataFrame:
     ]
     record = F.concat(join_fields(*fields), F.lit("\n"))
     return rows.withColumn("content", record).drop(*UPLOAD.names)
-
-
-def _pack_blocks(records: DataFrame) -> DataFrame:
-    """Join the records of each block of lines into one chunk, which sorts where they would."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "content")))["content"]
-    return (
-        records.groupBy(*SITE_MONTH, *JOURNAL_ORDER, "source_file", line_block().alias("block"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "").alias("content"))
-        .drop("block")
-    )
-
-
-def _headers(files: DataFrame, file_path: Column) -> DataFrame:
-    """The first chunk of each file. It has no ordering columns, and nulls sort first."""
-    return files.withColumns({"file_path": file_path, "content": F.lit(HEADER + "\n")})

@@ -1,36 +1,37 @@
 """The files waiting in a folder, as DataFrames.
 
-Spark's file sources silently pass over names that begin with ``_`` or ``.`` and files that hold no
-more than a byte order mark, and cannot open a name with ``:``. A sales file must never go
-unnoticed, so those few are added from a second listing.
+Spark's file sources walk every subfolder, silently pass over empty files and names that begin with
+``_`` or ``.``, and cannot open a name with ``:``. A drop folder may have years of archives beneath
+it, and a sales file must never go unnoticed. So one task lists the folder, once and one level deep,
+and the files are then dealt out to the tasks that read them.
 """
 
-import codecs
-import re
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import TimestampType
 
 from tillbook import filesystem
+from tillbook.distributed.scratch import materialize
 from tillbook.functions.labels import MONTH_TITLE
 from tillbook.schemas import BYTES, LONG, TEXT, schema_of
+from tillbook.session import byte_setting
 
 LOCK_FILE_PREFIX = "~$"
 UNFINISHED_SUFFIX = ".tillbook-part"
 NAME_SPARK_SKIPS = r"(^|/)[_.]|:|\._COPYING_$"
 
-_SIZE_SPARK_SKIPS = len(codecs.BOM_UTF8)
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = schema_of(file_path=TEXT, size_bytes=LONG, modified_at=TimestampType())
-
-Reader = DataFrameReader | DataStreamReader
+_FILES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 << 20
+_OPEN_COST_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class Folder:
     excluded_text: str | None = None
     skip_lock_files: bool = False
     recursive: bool = False
+    may_be_absent: bool = False
 
     def accepts(self, file_path: Column) -> Column:
         """Whether a path within the folder names one of the files that count."""
@@ -50,8 +52,6 @@ class Folder:
             accepted &= ~file_path.contains(self.excluded_text)
         if self.skip_lock_files:
             accepted &= ~F.substring_index(file_path, "/", -1).startswith(LOCK_FILE_PREFIX)
-        if not self.recursive:
-            accepted &= ~file_path.contains("/")
         return accepted
 
 
@@ -62,101 +62,83 @@ def drop_folder(path: str, suffix: str = ".xlsx", excluded_text: str = MONTH_TIT
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` of each file that counts, unopened."""
-    listed = _binary_files(spark, spark.read, folder).drop("content")
-    others = spark.createDataFrame(_list_passed_over(spark, folder))
-    return listed.unionByName(others.where(folder.accepts(F.col("file_path"))))
+    return _listed(spark.range(1, numPartitions=1), folder)
 
 
 def read_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Like ``list_files``, with the ``content`` of each file."""
-    return _binary_files(spark, spark.read, folder).unionByName(passed_over_files(spark, folder))
-
+    """The files that count now, like ``list_files`` but with their ``content``."""
+    return with_content(materialize(list_files(spark, folder)), folder)
 
-def stream_files(spark: SparkSession, folder: Folder, files_per_batch: int) -> DataFrame:
-    """The files as they appear, however old they are, but for the ``passed_over_files``."""
-    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-    return _binary_files(spark, reader, folder)
 
+def stream_new_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each file once, like ``list_files``, in the micro-batch that first finds it.
 
-def read_text_lines(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The bytes of each LF-separated ``line`` of each file. A large file is read by many tasks.
-
-    ``file_id`` and ``split_start`` name the split that a line is in, and ``is_split`` tells whether
-    its file has several. An empty file has one empty line.
+    Every trigger lists the folder once. The names already seen are the stream's state, which is
+    spread over the cluster.
     """
-    lines = _load(spark, spark.read.format("text").option("lineSep", "\n"), folder).select(
-        "file_id",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("is_split"),
-        F.col("value").cast("binary").alias("line"),
-    )
-    # Latin-1 maps bytes to characters one to one, so invalid UTF-8 survives the splitting.
-    text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
-    others = passed_over_files(spark, folder).select(
-        F.replace("file_path", F.lit("%"), F.lit("%25")).alias("file_id"),
-        F.lit(0).alias("split_start"),
-        F.lit(False).alias("is_split"),
-        F.explode(F.split(text, "\n")).alias("line"),
-    )
-    return lines.unionByName(others.withColumn("line", F.encode("line", "ISO-8859-1")))
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return _listed(ticks.load(), folder).dropDuplicates(["file_path"])
 
 
-def path_of_file_id(file_id: Column) -> Column:
-    """The path within the folder. An id is that path percent-encoded, as Spark reports it."""
-    return F.url_decode(F.replace(file_id, F.lit("+"), F.lit("%2B")))
-
-
-def passed_over_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The files that count but that Spark's own sources leave out, like ``read_files``."""
-    listing = _list_passed_over(spark, folder)
-    files = spark.createDataFrame(listing).where(folder.accepts(F.col("file_path")))
-    if not any(listing["size_bytes"].to_pylist()):
-        return files.withColumn("content", F.lit(b""))
+def with_content(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add ``content`` to rows of a written listing. The tasks get about equally many files."""
+    spark = files.sparkSession
     root = filesystem.qualified(spark, folder.path)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = filesystem.arrow_path(root)
         for batch in batches:
-            for index, file_path in enumerate(batch["file_path"].to_pylist()):
-                with file_system.open_input_file(f"{base}/{file_path}") as stream:
-                    yield batch.slice(index, 1).append_column("content", [stream.read()])
-
-    return files.mapInArrow(fetch, schema_of(_LISTING, content=BYTES))
-
+            portions = np.cumsum(batch["size_bytes"]) // _BYTES_PER_BATCH
+            for portion in np.unique(portions):
+                some, contents = batch.filter(portions == portion), []
+                for file_path in some["file_path"].to_pylist():
+                    with file_system.open_input_file(f"{base}/{file_path}") as stream:
+                        contents.append(stream.read())
+                yield some.append_column("content", pa.array(contents, pa.binary()))
 
-def _list_passed_over(spark: SparkSession, folder: Folder) -> pa.Table:
-    file_system, base = filesystem.arrow_path(filesystem.qualified(spark, folder.path))
-    found = []
-    for entry in file_system.get_file_info(arrow_fs.FileSelector(base, recursive=folder.recursive)):
-        name = entry.path.removeprefix(base).lstrip("/")
-        if entry.is_file and (entry.size <= _SIZE_SPARK_SKIPS or re.search(NAME_SPARK_SKIPS, name)):
-            found.append({"file_path": name, "size_bytes": entry.size, "modified_at": entry.mtime})
-    return pa.Table.from_pylist(found, to_arrow_schema(_LISTING))
+    count, work = files.agg(F.count("*"), F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
+    by_size = (work or 0) // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    tasks = min(max(by_size, spark.sparkContext.defaultParallelism), max(count, 1))
+    return files.repartition(tasks).mapInArrow(fetch, schema_of(files.schema, content=BYTES))
 
 
-def _binary_files(spark: SparkSession, reader: Reader, folder: Folder) -> DataFrame:
-    files = _load(spark, reader.format("binaryFile").schema(_BINARY_FILE), folder)
-    files = files.select(path_of_file_id(F.col("file_id")), "length", "modificationTime", "content")
-    return files.toDF(*_LISTING.names, "content")
+def read_text_lines(spark: SparkSession, folder: Folder, file_paths: Sequence[str]) -> DataFrame:
+    """The bytes of each LF-separated ``line`` of some large files, each read by many tasks.
 
-
-def _load(spark: SparkSession, reader: Reader, folder: Folder) -> DataFrame:
-    """Load the folder with a ``file_id`` column. Files that do not count are never opened.
-
-    Spark repeats the test of a file for each of its rows, so the path is decoded only if need be.
+    ``file_id`` and ``split_start`` name the split that a line is in. No name may be one that Spark
+    skips.
     """
     root = filesystem.qualified(spark, folder.path).rstrip("/")
-    loaded = reader.options(
-        recursiveFileLookup=True, pathGlobFilter="*" + filesystem.literal_glob(folder.suffix)
-    ).load(filesystem.literal_glob(root))
+    paths = [filesystem.literal_glob(f"{root}/{file_path}") for file_path in file_paths]
     after_root = len(filesystem.as_url(spark, root).encode()) + 2
     url_bytes = F.col("_metadata.file_path").cast("binary")
-    file_id = F.substr(url_bytes, F.lit(after_root)).cast("string")
-
-    counts = F.col("_metadata.file_size") > _SIZE_SPARK_SKIPS
-    counts &= ~(file_id.startswith("_") | file_id.contains("/_") | file_id.contains(":"))
-    if not folder.recursive:
-        counts &= ~file_id.contains("/")
-    if folder.excluded_text or folder.skip_lock_files:
-        counts &= folder.accepts(path_of_file_id(file_id))
-    return loaded.where(counts).withColumn("file_id", file_id)
+    return spark.read.text(paths, lineSep="\n").select(
+        F.substr(url_bytes, F.lit(after_root)).cast("string").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").cast("binary").alias("line"),
+    )
+
+
+def path_of_file_id(file_id: Column) -> Column:
+    """The path within the folder. An id is that path percent-encoded, as Spark reports it."""
+    return F.url_decode(F.replace(file_id, F.lit("+"), F.lit("%2B")))
+
+
+def _listed(ticks: DataFrame, folder: Folder) -> DataFrame:
+    """The listing of the folder, made anew for each row of ``ticks``."""
+    root = filesystem.qualified(ticks.sparkSession, folder.path)
+    options = {"recursive": folder.recursive, "allow_not_found": folder.may_be_absent}
+    row_type = pa.struct(to_arrow_schema(_LISTING))
+
+    def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = filesystem.arrow_path(root)
+        files = (
+            (entry.path.removeprefix(base).lstrip("/"), entry.size, entry.mtime)
+            for _ in range(sum(map(len, batches)))
+            for entry in file_system.get_file_info(FileSelector(base, **options))
+            if entry.is_file
+        )
+        while chunk := list(itertools.islice(files, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
+
+    return ticks.mapInArrow(list_folder, _LISTING).where(folder.accepts(F.col("file_path")))

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize
-from tillbook.functions.csv_text import split_fields, unquote_field
-from tillbook.schemas import LOCAL_TIME, MONEY, SALES_HEADERS
+from tillbook.functions.csv_text import parse_amount_field, split_fields, unquote_field
+from tillbook.schemas import LOCAL_TIME, SALES_HEADERS
 from tillbook.sources.csv_records import read_csv_records
-from tillbook.sources.folder import Folder
+from tillbook.sources.folder import Folder, list_files
 
-_AMOUNT = r"\A-?[0-9]{1,14}(\.[0-9]{1,4})?\z"
 _MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -21,14 +20,13 @@ def scan_sales_csv(spark: SparkSession, folder: Folder) -> DataFrame:
     line number but no values. A file that is not CSV, or that lacks one of the four headers, gives
     a single line 0 with the problem ``bad_file``.
     """
-    csv = read_csv_records(spark, folder)
-    files = csv.files.select("file_id", F.col("file_path").alias("source_file"))
+    files = materialize(list_files(spark, folder)).withColumn("source_file", F.col("file_path"))
     fields = split_fields(F.col("record")).alias("fields")
-    records = csv.records.select("file_id", F.col("record_no").alias("line_no"), fields)
-    layouts = materialize(files.join(_layouts(records.where("line_no = 0")), "file_id", "left"))
-    lines = lookup(
-        records.where("line_no > 0"), layouts.dropna(), ["file_id"], "inner", spread_by=["line_no"]
-    )
+    records = materialize(read_csv_records(files, folder, keep=["source_file"]))
+    records = records.select("source_file", F.col("record_no").alias("line_no"), fields)
+    layouts = _layouts(records.where("line_no = 0"))
+    layouts = materialize(files.select("source_file").join(layouts, "source_file", "left"))
+    lines = lookup(records.where("line_no > 0"), layouts.dropna(), ["source_file"], "inner")
     bad_files = layouts.where(F.col("field_count").isNull()).select(
         "source_file", F.lit(0).alias("line_no"), F.lit("bad_file").alias("problem")
     )
@@ -45,7 +43,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
     return (
         headers.withColumns(positions)
         .where(F.least(*positions) > 0)
-        .select("file_id", F.size("fields").alias("field_count"), *positions)
+        .select("source_file", F.size("fields").alias("field_count"), *positions)
     )
 
 
@@ -58,9 +56,9 @@ def _typed(lines: DataFrame) -> DataFrame:
 
     values = {
         "site": field("site"),
-        "end_date": _parse(field("end_date"), _MOMENT, LOCAL_TIME),
+        "end_date": _parse_moment(field("end_date")),
         "item_name": field("item_name"),
-        "amount": _parse(field("amount"), _AMOUNT, MONEY),
+        "amount": parse_amount_field(field("amount")),
     }
     problem = (
         F.when(F.size("fields") != F.col("field_count"), "field_count")
@@ -72,5 +70,5 @@ def _typed(lines: DataFrame) -> DataFrame:
     return lines.select("source_file", "line_no", *kept, "problem")
 
 
-def _parse(text: Column, pattern: str, data_type) -> Column:
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def _parse_moment(text: Column) -> Column:
+    return F.when(text.rlike(_MOMENT), text.try_cast(LOCAL_TIME))

@@ -1,14 +1,12 @@
 """Watch a drop folder and decode each new sales workbook once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.distributed.joins import lookup
-from tillbook.distributed.scratch import scratch_scope
 from tillbook.schemas import LINE_KEY, LOCAL_TIME, LONG, MONEY_TOTAL, SHEET_LINES, TEXT, schema_of
 from tillbook.sinks.table import BatchTable
-from tillbook.sources.folder import NAME_SPARK_SKIPS, Folder, passed_over_files, stream_files
+from tillbook.sources.folder import Folder, stream_new_files, with_content
 from tillbook.sources.sales_workbooks import scan_sales_workbooks
 from tillbook.streaming import runner
 
@@ -37,33 +35,18 @@ class WorkbookIntake:
         self.lines = BatchTable(spark, f"{root}/sales_lines", lines_schema, LINE_KEY)
         self.log = BatchTable(spark, f"{root}/intake_log", INTAKE_LOG, ("file_path",))
 
-    def start(
-        self, folder: Folder, every: str | None = None, files_per_batch: int = 100_000
-    ) -> StreamingQuery:
+    def start(self, folder: Folder, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. See ``runner.start`` for ``every``."""
-        # A name that Spark does not see cannot set off a micro-batch, so look for such files now.
-        # The id stays the same until the log is written, which makes this safe to repeat.
-        start_id = f"start-{len(self.log.partition_values())}"
-        is_unseen = F.col("file_path").rlike(NAME_SPARK_SKIPS)
-        unseen = self._overlooked(folder, start_id).where(is_unseen)
-        if not unseen.isEmpty():
-            self._take_in(unseen, start_id)
 
         def store(files: DataFrame, batch_no: int) -> None:
-            batch_id = runner.batch_name(batch_no)
-            self._take_in(files.unionByName(self._overlooked(folder, batch_id)), batch_id)
+            if not files.isEmpty():
+                self._take_in(files, folder, runner.batch_name(batch_no))
 
-        files = stream_files(self.spark, folder, files_per_batch)
-        return runner.start(files, store, f"{self.root}/progress/intake", "append", every)
+        files = stream_new_files(self.spark, folder)
+        return runner.start(files, store, f"{self.root}/progress/intake", "update", every)
 
-    def _overlooked(self, folder: Folder, batch_id: str) -> DataFrame:
-        """The files that the stream passes over and that no other batch has taken in."""
-        logged = self.log.read().where(F.col("batch_id") != batch_id)
-        return passed_over_files(self.spark, folder).join(logged, "file_path", "anti")
-
-    def _take_in(self, files: DataFrame, batch_id: str) -> None:
-        with scratch_scope(self.spark):
-            scan = scan_sales_workbooks(files)
-            arrivals = files.select("file_path", "modified_at").toDF("source_file", "received_at")
-            self.lines.store(lookup(scan.lines, arrivals, ["source_file"]), batch_id)
-            self.log.store(scan.outcomes, batch_id)
+    def _take_in(self, files: DataFrame, folder: Folder, batch_id: str) -> None:
+        scan = scan_sales_workbooks(with_content(files, folder))
+        arrivals = files.select("file_path", "modified_at").toDF("source_file", "received_at")
+        self.lines.store(lookup(scan.lines, arrivals, ["source_file"]), batch_id)
+        self.log.store(scan.outcomes, batch_id)
