@@ -2,11 +2,15 @@
 shuffle, so a very busy site or item sends only a few rows to the task that holds its state.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.distributed.joins import lookup
+from tillbook import filesystem
+from tillbook.distributed.joins import lookup, stack
+from tillbook.distributed.scratch import materialize
 from tillbook.functions.money import debit_and_credit_totals, difference, to_cents
 from tillbook.operators.cleaning import assign_period, drop_empty_amounts, valid_lines
 from tillbook.schemas import (
@@ -36,7 +40,7 @@ BALANCES = Layout(
         last_received_at=LOCAL_TIME,
     ),
     key=("period", *SITE_DAY),
-    partition_by=("period", BUCKET),
+    partition_by=("period", "business_date", BUCKET),
     bucket_by="site",
     sort_by=SITE_DAY,
     required="site",
@@ -45,14 +49,27 @@ NEW_ITEMS = schema_of(
     item_name=TEXT, first_received_at=LOCAL_TIME, first_file=TEXT, line_count=LONG
 )
 SILENCES = schema_of(site=TEXT, silent_from=LOCAL_TIME, resumed_at=LOCAL_TIME)
+ARRIVAL_SLOTS = Layout(
+    schema=schema_of(site=TEXT, slot=LONG, first_arrival=LOCAL_TIME, last_arrival=LOCAL_TIME),
+    key=("slot", "site"),
+    partition_by=("slot", BUCKET),
+    bucket_by="site",
+    sort_by=("site", "slot"),
+    required="site",
+)
+
+_EPOCH = datetime(1970, 1, 1)
 
 
 class DayBalances:
-    """Keeps a ``table`` of each site-day's debits, credits and imbalance."""
+    """Keeps a ``table`` of each site-day's debits, credits and imbalance.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A new line rewrites only its own date, in its site's bucket.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.root = root
-        self.table = KeyedTable(spark, f"{root}/day_balances", BALANCES)
+        self.table = KeyedTable(spark, f"{root}/day_balances", BALANCES, buckets)
 
     def start(self, sales: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. See ``runner.start`` for ``every``."""
@@ -114,34 +131,74 @@ class NewItemAlerts:
 class SilentSites:
     """Keeps a ``table`` of the times at which a site sent nothing for more than ``quiet_hours``.
 
-    The state is one session per unbroken spell of a site's deliveries, so it grows with the
-    silences and not with the lines. A late line stretches or merges spells, which shortens or
-    withdraws a silence. The clock is the latest arrival of any line, never the wall clock.
+    Time is cut into slots of that length, and the state is each site's first and last arrival per
+    slot, since no silence fits in between. A micro-batch looks only at the sites that sent
+    something or that the clock has just overtaken, and rewrites only those whose silences changed.
+    The clock is the latest arrival of any line, never the wall clock.
     """
 
-    def __init__(self, spark: SparkSession, root: str, quiet_hours: int = 192):
+    def __init__(
+        self, spark: SparkSession, root: str, quiet_hours: int = 192, buckets: int | None = None
+    ):
+        self.spark = spark
         self.root = root
         self.quiet_hours = quiet_hours
         layout = Layout.by_name(SILENCES, "site", sort_by="silent_from")
-        self.table = KeyedTable(spark, f"{root}/silences", layout)
+        self.table = KeyedTable(spark, f"{root}/silences", layout, buckets)
+        self._slots = KeyedTable(spark, f"{root}/arrival_slots", ARRIVAL_SLOTS, buckets)
+        self._clock_note = f"{root}/progress/silences_clock"
 
     def start(self, sales: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. See ``runner.start`` for ``every``."""
-        spell = F.session_window("received_at", f"{self.quiet_hours} hours")
-        spells = sales.groupBy("site", spell).agg(
+        hours = F.unix_date(F.col("received_at").cast("date")) * 24 + F.hour("received_at")
+        slots = sales.groupBy("site", F.floor(hours / self.quiet_hours).alias("slot")).agg(
             F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival")
         )
-        checkpoint = f"{self.root}/progress/silences"
-        return runner.start(spells, self._store, checkpoint, "complete", every)
-
-    def _store(self, spells: DataFrame, batch_no: int) -> None:
-        clock = spells.agg(F.max("last_arrival")).scalar()
-        deadline = F.timestamp_add("HOUR", F.lit(self.quiet_hours), "silent_from")
-        resumed = F.lead("first_arrival").over(Window.partitionBy("site").orderBy("first_arrival"))
-        silences = (
-            spells.where(F.col("site").isNotNull())
-            .select("site", F.col("last_arrival").alias("silent_from"), resumed.alias("resumed_at"))
-            .where(F.coalesce("resumed_at", clock) > deadline)
-        )
+        return runner.start(slots, self._store, f"{self.root}/progress/silences", "update", every)
+
+    def _store(self, changed: DataFrame, batch_no: int) -> None:
+        (latest,) = changed.agg(F.max("last_arrival")).first()
+        if latest is None:
+            return
+        noted = filesystem.read_note(self.spark, self._clock_note)
+        before = datetime.fromisoformat(noted) if noted else None
+        clock = max(latest, before or latest)
+
+        named = changed.dropna(subset="site")
+        self._slots.replace(named, keys=named)
+        sites = materialize(stack(named, self._overtaken(before, clock)).select("site").distinct())
         self.table.recover()
-        self.table.replace(silences, dropped=self.table.read())
+        fresh = materialize(self._silences(_rows_of(self._slots, sites), clock))
+        both = stack(fresh, _rows_of(self.table, sites)).groupBy(*SILENCES.names).count()
+        differing = materialize(both.where(F.col("count") == 1).select("site").distinct())
+        if not differing.isEmpty():
+            self.table.replace(fresh.join(differing, "site", "semi"), dropped=differing)
+        # Noted last, so a batch that is run again covers the same stretch of time.
+        filesystem.write_note(self.spark, self._clock_note, clock.isoformat())
+
+    def _overtaken(self, before: datetime | None, clock: datetime) -> DataFrame:
+        """The slots whose last arrival has become too old since the clock stood at ``before``."""
+        if before is None:
+            return self._slots.read()
+        quiet = timedelta(hours=self.quiet_hours)
+        first, last = ((moment - _EPOCH) // quiet - 1 for moment in (before, clock))
+        slots = [it for it in self._slots.partition_values() if first <= int(it) <= last]
+        is_due = self._deadline("last_arrival").between(_moment(before), _moment(clock))
+        return self._slots.read_partitions(slots).where(is_due)
+
+    def _silences(self, slots: DataFrame, clock: datetime) -> DataFrame:
+        resumed = F.lead("first_arrival").over(Window.partitionBy("site").orderBy("slot"))
+        return slots.select(
+            "site", F.col("last_arrival").alias("silent_from"), resumed.alias("resumed_at")
+        ).where(F.coalesce("resumed_at", _moment(clock)) > self._deadline("silent_from"))
+
+    def _deadline(self, arrival: str) -> Column:
+        return F.timestamp_add("HOUR", F.lit(self.quiet_hours), arrival)
+
+
+def _moment(local_time: datetime) -> Column:
+    return F.lit(local_time.isoformat()).cast(LOCAL_TIME)
+
+
+def _rows_of(table: KeyedTable, sites: DataFrame) -> DataFrame:
+    return lookup(table.read_near(sites), sites, ["site"], "semi", spread_by=table.layout.sort_by)
