@@ -3,7 +3,7 @@
 Distances are between plain forms (``tillbook.functions.names.plain_form``), in code points.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.components import connected_components
@@ -96,14 +96,16 @@ def cluster_item_spellings(sales: DataFrame, item_map: DataFrame) -> DataFrame:
         .where(F.col("item_name").isNotNull())
         .groupBy("item_name")
         .agg(F.count("is_sold").alias("line_count"))
-        .withColumn("node", plain_form(F.col("item_name")))
+        .withColumn("form", plain_form(F.col("item_name")))
     )
-    # Forms take few bytes but much work, so Spark is not left to size their tasks.
-    cores = sales.sparkSession.sparkContext.defaultParallelism
-    forms = names.select("node").repartition(cores, "node").distinct()
+    # The ids are arbitrary, so they are written out before anything relies on them.
+    forms = names.select("form").distinct()
+    forms = materialize(forms.withColumn("node", F.monotonically_increasing_id()))
     families = connected_components(_single_edit_links(forms))
-    names = lookup(names, families, ["node"], spread_by=["item_name"]).select(
-        "item_name", "line_count", F.coalesce("component", "node").alias("family")
+    names = materialize(
+        lookup(names.join(forms, "form"), families, ["node"], spread_by=["item_name"]).select(
+            "item_name", "line_count", F.coalesce("component", "node").alias("family")
+        )
     )
     most_sold = F.min(F.struct(-F.col("line_count"), "item_name"))["item_name"]
     clusters = names.groupBy("family").agg(
@@ -113,25 +115,57 @@ def cluster_item_spellings(sales: DataFrame, item_map: DataFrame) -> DataFrame:
 
 
 def _single_edit_links(forms: DataFrame) -> DataFrame:
-    """Edges that connect the forms exactly as all pairs at distance 1 would.
+    """Edges between the ids of ``forms`` that connect them as all pairs at distance 1 would.
 
     Two forms are one edit apart just if both are the same head and tail around at most one
     character. All forms with one head and tail are thus neighbours, and linking each to the first
-    of them is enough. Digests first discard the many patterns that only one form has.
+    of them is enough. Only digests and ids are shuffled until a link is verified.
     """
-    node, cut, width = F.col("node"), F.col("cut"), F.col("width")
-    head, tail = F.left(node, cut), F.substr(node, cut + width + 1)
-    patterns = (
-        forms.withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(node))))
-        .where(cut + width <= F.length(node))
-        .select(node, head.alias("head"), tail.alias("tail"))
-        .withColumn("digest", F.xxhash64("head", "tail"))
+    pattern = ["head", "tail"]
+    patterns = materialize(edit_patterns(forms))
+    firsts = (
+        patterns.groupBy(*pattern)
+        .agg(F.min("node").alias("neighbour"), F.count("*").alias("forms"))
+        .where(F.col("forms") > 1)
+    )
+    candidates = (
+        lookup(patterns, firsts, pattern, "inner", spread_by=["node"])
+        .where(F.col("node") != F.col("neighbour"))
+        .select("node", "neighbour")
+        .distinct()
     )
-    repeated = patterns.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    shared = materialize(
-        lookup(patterns, materialize(repeated), ["digest"], "semi", spread_by=["node"])
+    others = forms.select(F.col("node").alias("neighbour"), F.col("form").alias("other_form"))
+    return (
+        candidates.join(forms, "node")
+        .join(others, "neighbour")
+        .where(F.levenshtein("form", "other_form", 1) >= 0)
+        .select("node", "neighbour")
+    )
+
+
+def edit_patterns(forms: DataFrame) -> DataFrame:
+    """``node, head, tail``: digests of what lies around each gap and each character of a form.
+
+    A digest is the XOR of a hash per character and its distance from that end of the form. Each is
+    one step from the one before, so a form of any length takes linear time.
+    """
+    character, place = F.col("character"), F.col("place")
+    # An empty character after the last stands for the gap at the end.
+    characters = F.array_append(F.regexp_extract_all("form", F.lit("(?s)."), 0), "")
+
+    def term(distance: Column) -> Column:
+        return F.when(character != "", F.xxhash64(distance, character)).otherwise(0)
+
+    whole_form = Window.partitionBy("node")
+    so_far = whole_form.orderBy(place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = F.bit_xor("in_tail").over(whole_form).bitwiseXOR(F.bit_xor("in_tail").over(so_far))
+    # Forms take few bytes but much work, so Spark is not left to size their tasks.
+    return (
+        forms.repartition(forms.sparkSession.sparkContext.defaultParallelism, "node")
+        .withColumn("length", F.length("form"))
+        .select("node", "length", F.posexplode(characters).alias("place", "character"))
+        .withColumns({"in_head": term(place), "in_tail": term(F.col("length") - place)})
+        .withColumn("head", F.bit_xor("in_head").over(so_far).bitwiseXOR(F.col("in_head")))
+        .withColumn("tails", F.array_distinct(F.array(after, after.bitwiseXOR(F.col("in_tail")))))
+        .select("node", "head", F.explode_outer("tails").alias("tail"))
     )
-    firsts = shared.groupBy("head", "tail").agg(F.min(node).alias("neighbour"))
-    links = lookup(shared, firsts, ["head", "tail"], "inner", spread_by=["node"])
-    return links.select(node, "neighbour")
