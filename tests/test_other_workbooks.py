@@ -1,6 +1,7 @@
 """Lookup workbooks and month workbooks. The faulty ones are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import by_hand
 from tests.support.frames import assert_same_rows, frame, read_folder, rows, write_folder
@@ -11,8 +12,12 @@ from tillbook.plans.intake import (
     import_month_workbooks,
     load_lookup_workbooks,
 )
+from tillbook.plans.map_upkeep import recode_journal
 from tillbook.queries import files as queries
-from tillbook.schemas import ITEM_MAP, UPLOAD_HEADERS
+from tillbook.reports.audit import audit_stored_entries
+from tillbook.rules import UNKNOWN_FLAG
+from tillbook.schemas import ITEM_MAP, JOURNAL, SITE_MAP, UPLOAD_HEADERS
+from tillbook.sources.dataset import Dataset
 from tillbook.sources.folder import Folder
 
 HEADERS = list(UPLOAD_HEADERS.values())
@@ -22,6 +27,31 @@ def upload_row(description, debit=0, credit=0, day="5/9/17", account="101-4000.0
     return ["GLT", account, day, 10, None, None, description, debit, credit, 1]
 
 
+def offset_entry(amount, **options) -> list[list]:
+    return [
+        upload_row("GSR B1G1 Sold", credit=amount, account="101-2164.000", **options),
+        upload_row("GSR B1G1 Sold Dscnt", debit=amount, account=None, **options),
+    ]
+
+
+def split_entry(amount, **options) -> list[list]:
+    return [
+        upload_row("Accounts Receivable", credit=0.2 * amount, account="101-1201.000", **options),
+        upload_row("GSR PC - Discount", credit=0.8 * amount, account="101-2163.000", **options),
+        upload_row("GSR PC - Dscnt", debit=amount, account="101-2162.000", **options),
+    ]
+
+
+def import_may(ledger, tmp_path, *days: list) -> None:
+    book = workbook({str(number): [HEADERS, *day] for number, day in enumerate(days, 1)})
+    folder = write_folder(tmp_path / "in", {"Sales Entry - North - May 2017.xlsx": book})
+    import_month_workbooks(Folder(folder), ledger, "old")
+
+
+def reported_days(ledger) -> list[tuple]:
+    return rows(ledger.findings.read(), "kind", F.day("business_date"))
+
+
 def test_lookup_workbooks_replace_the_maps_and_bad_sheets_are_named(spark, ledger, tmp_path):
     items = [["PWC", "GL Account #", "(Item) Name"], ["x", 2164.0, "Voucher"], [], [None, " ", 12]]
     books = {
@@ -80,9 +110,9 @@ def test_imported_workbooks_become_journal_days_unless_they_cannot_be_placed(led
         return workbook({"9": [HEADERS, *day]})
 
     sale = upload_row("Voucher", credit=5)
-    entry = upload_row("GSR B1G1 Sold Dscnt", debit=5, account=None)
+    old = upload_row("Old", day="12/31/99")
     books = {
-        "Sales Entry - A - B - May 2017.xlsx": book(sale, entry, upload_row("Old", day="12/31/99")),
+        "Sales Entry - A - B - May 2017.xlsx": book(sale, *offset_entry(5), old),
         "Sales Entry - C - May 2017.xlsx": book(sale, upload_row("Cash", day="today")),
         "Sales Entry - D - May 2017.xlsx": book(sale),
         "Sales Entry - D - June 2017.xlsx": book(sale),
@@ -92,19 +122,86 @@ def test_imported_workbooks_become_journal_days_unless_they_cannot_be_placed(led
     assert rows(ledger.read_journal(), "site", "period", "leg", "site_id", "amount") == [
         ("A - B", "1999-12", 0, "101", 0),
         ("A - B", "2017-05", 0, "101", 5),
+        ("A - B", "2017-05", 1, "101", 5),
         ("A - B", "2017-05", 2, None, -5),
     ]
     statuses = [status for _, status in rows(ledger.rejected_files.read(), "file_path", "status")]
     assert statuses == ["unplaced", "multiple_files", "multiple_files", "unplaced"]
 
 
-def test_the_imported_sample_workbooks_export_to_the_same_rows(spark, data_root):
+def test_a_stored_day_survives_an_import_and_is_reported(spark, ledger, tmp_path):
+    corrected = ("North", "2017-05", "2017-05-09", 0, "new", 1, "101", "4000", "Wash", None, 99)
+    ledger.seed(journal=frame(spark, JOURNAL, [corrected]))
+    for _ in range(2):
+        other_day = upload_row("Wash", credit=7, day="5/2/17", account=None)
+        import_may(ledger, tmp_path, [upload_row("Wash", credit=5)], [other_day])
+        assert rows(ledger.read_journal(), "amount") == [(7,), (99,)]
+        assert reported_days(ledger) == [("already_stored", 9)]
+
+
+def test_only_a_whole_entry_at_the_end_of_a_day_has_legs(ledger, tmp_path):
+    def day(number: int) -> dict:
+        return {"day": f"5/{number}/17"}
+
+    on_other_account = upload_row("Accounts Receivable", credit=2, **day(2))
+    import_may(
+        ledger,
+        tmp_path,
+        [upload_row("Accounts Receivable", **day(1)), *offset_entry(5, **day(1))]
+        + split_entry(10, **day(1)),
+        [on_other_account, *split_entry(10, **day(2))[1:]],
+        [*offset_entry(5, **day(3)), upload_row("Cash", **day(3))],
+        [offset_entry(5, **day(4))[0], offset_entry(6, **day(4))[1]],
+    )
+    entries = ledger.read_journal().where("leg > 0")
+    legs = rows(entries, F.day("business_date"), "leg", "source_file", "line_no")
+    assert legs == [(1, leg, None, None) for leg in range(1, 6)]
+    assert ledger.read_journal().count() == 14
+
+
+def test_names_and_flags_come_back_or_else_the_day_is_left_alone(spark, ledger, tmp_path):
+    unique, shared = "Ultimate wash with wheel shine", "Monthly pass for the household"
+    names = [f"{unique} and wax", f"{shared} (two cars)", f"{shared} (three cars)"]
+    item_map = frame(spark, ITEM_MAP, [(n, name, "4000", "x") for n, name in enumerate(names)])
+    ledger.seed(item_map, frame(spark, SITE_MAP, [(1, "North", "101")]))
+    import_may(
+        ledger,
+        tmp_path,
+        [upload_row(unique, credit=10, day="5/1/17"), *split_entry(10, day="5/1/17")],
+        [upload_row(shared, credit=10, day="5/2/17"), *split_entry(10, day="5/2/17")],
+        [upload_row("Not in the map", credit=10, day="5/3/17")],
+    )
+    sold = ledger.read_journal().where("leg = 0")
+    assert rows(sold, F.day("business_date"), "item_name", "pwc") == [
+        (1, names[0], "x"),
+        (2, shared, UNKNOWN_FLAG),
+        (3, "Not in the map", UNKNOWN_FLAG),
+    ]
+    assert reported_days(ledger) == [("partly_restored", 2), ("partly_restored", 3)]
+    imported = rows(ledger.read_journal())
+    assert rows(audit_stored_entries(ledger.read_journal())) == rows(recode_journal(ledger)) == []
+    assert rows(ledger.read_journal()) == imported
+
+
+def test_the_imported_sample_exports_the_same_passes_audit_and_keeps_its_accounts(
+    spark, data_root, ledger
+):
     data_dir = str(data_root / "sf0.01")
     books = by_hand.archived_files(data_dir, "month_books")
-    expected = [row[:2] + row[3:] for book in books.items() for row in by_hand.month_rows(*book)]
+    expected = [row for book in books.items() for row in by_hand.month_rows(*book)]
     journal = queries.import_month_workbooks(spark, data_dir)
     upload = format_upload_rows(journal, keep=["source_file", "line_no"])
-    assert_same_rows(upload.replace("", None, ["ref_1", "ref_2"]), expected)
+    upload = upload.replace("", None, ["ref_1", "ref_2"])
+    assert_same_rows(upload.drop("source_file", "line_no"), [row[3:] for row in expected])
+    assert set(rows(upload.dropna(subset="line_no"))) <= {row[:2] + row[3:] for row in expected}
+    assert rows(audit_stored_entries(journal)) == []
+
+    def tally(stored):
+        return rows(stored.agg(F.count_if(F.col("leg") >= 3), F.count("gl_account")))[0]
+
+    recode_journal(ledger.seed(*Dataset(spark, data_dir).maps, journal))
+    before, after = tally(journal), tally(ledger.read_journal())
+    assert after[0] == before[0] > 0 and after[1] >= before[1]
 
 
 @pytest.mark.parametrize(

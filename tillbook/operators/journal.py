@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import to_cents
 from tillbook.operators.cleaning import assign_period
 from tillbook.operators.mapping import lookup_item_codes, lookup_site_ids
-from tillbook.rules import DEFAULT_RULES, SALES_LEG, Leg, OffsetRule, PostingRules, SplitRule
+from tillbook.rules import (
+    DEFAULT_RULES,
+    SALES_LEG,
+    UNKNOWN_FLAG,
+    Leg,
+    OffsetRule,
+    PostingRules,
+    SplitRule,
+)
 from tillbook.schemas import JOURNAL, MONEY, MONEY_TOTAL, SITE_DAY
 
 
@@ -60,6 +68,11 @@ def is_sales_line() -> Column:
     return F.col("leg") == SALES_LEG
 
 
+def can_be_reposted() -> Column:
+    """Whether a stored row's day has all that is needed to code it and make its entries again."""
+    return ~F.col("pwc").eqNullSafe(UNKNOWN_FLAG)
+
+
 def offset_entries(days: DataFrame, rule: OffsetRule = DEFAULT_RULES.offset) -> DataFrame:
     """Legs 1 and 2 of each day whose ``offset_base`` is at least a cent.
 

@@ -52,20 +52,30 @@ def current_codes(code_map: DataFrame, kind: MapKind) -> DataFrame:
     return first_rows(code_map, kind).withColumn(kind.code, clean_code(F.col(kind.code)))
 
 
+def code_table(code_map: DataFrame, kind: MapKind) -> DataFrame:
+    """Just what a lookup needs of a map: each name once, with its values."""
+    return current_codes(code_map, kind).drop("row_no")
+
+
+def lookup_codes(
+    rows: DataFrame, codes: DataFrame, kind: MapKind, spread_by: Sequence[str] = LINE_KEY
+) -> DataFrame:
+    """Add the values of a ``code_table``. No row is lost or doubled."""
+    return lookup(rows, codes, [kind.key], spread_by=spread_by)
+
+
 def lookup_item_codes(
     rows: DataFrame, item_map: DataFrame, spread_by: Sequence[str] = LINE_KEY
 ) -> DataFrame:
     """Add each item's ``gl_account`` and split flag ``pwc``. No row is lost or doubled."""
-    codes = current_codes(item_map, ITEMS).drop("row_no")
-    return lookup(rows, codes, [ITEMS.key], spread_by=spread_by)
+    return lookup_codes(rows, code_table(item_map, ITEMS), ITEMS, spread_by)
 
 
 def lookup_site_ids(
     rows: DataFrame, site_map: DataFrame, spread_by: Sequence[str] = LINE_KEY
 ) -> DataFrame:
     """Add each site's ``site_id``. No row is lost or doubled."""
-    codes = current_codes(site_map, SITES).drop("row_no")
-    return lookup(rows, codes, [SITES.key], spread_by=spread_by)
+    return lookup_codes(rows, code_table(site_map, SITES), SITES, spread_by)
 
 
 def find_uncoded(

@@ -68,7 +68,8 @@ def export_month_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_month_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the month workbooks over into an empty journal, and return the journal."""
-    folder = Folder(unpacked(Dataset(spark, data_dir), "month_books"), recursive=True)
-    ledger = new_ledger(spark)
+    data = Dataset(spark, data_dir)
+    folder = Folder(unpacked(data, "month_books"), recursive=True)
+    ledger = new_ledger(spark).seed(*data.maps)
     intake.import_month_workbooks(folder, ledger, BATCH_ID)
     return ledger.read_journal()

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import stack
 from tillbook.distributed.running import running_line_total
 from tillbook.functions.money import difference, total
-from tillbook.operators.journal import adjusting_entries, entry_bases, is_sales_line, split_entries
+from tillbook.operators.journal import (
+    adjusting_entries,
+    can_be_reposted,
+    entry_bases,
+    is_sales_line,
+    split_entries,
+)
 from tillbook.rules import DEFAULT_RULES, PostingRules, SplitRule
 from tillbook.schemas import LINE_KEY, MONEY_TOTAL, SITE_DAY, SITE_MONTH
 
@@ -17,7 +23,9 @@ def audit_stored_entries(journal: DataFrame, rules: PostingRules = DEFAULT_RULES
     """The adjusting legs that are ``missing``, ``surplus`` or have a ``wrong_amount``.
 
     What is expected follows from the stored sales lines with the codes they were stored with.
+    Imported days whose flags are not known cannot be checked, and are passed over.
     """
+    journal = journal.where(can_be_reposted())
     days = journal.where(is_sales_line()).groupBy(*SITE_DAY).agg(*entry_bases(rules))
     expected, stored = F.col("expected_amount"), F.col("stored_amount")
     problem = (
@@ -38,7 +46,11 @@ def audit_stored_entries(journal: DataFrame, rules: PostingRules = DEFAULT_RULES
 
 
 def restate_split_entries(journal: DataFrame, rule: SplitRule) -> DataFrame:
-    """Per site, month and split leg: the stored total, the total under ``rule``, and ``delta``."""
+    """Per site, month and split leg: the stored total, the total under ``rule``, and ``delta``.
+
+    Imported days whose flags are not known count on neither side.
+    """
+    journal = journal.where(can_be_reposted())
     days = (
         journal.where(is_sales_line() & (F.col("pwc") == rule.flag))
         .groupBy(*SITE_MONTH, "business_date")

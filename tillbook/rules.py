@@ -9,6 +9,9 @@ from decimal import Decimal
 
 SALES_LEG = 0
 
+# The flag on every row of an imported day whose item names or flags could not all be restored.
+UNKNOWN_FLAG = "(not known)"
+
 
 @dataclass(frozen=True)
 class Leg:
