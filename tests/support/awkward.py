@@ -63,6 +63,8 @@ TABLES = {
     "drop_files": schemas.FILE_ARCHIVE,
     "month_books": schemas.FILE_ARCHIVE,
     "lookup_books": schemas.FILE_ARCHIVE,
+    "edited_files": schemas.FILE_ARCHIVE,
+    "upload_files": schemas.UPLOAD_ARCHIVE,
 }
 
 

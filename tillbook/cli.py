@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.operators.cleaning import project_sales
-from tillbook.plans import intake, map_upkeep, posting
+from tillbook.plans import intake, map_upkeep, posting, refresh, rollback
 from tillbook.queries.catalog import named_queries
 from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.session import build_session
@@ -68,6 +68,24 @@ def export(spark: SparkSession, args: Arguments) -> None:
     write_upload_files(months, ledger.upload_folder, args.rules.upload)
 
 
+def check_uploads(spark: SparkSession, args: Arguments) -> None:
+    """List the site-months whose upload file does not equal the journal."""
+    _deliver(refresh.check_upload_files(_ledger(spark, args), args.rules), args)
+
+
+def refresh_uploads(spark: SparkSession, args: Arguments) -> None:
+    """Renew the upload files and summaries that do not equal the journal, and list them."""
+    _deliver(refresh.refresh_upload_files(_ledger(spark, args), args.batch_id, args.rules), args)
+
+
+def roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw a range of the nightly batches that were backfilled from a table of sales lines."""
+    sales = spark.read.schema(schemas.SALES_LINES).parquet(args.source)
+    opening = args.opening_journal and spark.read.parquet(args.opening_journal)
+    ledger = _ledger(spark, args)
+    _deliver(rollback.roll_back_batches(ledger, *args.nights, sales, opening, args.rules), args)
+
+
 def convert_months(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of month workbooks into upload files."""
     intake.export_month_workbooks(_workbooks(args), _ledger(spark, args), args.batch_id)
@@ -142,6 +160,14 @@ def _parser() -> argparse.ArgumentParser:
         "--resume": {"action": "store_true", "help": "finish a stopped or failed run"},
         "--first": {"type": date.fromisoformat, "help": "the first night to post"},
         "--last": {"type": date.fromisoformat, "help": "the last night to post"},
+        "--nights": {
+            "required": True,
+            "nargs": 2,
+            "type": date.fromisoformat,
+            "metavar": ("FIRST", "LAST"),
+            "help": "the nights to withdraw",
+        },
+        "--opening-journal": {"help": "the Parquet journal as it stood before the first night"},
         "--every": {"help": "keep watching at this interval, like '5 minutes'"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     }
@@ -165,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     add(post_lines, "source", *ledger, "--batch-id", *run)
     add(backfill, "source", *ledger, "--first", "--last", *run)
     add(export, "periods", *ledger, "--rules")
+    add(check_uploads, *ledger, "--rules", "--output")
+    add(refresh_uploads, *ledger, "--batch-id", "--rules", "--output")
+    add(roll_back, "source", *ledger, "--nights", "--opening-journal", "--rules", "--output")
     add(convert_months, "source", *ledger, "--batch-id", "--suffix", suffix=".xlsx")
     add(import_months, "source", *ledger, "--batch-id", "--suffix", "--rules", suffix=".xlsx")
     add(apply_edits, "source", *ledger)

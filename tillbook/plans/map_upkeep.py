@@ -37,7 +37,8 @@ def recode_journal(ledger: Ledger, rules: PostingRules = DEFAULT_RULES) -> DataF
     """Repost the stored journal under the ledger's maps, and return the reclassifications.
 
     Only the site-days that come out differently are replaced. Upload files are not written again:
-    the reclassifications are what a ledger that already holds those months has to book.
+    the reclassifications are what a ledger that already holds those months has to book. For
+    months that it doesn't hold yet, ``refresh_upload_files`` brings the files up to date.
     """
     spark = ledger.spark
     ledger.recover()

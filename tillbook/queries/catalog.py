@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.queries import balancing, closing, coding, deliveries, files, live, posting, steps
+from tillbook.queries import (
+    balancing,
+    closing,
+    coding,
+    deliveries,
+    files,
+    live,
+    posting,
+    steps,
+    upkeep,
+)
 
-MODULES = (posting, files, steps, deliveries, coding, balancing, closing, live)
+MODULES = (posting, upkeep, files, steps, deliveries, coding, balancing, closing, live)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

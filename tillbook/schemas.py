@@ -93,6 +93,7 @@ UPLOAD = schema_of(
 )
 
 FILE_ARCHIVE = schema_of(file_path=TEXT, modified_at=LOCAL_TIME, file_bytes=BYTES)
+UPLOAD_ARCHIVE = schema_of(site=TEXT, period=TEXT, modified_at=LOCAL_TIME, file_bytes=BYTES)
 
 # The headers of a till export, by the column that each one fills.
 SALES_HEADERS = {

@@ -38,8 +38,13 @@ class Dataset:
         """The journal as earlier runs left it."""
         return self._read("stored_journal", schemas.JOURNAL)
 
+    @property
+    def upload_files(self) -> DataFrame:
+        """The upload files as earlier exports left them, one row per site and month."""
+        return self._read("upload_files", schemas.UPLOAD_ARCHIVE)
+
     def archive(self, name: str) -> DataFrame:
-        """A folder kept as one row per file: ``drop_files``, ``month_books``, ``lookup_books``."""
+        """A folder kept as one row per file, like ``drop_files`` or ``month_books``."""
         return self._read(name, schemas.FILE_ARCHIVE)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
