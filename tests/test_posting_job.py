@@ -5,10 +5,15 @@ import pytest
 
 from tests.support.frames import assert_same_rows, file_lines, frame, read_folder, rows, sales_frame
 from tillbook.distributed.scratch import shared_folder
+from tillbook.operators.cleaning import as_one_batch
+from tillbook.operators.posting import Posting
+from tillbook.operators.summary import account_summary
 from tillbook.plans import posting
 from tillbook.plans.map_upkeep import apply_map_edits, recode_journal
 from tillbook.plans.posting import post_nightly_batches, post_sales
+from tillbook.plans.refresh import check_upload_files
 from tillbook.reports.audit import audit_stored_entries
+from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.schemas import ITEM_MAP, JOURNAL, MAP_EDITS, SITE_MAP
 from tillbook.sinks.ledger import Ledger
 from tillbook.sources.dataset import Dataset
@@ -22,7 +27,7 @@ def with_maps(spark, root) -> Ledger:
 
 
 def contents(ledger: Ledger) -> dict:
-    tables = ["journal", "summary", "findings", "item_map", "site_map"]
+    tables = ["journal", "summary", "findings", "quarantine", "item_map", "site_map"]
     written = {name: rows(getattr(ledger, name).read()) for name in tables}
     return {**written, "upload": read_folder(ledger.upload_folder)}
 
@@ -89,6 +94,43 @@ def test_resuming_starts_over_if_more_sales_have_come_in(spark, sales, unbroken,
     assert contents(ledger) == unbroken
 
 
+@pytest.mark.parametrize("change", ["account", "site code", "ratio"])
+def test_resuming_starts_over_if_codes_or_rules_have_changed(spark, tmp_path, change):
+    sales = sales_frame(spark, file_lines("a", "007", "2017-03-09", ("Voucher", 10), ("Cash", -10)))
+    ledger, rules = with_maps(spark, tmp_path), DEFAULT_RULES
+    post_sales(sales, ledger, "b", stop_after="journal")
+    if change == "account":
+        ledger.item_map.replace(frame(spark, ITEM_MAP, [(1, "Cash", "1000")]))
+    elif change == "site code":
+        ledger.site_map.replace(frame(spark, SITE_MAP, [(1, "007", "08")]))
+    else:
+        rules = PostingRules.from_json('{"split": {"receivable_ratio": 0.3}}')
+    post_sales(sales, ledger, "b", rules, resume=True)
+
+    changed = {"account": ("07-1000.000", -10), "site code": ("08-1201.000", 2)}
+    assert changed.get(change, ("07-1201.000", 3)) in rows(ledger.summary.read(), "label", "amount")
+    assert_same_rows(ledger.summary.read(), account_summary(ledger.read_journal()))
+    assert rows(check_upload_files(ledger)) == []
+
+
+def test_held_lines_are_quarantined_under_their_own_night(unbroken):
+    assert [(row[0], *row[-2:]) for row in unbroken["quarantine"]] == [
+        (name, "multiple_files", "nightly-2017-04-07") for name in "fg"
+    ]
+
+
+def test_the_error_for_several_sites_names_as_many_as_fit(spark):
+    def mixed(name, sites):
+        return [(name, n, site, "2017-03-05", "Cash", 1) for n, site in enumerate(sites)]
+
+    sales = as_one_batch(sales_frame(spark, mixed("few", "SNS"), mixed("many", "abcdefghijkl")))
+    findings = Posting.of(sales, frame(spark, ITEM_MAP, []), frame(spark, SITE_MAP, [])).findings()
+    assert rows(findings.where("kind = 'multiple_sites'"), "message") == [
+        ("Number of Sites Error: 12 in many: a, b, c, d, e, f, g, h, i, j, ...",),
+        ("Number of Sites Error: 2 in few: N, S",),
+    ]
+
+
 def test_a_run_that_fails_before_noting_its_writes_doubles_nothing(
     spark, sales, unbroken, tmp_path, monkeypatch
 ):

@@ -11,6 +11,7 @@ from tests.support import by_hand
 from tests.support.awkward import write_tables
 from tests.support.frames import assert_matches_sql, assert_same_rows, rows, settings, write_folder
 from tests.support.workbooks import SALES_HEADER
+from tillbook.plans import posting
 from tillbook.plans.intake import read_csv_folder
 from tillbook.queries import files as queries
 from tillbook.queries.posting import post_csv_folder
@@ -43,10 +44,18 @@ def test_bad_records_are_quarantined_and_the_rest_are_read(spark, ledger, tmp_pa
     rest = [(no, *[None] * 4, problem) for no, problem in enumerate(records.values(), 1)][1:]
     expected = [(name, *line) for name in names for line in [first, *rest]]
     assert rows(read_csv_folder(folder, ledger, "b")) == expected
-    assert rows(ledger.quarantine.read().drop("batch_id")) == [row for row in expected if row[-1]]
+    assert rows(ledger.bad_records.read().drop("batch_id")) == [row for row in expected if row[-1]]
 
 
-def test_a_file_that_is_not_such_csv_gives_one_row(spark, tmp_path):
+def test_held_lines_do_not_displace_the_bad_records_of_their_batch(ledger, tmp_path):
+    folder = Folder(write_folder(tmp_path / "in", {"a.csv": HEADER + b"N,,Undated,1\nN,,A,one\n"}))
+    posting.post_csv_folder(folder, ledger, "b")
+    assert rows(ledger.quarantine.read(), "line_no", "reason") == [(1, "invalid_row")]
+    assert rows(ledger.bad_records.read(), "line_no", "reason") == [(2, "bad_amount")]
+
+
+@pytest.mark.parametrize("split_bytes", ["20", "128m"])
+def test_a_file_that_is_not_such_csv_gives_one_row(spark, tmp_path, split_bytes):
     good = HEADER + b"N,,A,1\n"
     files = {
         "empty": b"",
@@ -59,14 +68,16 @@ def test_a_file_that_is_not_such_csv_gives_one_row(spark, tmp_path):
         "after quote": good + b'N,,"A"B,1\n',
         "stray quotes": good + b'N,,12" pad,1\nN,,14" pad,1\n',
     }
-    lines = scan_sales_csv(spark, Folder(write_folder(tmp_path, files | {"no lines": HEADER})))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = scan_sales_csv(spark, Folder(write_folder(tmp_path, files | {"no lines": HEADER})))
     assert rows(lines, "source_file", "line_no", "problem") == [
         (name, 0, "bad_file") for name in sorted(files)
     ]
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_splitting_a_file_anywhere_gives_the_same_records(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["3000", "128m"])
+def test_splitting_a_file_anywhere_gives_the_same_records(spark, tmp_path, split_bytes):
     chance = random.Random(3)
     text = io.StringIO()
     writer = csv.writer(text)
@@ -77,7 +88,7 @@ def test_splitting_a_file_anywhere_gives_the_same_records(spark, tmp_path):
         writer.writerow(["x" * 9000 if number == 200 else "N", "", name, number])
     content = text.getvalue().encode()
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         lines = scan_sales_csv(spark, Folder(write_folder(tmp_path, {"a.csv": content})))
     assert_same_rows(lines, by_hand.csv_lines("a.csv", content))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import stack
@@ -23,6 +23,8 @@ UNBALANCED_DAY = "unbalanced_day"
 UNMAPPED_ITEM = "unmapped_item"
 UNMAPPED_SITE = "unmapped_site"
 
+SITES_IN_MESSAGE = 10
+
 
 def unbalanced(days: DataFrame) -> DataFrame:
     """The days whose ``net`` is off by at least a cent, with that ``amount`` and a ``message``."""
@@ -45,7 +47,6 @@ def collect_findings(
     for balance, since they will have to be sent again anyway.
     """
     postable = deliveries.where(~is_held())
-    mixed_files = deliveries.select(*BATCH_FILE, "site_count").dropna().distinct()
     contested_days = deliveries.select(*BATCH_DAY, "file_count").dropna().distinct()
 
     lacking = F.concat_ws(
@@ -61,9 +62,11 @@ def collect_findings(
         ),
         _findings(
             MULTIPLE_SITES,
-            mixed_files,
+            _mixed_files(deliveries),
             ["source_file"],
-            F.format_string("Number of Sites Error: %d in %s", "site_count", "source_file"),
+            F.format_string(
+                "Number of Sites Error: %d in %s: %s", "site_count", "source_file", "sites"
+            ),
         ),
         _findings(
             MULTIPLE_FILES,
@@ -83,5 +86,18 @@ def collect_findings(
     return stack(*kinds).select(*FINDINGS.names)
 
 
+def _mixed_files(deliveries: DataFrame) -> DataFrame:
+    """The files with several sites, and as many of those ``sites`` as fit a message."""
+    by_name = Window.partitionBy(*BATCH_FILE).orderBy("site")
+    more = F.when(F.col("site_count") > SITES_IN_MESSAGE, "...")
+    return (
+        deliveries.dropna(subset="site_count")
+        .withColumn("place", F.dense_rank().over(by_name))
+        .where(F.col("place") <= SITES_IN_MESSAGE)
+        .groupBy(*BATCH_FILE, "site_count")
+        .agg(F.concat_ws(", ", F.sort_array(F.collect_set("site")), more).alias("sites"))
+    )
+
+
 def _findings(kind: str, rows: DataFrame, columns: Sequence[str], message: Column) -> DataFrame:
     return rows.select("batch_id", F.lit(kind).alias("kind"), *columns, message.alias("message"))

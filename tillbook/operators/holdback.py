@@ -62,7 +62,12 @@ def mark_final(vetted: DataFrame) -> DataFrame:
 
 def held_lines(sales: DataFrame, one_site_per_file: bool = True) -> DataFrame:
     """The lines that carry money but must not post, unchanged, each with its ``reason``."""
-    held = vetted_deliveries(cleaning.valid_lines(sales), one_site_per_file).where(is_held())
+    return lines_held_by(sales, vetted_deliveries(cleaning.valid_lines(sales), one_site_per_file))
+
+
+def lines_held_by(sales: DataFrame, vetted: DataFrame) -> DataFrame:
+    """Like ``held_lines``, for a caller who has the ``vetted`` deliveries of ``sales`` at hand."""
+    held = vetted.where(is_held())
     lines = cleaning.assign_business_date(cleaning.drop_empty_amounts(sales))
     reason = F.when(cleaning.has_site_and_date(), F.col("reason")).otherwise(INVALID_ROW)
     return (

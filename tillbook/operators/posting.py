@@ -1,17 +1,25 @@
 """What posting some batches of sales comes to, before anything is written to the ledger."""
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup
+from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize
+from tillbook.distributed.threads import run_together
 from tillbook.operators import cleaning
 from tillbook.operators.findings import collect_findings
-from tillbook.operators.holdback import DELIVERY, check_deliveries, is_held, mark_final
-from tillbook.operators.journal import adjusting_entries, assemble_journal, code_lines, day_sums
-from tillbook.operators.mapping import lookup_item_codes, lookup_site_ids
+from tillbook.operators.holdback import (
+    DELIVERY,
+    check_deliveries,
+    is_held,
+    lines_held_by,
+    mark_final,
+)
+from tillbook.operators.journal import adjusting_entries, assemble_journal, day_sums
+from tillbook.operators.mapping import ITEMS, SITES, code_table, lookup_codes
 from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.schemas import LOCAL_TIME, MONEY_TOTAL
 
@@ -27,8 +35,8 @@ class Posting:
     """
 
     sales: DataFrame
-    item_map: DataFrame
-    site_map: DataFrame
+    item_codes: DataFrame
+    site_codes: DataFrame
     rules: PostingRules
     digest: DataFrame
     deliveries: DataFrame
@@ -44,13 +52,25 @@ class Posting:
         """Check ``sales``, which have a ``batch_id``. A higher id means a later batch."""
         if "received_at" not in sales.columns:
             sales = sales.withColumn("received_at", F.lit(None).cast(LOCAL_TIME))
-        digest = materialize(_digest(sales, item_map, rules))
-        deliveries = lookup_site_ids(_deliveries(digest, rules), site_map, spread_by=DELIVERY)
-        return cls(sales, item_map, site_map, rules, digest, materialize(deliveries))
+        item_codes, site_codes = run_together(
+            sales.sparkSession,
+            lambda: materialize(code_table(item_map, ITEMS)),
+            lambda: materialize(code_table(site_map, SITES)),
+        )
+        digest = materialize(_digest(sales, item_codes, rules))
+        deliveries = lookup_codes(_deliveries(digest, rules), site_codes, SITES, DELIVERY)
+        return cls(sales, item_codes, site_codes, rules, digest, materialize(deliveries))
+
+    def fingerprint(self) -> str:
+        """Changes with any line, with the codes that the lines get, and with the rules.
 
-    def fingerprint(self) -> int:
-        """A number that changes when a delivery is added or removed, or any of its sums changes."""
-        return self.digest.agg(F.bit_xor(F.xxhash64(*self.digest.columns))).first()[0] or 0
+        The placeholders that a run adds to the maps give no code, so they leave it as it is.
+        """
+        hashes = stack(
+            *(rows.select(_row_hash(*rows.columns)) for rows in (self.digest, self.deliveries))
+        )
+        (checksum,) = hashes.agg(F.bit_xor("hash")).first()
+        return hashlib.sha256(f"{checksum} {self.rules}".encode()).hexdigest()
 
     def days(self) -> DataFrame:
         """The site-days that get posted, one row each."""
@@ -60,10 +80,14 @@ class Posting:
         """The journal of the posted days, with the ``batch_id`` and ``received_at`` of each row."""
         left_out = self.deliveries.where(~F.col("is_final")).select(*DELIVERY)
         lines = lookup(cleaning.valid_lines(self.sales), left_out, DELIVERY, "anti")
-        coded = code_lines(lines, self.item_map, self.site_map)
+        coded = lookup_codes(lookup_codes(lines, self.item_codes, ITEMS), self.site_codes, SITES)
         entries = adjusting_entries(self.days(), self.rules)
         return assemble_journal(coded, entries, keep=["batch_id", "received_at"])
 
+    def held_lines(self) -> DataFrame:
+        """The lines that do not post for a fault of their own or of their file, with the reason."""
+        return lines_held_by(self.sales, self.deliveries)
+
     def uncoded_items(self) -> DataFrame:
         """The item names that post without an account, per batch."""
         uncoded = self.digest.where(F.col("is_valid") & F.col("is_uncoded"))
@@ -83,11 +107,17 @@ class Posting:
         return collect_findings(invalid, self.deliveries, *uncoded)
 
 
-def _digest(sales: DataFrame, item_map: DataFrame, rules: PostingRules) -> DataFrame:
+def _row_hash(*columns: str) -> Column:
+    """Spark's hash passes over nulls, so which columns are null goes in too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash")
+
+
+def _digest(sales: DataFrame, item_codes: DataFrame, rules: PostingRules) -> DataFrame:
     lines = cleaning.assign_business_date(cleaning.drop_empty_amounts(sales))
     is_valid, is_uncoded = cleaning.has_site_and_date(), F.col("gl_account").isNull()
+    checksum = F.bit_xor(_row_hash("line_no", "item_name", "amount", *ITEMS.values))
     return (
-        lookup_item_codes(lines, item_map)
+        lookup_codes(lines, item_codes, ITEMS)
         .groupBy(
             *DELIVERY,
             is_valid.alias("is_valid"),
@@ -95,7 +125,9 @@ def _digest(sales: DataFrame, item_map: DataFrame, rules: PostingRules) -> DataF
             is_uncoded.alias("is_uncoded"),
             F.when(is_uncoded, F.col("item_name")).alias("item_name"),
         )
-        .agg(*day_sums(rules), F.max("received_at").alias("received_at"))
+        .agg(
+            *day_sums(rules), F.max("received_at").alias("received_at"), checksum.alias("checksum")
+        )
     )
 
 

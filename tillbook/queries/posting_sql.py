@@ -78,7 +78,9 @@ FROM (
   FROM sold WHERE site IS NULL OR end_date IS NULL
   UNION ALL BY NAME
   SELECT 'multiple_sites' AS kind, source_file,
-         'Number of Sites Error: ' || count(DISTINCT site) || ' in ' || source_file AS message
+         'Number of Sites Error: ' || count(DISTINCT site) || ' in ' || source_file || ': '
+           || array_to_string(list_sort(list(DISTINCT site))[:10], ', ')
+           || CASE WHEN count(DISTINCT site) > 10 THEN ', ...' ELSE '' END AS message
   FROM vetted WHERE mixed GROUP BY source_file
   UNION ALL BY NAME
   SELECT 'multiple_files' AS kind, site, business_date,
