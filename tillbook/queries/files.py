@@ -13,8 +13,7 @@ from tillbook.queries.workspace import (
     unpacked,
 )
 from tillbook.sources.dataset import Dataset
-from tillbook.sources.drifted_workbooks import repair_workbooks
-from tillbook.sources.folder import Folder, drop_folder, list_files, read_files
+from tillbook.sources.folder import Folder, drop_folder, list_files
 
 
 def discover_sales_files(
@@ -44,8 +43,13 @@ def scan_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_drifted_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines that a lenient reading recovers from the rejected workbooks."""
     folder = sales_workbooks(Dataset(spark, data_dir))
-    scan = intake.read_sales_folder(folder, new_ledger(spark), BATCH_ID)
-    return repair_workbooks(read_files(spark, folder), scan.rejected)
+    return intake.repair_sales_folder(folder, new_ledger(spark), BATCH_ID)
+
+
+def repair_edited_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the hand-edited workbooks, with their drafts and their rival or lost headers."""
+    folder = sales_workbooks(Dataset(spark, data_dir), archive="edited_files")
+    return intake.repair_sales_folder(folder, new_ledger(spark), BATCH_ID)
 
 
 def scan_sales_csv(spark: SparkSession, data_dir: str, suffix: str = CSV_SUFFIX) -> DataFrame:

@@ -24,6 +24,8 @@ def unpacked(data: Dataset, archive: str) -> str:
     return folder
 
 
-def sales_workbooks(data: Dataset, suffix: str = WORKBOOK_SUFFIX) -> Folder:
-    """The sales workbooks in the dataset's drop folder."""
-    return drop_folder(unpacked(data, "drop_files"), suffix)
+def sales_workbooks(
+    data: Dataset, suffix: str = WORKBOOK_SUFFIX, archive: str = "drop_files"
+) -> Folder:
+    """The sales workbooks in the dataset's drop folder, or in another of its archives."""
+    return drop_folder(unpacked(data, archive), suffix)

@@ -4,6 +4,9 @@ Only what a cell plainly says is recovered. Where it says nothing usable (``see
 ``12/32/17``) the value stays null, and a suggestion drawn from the other lines is put beside it.
 """
 
+import itertools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +30,11 @@ HEADER_ALIASES = {
 def repair_workbooks(files: DataFrame, rejected: DataFrame, sheet: str = SALES_SHEET) -> DataFrame:
     """The sales lines that can be recovered from those ``files`` that a scan has ``rejected``.
 
-    Each line has its file's ``status``, the ``repairs`` made to get it, and a ``problem`` if its
-    amount or date is still unknown, with a ``suggested_amount`` (the one that balances its day) or
-    a ``suggested_end_date`` (that of its neighbours). A file without a recognisable table gives
-    one line 0 with the problem ``not_recovered``, so every rejected file is accounted for.
+    Each line has its file's ``status``, the ``repairs`` made to get it, and a ``problem`` if one of
+    its values is still unknown, with a ``suggested_amount`` (the one that balances its day) or a
+    ``suggested_end_date`` (that of its neighbours). Where a header is lost or two columns claim it,
+    a value counts only if no other such column contradicts it. A file without a recognisable table
+    gives one line 0 with the problem ``not_recovered``, so every rejected file is accounted for.
     """
     statuses = materialize(rejected.select("file_path", "status"))
     readable = statuses.where(F.col("status") != UNREADABLE)
@@ -54,37 +58,65 @@ def repair_workbooks(files: DataFrame, rejected: DataFrame, sheet: str = SALES_S
 
 
 def _find_tables(rows: DataFrame, sheet: str) -> DataFrame:
-    """Per file, the first row that names all four columns, on the usual sheet if possible."""
+    """Per file, the header row of its longest table, and the columns that each value may be in.
+
+    A sheet's header is its first row that names all four columns, or else three of them. Notes and
+    drafts are shorter than the table itself; on a tie the usual sheet wins.
+    """
     names = F.transform("cells", lambda cell: F.regexp_replace(F.lower(cell), "[^a-z]", ""))
-    positions = {
-        f"{column}_at": F.coalesce(
-            *[F.nullifzero(F.array_position("names", alias)) for alias in aliases]
-        )
-        for column, aliases in HEADER_ALIASES.items()
-    }
-    renamed = [
-        F.element_at("cells", F.col(f"{column}_at").cast("int")) != header
-        for column, header in SALES_HEADERS.items()
-    ]
-    table = F.struct(
-        (F.col("sheet_name") != sheet).alias("on_other_sheet"),
-        "sheet_no",
+    named = {f"{column}_in": _named_columns(column) for column in SALES_HEADERS}
+    lost = sum((F.size(name) == 0).cast("int") for name in named)
+    is_known = "|".join(itertools.chain(["account"], *HEADER_ALIASES.values()))
+    # A header that was lost from the last column leaves no cell behind.
+    unnamed = _positions(F.array_append("names", ""), lambda it: it.isNull() | ~it.rlike(is_known))
+    exact = F.size(F.array_intersect("cells", F.lit(list(SALES_HEADERS.values()))))
+    header = F.struct(
+        lost.alias("lost_headers"),
         F.col("row_no").alias("header_row"),
-        F.greatest(*renamed).alias("has_renamed_header"),
-        *positions,
+        (exact + lost < len(SALES_HEADERS)).alias("has_renamed_header"),
+        *[F.when(F.size(name) > 0, F.col(name)).otherwise(unnamed).alias(name) for name in named],
     )
+    shortness = F.col("header.header_row") - F.col("last_row")
+    on_other_sheet = (F.col("sheet_name") != sheet).alias("on_other_sheet")
     return (
         rows.withColumn("names", names)
-        .withColumns(positions)
-        .dropna(subset=list(positions))
+        .withColumns(named)
+        .groupBy("file_path", "sheet_no", on_other_sheet)
+        .agg(F.min(F.when(lost <= 1, header)).alias("header"), F.max("row_no").alias("last_row"))
+        .dropna(subset="header")
         .groupBy("file_path")
-        .agg(F.min(table).alias("table"))
-        .select("file_path", "table.*")
+        .agg(F.min(F.struct(shortness, "on_other_sheet", "sheet_no", "header")).alias("table"))
+        .select("file_path", "table.on_other_sheet", "table.sheet_no", "table.header.*")
     )
 
 
+def _named_columns(column: str) -> Column:
+    """The leftmost column with the exact header, or else all with the best alias in the row."""
+    exact = F.array_position("cells", SALES_HEADERS[column]).cast("int")
+    alias = F.get(F.array_intersect(F.lit(list(HEADER_ALIASES[column])), "names"), 0)
+    return F.when(exact > 0, F.array(exact)).otherwise(_positions("names", lambda it: it == alias))
+
+
+def _positions(values: Column | str, test: Callable[[Column], Column]) -> Column:
+    return F.array_compact(F.transform(values, lambda it, index: F.when(test(it), index + 1)))
+
+
+def _position_in_row(column: str) -> Column:
+    """Of rival columns, the one that is neither blank nor zero here; null if several disagree."""
+
+    def cell(position: Column) -> Column:
+        return F.trim(F.get("cells", position - 1))
+
+    telling = F.filter(f"{column}_in", lambda position: ~cell(position).isin("", "0"))
+    agree = F.size(F.array_distinct(F.transform(telling, cell))) <= 1
+    return F.when(agree, F.get(F.concat(telling, f"{column}_in"), 0))
+
+
 def _read_lines(rows: DataFrame) -> DataFrame:
-    rows, cells = pick_cells(rows, {column: F.col(f"{column}_at") for column in SALES_HEADERS})
+    positions = {column: F.col(f"{column}_at") for column in SALES_HEADERS}
+    rows = rows.withColumns({f"{column}_at": _position_in_row(column) for column in positions})
+    rows, cells = pick_cells(rows, positions)
+    has_rivals = F.greatest(*[F.size(f"{column}_in") for column in positions]) > 1
     amount, end_date = cells["amount"], cells["end_date"]
     typed_amount = F.when(~amount.is_number, parse_amount(amount.stored))
     typed_date = F.when(~end_date.is_number, parse_moment(end_date.stored))
@@ -92,6 +124,7 @@ def _read_lines(rows: DataFrame) -> DataFrame:
         "sheet_name": F.col("on_other_sheet"),
         "title_rows": F.col("header_row") > 1,
         "header_names": F.col("has_renamed_header"),
+        "guessed_column": has_rivals | (F.col("lost_headers") > 0),
         "text_amount": typed_amount.isNotNull(),
         "text_date": typed_date.isNotNull(),
     }
@@ -106,8 +139,14 @@ def _read_lines(rows: DataFrame) -> DataFrame:
         }
     )
     made = F.array_compact(F.array(*[F.when(applies, name) for name, applies in repairs.items()]))
-    problem = F.when(amount.is_filled() & F.col("amount").isNull(), "bad_amount").when(
-        end_date.is_filled() & F.col("end_date").isNull(), "bad_date"
+
+    def is_unknown(column: str) -> Column:
+        return positions[column].isNull() | (cells[column].is_filled() & F.col(column).isNull())
+
+    problem = (
+        F.when(is_unknown("amount"), "bad_amount")
+        .when(is_unknown("end_date"), "bad_date")
+        .when(is_unknown("site") | is_unknown("item_name"), "bad_name")
     )
     return lines.select(*SHEET_LINES.names, made.alias("repairs"), problem.alias("problem"))
 
