@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import spare_name, stack
 from tillbook.distributed.scratch import materialize
-from tillbook.llm.documents import beside_texts, whole_text
+from tillbook.llm.documents import whole_text
 
 _HASH = ["high", "low"]
 _ORDER = [*_HASH, "doc_id", "position"]
@@ -62,8 +62,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     runs, lines = F.col(bitmap)["keep_runs"], F.split(whole_text(), "\n")
     keep = F.flatten(F.transform(runs, lambda run, index: F.array_repeat(index % 2 == 0, run)))
     kept = F.zip_with(lines, keep, lambda line, stays: F.when(~stays, None).otherwise(line))
+    # The bitmaps grow with the corpus and are never broadcast. Hashing spares the texts a sort.
     return (
-        docs.join(beside_texts(changed), "doc_id", "left")
+        docs.join(changed.hint("shuffle_hash"), "doc_id", "left")
         .withColumns(
             {
                 "text": F.coalesce(F.array_join(kept, "\n"), whole_text()),
