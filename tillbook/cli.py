@@ -79,11 +79,8 @@ def refresh_uploads(spark: SparkSession, args: Arguments) -> None:
 
 
 def roll_back(spark: SparkSession, args: Arguments) -> None:
-    """Withdraw a range of the nightly batches that were backfilled from a table of sales lines."""
-    sales = spark.read.schema(schemas.SALES_LINES).parquet(args.source)
-    opening = args.opening_journal and spark.read.parquet(args.opening_journal)
-    ledger = _ledger(spark, args)
-    _deliver(rollback.roll_back_batches(ledger, *args.nights, sales, opening, args.rules), args)
+    """Withdraw a range of nightly batches, and tell what became of the days that they posted."""
+    _deliver(rollback.roll_back_batches(_ledger(spark, args), *args.nights, args.rules), args)
 
 
 def convert_months(spark: SparkSession, args: Arguments) -> None:
@@ -167,7 +164,6 @@ def _parser() -> argparse.ArgumentParser:
             "metavar": ("FIRST", "LAST"),
             "help": "the nights to withdraw",
         },
-        "--opening-journal": {"help": "the Parquet journal as it stood before the first night"},
         "--every": {"help": "keep watching at this interval, like '5 minutes'"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     }
@@ -193,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     add(export, "periods", *ledger, "--rules")
     add(check_uploads, *ledger, "--rules", "--output")
     add(refresh_uploads, *ledger, "--batch-id", "--rules", "--output")
-    add(roll_back, "source", *ledger, "--nights", "--opening-journal", "--rules", "--output")
+    add(roll_back, *ledger, "--nights", "--rules", "--output")
     add(convert_months, "source", *ledger, "--batch-id", "--suffix", suffix=".xlsx")
     add(import_months, "source", *ledger, "--batch-id", "--suffix", "--rules", suffix=".xlsx")
     add(apply_edits, "source", *ledger)

@@ -80,9 +80,14 @@ class Posting:
         """The journal of the posted days, with the ``batch_id`` and ``received_at`` of each row."""
         left_out = self.deliveries.where(~F.col("is_final")).select(*DELIVERY)
         lines = lookup(cleaning.valid_lines(self.sales), left_out, DELIVERY, "anti")
-        coded = lookup_codes(lookup_codes(lines, self.item_codes, ITEMS), self.site_codes, SITES)
-        entries = adjusting_entries(self.days(), self.rules)
-        return assemble_journal(coded, entries, keep=["batch_id", "received_at"])
+        return self._journal_of(lines, self.days())
+
+    def superseded_journal(self) -> DataFrame:
+        """Like ``journal``, for the versions of days that a later one of the batches replaces."""
+        earlier = self.deliveries.where(~is_held() & ~F.col("is_final"))
+        lines = cleaning.valid_lines(self.sales)
+        lines = lookup(lines, earlier.select(*DELIVERY), DELIVERY, "semi")
+        return self._journal_of(lines, earlier.drop("source_file"))
 
     def held_lines(self) -> DataFrame:
         """The lines that do not post for a fault of their own or of their file, with the reason."""
@@ -106,6 +111,11 @@ class Posting:
         uncoded = self.uncoded_items(), self.uncoded_sites()
         return collect_findings(invalid, self.deliveries, *uncoded)
 
+    def _journal_of(self, lines: DataFrame, days: DataFrame) -> DataFrame:
+        coded = lookup_codes(lookup_codes(lines, self.item_codes, ITEMS), self.site_codes, SITES)
+        entries = adjusting_entries(days, self.rules)
+        return assemble_journal(coded, entries, keep=["batch_id", "received_at"])
+
 
 def _row_hash(*columns: str) -> Column:
     """Spark's hash passes over nulls, so which columns are null goes in too."""

@@ -1,109 +1,92 @@
 """Withdraw nightly batches that were posted in error.
 
-The journal keeps only the version of a day that is in force. So a replaced day is rebuilt from what
-the nights were posted from: the table of sales lines, and the journal as it stood before them.
+Posting keeps every version of a day that it replaces in the ledger's history, so a rollback needs
+nothing but the ledger. Withdrawn versions go to the history too, marked never to return.
 """
 
-import json
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook import filesystem
 from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.functions.money import debit_and_credit_totals
-from tillbook.operators import cleaning
-from tillbook.operators.holdback import is_held, vetted_deliveries
-from tillbook.operators.posting import Posting
+from tillbook.operators.cleaning import NIGHTLY_PREFIX, nightly_batch_date
+from tillbook.operators.holdback import BATCH_DAY
 from tillbook.plans.refresh import renew_months
 from tillbook.rules import DEFAULT_RULES, PostingRules
-from tillbook.schemas import JOURNAL, SITE_DAY
+from tillbook.schemas import SITE_DAY
 from tillbook.sinks.ledger import Ledger
 from tillbook.sinks.upload_files import with_file_paths
 
 
 def roll_back_batches(
-    ledger: Ledger,
-    first: date,
-    last: date,
-    sales: DataFrame,
-    opening_journal: DataFrame | None = None,
-    rules: PostingRules = DEFAULT_RULES,
+    ledger: Ledger, first: date, last: date, rules: PostingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Make the ledger's journal as if the nights ``first`` to ``last`` had never arrived.
 
-    A day that one of them posted last returns to its last version in an earlier night of ``sales``,
-    coded with today's maps, or else to its rows in ``opening_journal``, or else leaves. Nights
-    withdrawn before do not come back. The months of those days are exported and summarised anew,
-    and findings stay as a record. Repeating a rollback changes nothing, or finishes it.
+    A day that one of them posted last returns to the version before, exactly as that was stored,
+    or else leaves. The months of those days are exported and summarised anew, and findings stay as
+    a record. Repeating a rollback changes nothing, or finishes one that was cut off.
 
     Returns each day that the nights posted, with its ``outcome`` (``restored``, ``removed``, or
     ``superseded`` by a later batch) and its ``batch_date``, rows and totals as now stored.
     """
     ledger.recover()
-    lines = cleaning.valid_lines(cleaning.as_nightly_batches(sales, first, last))
-    posted = vetted_deliveries(lines, rules.one_site_per_file).where(~is_held())
-    days = materialize(posted.select(*SITE_DAY).distinct())
-
+    # The test on the ids themselves is the one that reaches the Parquet scan.
+    in_range = F.col("batch_id").between(f"{NIGHTLY_PREFIX}{first}", f"{NIGHTLY_PREFIX}{last}")
+    is_withdrawn = in_range & _night().isNotNull()
     with scratch_scope(ledger.spark):
-        stored = ledger.read_days(days).select(*SITE_DAY, "period", "batch_id")
-        stored = materialize(stored.distinct())
-        undone = stored.where(_night().between(first, last))
-        earlier = cleaning.as_nightly_batches(sales, last=first - timedelta(days=1))
-        for withdrawn in _note_withdrawal(ledger, first, last):
-            earlier = earlier.where(~_night().between(*withdrawn))
+        undone = materialize(ledger.journal.read().where(is_withdrawn))
+        _mark_withdrawn(ledger, undone, is_withdrawn)
         if not undone.isEmpty():
-            restored = _earlier_versions(undone, earlier, opening_journal, ledger, rules)
-            ledger.journal.replace(restored, dropped=undone)
+            ledger.journal.replace(_versions_before(ledger, undone), dropped=undone)
 
-        # These are the same days whether this attempt or an interrupted one has changed them.
-        changed = materialize(days.join(stored.where(_is_after(last)), list(SITE_DAY), "anti"))
-        months = stack(cleaning.assign_period(changed), ledger.read_days(changed))
-        renew_months(ledger, materialize(with_file_paths(months)), rules)
-    return materialize(_outcomes(days, ledger.read_days(days), last))
+    # All that follows is read from the tables, whichever attempt has changed them.
+    days = ledger.history.read().where(is_withdrawn).select(*SITE_DAY, "period").distinct()
+    outcomes = materialize(_outcomes(ledger, materialize(days), last))
+    with scratch_scope(ledger.spark):
+        changed = outcomes.where(F.col("outcome") != "superseded")
+        months = with_file_paths(changed.withColumn("period", F.explode("periods")))
+        renew_months(ledger, materialize(months), rules)
+    return outcomes.drop("periods")
 
 
 def _night() -> Column:
-    return cleaning.nightly_batch_date(F.col("batch_id"))
+    return nightly_batch_date(F.col("batch_id"))
 
 
-def _is_after(last: date) -> Column:
-    """For a day that a night up to ``last`` posted: whether its stored batch came later."""
-    return F.coalesce(_night() > last, F.col("batch_id").isNotNull())
+def _mark_withdrawn(ledger: Ledger, in_force: DataFrame, is_withdrawn: Column) -> None:
+    replaced = ledger.history.read().where(is_withdrawn & ~F.col("is_withdrawn"))
+    replaced = lookup(replaced, in_force.select(*BATCH_DAY).distinct(), BATCH_DAY, "anti")
+    versions = materialize(stack(in_force, replaced).withColumn("is_withdrawn", F.lit(True)))
+    if not versions.isEmpty():
+        ledger.history.replace(versions, keys=versions)
 
 
-def _note_withdrawal(ledger: Ledger, first: date, last: date) -> list[tuple[date, date]]:
-    """Add to the ledger's list of withdrawn ranges of nights, and return that list."""
-    path = f"{ledger.runs_folder}/withdrawn_nights"
-    noted = json.loads(filesystem.read_note(ledger.spark, path) or "[]")
-    ranges = sorted({(first, last), *(tuple(map(date.fromisoformat, each)) for each in noted)})
-    filesystem.write_note(ledger.spark, path, json.dumps(ranges, default=str))
-    return ranges
+def _standing_history(ledger: Ledger, days: DataFrame) -> DataFrame:
+    return ledger.history.read_matching(days.select(*SITE_DAY)).where(~F.col("is_withdrawn"))
 
 
-def _earlier_versions(
-    undone: DataFrame,
-    earlier_sales: DataFrame,
-    opening_journal: DataFrame | None,
-    ledger: Ledger,
-    rules: PostingRules,
-) -> DataFrame:
-    days = materialize(undone.select(*SITE_DAY).distinct())
-    posting = Posting.of(earlier_sales, ledger.item_map.read(), ledger.site_map.read(), rules)
-    reposted = lookup(posting.journal(), days, SITE_DAY, "semi")
-    if opening_journal is None:
-        return reposted
-    others = days.join(posting.days(), list(SITE_DAY), "anti")
-    return stack(reposted, lookup(opening_journal.select(*JOURNAL.names), others, SITE_DAY, "semi"))
+def _versions_before(ledger: Ledger, days: DataFrame) -> DataFrame:
+    """The rows of each day's most recently replaced version that is not withdrawn."""
+    history = _standing_history(ledger, days)
+    latest = history.groupBy(*SITE_DAY).agg(
+        F.max(F.struct("replaced_at", "batch_id"))["batch_id"].alias("batch_id")
+    )
+    return lookup(history, latest, BATCH_DAY, "semi", match_nulls=True)
 
 
-def _outcomes(days: DataFrame, stored: DataFrame, last: date) -> DataFrame:
+def _outcomes(ledger: Ledger, days: DataFrame, last: date) -> DataFrame:
+    """A version in force has been restored if the history has it too. Any other came later."""
+    known = _standing_history(ledger, days).select(*BATCH_DAY).distinct()
+    stored = ledger.journal.read_matching(days.select(*SITE_DAY))
+    stored = lookup(stored, known.withColumn("is_known", F.lit(True)), BATCH_DAY, match_nulls=True)
     outcome = (
-        F.when(F.bool_or(_is_after(last)), "superseded")
-        .when(F.count("leg") > 0, "restored")
-        .otherwise("removed")
+        F.when(F.count("leg") == 0, "removed")
+        .when((F.max(_night()) > last) | (F.count("is_known") == 0), "superseded")
+        .otherwise("restored")
     )
     return (
         stack(days, stored)
@@ -113,5 +96,6 @@ def _outcomes(days: DataFrame, stored: DataFrame, last: date) -> DataFrame:
             F.max(_night()).alias("batch_date"),
             F.count("leg").alias("row_count"),
             *debit_and_credit_totals(),
+            F.collect_set("period").alias("periods"),
         )
     )

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 TEXT = StringType()
@@ -26,6 +27,7 @@ FLAG = BooleanType()
 BYTES = BinaryType()
 DATE = DateType()
 LOCAL_TIME = TimestampNTZType()
+MOMENT = TimestampType()
 MONEY = DecimalType(18, 4)
 MONEY_TOTAL = DecimalType(28, 4)
 CENTS = DecimalType(28, 2)

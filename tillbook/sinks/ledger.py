@@ -1,18 +1,20 @@
 """The folder that holds everything the jobs write."""
 
+import dataclasses
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.distributed.joins import lookup
 from tillbook.distributed.threads import run_together
 from tillbook.schemas import (
     FINDINGS,
+    FLAG,
     ITEM_MAP,
     JOURNAL,
     LINE_KEY,
     LOCAL_TIME,
     LONG,
+    MOMENT,
     REAL,
     SHEET_LINES,
     SITE_DAY,
@@ -33,6 +35,12 @@ JOURNAL_LAYOUT = Layout(
     sort_by=("site", "leg", *LINE_KEY),
     required="leg",
 )
+# The versions of days that posting has replaced, one per batch, for rollbacks and audits.
+HISTORY_LAYOUT = dataclasses.replace(
+    JOURNAL_LAYOUT,
+    schema=schema_of(JOURNAL_LAYOUT.schema, replaced_at=MOMENT, is_withdrawn=FLAG),
+    key=(*SITE_DAY, "batch_id"),
+)
 SUMMARY_LAYOUT = Layout(
     schema=SUMMARY,
     key=SITE_MONTH,
@@ -60,6 +68,7 @@ class Ledger:
         self.item_map = KeyedTable(spark, f"{root}/item_map", ITEM_MAP_LAYOUT, buckets=1)
         self.site_map = KeyedTable(spark, f"{root}/site_map", SITE_MAP_LAYOUT, buckets=1)
         self.journal = KeyedTable(spark, f"{root}/journal", JOURNAL_LAYOUT, buckets)
+        self.history = KeyedTable(spark, f"{root}/history", HISTORY_LAYOUT, buckets)
         self.summary = KeyedTable(spark, f"{root}/summary", SUMMARY_LAYOUT, buckets)
         self.findings = BatchTable(spark, f"{root}/findings", FINDINGS, ("kind", *LINE_KEY))
         self.quarantine = BatchTable(spark, f"{root}/quarantine", QUARANTINE, LINE_KEY)
@@ -91,7 +100,7 @@ class Ledger:
 
     def recover(self) -> None:
         """Undo any write that a crash cut off. Every job that writes starts with this."""
-        for table in (self.item_map, self.site_map, self.journal, self.summary):
+        for table in (self.item_map, self.site_map, self.journal, self.history, self.summary):
             table.recover()
 
     def read_journal(self) -> DataFrame:
@@ -104,11 +113,4 @@ class Ledger:
 
     def read_months(self, months: DataFrame) -> DataFrame:
         """The whole stored month of each ``site`` and ``period``, from just their buckets."""
-        months = months.select(*SITE_MONTH)
-        stored = self.journal.read_near(months).select(*JOURNAL.names)
-        return lookup(stored, months.distinct(), SITE_MONTH, "semi")
-
-    def read_days(self, days: DataFrame) -> DataFrame:
-        """The stored rows of each ``site`` and ``business_date``, with their batch."""
-        days = days.select(*SITE_DAY)
-        return lookup(self.journal.read_near(days), days.distinct(), SITE_DAY, "semi")
+        return self.journal.read_matching(months.select(*SITE_MONTH)).select(*JOURNAL.names)

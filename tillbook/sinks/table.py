@@ -96,6 +96,11 @@ class KeyedTable:
         partitions = _partitions(self._conform(keys), known)
         return self._scan_partitions(partitions).select(*self.layout.schema.names)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows of ``read_near`` that agree with a row of ``keys`` in all of its columns."""
+        near, spread_by = self.read_near(keys), self.layout.sort_by
+        return lookup(near, keys.distinct(), keys.columns, "semi", spread_by=spread_by)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack become null."""
         self.recover()

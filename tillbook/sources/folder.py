@@ -16,19 +16,18 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import TimestampType
 
 from tillbook import filesystem
 from tillbook.distributed.scratch import materialize
 from tillbook.functions.labels import MONTH_TITLE
-from tillbook.schemas import BYTES, LONG, TEXT, schema_of
+from tillbook.schemas import BYTES, LONG, MOMENT, TEXT, schema_of
 from tillbook.session import byte_setting
 
 LOCK_FILE_PREFIX = "~$"
 UNFINISHED_SUFFIX = ".tillbook-part"
 NAME_SPARK_SKIPS = r"(^|/)[_.]|:|\._COPYING_$"
 
-_LISTING = schema_of(file_path=TEXT, size_bytes=LONG, modified_at=TimestampType())
+_LISTING = schema_of(file_path=TEXT, size_bytes=LONG, modified_at=MOMENT)
 _FILES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 8 << 20
 _OPEN_COST_BYTES = 256 << 10
