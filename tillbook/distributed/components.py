@@ -3,10 +3,10 @@
 In each pass every node merges into the node of lowest random priority that it can reach within one
 batch of edges. Edges inside a merged node disappear, so the graph shrinks geometrically and even a
 long chain takes few passes (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). No component has to fit in a task.
+analysis", 2020). No component has to fit in a task. The last pass is the one in which what is left
+of the graph makes a single batch.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,23 +17,24 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import lookup
 from tillbook.distributed.scratch import materialize
 
-BATCHES_PER_MERGE = 32
+EDGES_PER_BATCH = 300_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH) -> DataFrame:
     """From columns ``node, neighbour`` to ``node, component``, for all nodes with an edge.
 
     Nodes are texts or numbers. A component is labelled with an arbitrary one of its nodes.
     """
     merges = []
     edges = materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
-    while not edges.isEmpty():
-        merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
+    while edges.count() > edges_per_batch:
+        offers = _leaders(edges.hint("rebalance", "neighbour"), len(merges), edges_per_batch)
+        best = F.min(F.struct("priority", "leader"))["leader"].alias("leader")
+        merges.append(materialize(offers.groupBy("node").agg(best)))
         edges = materialize(_merge_ends(edges, merges[-1]))
-    if not merges:
-        return edges.select("node", F.col("neighbour").alias("component"))
 
-    labels = merges.pop().withColumnRenamed("leader", "component")
+    last = _leaders(edges.coalesce(1), len(merges), edges_per_batch)
+    labels = materialize(last.select("node", F.col("leader").alias("component")))
     for merge in reversed(merges):
         later = labels.withColumnRenamed("node", "leader")
         labels = lookup(merge, later, ["leader"], spread_by=["node"]).select(
@@ -42,15 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, edges_per_batch: int) -> DataFrame:
+    """For each batch and node in it, the ``leader`` that it can reach and that one's priority."""
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in edges.columns]
     node_type = edges.schema["node"].dataType.simpleString()
-    return (
-        edges.hint("rebalance", "neighbour")
-        .select("node", "neighbour", *priorities)
-        .mapInArrow(_leaders_within_batches, f"node {node_type}, leader {node_type}, priority long")
-        .groupBy("node")
-        .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
+    return edges.select("node", "neighbour", *priorities).mapInArrow(
+        lambda parts: map(_leaders_within, _batched(parts, edges_per_batch)),
+        f"node {node_type}, leader {node_type}, priority long",
     )
 
 
@@ -69,22 +68,30 @@ def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(itertools.islice(batches, BATCHES_PER_MERGE)):
-        edges = pa.Table.from_batches(chunk)
-        ends = pa.concat_arrays(edges["node"].chunks + edges["neighbour"].chunks)
-        ends = ends.dictionary_encode()
-        end_ids = ends.indices.to_numpy()
-        priority = np.empty(len(ends.dictionary), np.int64)
-        priority[end_ids] = np.concatenate([edges["node_priority"], edges["neighbour_priority"]])
-
-        by_priority = np.argsort(priority)
-        rank = np.argsort(by_priority)
-        leader = by_priority[_lowest_reachable(*np.split(rank[end_ids], 2), len(rank))[rank]]
-        yield pa.record_batch(
-            [ends.dictionary, ends.dictionary.take(leader), pa.array(priority[leader])],
-            names=["node", "leader", "priority"],
-        )
+def _batched(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    gathered = []
+    for part in parts:
+        gathered.append(part)
+        if sum(map(len, gathered)) > size:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def _leaders_within(edges: pa.Table) -> pa.RecordBatch:
+    ends = pa.concat_arrays(edges["node"].chunks + edges["neighbour"].chunks).dictionary_encode()
+    end_ids = ends.indices.to_numpy()
+    priority = np.empty(len(ends.dictionary), np.int64)
+    priority[end_ids] = np.concatenate([edges["node_priority"], edges["neighbour_priority"]])
+
+    by_priority = np.argsort(priority)
+    rank = np.argsort(by_priority)
+    leader = by_priority[_lowest_reachable(*np.split(rank[end_ids], 2), len(rank))[rank]]
+    return pa.record_batch(
+        [ends.dictionary, ends.dictionary.take(leader), pa.array(priority[leader])],
+        names=["node", "leader", "priority"],
+    )
 
 
 def _lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
