@@ -10,20 +10,22 @@ takes to reach the target recall, and every match is verified by exact edit dist
 index travels to the documents, which are never shuffled.
 """
 
+import functools
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillbook.distributed.joins import stack
 from tillbook.distributed.running import running
 from tillbook.distributed.scratch import materialize
 from tillbook.llm.arrays import expand, odd_multipliers
-from tillbook.llm.documents import in_chunks, whole_text, without_documents
+from tillbook.llm.documents import chunk_slices, whole_text
 from tillbook.llm.words import Words, split_words, word_spans
 
 # An item belongs to the largest size that it reaches. Items beyond the last size are covered by
@@ -33,6 +35,7 @@ SAMPLES_PER_WALK = 6
 STEPS_PER_SAMPLE = 5
 RECALL_TRIALS = 1000
 MAX_WALKS = 256
+BLOCK_CHARS = 1_000_000
 
 _FIGURES = ("item_words", "edits", "start", "end")
 _MIXER = -0x61C8864680B583EB
@@ -58,7 +61,7 @@ class Tolerance:
         if not (0 <= self.edit_rate <= 0.25 and 0 < self.recall <= 0.99 and self.min_words > 0):
             raise ValueError("need an edit rate up to 0.25, a recall up to 0.99, and some words")
 
-    def max_edits(self, words):
+    def max_edits(self, words: np.ndarray | int) -> np.ndarray:
         return np.floor(words * self.edit_rate + 1e-9).astype(np.int64)
 
 
@@ -66,7 +69,7 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_chars: int = 1_000_000,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """``doc_id, item_id, item_words, edits, start, end`` for every item in every row that leaks it.
 
@@ -77,23 +80,21 @@ def find_leaks(
     Null and empty texts match nothing. Repeated items count once; repeated documents, and those
     without an id, are reported like any other.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    ids = [rows.drop("text").schema.toDDL() for rows in (texts, items)]
-    schema = ", ".join([*ids, *(f"{name} long" for name in _FIGURES)])
-    return stack(
-        *(
-            materialize(texts.mapInArrow(_ItemIndex(block.toArrow(), tolerance).search, schema))
-            for block in _blocks(items, block_chars)
-        )
-    )
+    searches = (_leaks(block, tolerance) for block in _blocks(benchmark, block_chars))
+    return stack(*(materialize(docs.select("doc_id", F.inline(leaks))) for leaks in searches))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows, unchanged, that leak no item. Rows that share an id, or lack one, go together."""
-    return without_documents(docs, find_leaks(docs, benchmark, tolerance))
+    """The rows, unchanged, in which ``find_leaks`` finds nothing. Each is tested as it is read."""
+    *earlier, last = _blocks(benchmark, block_chars)
+    for block in earlier:
+        docs = materialize(docs.where(F.size(_leaks(block, tolerance)) == 0))
+    return docs.where(F.size(_leaks(last, tolerance)) == 0)
 
 
 def closest_passage(item: Sequence[int], words: Sequence[int]) -> tuple[int, int, int]:
@@ -123,8 +124,21 @@ def _closest_end(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _blocks(items: DataFrame, block_chars: int) -> list[DataFrame]:
+def _leaks(block: DataFrame, tolerance: Tolerance) -> Column:
+    """For the ``text`` column, the array of its leaks of one block of items."""
+    index = _ItemIndex(block.toArrow(), tolerance)
+
+    @F.arrow_udf(from_arrow_type(index.leaks_type))
+    def search(texts: pa.Array) -> pa.Array:
+        chunks = (texts[rows].to_pylist() for rows in chunk_slices(texts))
+        return pa.array([it for chunk in chunks for it in index.search(chunk)], index.leaks_type)
+
+    return search(whole_text())
+
+
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
     """Parts that each hold at most ``block_chars`` characters and one more item."""
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     size = F.length("text") + 1
     total = items.agg(F.sum(size)).first()[0] or 0
     if total <= block_chars:
@@ -240,7 +254,9 @@ class _ItemIndex:
     """One block of benchmark items, ready to be searched for."""
 
     def __init__(self, block: pa.Table, tolerance: Tolerance):
-        self.item_ids = block["item_id"].combine_chunks()
+        self.item_ids = block["item_id"].to_pylist()
+        leak = {"item_id": block["item_id"].type, **dict.fromkeys(_FIGURES, pa.int64())}
+        self.leaks_type = pa.list_(pa.struct(leak))
         self.items = split_words(block["text"].to_pylist())
         self.max_edits = tolerance.max_edits(self.items.counts)
         usable = np.flatnonzero(self.items.counts >= tolerance.min_words)
@@ -251,15 +267,10 @@ class _ItemIndex:
             walks = _walks_for_recall(self.items.counts[members], size, tolerance)
             self.sizes.append(_SizeIndex(self.items, members, size, range(walks), tolerance))
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            if leaks := list(self._verified(chunk["text"].to_pylist())):
-                text, item, *figures = np.array(leaks).T
-                columns = [chunk["doc_id"].take(text), self.item_ids.take(item), *figures]
-                yield pa.record_batch(columns, names=["doc_id", "item_id", *_FIGURES])
-
-    def _verified(self, texts: Sequence[str]) -> Iterator[tuple[int, ...]]:
-        words = split_words(texts)
+    def search(self, texts: Sequence[str]) -> list[list[tuple]]:
+        """The verified leaks of each text."""
+        words, leaks = split_words(texts), [[] for _ in texts]
+        spans = functools.lru_cache(1)(lambda text: word_spans(texts[text]))
         matches = sorted(row for size in self.sizes for row in size.candidates(words).tolist())
         for (text, item), rows in itertools.groupby(matches, lambda row: row[:2]):
             wanted, allowed = self.items.of(item).tolist(), self.max_edits[item]
@@ -269,8 +280,9 @@ class _ItemIndex:
                 passages.append((edits, first + start, first + stop))
             edits, start, stop = min(passages)
             if edits <= allowed:
-                starts, ends = word_spans(texts[text])
-                yield text, item, len(wanted), edits, starts[start], ends[stop - 1]
+                span = spans(text)[0][start], spans(text)[1][stop - 1]
+                leaks[text].append((self.item_ids[item], len(wanted), edits, *span))
+        return leaks
 
 
 def _regions(places: Sequence[int], reach: int) -> list[list[int]]:
@@ -294,7 +306,7 @@ def _walks_for_recall(lengths: np.ndarray, size: int, tolerance: Tolerance) -> i
     lengths = np.minimum(random.choice(np.sort(lengths), RECALL_TRIALS), 2 * size)
     originals = [odd_multipliers(random, length) for length in lengths]
     items = Words.joined(originals)
-    leaks = Words.joined([_leak(it, tolerance.max_edits(len(it)), random) for it in originals])
+    leaks = Words.joined([_planted(it, tolerance.max_edits(len(it)), random) for it in originals])
     miss_rate = 1 - tolerance.recall
     may_miss = RECALL_TRIALS * miss_rate - (RECALL_TRIALS * miss_rate * tolerance.recall) ** 0.5
     missed = np.arange(RECALL_TRIALS)
@@ -307,7 +319,7 @@ def _walks_for_recall(lengths: np.ndarray, size: int, tolerance: Tolerance) -> i
             raise ValueError(f"items of {size} words need fewer edits or a lower recall")
 
 
-def _leak(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+def _planted(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
     """The item amid other words, after random deletions, insertions and substitutions."""
     words = item.tolist()
     others = odd_multipliers(random, edits + len(item)).tolist()
