@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.components import connected_components
+from tillbook.distributed.joins import spare_name
 from tillbook.distributed.scratch import materialize
-from tillbook.llm.documents import beside_texts, whole_text, without_documents
+from tillbook.llm.documents import whole_text
 from tillbook.llm.hamming import hamming_links
 
 HASH_SEED = 42
@@ -45,20 +46,13 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     name no group: the component of a group without any id is null.
     """
     rows = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-    linked = materialize(
-        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    )
-    # Every join is between plain tables, which lets adaptive execution split a huge group.
-    names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    renamed = linked.drop("first_id").join(names, "component")
-    named = materialize(
-        distinct.join(renamed, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-        )
-    )
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    links = hamming_links(materialize(rows.select("fingerprint").distinct()), max_distance)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # Both joins are between plain tables, which lets adaptive execution split a huge group.
+    labelled = rows.join(materialize(components), "fingerprint", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    names = materialize(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    return labelled.join(names, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -74,13 +68,17 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
         .agg(leads.alias("leads"), F.count("*").alias("rows"))
         .where(~F.col("leads") | (F.col("rows") > 1))
     )
-    kept = without_documents(docs, surplus)
-    repeated = surplus.where("leads").select("doc_id")
+    kept, repeated = _by_id(docs, surplus, "anti"), surplus.where("leads")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(
-        docs.join(beside_texts(repeated), "doc_id", "semi").dropDuplicates(["doc_id"])
-    )
+    return kept.union(_by_id(docs, repeated, "semi").dropDuplicates(["doc_id"]))
+
+
+def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The ids grow with the corpus and are never broadcast. Hashing spares the texts a sort."""
+    name = spare_name(docs, "listed_id")
+    listed = ids.select(F.col("doc_id").alias(name)).hint("shuffle_hash")
+    return docs.join(listed, F.col("doc_id") == F.col(name), how)
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

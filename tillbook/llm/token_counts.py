@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import filesystem
+from tillbook.distributed.joins import measure
 from tillbook.distributed.scratch import materialize
-from tillbook.llm.documents import beside_texts, in_chunks, whole_text
+from tillbook.llm.documents import in_chunks, whole_text
 
 _LIBRARIES = {".model": "sentencepiece", ".json": "tokenizers"}
 _CACHE_SCHEMA = "content binary, n_tokens long, tokenizer string"
@@ -107,10 +108,15 @@ def _stored_counts(spark: SparkSession, folder: str, tokenizer: Tokenizer) -> Da
 
 
 def _one_copy_each(content: DataFrame, misses: DataFrame) -> DataFrame:
-    """The texts to encode. Matching on the id as well keeps the copies of a text apart."""
+    """The texts to encode. Matching on the id as well keeps the copies of a text apart.
+
+    The few misses of a warm cache are broadcast if their size allows, and then no text moves.
+    """
     wanted = misses.select(F.col("doc_id").alias("id"), F.col("content").alias("miss"))
     is_wanted = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("miss"))
-    return content.join(beside_texts(wanted), is_wanted, "semi").select("content", "text")
+    wanted, is_small = measure(wanted)
+    wanted = wanted.hint("broadcast" if is_small else "shuffle_hash")
+    return content.join(wanted, is_wanted, "semi").select("content", "text")
 
 
 def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
