@@ -24,7 +24,7 @@ def model(training):
     return fit_language_model(training, max_documents=60, steps=200)
 
 
-def verdicts(spark, model, texts) -> list[tuple]:
+def predictions(spark, model, texts) -> list[tuple]:
     docs = documents(spark, enumerate(texts))
     return [tuple(it) for _, it in rows(docs.select("doc_id", identify_language(model)))]
 
@@ -32,7 +32,8 @@ def verdicts(spark, model, texts) -> list[tuple]:
 def test_unseen_texts_are_identified_even_in_a_rare_language(spark, model):
     chance = random.Random(2)
     languages = list(SYLLABLES) * 100
-    found = verdicts(spark, model, [prose(chance, chance.randint(2, 30), it) for it in languages])
+    texts = [prose(chance, chance.randint(2, 30), lang) for lang in languages]
+    found = predictions(spark, model, texts)
     assert model.languages == list(SYLLABLES)
     assert sum(lang == wanted for (lang, _), wanted in zip(found, languages)) >= 297
 
@@ -40,13 +41,13 @@ def test_unseen_texts_are_identified_even_in_a_rare_language(spark, model):
 def test_all_of_a_very_long_text_counts(spark, model):
     chance = random.Random(3)
     text = prose(chance, 60_000, "bb")[:300_000] + prose(chance, 200_000, "aa")[:900_000]
-    ((lang, score),) = verdicts(spark, model, [text])
+    ((lang, score),) = predictions(spark, model, [text])
     assert lang == "aa" and 0.6 < score < 0.8
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
     texts = [None, "", " \n", "12 + 34", "\N{AUTOMOBILE} —"]
-    assert verdicts(spark, model, texts) == [("und", 0.0)] * len(texts)
+    assert predictions(spark, model, texts) == [("und", 0.0)] * len(texts)
 
 
 def test_filtering_keeps_confident_rows_unchanged(spark, model):
@@ -68,7 +69,7 @@ def test_the_model_does_not_depend_on_the_partitioning(training, model):
 def test_without_labels_only_texts_without_letters_are_rejected(spark, texts):
     docs = documents(spark, enumerate(texts))
     model = fit_language_model(docs)
-    assert verdicts(spark, model, texts) == [("und", 0.0)] * len(texts)
+    assert predictions(spark, model, texts) == [("und", 0.0)] * len(texts)
     assert rows(keep_identified(docs, model), "text") == [(text,) for text in texts[:1]]
 
 

@@ -1,4 +1,4 @@
-"""What all operators need in order to read documents and to act on them."""
+"""What all operators need in order to read documents."""
 
 import json
 from collections.abc import Iterable, Iterator
@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import measure, spare_name
-
 CHUNK_BYTES = 1 << 19
 
 
@@ -24,21 +22,14 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def beside_texts(table: DataFrame) -> DataFrame:
-    """Ready a narrow table with a row per document for a join to the texts.
+def bounded_sample(rows: DataFrame, size: int, group_rows: Column, seed: int) -> DataFrame:
+    """At most ``size`` rows, by a hash of ``doc_id``, and about equally many from every group.
 
-    If its measured size allows, it is broadcast and the texts stay where they are. Otherwise its
-    partitions are hashed, which at least spares the texts a sort.
+    ``group_rows`` is the size of each row's group. Stretching the draws by it makes all groups
+    equally dense among the lowest, and tells beforehand which draws are too high to matter.
     """
-    table, is_small = measure(table)
-    return F.broadcast(table) if is_small else table.hint("shuffle_hash")
-
-
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not in ``unwanted``. Null is an id like any other."""
-    name = spare_name(docs, "unwanted")
-    ids = beside_texts(unwanted.select(F.col("doc_id").alias(name)).distinct())
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col(name)), "anti")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) / 2.0**63 * group_rows
+    return rows.where(draw < 2 * size + 100).orderBy(draw, "doc_id").limit(size)
 
 
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, spare_name
-from tillbook.llm.documents import chunk_slices, in_chunks, whole_text
+from tillbook.llm.documents import bounded_sample, chunk_slices, in_chunks, whole_text
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -92,10 +92,10 @@ def identify_language(model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def language_of(texts: pa.Array) -> pa.Array:
-        verdicts = []
+        predictions = []
         for rows in chunk_slices(texts):
-            verdicts += _judge(model, texts[rows].cast(pa.large_binary()).to_pylist())
-        return pa.array(verdicts, pa.struct({"lang": pa.string(), "score": pa.float64()}))
+            predictions += _identify(model, texts[rows].cast(pa.large_binary()).to_pylist())
+        return pa.array(predictions, pa.struct({"lang": pa.string(), "score": pa.float64()}))
 
     return language_of(_text_with_letters())
 
@@ -115,8 +115,8 @@ def keep_identified(
     name = spare_name(docs, "language")
     lang, score = F.col(name)["lang"], F.col(name)["score"]
     is_wanted = lang != UNDETERMINED if languages is None else lang.isin(*languages)
-    judged = docs.withColumn(name, identify_language(model))
-    return judged.where(is_wanted & (score >= min_score)).drop(name)
+    scored = docs.withColumn(name, identify_language(model))
+    return scored.where(is_wanted & (score >= min_score)).drop(name)
 
 
 def _text_with_letters() -> Column:
@@ -147,7 +147,7 @@ def _letter_counts(windows: np.ndarray) -> np.ndarray:
     return (is_ascii_letter | ((windows >= 0x80) & (windows != _PADDING))).sum(axis=1)
 
 
-def _judge(model: LanguageModel, texts: Sequence[bytes]) -> list[tuple[str, float]]:
+def _identify(model: LanguageModel, texts: Sequence[bytes]) -> list[tuple[str, float]]:
     votes = np.zeros((len(texts), len(model.languages)))
     if model.languages:
         windows, text = _cut_windows(texts)
@@ -160,14 +160,10 @@ def _judge(model: LanguageModel, texts: Sequence[bytes]) -> list[tuple[str, floa
 
 def _sample_windows(docs: DataFrame, max_documents: int, per_document: int, seed: int) -> DataFrame:
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
-    # Stretching the draws by a language's size makes every language equally dense among the lowest.
-    chosen = (
-        lookup(labelled, labelled.groupBy("lang").count(), ["lang"], spread_by=["doc_id"])
-        .orderBy(draw.cast("double") * F.col("count"), "doc_id")
-        .select("doc_id")
-        .limit(max_documents)
-    )
+    ids = labelled.drop("text")
+    ids = lookup(ids, ids.groupBy("lang").count(), ["lang"], spread_by=["doc_id"])
+    chosen = bounded_sample(ids, max_documents, F.col("count"), seed).select("doc_id")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"lang": pa.string(), "window": pa.binary()})

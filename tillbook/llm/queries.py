@@ -80,11 +80,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its language and how sure that is, learned without the held-out third."""
     docs = read_table(spark, data_dir, "documents")
     model = language_id.fit_language_model(docs.where(~_held_out()))
-    return docs.select("doc_id", language_id.identify_language(model).alias("verdict")).select(
+    return docs.select("doc_id", language_id.identify_language(model).alias("prediction")).select(
         "doc_id",
         _held_out().alias("held_out"),
-        F.col("verdict.lang").alias("lang_pred"),
-        "verdict.score",
+        F.col("prediction.lang").alias("lang_pred"),
+        "prediction.score",
     )
 
 

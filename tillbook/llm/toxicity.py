@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.llm.arrays import find_sorted, odd_multipliers
-from tillbook.llm.documents import in_chunks, whole_text
+from tillbook.llm.documents import bounded_sample, in_chunks, whole_text
 from tillbook.llm.words import STEM_MASK, split_words, word_spans
 
 PRIOR_OCCURRENCES = 1.0
@@ -109,14 +109,10 @@ def fit_toxicity(
     ids and labels are ignored; of conflicting labels the toxic one wins. Without examples of both
     kinds the lexicon is empty, and all texts get the same score.
     """
-    sample = (
-        labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"))
-        .limit(max_examples)
-    )
+    is_toxic = (F.col("toxic").cast("int") > 0).cast("int")
+    labels = labels.select("doc_id", is_toxic.alias("toxic")).dropna()
+    once_each = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = bounded_sample(once_each, max_examples, F.lit(labels.count()), seed)
     with scratch_scope(docs.sparkSession):
         examples = _distinct_examples(docs, sample)
         lexicon = _fit_lexicon(examples, max_terms)
@@ -184,9 +180,10 @@ def _distinct_examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = examples.withColumn("text", whole_text())
     schema = f"{examples.schema.toDDL()}, family long"
-    examples = materialize(examples.mapInArrow(add_family, schema))
-    firsts = examples.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    return examples.join(F.broadcast(firsts), "doc_id", "semi").select("toxic", "text")
+    examples = examples.mapInArrow(add_family, schema)
+    examples = materialize(examples.withColumn("row", F.monotonically_increasing_id()))
+    firsts = examples.groupBy("family", "toxic").agg(F.min_by("row", "doc_id").alias("row"))
+    return examples.join(F.broadcast(firsts), "row", "semi").select("toxic", "text")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
