@@ -38,8 +38,13 @@ def test_fingerprints_follow_the_definition(spark):
     assert [value % 2**64 for _, value in found] == [by_hand(text) for text in texts]
 
 
-@pytest.mark.parametrize(("distance", "partitions"), [(0, 1), (1, 2), (2, 2), (2, 3), (3, 4)])
-def test_links_connect_what_comparing_all_pairs_connects(spark, monkeypatch, distance, partitions):
+@pytest.mark.parametrize(
+    ("distance", "partitions", "counted_buckets"),
+    [(0, 1, 999), (1, 2, 999), (2, 2, 999), (2, 3, 999), (2, 3, 8), (3, 4, 999)],
+)
+def test_links_connect_what_comparing_all_pairs_connects(
+    spark, monkeypatch, distance, partitions, counted_buckets
+):
     chance = random.Random(2)
 
     def near(centre: int, flips: int, bits=range(63)) -> int:
@@ -52,6 +57,7 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, monkeypatch, dis
     values |= {near(centres[1], chance.randint(1, 9), range(20)) for _ in range(900)}
     values = np.array(sorted(values | {0, -(2**63)}))
     monkeypatch.setattr(hamming, "partition_count", lambda *_: partitions)
+    monkeypatch.setattr(hamming, "MAX_COUNTED_BUCKETS", counted_buckets)
 
     table = materialize(spark.createDataFrame(pa.table({"fingerprint": values})))
     links = rows(hamming.hamming_links(table, distance))

@@ -155,14 +155,13 @@ def _buckets(partitions: Sequence[Partition]) -> Column:
 def _bucket_sizes(
     fingerprints: DataFrame, partitions: Sequence[Partition], count: int
 ) -> list[BucketSizes]:
-    largest = (
-        fingerprints.select(_buckets(partitions))
-        .groupBy("part", "key")
-        .count()
-        .where(F.col("count") > PROBE_COST)
-        .orderBy(F.desc("count"), "part", "key")
-        .limit(MAX_COUNTED_BUCKETS)
-    )
+    """All buckets are counted, and at most ``MAX_COUNTED_BUCKETS`` of the largest collected."""
+    buckets = fingerprints.select(_buckets(partitions)).groupBy("part", "key").count()
+    largest = materialize(buckets.where(F.col("count") > PROBE_COST))
+    share = MAX_COUNTED_BUCKETS / max(largest.count(), 1)
+    if share < 1:
+        (least,) = largest.approxQuantile("count", [1 - share / 2], share / 2)
+        largest = largest.where(F.col("count") > least)
     part, keys, sizes = (column.to_numpy() for column in largest.toArrow().sort_by("key").columns)
     estimates = []
     for index, bits in enumerate(partitions):
