@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegralType
 
-from tillbook.distributed.joins import stack
+from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize
 from tillbook.llm.arrays import expand, gram_matrix
 from tillbook.llm.documents import constant
@@ -65,16 +66,22 @@ def top_inner_products(
     longest = sorted(bands.groupBy("band").agg(F.max("length").alias("length")).collect())
     gram = gram_matrix(bands.select("embedding"), lambda rows: _matrix(rows, width), width)
     n_blocks = n_queries // block_queries + 1
-    search = _BandSearch(Rotation.of(gram), k, exclude_own_id, number, n_blocks)
+    search = _BandSearch(Rotation.of(gram), k, exclude_own_id)
+
+    def visit(visits: DataFrame, visited: DataFrame) -> DataFrame:
+        return _cells(visits, visited, n_blocks).applyInArrow(
+            lambda block, band: search.scan(block, band),
+            f"query_id long, vec_id long, score {number}",
+        )
 
     first_band = longest[0].band if longest else 0
     is_first = F.col("band") == first_band
     opening = queries.withColumns({"band": F.lit(first_band), "floor": F.lit(-math.inf)})
-    found = materialize(search.run(opening, bands.where(is_first)))
+    found = materialize(visit(opening, bands.where(is_first)))
     further = _further_visits(queries, found, k, [row.asDict() for row in longest[1:]])
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        stack(found, search.run(further, bands.where(~is_first)))
+        stack(found, visit(further, bands.where(~is_first)))
         .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -125,19 +132,9 @@ class _BandSearch:
     rotation: Rotation
     k: int
     exclude_own_id: bool
-    number: str
-    blocks: int
-
-    def run(self, visits: DataFrame, bands: DataFrame) -> DataFrame:
-        """Per visit of a query to a band, the ``k`` best that reach the visit's ``floor``."""
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(self.blocks)).cast("int")
-        visits = visits.withColumn("block", block)
-        bands = bands.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))))
-        cells = visits.groupBy("band", "block").cogroup(bands.groupBy("band", "block"))
-        schema = f"query_id long, vec_id long, score {self.number}"
-        return cells.applyInArrow(lambda queries, band: self.scan(queries, band), schema)
 
     def scan(self, query_rows: pa.Table, band_rows: pa.Table) -> pa.Table:
+        """For each query, the band's ``k`` best among those that reach the query's ``floor``."""
         queries, band = _Side.of(query_rows, self.rotation), _Side.of(band_rows, self.rotation)
         floor = queries.rows["floor"].to_numpy().copy()
         query, vector = np.empty((2, 0), np.intp)
@@ -200,6 +197,15 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix
 
 
+def _cells(visits: DataFrame, bands: DataFrame, n_blocks: int) -> PandasCogroupedOps:
+    """A band goes only to the blocks that visit it, so one that is out of reach never moves."""
+    visits = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+    visitors = visits.groupBy("band").agg(F.collect_set("block").alias("block"))
+    bands = lookup(bands, visitors, ["band"], "inner", spread_by=["vec_id"])
+    bands = bands.withColumn("block", F.explode("block"))
+    return visits.groupBy("band", "block").cogroup(bands.groupBy("band", "block"))
+
+
 def _further_visits(queries: DataFrame, found: DataFrame, k: int, longest: list[dict]) -> DataFrame:
     """Each query with its ``k``-th score so far, once for every band that could reach it."""
     floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(
