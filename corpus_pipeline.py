@@ -4,11 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ta
 all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.distributed.scratch import materialize
+from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.llm import decontamination, language_id, mixing, sharding, simhash
 from tillbook.llm.queries import SHARDS, read_table
+from tillbook.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write its shards. The stages' own tables are removed afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
+    args, spark = parser.parse_args(argv), build_session()
+    with scratch_scope(spark):
+        sharding.write_shards(run(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
