@@ -18,8 +18,8 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for working columns or results.
 CLASHING_NAMES = """
     bitmap block component_id content count draw family fingerprint first_slot high home id item_id
-    key language line low mix n_lines position rank score shard size slot target toxic unwanted
-    weight _salt _their_source
+    key language line low mix n_lines position rank score shard size slot target text_hash toxic
+    unwanted weight _salt _their_source
 """.split()
 
 

@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def text_hash() -> Column:
+    """Tells apart the different texts that share an id, and spreads their rows in a shuffle."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def constant(value: object, data_type: str) -> Column:
     """Nested lists and dicts as one literal, however many elements they have."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

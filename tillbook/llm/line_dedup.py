@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import spare_name, stack
 from tillbook.distributed.scratch import materialize
-from tillbook.llm.documents import whole_text
+from tillbook.llm.documents import text_hash, whole_text
 
 _HASH = ["high", "low"]
-_ORDER = [*_HASH, "doc_id", "position"]
+_TEXT = ["doc_id", "text_hash"]
+_ORDER = [*_HASH, *_TEXT, "position"]
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
-    """One row per document: ``doc_id, n_lines, n_dropped, keep_runs``.
+    """One row per document: ``doc_id, text_hash, n_lines, n_dropped, keep_runs``.
 
     Lines end at line feeds and are compared by a 128-bit hash, without surrounding ASCII white
     space and with A-Z in lower case. A line of at least ``min_length`` code points is dropped
@@ -31,18 +32,18 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
 
     ``keep_runs`` is the run-length encoded bitmap: so many lines kept, so many dropped, and so on.
 
-    A null or empty text is one empty line. Rows that share an id count as one document, and rows
-    without an id take no part.
+    A null or empty text is one empty line. Rows that share an id count as one document, with a
+    bitmap for each of their different texts. Rows without an id take no part.
     """
     # Written out because range partitioning reads its input twice, and hashes are cheaper to read.
     lines = materialize(_hashed_lines(docs, min_length))
-    sizes = lines.where(F.col("position") == 0).select("doc_id", "n_lines")
+    sizes = lines.where(F.col("position") == 0).select(*_TEXT, "n_lines")
     return (
         stack(sizes, _repeats(lines.dropna(subset="high").select(*_ORDER)))
-        .groupBy("doc_id")
+        .groupBy(*_TEXT)
         .agg(F.max("n_lines").alias("n_lines"), F.collect_set("position").alias("dropped"))
         .select(
-            "doc_id",
+            *_TEXT,
             F.col("n_lines").cast("long"),
             F.size("dropped").cast("long").alias("n_dropped"),
             _run_lengths(F.col("dropped"), F.col("n_lines")).alias("keep_runs"),
@@ -53,18 +54,20 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``docs`` with only the kept lines as ``text``, and with ``n_lines`` and ``n_dropped``.
 
-    A row without a bitmap keeps all its lines. A null text becomes empty.
+    A row keeps all its lines if it has no bitmap, or if its text has changed since the bitmap was
+    made. A null text becomes empty.
     """
-    bitmap = spare_name(docs, "bitmap")
+    bitmap, hashed = spare_name(docs, "bitmap"), spare_name(docs, "text_hash")
     changed = bitmaps.where(F.col("n_dropped") > 0).select(
-        "doc_id", F.struct("n_dropped", "keep_runs").alias(bitmap)
+        "doc_id", F.col("text_hash").alias(hashed), F.struct("n_dropped", "keep_runs").alias(bitmap)
     )
     runs, lines = F.col(bitmap)["keep_runs"], F.split(whole_text(), "\n")
     keep = F.flatten(F.transform(runs, lambda run, index: F.array_repeat(index % 2 == 0, run)))
     kept = F.zip_with(lines, keep, lambda line, stays: F.when(~stays, None).otherwise(line))
     # The bitmaps grow with the corpus and are never broadcast. Hashing spares the texts a sort.
     return (
-        docs.join(changed.hint("shuffle_hash"), "doc_id", "left")
+        docs.withColumn(hashed, text_hash())
+        .join(changed.hint("shuffle_hash"), ["doc_id", hashed], "left")
         .withColumns(
             {
                 "text": F.coalesce(F.array_join(kept, "\n"), whole_text()),
@@ -72,7 +75,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
                 "n_dropped": F.coalesce(F.col(bitmap)["n_dropped"], F.lit(0)),
             }
         )
-        .drop(bitmap)
+        .drop(bitmap, hashed)
     )
 
 
@@ -83,13 +86,17 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     is_long = F.length(stripped) >= min_length
     return (
         docs.dropna(subset="doc_id")
-        .select(F.col("doc_id").cast("long"), F.split(whole_text(), "\n").alias("lines"))
+        .select(
+            F.col("doc_id").cast("long"),
+            text_hash().alias("text_hash"),
+            F.split(whole_text(), "\n").alias("lines"),
+        )
         .withColumn("n_lines", F.size("lines"))
-        .select("doc_id", "n_lines", F.posexplode_outer("lines").alias("position", "line"))
+        .select(*_TEXT, "n_lines", F.posexplode_outer("lines").alias("position", "line"))
         .where(is_long | (F.col("position") == 0))
         .withColumn("key", F.when(is_long, key))
         .select(
-            "doc_id",
+            *_TEXT,
             "n_lines",
             "position",
             *(
@@ -101,18 +108,18 @@ def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _repeats(lines: DataFrame) -> DataFrame:
-    """``doc_id, position`` of the lines whose hash also occurs in a document with a smaller id."""
+    """The text and position of each line whose hash also occurs under a smaller id."""
     streamed = materialize(
         lines.repartitionByRange(*_ORDER)
         .sortWithinPartitions(*_ORDER)
-        .mapInArrow(_stream_range, "high long, low long, doc_id long, position int, edge boolean")
+        .mapInArrow(_stream_range, f"{lines.schema.toDDL()}, edge boolean")
     )
     settled = (
         streamed.where("edge")
         .withColumn("owner", F.min("doc_id").over(Window.partitionBy(*_HASH)))
-        .where(F.col("doc_id") > F.col("owner"))
+        .where((F.col("doc_id") > F.col("owner")) & F.col("position").isNotNull())
     )
-    return stack(streamed.where(~F.col("edge")), settled).select("doc_id", "position")
+    return stack(streamed.where(~F.col("edge")), settled).select(*_TEXT, "position")
 
 
 def _stream_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +140,7 @@ def _stream_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield marked.filter(undecided | (doc != owner))
         current = (high[-1], low[-1], owner[-1])
     if current is not None:
-        closing = [[value] for value in (*current, None, True)]
+        closing = [[value] for value in (*current, 0, None, True)]
         yield pa.record_batch(closing, schema=marked.schema)
 
 
