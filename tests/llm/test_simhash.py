@@ -113,5 +113,17 @@ def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
     assert rows(drop_near_copies(docs)) == rows(documents(spark, kept))
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    kept = [(1, "a b c"), (1, "d e f"), (2, "g h i")]
+    docs = documents(spark, [(2, "A B C"), *kept, (1, "d e f"), (3, "d e f")])
+    assert rows(drop_near_copies(docs)) == rows(documents(spark, kept))
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_rows(spark):
+    rivals = [(1, text, "aa", source) for text in ("a b c", "A B C") for source in ("x", "y", None)]
+    one, other = (rows(drop_near_copies(documents(spark, it))) for it in (rivals, rivals[::-1]))
+    assert one == other and len(one) == 1
+
+
 def test_no_documents_form_no_groups(spark):
     assert rows(drop_near_copies(documents(spark, []))) == []

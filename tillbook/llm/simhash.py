@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.components import connected_components
-from tillbook.distributed.joins import spare_name
+from tillbook.distributed.joins import spare_name, stack
 from tillbook.distributed.scratch import materialize
-from tillbook.llm.documents import whole_text
+from tillbook.llm.documents import text_hash, whole_text
 from tillbook.llm.hamming import hamming_links
 
 HASH_SEED = 42
 
+_TEXT = ["doc_id", "text_hash"]
 _SLICE = re.compile(rb".{1,1048576}\S*", re.DOTALL)
 _SHINGLES_AT_ONCE = 2**16 - 1
 
@@ -45,40 +46,56 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
     bits. Texts without words form a group like any other. Rows without an id link others, but
     name no group: the component of a group without any id is null.
     """
-    rows = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
-    links = hamming_links(materialize(rows.select("fingerprint").distinct()), max_distance)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    # Both joins are between plain tables, which lets adaptive execution split a huge group.
-    labelled = rows.join(materialize(components), "fingerprint", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    rows = docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint"))
+    labelled = _with_components(rows, max_distance)
     names = materialize(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    # Both sides are plain tables, which lets adaptive execution split a huge group.
     return labelled.join(names, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of each group, unchanged: that of its smallest id.
 
-    Rows that share an id are taken for copies of one document, so at most one of them stays. Rows
-    without an id cannot be told apart, and all stay.
+    Different texts under one id are judged apart. If a group has several rows of its smallest id,
+    a hash of their content picks one. Rows without an id all stay.
     """
-    groups = near_copy_groups(docs, shingle_words, max_distance).dropna(subset="doc_id")
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    prints = fingerprint(shingle_words).alias("fingerprint")
+    rows = docs.select("doc_id", text_hash().alias("text_hash"), prints)
+    labelled = _with_components(rows, max_distance).dropna(subset="doc_id")
+    leaders = labelled.groupBy("component").agg(F.min(F.struct(*_TEXT)).alias("leader"))
     surplus = materialize(
-        groups.groupBy("doc_id")
-        .agg(leads.alias("leads"), F.count("*").alias("rows"))
+        stack(labelled, leaders.select("leader.*", F.lit(True).alias("leads")))
+        .groupBy(*_TEXT)
+        .agg((F.count("leads") > 0).alias("leads"), F.count("component").alias("rows"))
         .where(~F.col("leads") | (F.col("rows") > 1))
     )
-    kept, repeated = _by_id(docs, surplus, "anti"), surplus.where("leads")
+    kept, repeated = _by_text(docs, surplus, "anti"), surplus.where("leads")
     if repeated.isEmpty():
         return kept
-    return kept.union(_by_id(docs, repeated, "semi").dropDuplicates(["doc_id"]))
+    return kept.union(_once_each(_by_text(docs, repeated, "semi")))
+
+
+def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
+    """A written table of ``rows`` and their ``component``, which is one of its fingerprints."""
+    rows = materialize(rows)
+    links = hamming_links(materialize(rows.select("fingerprint").distinct()), max_distance)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # Both sides are plain tables, which lets adaptive execution split a much-copied text.
+    labelled = rows.join(materialize(components), "fingerprint", "left")
+    return materialize(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+
+
+def _by_text(docs: DataFrame, texts: DataFrame, how: str) -> DataFrame:
+    """The list grows with the corpus and is never broadcast. Hashing spares the texts a sort."""
+    doc_id, hashed = (spare_name(docs, f"listed_{name}") for name in _TEXT)
+    listed = texts.select(*_TEXT).toDF(doc_id, hashed).hint("shuffle_hash")
+    return docs.join(listed, [F.col("doc_id") == F.col(doc_id), text_hash() == F.col(hashed)], how)
 
 
-def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The ids grow with the corpus and are never broadcast. Hashing spares the texts a sort."""
-    name = spare_name(docs, "listed_id")
-    listed = ids.select(F.col("doc_id").alias(name)).hint("shuffle_hash")
-    return docs.join(listed, F.col("doc_id") == F.col(name), how)
+def _once_each(docs: DataFrame) -> DataFrame:
+    """One row per id and text, the same one however the rows are ordered or tasks are retried."""
+    chosen = F.min_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*"))))
+    return docs.groupBy("doc_id", text_hash()).agg(chosen.alias("chosen")).select("chosen.*")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
