@@ -66,6 +66,13 @@ def test_odd_rows_take_no_part_and_short_vectors_are_padded(spark):
     ]
 
 
+@pytest.mark.parametrize("band_numbers", [2, 1 << 20])
+def test_of_several_vectors_under_one_id_the_longest_counts(spark, band_numbers):
+    vectors = vectors_of(spark, [(1, [1, 0]), (1, [0, 2]), (2, [1, 1]), (2, [3, 4]), (2, [4, 3])])
+    top = top_inner_products(vectors, vectors, 5, band_numbers=band_numbers)
+    assert rows(top) == [(1, 1, 2, 6), (2, 1, 1, 6)]
+
+
 def test_integer_scores_stay_exact_beyond_the_precision_of_doubles(spark):
     vectors = vectors_of(spark, [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [2**40])])
     top = top_inner_products(vectors.where("vec_id = 1"), vectors, 3, exclude_own_id=False)

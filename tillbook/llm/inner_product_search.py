@@ -48,20 +48,20 @@ def top_inner_products(
 
     Shorter vectors are padded with zeros. Rows take no part if their id, their vector or a
     component is null or not finite, or if their squared length exceeds the type of the scores.
-    Repeated rows count once.
+    Of several vectors under one id, the longest counts, and of those the greatest by components.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     elements = (rows.schema["embedding"].dataType.elementType for rows in (queries, vectors))
     number = "long" if all(isinstance(it, IntegralType) for it in elements) else "double"
-    queries, vectors = materialize(_usable(queries, number)), _usable(vectors, number)
+    queries, vectors = materialize(_one_per_id(_usable(queries, number))), _usable(vectors, number)
     (n_queries, query_width), (n_vectors, width) = (
         rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, vectors)
     )
     width = max(width or 1, query_width or 1)
 
     n_bands = n_vectors * width // band_numbers + 1
-    by_length = vectors.repartitionByRange(n_bands, F.desc("length"), "vec_id")
+    by_length = _one_per_id(vectors).repartitionByRange(n_bands, F.desc("length"), "vec_id")
     bands = materialize(by_length.withColumn("band", F.spark_partition_id()))
     longest = sorted(bands.groupBy("band").agg(F.max("length").alias("length")).collect())
     gram = gram_matrix(bands.select("embedding"), lambda rows: _matrix(rows, width), width)
@@ -110,7 +110,7 @@ class Rotation:
 
 @dataclass(frozen=True)
 class _Side:
-    """Distinct rows by descending length."""
+    """Rows by descending length."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -120,8 +120,7 @@ class _Side:
 
     @classmethod
     def of(cls, rows: pa.Table, rotation: Rotation) -> "_Side":
-        _, distinct = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-        rows = rows.take(distinct).sort_by([("length", "descending")])
+        rows = rows.sort_by([("length", "descending")])
         vectors = _matrix(rows["embedding"].combine_chunks(), len(rotation.head))
         ids, lengths = rows["vec_id"].to_numpy(), rows["length"].to_numpy()
         return cls(ids, vectors, lengths, rotation.bounding(vectors, lengths), rows)
@@ -190,6 +189,12 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     )
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Repeats of a row would all fall into one band or block, so they are merged beforehand."""
+    longest = F.max(F.struct("length", "embedding")).alias("longest")
+    return rows.groupBy("vec_id").agg(longest).select("vec_id", "longest.*")
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     values, sizes = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), width), values.dtype)
