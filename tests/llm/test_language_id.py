@@ -90,3 +90,10 @@ def test_gradients_match_finite_differences(model):
         nudge = chance.normal(0, 1e-7, gradient.shape)
         nudged = [values + nudge if n == index else values for n, values in enumerate(parameters)]
         assert loss(nudged) - loss(parameters) == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
+def test_many_texts_under_one_id_do_not_enlarge_the_sample(spark, monkeypatch):
+    chance = random.Random(9)
+    docs = documents(spark, [(1, prose(chance, 60), "aa") for _ in range(200)])
+    monkeypatch.setattr(language_id, "_train", lambda windows, *others: len(windows))
+    assert language_id.fit_language_model(docs, windows_per_document=4) == 4

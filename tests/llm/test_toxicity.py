@@ -86,6 +86,12 @@ def test_the_other_words_of_a_much_copied_page_stay_clean_like_empty_texts(spark
     assert all(row[1:] == (scored[0][1], []) for row in scored) and scored[0][1] < 0.1
 
 
+def test_one_label_teaches_by_one_text_however_many_share_its_id(spark):
+    docs = documents(spark, [(1, f"blarg {number}") for number in range(50)] + [(2, "ka ri to")])
+    model = fit_toxicity(docs, table(spark, LABELS, [(1, 1), (2, 0)]))
+    assert model.lexicon.totals.tolist() == [3, 2]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_flagged(spark, labels):
     docs = documents(spark, [(1, "blarg"), (2, "ka ri")])

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, spare_name
@@ -73,7 +73,8 @@ def fit_language_model(
     """Learn ``lang`` from ``text``. Rows without an id, a language or a letter teach nothing.
 
     At most ``max_documents`` are sampled, about equally many of each language, and at most
-    ``windows_per_document`` windows from anywhere in each. Only those windows are collected.
+    ``windows_per_document`` windows from anywhere in each. Only those windows are collected. Rows
+    that share an id are one document.
     """
     sample = _sample_windows(docs, max_documents, windows_per_document, seed)
     sample = sample.toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
@@ -166,20 +167,24 @@ def _sample_windows(docs: DataFrame, max_documents: int, per_document: int, seed
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"lang": pa.string(), "window": pa.binary()})
+        schema = pa.schema({"draw": pa.int64(), "lang": pa.string(), "window": pa.binary()})
         for chunk in in_chunks(batches):
             picked = []
             for row in chunk.to_pylist():
                 windows, _ = _cut_windows([row["text"].encode()])
                 windows = windows[_letter_counts(windows) > 0]
                 some = np.random.default_rng(row["draw"]).permutation(windows)[:per_document]
-                picked += [{"lang": row["lang"], "window": window.tobytes()} for window in some]
+                picked += [{**row, "window": window.tobytes()} for window in some]
             yield pa.RecordBatch.from_pylist(picked, schema)
 
+    within_document = Window.partitionBy("draw").orderBy(F.xxhash64("lang", "window"))
     return (
         labelled.join(F.broadcast(chosen), "doc_id", "semi")
         .select("lang", draw.alias("draw"), _text_with_letters().alias("text"))
-        .mapInArrow(pick, "lang string, window binary")
+        .mapInArrow(pick, "draw long, lang string, window binary")
+        .withColumn("place", F.row_number().over(within_document))
+        .where(F.col("place") <= per_document)
+        .select("lang", "window")
         .distinct()
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.llm.arrays import find_sorted, odd_multipliers
-from tillbook.llm.documents import bounded_sample, in_chunks, whole_text
+from tillbook.llm.documents import bounded_sample, in_chunks, text_hash, whole_text
 from tillbook.llm.words import STEM_MASK, split_words, word_spans
 
 PRIOR_OCCURRENCES = 1.0
@@ -106,8 +106,9 @@ def fit_toxicity(
 
     At most ``max_examples`` labels are sampled, and the lexicon holds at most ``max_terms``. Copies
     and near copies of an example count once, and so do repeats of a word within an example. Null
-    ids and labels are ignored; of conflicting labels the toxic one wins. Without examples of both
-    kinds the lexicon is empty, and all texts get the same score.
+    ids and labels are ignored; of conflicting labels the toxic one wins, and of several texts under
+    one id a hash picks one. Without examples of both kinds the lexicon is empty, and all texts get
+    the same score.
     """
     is_toxic = (F.col("toxic").cast("int") > 0).cast("int")
     labels = labels.select("doc_id", is_toxic.alias("toxic")).dropna()
@@ -178,11 +179,16 @@ def _distinct_examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
             yield chunk.append_column("family", pa.array(lowest, pa.int64()))
 
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = examples.withColumn("text", whole_text())
+    examples = examples.withColumns({"text": whole_text(), "text_hash": text_hash()})
     schema = f"{examples.schema.toDDL()}, family long"
     examples = examples.mapInArrow(add_family, schema)
     examples = materialize(examples.withColumn("row", F.monotonically_increasing_id()))
-    firsts = examples.groupBy("family", "toxic").agg(F.min_by("row", "doc_id").alias("row"))
+    firsts = (
+        examples.groupBy("doc_id", "toxic")
+        .agg(F.min(F.struct("family", "text_hash", "row")).alias("own"))
+        .groupBy("own.family", "toxic")
+        .agg(F.min_by("own.row", "doc_id").alias("row"))
+    )
     return examples.join(F.broadcast(firsts), "row", "semi").select("toxic", "text")
 
 
