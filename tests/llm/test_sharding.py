@@ -51,6 +51,14 @@ def test_slots_have_no_gaps_whatever_the_ids_and_the_partitioning(spark):
     assert not any(word in final_plan(again) for word in ("Python", "Pandas", "Arrow"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_rows_without_an_id_are_numbered_by_several_tasks(spark):
+    docs = documents(spark, [(None, f"text {number}") for number in range(300)])
+    assigned = assign_shards(docs, TREE, spread_by=["doc_id", "text"])
+    slots, tasks = zip(*rows(assigned.select("slot", F.spark_partition_id())))
+    assert slots == tuple(range(300)) and max(Counter(tasks).values()) < 150
+
+
 def test_copies_share_a_shard_when_the_text_is_the_key(spark):
     docs = documents(spark, enumerate(["long " * 100_000, "", None] * 5))
     assert assign_shards(docs, TREE, key="text").select("text", "shard").distinct().count() == 3

@@ -60,18 +60,22 @@ def place(key: Column, tree: Sequence[Shard], seed: int = 0) -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, tree: Sequence[Shard], key: str = "doc_id", seed: int = 0
+    docs: DataFrame,
+    tree: Sequence[Shard],
+    key: str = "doc_id",
+    seed: int = 0,
+    spread_by: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Add ``region``, ``rack``, ``shard`` and ``slot`` to every row.
 
     Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots count from
-    0 without gaps, in a seeded random order of the ids. Rows with a repeated or null id get
-    consecutive slots.
+    0 without gaps, in a seeded random order of the ``spread_by`` columns. Rows that agree in those,
+    nulls included, get consecutive slots from one task, so add ``text`` if many rows lack an id.
     """
     home = spare_name(docs, "home")
     placed = docs.withColumn(home, place(F.col(key), tree, seed))
     placed = placed.withColumns({name: F.col(home)[name] for name in Shard._fields[:3]}).drop(home)
-    return _number_slots(placed, max(SLOT_BLOCK_BITS - len(tree).bit_length(), 1), seed)
+    return _number_slots(placed, max(SLOT_BLOCK_BITS - len(tree).bit_length(), 1), seed, spread_by)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -100,19 +104,21 @@ def _lowest_draw(children: Column, key_hash: Column) -> Column:
     return F.array_min(F.transform(children, draw))["node"]
 
 
-def _number_slots(placed: DataFrame, block_bits: int, seed: int) -> DataFrame:
+def _number_slots(
+    placed: DataFrame, block_bits: int, seed: int, spread_by: Sequence[str]
+) -> DataFrame:
     """Number each shard in hash blocks, so that no task sorts a whole shard.
 
     The table of blocks has at most ``2 ** block_bits`` rows per shard, however many documents
-    there are, and counting it reads only the key and the id.
+    there are, and counting it reads only the key and the ``spread_by`` columns.
     """
     block, first = spare_name(placed, "block"), spare_name(placed, "first_slot")
-    order = F.xxhash64(F.lit(seed), F.lit("slot"), "doc_id")
+    order = F.xxhash64(F.lit(seed), F.lit("slot"), *spread_by)
     blocked = placed.drop("slot").withColumn(block, F.shiftright(order, 64 - block_bits))
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(block))
     blocks = blocked.groupBy("shard", block).count()
     blocks = blocks.select("shard", block, (so_far - F.col("count")).alias(first))
-    within = F.row_number().over(Window.partitionBy("shard", block).orderBy(order, "doc_id"))
+    within = F.row_number().over(Window.partitionBy("shard", block).orderBy(order, *spread_by))
     numbered = blocked.withColumn("slot", within)
     return (
         numbered.join(F.broadcast(blocks), ["shard", block])
