@@ -2,9 +2,13 @@
 
 import dataclasses
 import functools
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import stack
+from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.distributed.threads import run_together
 from tillbook.schemas import (
     FINDINGS,
@@ -103,6 +107,20 @@ class Ledger:
         for table in (self.item_map, self.site_map, self.journal, self.history, self.summary):
             table.recover()
 
+    def keep_history(self, *versions: DataFrame) -> None:
+        """Keep whole days that are about to be replaced. Pass the oldest versions first."""
+        if not versions:
+            return
+        now = datetime.now(UTC)
+        stamped = (
+            rows.withColumn("replaced_at", F.lit(now + place * datetime.resolution))
+            for place, rows in enumerate(versions)
+        )
+        with scratch_scope(self.spark):
+            replaced = materialize(stack(*stamped).withColumn("is_withdrawn", F.lit(False)))
+            if not replaced.isEmpty():
+                self.history.replace(replaced, keys=replaced)
+
     def read_journal(self) -> DataFrame:
         """The whole journal, without the columns that tell which batch posted a row."""
         return self.journal.read().select(*JOURNAL.names)
