@@ -79,10 +79,15 @@ def refresh_uploads(spark: SparkSession, args: Arguments) -> None:
 
 
 def roll_back(spark: SparkSession, args: Arguments) -> None:
-    """Withdraw a range of nightly batches, and tell what became of the days that they posted."""
+    """Withdraw a range of backfilled nights, and tell what became of the days that they posted."""
     _deliver(rollback.roll_back_batches(_ledger(spark, args), *args.nights, args.rules), args)
 
 
+def withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw batches by their ids, and tell what became of the days that they posted."""
+    _deliver(rollback.withdraw_batches(_ledger(spark, args), args.batch_ids, args.rules), args)
+
+
 def convert_months(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of month workbooks into upload files."""
     intake.export_month_workbooks(_workbooks(args), _ledger(spark, args), args.batch_id)
@@ -144,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "source": {"help": "the folder or table to read"},
         "periods": {"nargs": "+", "help": "months, like 2017-03"},
+        "batch_ids": {"nargs": "+", "help": "the ids under which the batches were posted"},
         "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
         "data_dir": {"help": "the folder with sales_lines.parquet and the other tables"},
         "--ledger": {"required": True, "help": "the folder that holds all outputs"},
@@ -190,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     add(check_uploads, *ledger, "--rules", "--output")
     add(refresh_uploads, *ledger, "--batch-id", "--rules", "--output")
     add(roll_back, *ledger, "--nights", "--rules", "--output")
+    add(withdraw, "batch_ids", *ledger, "--rules", "--output")
     add(convert_months, "source", *ledger, "--batch-id", "--suffix", suffix=".xlsx")
     add(import_months, "source", *ledger, "--batch-id", "--suffix", "--rules", suffix=".xlsx")
     add(apply_edits, "source", *ledger)

@@ -1,9 +1,10 @@
-"""Withdraw nightly batches that were posted in error.
+"""Withdraw batches that were posted in error.
 
 Posting keeps every version of a day that it replaces in the ledger's history, so a rollback needs
 nothing but the ledger. Withdrawn versions go to the history too, marked never to return.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +34,24 @@ def roll_back_batches(
     Returns each day that the nights posted, with its ``outcome`` (``restored``, ``removed``, or
     ``superseded`` by a later batch) and its ``batch_date``, rows and totals as now stored.
     """
-    ledger.recover()
     # The test on the ids themselves is the one that reaches the Parquet scan.
     in_range = F.col("batch_id").between(f"{NIGHTLY_PREFIX}{first}", f"{NIGHTLY_PREFIX}{last}")
-    is_withdrawn = in_range & _night().isNotNull()
+    return _withdraw(ledger, in_range & _night().isNotNull(), rules)
+
+
+def withdraw_batches(
+    ledger: Ledger, batch_ids: Collection[str], rules: PostingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Like ``roll_back_batches``, for any batches by their ids: folders, tables or micro-batches.
+
+    Days return only to versions that were stored. Lines that a stream passed over as outdated
+    never were, and a day that a later micro-batch has completed belongs to that batch.
+    """
+    return _withdraw(ledger, F.col("batch_id").isin(list(batch_ids)), rules)
+
+
+def _withdraw(ledger: Ledger, is_withdrawn: Column, rules: PostingRules) -> DataFrame:
+    ledger.recover()
     with scratch_scope(ledger.spark):
         undone = materialize(ledger.journal.read().where(is_withdrawn))
         _mark_withdrawn(ledger, undone, is_withdrawn)
@@ -44,8 +59,7 @@ def roll_back_batches(
             ledger.journal.replace(_versions_before(ledger, undone), dropped=undone)
 
     # All that follows is read from the tables, whichever attempt has changed them.
-    days = ledger.history.read().where(is_withdrawn).select(*SITE_DAY, "period").distinct()
-    outcomes = materialize(_outcomes(ledger, materialize(days), last))
+    outcomes = materialize(_outcomes(ledger, ledger.history.read().where(is_withdrawn)))
     with scratch_scope(ledger.spark):
         changed = outcomes.where(F.col("outcome") != "superseded")
         months = with_file_paths(changed.withColumn("period", F.explode("periods")))
@@ -78,15 +92,19 @@ def _versions_before(ledger: Ledger, days: DataFrame) -> DataFrame:
     return lookup(history, latest, BATCH_DAY, "semi", match_nulls=True)
 
 
-def _outcomes(ledger: Ledger, days: DataFrame, last: date) -> DataFrame:
-    """A version in force has been restored if the history has it too. Any other came later."""
+def _outcomes(ledger: Ledger, withdrawn: DataFrame) -> DataFrame:
+    """A day is restored if a withdrawn version was in force, and one from the history now is."""
+    was_in_force = F.isnull("replaced_at").alias("was_in_force")
+    days = withdrawn.select(*SITE_DAY, "period", was_in_force, _night().alias("withdrawn_night"))
+    days = materialize(days.distinct())
     known = _standing_history(ledger, days).select(*BATCH_DAY).distinct()
     stored = ledger.journal.read_matching(days.select(*SITE_DAY))
     stored = lookup(stored, known.withColumn("is_known", F.lit(True)), BATCH_DAY, match_nulls=True)
     outcome = (
         F.when(F.count("leg") == 0, "removed")
-        .when((F.max(_night()) > last) | (F.count("is_known") == 0), "superseded")
-        .otherwise("restored")
+        .when(F.max(_night()) > F.max("withdrawn_night"), "superseded")
+        .when(F.bool_or("was_in_force") & F.bool_or("is_known"), "restored")
+        .otherwise("superseded")
     )
     return (
         stack(days, stored)
