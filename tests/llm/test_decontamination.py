@@ -1,13 +1,20 @@
 """The benchmark items and their corrupted copies are made up for the tests."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, table, words
 from tests.support.frames import rows
-from tillbook.llm.decontamination import Tolerance, closest_passage, drop_contaminated, find_leaks
+from tillbook.llm.decontamination import (
+    ItemIndex,
+    Tolerance,
+    closest_passage,
+    drop_contaminated,
+    find_leaks,
+)
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 ITEM = "Wie groß ist die Summe von 17 und 25, wenn man sie verdoppelt?"
@@ -76,6 +83,19 @@ def test_an_item_beyond_the_largest_size_is_verified_whole(spark):
     assert rows(find_leaks(docs, benchmark), "doc_id") == [(1,)]
 
 
+def test_an_opening_that_all_items_and_texts_share_takes_little_memory():
+    chance = random.Random(5)
+    opening = prose(chance, 18)
+    texts = [" ".join([opening, *map(str, chance.sample(range(10**6), 24))]) for _ in range(2000)]
+    index = ItemIndex(pa.table({"item_id": range(1000), "text": texts[:1000]}), Tolerance())
+
+    tracemalloc.start()
+    leaks = index.search(texts[999:])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [leak[0] for found in leaks for leak in found] == [999] and peak < 100 << 20
+
+
 def test_blocks_of_items_find_what_one_index_finds(spark):
     items = [prose(random.Random(number), 12) for number in range(9)]
     docs, benchmark = documents(spark, enumerate(items)), table(spark, BENCHMARK, enumerate(items))

@@ -14,6 +14,17 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - (np.cumsum(counts) - counts)[group]
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs whose sizes add up to at most ``limit``, or that are one larger member."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(int(np.searchsorted(ends, before + limit, "right")), start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in the sorted ``keys``, or -1."""
     if not len(keys):

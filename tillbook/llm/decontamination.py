@@ -12,7 +12,7 @@ index travels to the documents, which are never shuffled.
 
 import functools
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillbook.distributed.joins import stack
 from tillbook.distributed.running import running
 from tillbook.distributed.scratch import materialize
-from tillbook.llm.arrays import expand, odd_multipliers
+from tillbook.llm.arrays import bounded_runs, expand, odd_multipliers
 from tillbook.llm.documents import chunk_slices, whole_text
 from tillbook.llm.words import Words, split_words, word_spans
 
@@ -40,6 +40,7 @@ BLOCK_CHARS = 1_000_000
 _FIGURES = ("item_words", "edits", "start", "end")
 _MIXER = -0x61C8864680B583EB
 _WINDOWS_AT_ONCE = 16384
+_PAIRS_AT_ONCE = 16384
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def _closest_end(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
 
 def _leaks(block: DataFrame, tolerance: Tolerance) -> Column:
     """For the ``text`` column, the array of its leaks of one block of items."""
-    index = _ItemIndex(block.toArrow(), tolerance)
+    index = ItemIndex(block.toArrow(), tolerance)
 
     @F.arrow_udf(from_arrow_type(index.leaks_type))
     def search(texts: pa.Array) -> pa.Array:
@@ -214,10 +215,11 @@ class _SizeIndex:
         self.vocabulary = _Sieve((items.ids[positions] + item) * _MIXER)
 
         fits = place + self.window <= items.counts[item]
-        item, firsts = item[fits].astype(np.int32), positions[fits]
-        keys = np.ravel([it.keys(items.ids, firsts, firsts + self.window - 1) for it in self.walks])
-        order = np.argsort(keys)
-        self.keys, self.items, self.sieve = keys[order], item[order % len(item)], _Sieve(keys)
+        item, firsts = item[fits], positions[fits]
+        keys = np.stack([it.keys(items.ids, firsts, firsts + self.window - 1) for it in self.walks])
+        entries = np.sort(keys.astype(np.int64) << 32 | item, axis=None)
+        self.keys, self.items = (entries >> 32).astype(np.int32), entries.astype(np.int32)
+        self.sieve = _Sieve(self.keys)
 
     def candidates(self, words: Words) -> np.ndarray:
         """Rows of text, item, and the word of the text where a window that matches it starts."""
@@ -232,25 +234,33 @@ class _SizeIndex:
     def _match(self, words: Words, text: np.ndarray, place: np.ndarray) -> np.ndarray:
         firsts = words.offsets[text] + place
         lasts = np.minimum(firsts + self.window, words.offsets[text + 1]) - 1
-        pairs = [self._collisions(walk.keys(words.ids, firsts, lasts)) for walk in self.walks]
-        item, window = np.divmod(np.unique(np.concatenate(pairs)), len(firsts))
-        # A window inside a leak has no more words that the item lacks than there are edits.
-        spanned = np.minimum(firsts[window, None] + np.arange(self.window), lasts[window, None])
-        foreign = ~self.vocabulary.may_hold((words.ids[spanned] + item[:, None]) * _MIXER)
-        is_close = foreign.sum(axis=1) <= self.max_edits[item]
-        return np.column_stack([text[window], item, place[window]])[is_close]
-
-    def _collisions(self, keys: np.ndarray) -> np.ndarray:
-        """``item * windows + window`` for all pairs that share a key."""
+        close, steps = [np.empty(0, np.int64)], np.arange(self.window)
+        for walk in self.walks:
+            for pairs in self._collisions(walk.keys(words.ids, firsts, lasts)):
+                item, window = np.divmod(pairs, len(firsts))
+                # A window inside a leak has no more words that the item lacks than there are edits.
+                spanned = np.minimum(firsts[window, None] + steps, lasts[window, None])
+                foreign = ~self.vocabulary.may_hold((words.ids[spanned] + item[:, None]) * _MIXER)
+                close.append(pairs[foreign.sum(axis=1) <= self.max_edits[item]])
+        item, window = np.divmod(np.unique(np.concatenate(close)), len(firsts))
+        return np.column_stack([text[window], item, place[window]])
+
+    def _collisions(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """``item * windows + window`` for all pairs that share a key, a few at a time.
+
+        A key of common words may be shared by many items and by many windows.
+        """
         windows = keys.shape[1]
         passed = np.flatnonzero(self.sieve.may_hold(keys))
         passed = passed[np.argsort(keys.take(passed))]
         first, end = (self.keys.searchsorted(keys.take(passed), side) for side in ("left", "right"))
-        match, place = expand(end - first)
-        return self.items[first[match] + place] * np.int64(windows) + passed[match] % windows
+        for some in bounded_runs(end - first, _PAIRS_AT_ONCE):
+            match, place = expand(end[some] - first[some])
+            item, window = self.items[first[some][match] + place], passed[some][match] % windows
+            yield np.unique_counts(item * np.int64(windows) + window).values
 
 
-class _ItemIndex:
+class ItemIndex:
     """One block of benchmark items, ready to be searched for."""
 
     def __init__(self, block: pa.Table, tolerance: Tolerance):

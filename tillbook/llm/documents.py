@@ -3,12 +3,13 @@
 import json
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import bounded_runs
+
 CHUNK_BYTES = 1 << 19
 
 
@@ -39,13 +40,7 @@ def bounded_sample(rows: DataFrame, size: int, group_rows: Column, seed: int) ->
 
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of rows that hold about ``CHUNK_BYTES`` of text, or one longer text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(ends):
-        before = ends[start - 1] if start else 0
-        stop = max(int(np.searchsorted(ends, before + CHUNK_BYTES, "right")), start + 1)
-        yield slice(start, stop)
-        start = stop
+    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
