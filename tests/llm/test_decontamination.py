@@ -103,6 +103,15 @@ def test_blocks_of_items_find_what_one_index_finds(spark):
     assert in_blocks == rows(find_leaks(docs, benchmark)) and len(in_blocks) == 9
 
 
+def test_blocks_of_items_drop_the_leaking_rows_and_no_other_of_their_id(spark):
+    items = [prose(random.Random(number), 12) for number in range(6)]
+    clean = [(None, ITEM), (None, None), (1, ITEM), (1, ITEM)]
+    docs = documents(spark, [*clean, *((doc_id, it) for it in items for doc_id in (None, 1))])
+    benchmark = table(spark, BENCHMARK, enumerate(items * 2))
+    kept = drop_contaminated(docs, benchmark, block_chars=200)
+    assert kept.columns == docs.columns and rows(kept) == rows(documents(spark, clean))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_go_only_if_they_leak(spark):
     clean = [(1, None), (2, ""), (3, "yes it is"), (3, "yes it is"), (4, ITEM[:30])]

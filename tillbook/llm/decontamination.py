@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillbook.distributed.joins import stack
+from tillbook.distributed.joins import lookup, spare_name, stack
 from tillbook.distributed.running import running
 from tillbook.distributed.scratch import materialize
 from tillbook.llm.arrays import bounded_runs, expand, odd_multipliers
-from tillbook.llm.documents import chunk_slices, whole_text
+from tillbook.llm.documents import chunk_slices, text_hash, whole_text
 from tillbook.llm.words import Words, split_words, word_spans
 
 # An item belongs to the largest size that it reaches. Items beyond the last size are covered by
@@ -35,7 +35,7 @@ SAMPLES_PER_WALK = 6
 STEPS_PER_SAMPLE = 5
 RECALL_TRIALS = 1000
 MAX_WALKS = 256
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 4_000_000
 
 _FIGURES = ("item_words", "edits", "start", "end")
 _MIXER = -0x61C8864680B583EB
@@ -76,7 +76,7 @@ def find_leaks(
 
     The span is that of the closest passage, the first one on a tie, in code points from 0 with the
     end exclusive. ``benchmark`` has ``item_id, text``. It is indexed in blocks of ``block_chars``
-    characters, each of which costs one pass over the documents.
+    characters. A block costs one pass over the documents, and its index about 30 bytes a character.
 
     Null and empty texts match nothing. Repeated items count once; repeated documents, and those
     without an id, are reported like any other.
@@ -91,10 +91,19 @@ def drop_contaminated(
     tolerance: Tolerance = Tolerance(),
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing. Each is tested as it is read."""
-    *earlier, last = _blocks(benchmark, block_chars)
-    for block in earlier:
-        docs = materialize(docs.where(F.size(_leaks(block, tolerance)) == 0))
+    """The rows, unchanged, in which ``find_leaks`` finds nothing.
+
+    Rows are tested for the last block as they are read. The passes for any earlier blocks only
+    list the rows that leak, so however large the benchmark, no text is written in between.
+    """
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    *earlier, last = _blocks(distinct, block_chars)
+    if earlier:
+        hashed = spare_name(docs, "text_hash")
+        keyed, key = docs.withColumn(hashed, text_hash()), ["doc_id", hashed]
+        passes = (keyed.where(F.size(_leaks(block, tolerance)) > 0) for block in earlier)
+        leaking = stack(*(materialize(rows.select(*key)) for rows in passes)).distinct()
+        docs = lookup(keyed, leaking, key, "anti", spread_by=key, match_nulls=True).drop(hashed)
     return docs.where(F.size(_leaks(last, tolerance)) == 0)
 
 
