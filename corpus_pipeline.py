@@ -5,12 +5,14 @@ all that the stage before it kept. All but the last return the columns of ``docs
 """
 
 import argparse
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.llm import decontamination, language_id, mixing, sharding, simhash
 from tillbook.llm.queries import SHARDS, read_table
+from tillbook.llm.stored_results import stored_result
 from tillbook.session import build_session
 
 
@@ -50,6 +52,8 @@ STAGES = [
     ("mixing", mix_sources),
     ("sharding", assign_shards),
 ]
+# The tables that a stage reads besides its documents.
+OTHER_INPUTS = {"decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,14 +64,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like ``run``, but keep the results in ``work_folder``, which all executors must reach.
+
+    A stage runs again only if its input has changed. So a run that failed goes on where it was,
+    and a new benchmark repeats neither language ID nor near-dedup. Changed code needs a new folder.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        others = [read_table(spark, sf_dir, table) for table in OTHER_INPUTS.get(name, ())]
+        compute = functools.partial(stage, spark, docs, sf_dir)
+        docs = stored_result(f"{work_folder}/{name}", [docs, *others], compute)
+    return docs
+
+
 def main(argv: list[str] | None = None) -> None:
-    """Run the pipeline and write its shards. The stages' own tables are removed afterwards."""
+    """Run the pipeline and write its shards. Its scratch tables are removed afterwards."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
+    parser.add_argument("--work-folder", help="keep each stage's result here, to resume from")
     args, spark = parser.parse_args(argv), build_session()
     with scratch_scope(spark):
-        sharding.write_shards(run(spark, args.tables), args.output)
+        if args.work_folder:
+            shards = run_resumably(spark, args.tables, args.work_folder)
+        else:
+            shards = run(spark, args.tables)
+        sharding.write_shards(shards, args.output)
 
 
 if __name__ == "__main__":

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
 
 import corpus_pipeline
@@ -12,9 +13,13 @@ from tillbook.distributed.scratch import materialize
 
 def write_tables(folder, docs, *items: str) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
+    write_benchmark(folder, *items)
+    return str(folder)
+
+
+def write_benchmark(folder, *items: str) -> None:
     ids, texts = pa.array(range(len(items)), pa.int64()), pa.array(items, pa.string())
     parquet.write_table(pa.table({"item_id": ids, "text": texts}), folder / "benchmark.parquet")
-    return str(folder)
 
 
 def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, tmp_path):
@@ -45,3 +50,33 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, t
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents(spark, [])))
     assert rows(result, "doc_id", "text", "region", "rack", "shard", "slot") == []
+
+
+def test_a_work_folder_spares_the_finished_stages_whose_input_is_unchanged(
+    spark, tmp_path, monkeypatch
+):
+    folder = write_tables(tmp_path, documents(spark, [(1, "ka"), (2, "ri")]), "to")
+    calls = []
+
+    def stand_in(name: str):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where("raise_error('made up') IS NULL") if len(calls) == 2 else docs
+
+        return name, stage
+
+    def submit(output: str):
+        work_folder = str(tmp_path / "work")
+        corpus_pipeline.main([folder, str(tmp_path / output), "--work-folder", work_folder])
+        return rows(spark.read.parquet(str(tmp_path / output)), "doc_id")
+
+    stages = [stand_in("near_dedup"), stand_in("decontamination"), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="made up"):
+        submit("shards")
+    assert submit("shards") == submit("again") == [(1,), (2,)]
+    assert calls == ["near_dedup", "decontamination", "decontamination"]
+
+    write_benchmark(tmp_path, "to", "mu")
+    submit("with a new benchmark")
+    assert calls[3:] == ["decontamination"]
