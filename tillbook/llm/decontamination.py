@@ -10,8 +10,8 @@ takes to reach the target recall, and every match is verified by exact edit dist
 index travels to the documents, which are never shuffled.
 """
 
-import functools
 import itertools
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -230,43 +230,42 @@ class _SizeIndex:
         self.keys, self.items = (entries >> 32).astype(np.int32), entries.astype(np.int32)
         self.sieve = _Sieve(self.keys)
 
-    def candidates(self, words: Words) -> np.ndarray:
-        """Rows of text, item, and the word of the text where a window that matches it starts."""
+    def candidates(self, words: Words) -> Iterator[list[int]]:
+        """Text, item, and the word of the text where a window that matches the item starts.
+
+        They come in the order of the texts and their words, and never all at once: the windows of
+        a question template match every item that uses it, in every text that quotes it.
+        """
         n_windows = np.maximum(words.counts - self.window, 0) // self.stride + (words.counts > 0)
         text, number = expand(n_windows)
-        found = [np.empty((0, 3), np.int64)]
         for start in range(0, len(text), _WINDOWS_AT_ONCE):
             batch = slice(start, start + _WINDOWS_AT_ONCE)
-            found.append(self._match(words, text[batch], number[batch] * self.stride))
-        return np.concatenate(found)
+            yield from self._match(words, text[batch], number[batch] * self.stride)
 
-    def _match(self, words: Words, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    def _match(self, words: Words, text: np.ndarray, place: np.ndarray) -> Iterator[list[int]]:
         firsts = words.offsets[text] + place
         lasts = np.minimum(firsts + self.window, words.offsets[text + 1]) - 1
-        close, steps = [np.empty(0, np.int64)], np.arange(self.window)
-        for walk in self.walks:
-            for pairs in self._collisions(walk.keys(words.ids, firsts, lasts)):
-                item, window = np.divmod(pairs, len(firsts))
-                # A window inside a leak has no more words that the item lacks than there are edits.
-                spanned = np.minimum(firsts[window, None] + steps, lasts[window, None])
-                foreign = ~self.vocabulary.may_hold((words.ids[spanned] + item[:, None]) * _MIXER)
-                close.append(pairs[foreign.sum(axis=1) <= self.max_edits[item]])
-        item, window = np.divmod(np.unique(np.concatenate(close)), len(firsts))
-        return np.column_stack([text[window], item, place[window]])
-
-    def _collisions(self, keys: np.ndarray) -> Iterator[np.ndarray]:
-        """``item * windows + window`` for all pairs that share a key, a few at a time.
-
-        A key of common words may be shared by many items and by many windows.
-        """
-        windows = keys.shape[1]
+        hits = np.hstack([self._hits(walk.keys(words.ids, firsts, lasts)) for walk in self.walks])
+        for window, item in self._pairs(*hits[:, np.argsort(hits[0])]):
+            # A window inside a leak has no more words that the item lacks than there are edits.
+            spanned = np.minimum(firsts[window, None] + np.arange(self.window), lasts[window, None])
+            foreign = ~self.vocabulary.may_hold((words.ids[spanned] + item[:, None]) * _MIXER)
+            is_close = foreign.sum(axis=1) <= self.max_edits[item]
+            yield from np.column_stack([text[window], item, place[window]])[is_close].tolist()
+
+    def _hits(self, keys: np.ndarray) -> np.ndarray:
+        """For each of the keys that the index has: its window, first entry and count of entries."""
         passed = np.flatnonzero(self.sieve.may_hold(keys))
         passed = passed[np.argsort(keys.take(passed))]
         first, end = (self.keys.searchsorted(keys.take(passed), side) for side in ("left", "right"))
-        for some in bounded_runs(end - first, _PAIRS_AT_ONCE):
-            match, place = expand(end[some] - first[some])
-            item, window = self.items[first[some][match] + place], passed[some][match] % windows
-            yield np.unique_counts(item * np.int64(windows) + window).values
+        return np.stack([passed % keys.shape[1], first, end - first])[:, end > first]
+
+    def _pairs(self, window: np.ndarray, first: np.ndarray, count: np.ndarray) -> Iterator[tuple]:
+        """The windows and items that these hits pair up, some thousands at a time."""
+        for some in bounded_runs(count, _PAIRS_AT_ONCE):
+            hit, entry = expand(count[some])
+            pairs = window[some][hit] << 32 | self.items[first[some][hit] + entry]
+            yield np.divmod(np.unique_counts(pairs).values, 1 << 32)
 
 
 class ItemIndex:
@@ -289,19 +288,27 @@ class ItemIndex:
     def search(self, texts: Sequence[str]) -> list[list[tuple]]:
         """The verified leaks of each text."""
         words, leaks = split_words(texts), [[] for _ in texts]
-        spans = functools.lru_cache(1)(lambda text: word_spans(texts[text]))
-        matches = sorted(row for size in self.sizes for row in size.candidates(words).tolist())
-        for (text, item), rows in itertools.groupby(matches, lambda row: row[:2]):
+        for size in self.sizes:
+            for text, matches in itertools.groupby(size.candidates(words), lambda row: row[0]):
+                places = defaultdict(list)
+                for _, item, place in matches:
+                    places[item].append(place)
+                leaks[text] += self._verify(texts[text], words.of(text), places)
+        return leaks
+
+    def _verify(self, text: str, ids: np.ndarray, places: dict[int, list[int]]) -> Iterator[tuple]:
+        """The items that have a close enough passage near one of their places in the text."""
+        spans = None
+        for item, own_places in places.items():
             wanted, allowed = self.items.of(item).tolist(), self.max_edits[item]
             passages = []
-            for first, end in _regions([row[2] for row in rows], reach=len(wanted) + allowed):
-                edits, start, stop = closest_passage(wanted, words.of(text)[first:end].tolist())
+            for first, end in _regions(own_places, reach=len(wanted) + allowed):
+                edits, start, stop = closest_passage(wanted, ids[first:end].tolist())
                 passages.append((edits, first + start, first + stop))
             edits, start, stop = min(passages)
             if edits <= allowed:
-                span = spans(text)[0][start], spans(text)[1][stop - 1]
-                leaks[text].append((self.item_ids[item], len(wanted), edits, *span))
-        return leaks
+                starts, ends = spans = spans or word_spans(text)
+                yield self.item_ids[item], len(wanted), edits, starts[start], ends[stop - 1]
 
 
 def _regions(places: Sequence[int], reach: int) -> list[list[int]]:
@@ -331,7 +338,7 @@ def _walks_for_recall(lengths: np.ndarray, size: int, tolerance: Tolerance) -> i
     missed = np.arange(RECALL_TRIALS)
     for walks in itertools.count(1):
         index = _SizeIndex(items, missed, size, range(walks - 1, walks), tolerance)
-        missed = np.setdiff1d(missed, index.candidates(leaks)[:, 1])
+        missed = np.setdiff1d(missed, [item for _, item, _ in index.candidates(leaks)])
         if len(missed) <= may_miss:
             return walks
         if walks == MAX_WALKS:
