@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
-from tests.support.frames import final_plan, rows
+from tests.support.frames import final_plan, rows, settings
 from tillbook.llm.sharding import Shard, assign_shards, even_tree, place, write_shards
 
 KEYS = 40_000
@@ -81,3 +81,10 @@ def test_no_documents_fill_no_slots(spark):
 def test_an_unusable_tree_is_refused(spark, tree):
     with pytest.raises(ValueError):
         place(F.col("id"), tree)
+
+
+def test_slots_are_the_same_on_a_cluster_with_many_more_tasks(spark):
+    docs = spark.range(0, 3000, 1, 2).toDF("doc_id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        in_many_blocks = rows(assign_shards(docs, even_tree(8)))
+    assert in_many_blocks == rows(assign_shards(docs, even_tree(8)))

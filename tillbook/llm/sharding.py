@@ -12,13 +12,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import spare_name
 from tillbook.llm.documents import constant
 
-SLOT_BLOCK_BITS = 15
+MIN_SLOT_BLOCKS = 1 << 14
+MAX_SLOT_BLOCKS = 1 << 20
+BLOCKS_PER_TASK = 8
 
 _CHILD = "struct<node:int,path:string,weight:double>"
 
@@ -75,7 +77,7 @@ def assign_shards(
     home = spare_name(docs, "home")
     placed = docs.withColumn(home, place(F.col(key), tree, seed))
     placed = placed.withColumns({name: F.col(home)[name] for name in Shard._fields[:3]}).drop(home)
-    return _number_slots(placed, max(SLOT_BLOCK_BITS - len(tree).bit_length(), 1), seed, spread_by)
+    return _number_slots(placed, _block_bits(docs.sparkSession, len(tree)), seed, spread_by)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -104,6 +106,13 @@ def _lowest_draw(children: Column, key_hash: Column) -> Column:
     return F.array_min(F.transform(children, draw))["node"]
 
 
+def _block_bits(spark: SparkSession, shards: int) -> int:
+    """Enough blocks to even out the tasks of a shuffle. Their number changes no slot."""
+    wanted = BLOCKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(max(wanted, MIN_SLOT_BLOCKS), MAX_SLOT_BLOCKS)
+    return max((blocks // shards).bit_length() - 1, 1)
+
+
 def _number_slots(
     placed: DataFrame, block_bits: int, seed: int, spread_by: Sequence[str]
 ) -> DataFrame:
