@@ -17,8 +17,10 @@ STATEMENTS = {
 }
 
 
-def run_all(spark, data_dir: str, names=STATEMENTS) -> dict[str, Future]:
-    """Run a few queries at a time: on data this small, each leaves most cores idle."""
+def run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of the selected tests, a few at a time: each leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
 
     def run(name: str):
         result = QUERIES[name](spark, data_dir)
@@ -29,19 +31,19 @@ def run_all(spark, data_dir: str, names=STATEMENTS) -> dict[str, Future]:
 
 
 @pytest.fixture(scope="module")
-def on_sample(spark, data_root):
-    return run_all(spark, str(data_root / "sf0.001"))
+def on_sample(request, spark, data_root):
+    return run_selected(request, spark, str(data_root / "sf0.001"))
 
 
 @pytest.fixture(scope="module")
-def on_awkward_rows(spark, awkward_dir):
+def on_awkward_rows(request, spark, awkward_dir):
     with settings(spark, AS_IF_LARGE):
-        return run_all(spark, awkward_dir)
+        return run_selected(request, spark, awkward_dir)
 
 
 @pytest.fixture(scope="module")
-def on_empty_tables(spark, tmp_path_factory):
-    return run_all(spark, write_tables(tmp_path_factory.mktemp("empty")), QUERIES)
+def on_empty_tables(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
