@@ -87,14 +87,14 @@ def _leaders_within(edges: pa.Table) -> pa.RecordBatch:
 
     by_priority = np.argsort(priority)
     rank = np.argsort(by_priority)
-    leader = by_priority[_lowest_reachable(*np.split(rank[end_ids], 2), len(rank))[rank]]
+    leader = by_priority[lowest_reachable(*np.split(rank[end_ids], 2), len(rank))[rank]]
     return pa.record_batch(
         [ends.dictionary, ends.dictionary.take(leader), pa.array(priority[leader])],
         names=["node", "leader", "priority"],
     )
 
 
-def _lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For the nodes 0 to ``size - 1``, the lowest node connected to each by the given edges."""
     root = np.arange(size)
     while (root[left] != root[right]).any():

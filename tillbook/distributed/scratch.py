@@ -8,7 +8,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,9 +42,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, read by ``reader``."""
     spark = reader or rows.sparkSession
+    return _written(rows, spark, new_folder(spark, "table"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` gives, and remove the scratch tables that it needed."""
     path = new_folder(spark, "table")
+    with scratch_scope(spark):
+        return _written(compute(), spark, path)
+
+
+def _written(rows: DataFrame, reader: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal_glob(path))
+    return reader.read.schema(rows.schema).parquet(filesystem.literal_glob(path))
 
 
 @contextmanager
