@@ -38,6 +38,15 @@ def odd_multipliers(random: np.random.Generator, count: int, dtype: type = np.in
     return random.integers(-(2**63), 2**63, count).astype(dtype) | 1
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of 64-bit integers, after which every bit depends on all the others."""
+    mixed = values.view(np.uint64)
+    # The shifts and multipliers of the SplitMix64 generator's output function.
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> shift)) * multiplier
+    return (mixed ^ (mixed >> 31)).view(np.int64)
+
+
 def gram_matrix(
     rows: DataFrame, as_matrix: Callable[[pa.Array], np.ndarray], width: int
 ) -> np.ndarray:

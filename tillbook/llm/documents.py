@@ -38,13 +38,15 @@ def bounded_sample(rows: DataFrame, size: int, group_rows: Column, seed: int) ->
     return rows.where(draw < 2 * size + 100).orderBy(draw, "doc_id").limit(size)
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of rows that hold about ``CHUNK_BYTES`` of text, or one longer text."""
-    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
+def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive runs of rows that hold about ``size`` bytes of text, or one longer text."""
+    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches cut by the size of their ``text``, which bounds a task's working memory."""
     for batch in batches:
-        for rows in chunk_slices(batch["text"]):
+        for rows in chunk_slices(batch["text"], size):
             yield batch[rows]
