@@ -1,20 +1,16 @@
 """The benchmark items and their corrupted copies are made up for the tests."""
 
 import random
-import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose, table, words
-from tests.support.frames import rows
-from tillbook.llm.decontamination import (
-    ItemIndex,
-    Tolerance,
-    closest_passage,
-    drop_contaminated,
-    find_leaks,
-)
+from tests.llm.corpus import documents, prose, table, with_clashes, words
+from tests.support.frames import rows, run_sql
+from tillbook.llm import decontamination, key_filter
+from tillbook.llm.decontamination import closest_passage, drop_contaminated, find_leaks
+from tillbook.llm.edit_keys import Tolerance
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 ITEM = "Wie groß ist die Summe von 17 und 25, wenn man sie verdoppelt?"
@@ -45,7 +41,8 @@ def test_the_closest_passage_is_that_of_the_full_edit_table():
         assert edits == least_edits(item, text) == least_edits(item, text[start:end], False)
 
 
-def test_leaks_are_all_true_and_reach_the_target_recall(spark):
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(recall=1)])
+def test_leaks_are_all_true_and_reach_the_target_recall(spark, tolerance):
     chance = random.Random(2)
     items = [words(chance, length) for length in [5, 7, 10, 14, 20, 25, 33, 45, 59, 100]]
     texts, true = [], {}
@@ -59,12 +56,40 @@ def test_leaks_are_all_true_and_reach_the_target_recall(spark):
             true[doc_id, item_id] = edits
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    leaks = find_leaks(docs, table(spark, BENCHMARK, enumerate(map(" ".join, items))))
+    leaks = find_leaks(docs, table(spark, BENCHMARK, enumerate(map(" ".join, items))), tolerance)
     found = {row[:2]: row[2] for row in rows(leaks, "doc_id", "item_id", "edits")}
     assert found.items() <= true.items()
     assert all(pair in found for pair in true if pair[0] % 3 == 0)
     hardest = [pair for pair in true if pair[0] % 3 == 1]
-    assert sum(pair in found for pair in hardest) >= Tolerance().recall * len(hardest)
+    assert sum(pair in found for pair in hardest) >= tolerance.recall * len(hardest)
+
+
+def test_each_kind_of_edit_reaches_the_target_recall_on_the_sample_benchmark(spark, data_root):
+    _, items = run_sql(data_root / "sf0.1", "SELECT item_id, text FROM benchmark ORDER BY 1")
+    kinds = [lambda word: [], lambda word: [word, "other"], lambda word: ["other"]]
+    chance, copies = random.Random(6), []
+    for item_id, text in items * 4:
+        for kind, edit in enumerate(kinds):
+            item = text.split()
+            places = chance.sample(range(len(item)), len(item) // 5)
+            copy = [it for n, word in enumerate(item) for it in (edit(word) if n in places else [word])]
+            copies.append((kind, item_id, f"{prose(chance, 30)} {' '.join(copy)} {prose(chance, 9)}"))
+
+    docs = documents(spark, [(doc_id, copy[2]) for doc_id, copy in enumerate(copies)])
+    leaks = set(rows(find_leaks(docs, table(spark, BENCHMARK, items)), "doc_id", "item_id"))
+    found = [kind for doc_id, (kind, item_id, _) in enumerate(copies) if (doc_id, item_id) in leaks]
+    assert min(map(found.count, range(len(kinds)))) >= Tolerance().recall * 4 * len(items)
+
+
+def test_items_of_a_few_words_are_found_unless_the_caller_says_otherwise(spark):
+    benchmark = table(spark, BENCHMARK, [(1, "Who painted Guernica?"), (2, "Picasso"), (3, "a b")])
+    docs = documents(spark, enumerate(["Who painted Guernica?", "It was PICASSO.", "b a b", "who"]))
+    assert rows(find_leaks(docs, benchmark)) == [
+        (0, 1, 3, 0, 0, 20),
+        (1, 2, 1, 0, 7, 14),
+        (2, 3, 2, 0, 2, 5),
+    ]
+    assert rows(drop_contaminated(docs, benchmark, min_words=2), "doc_id") == [(1,), (3,)]
 
 
 def test_a_shouted_copy_is_located_at_the_end_of_a_very_long_text(spark):
@@ -83,32 +108,54 @@ def test_an_item_beyond_the_largest_size_is_verified_whole(spark):
     assert rows(find_leaks(docs, benchmark), "doc_id") == [(1,)]
 
 
-def test_an_opening_that_all_items_and_texts_share_takes_little_memory():
-    chance = random.Random(5)
+def test_an_opening_that_all_items_and_texts_share_brings_no_flood_of_candidates(spark, monkeypatch):
+    chance, candidates, verified = random.Random(5), [], decontamination._verified
+
+    def count_and_verify(pairs, tolerance):
+        candidates.append(pairs.count())
+        return verified(pairs, tolerance)
+
+    monkeypatch.setattr(decontamination, "_verified", count_and_verify)
     opening = prose(chance, 18)
     texts = [" ".join([opening, *map(str, chance.sample(range(10**6), 24))]) for _ in range(2000)]
-    index = ItemIndex(pa.table({"item_id": range(1000), "text": texts[:1000]}), Tolerance())
+    docs = documents(spark, enumerate(texts[999:]))
+    leaks = find_leaks(docs, table(spark, BENCHMARK, enumerate(texts[:1000])))
+    assert rows(leaks, "item_id") == [(999,)] and candidates[0] <= 1000
+
+
+def test_edited_leaks_depend_neither_on_other_items_nor_on_the_filters(spark, monkeypatch):
+    chance, tolerance = random.Random(7), Tolerance(recall=0.5)
+    items = [words(chance, chance.randint(10, 40)) for _ in range(30)]
+    copies = [words(chance, 20) + edited(chance, it, len(it) // 5) for it in items * 10]
+    docs = documents(spark, enumerate(map(" ".join, copies)))
+    benchmark = table(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    together = rows(find_leaks(docs, benchmark, tolerance).where("item_id % 3 = 0"))
+    monkeypatch.setattr(key_filter, "MAX_ADDRESS_BITS", 1)
+    assert rows(find_leaks(docs, benchmark.where("item_id % 3 = 0"), tolerance)) == together
+    assert 50 <= len(together) < 100
+
 
-    tracemalloc.start()
-    leaks = index.search(texts[999:])
-    _, peak = tracemalloc.get_traced_memory()
-    tracemalloc.stop()
-    assert [leak[0] for found in leaks for leak in found] == [999] and peak < 100 << 20
+def test_the_documents_are_read_once_however_many_items_there_are(spark):
+    read = spark.sparkContext.accumulator(0)
 
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
 
-def test_blocks_of_items_find_what_one_index_finds(spark):
-    items = [prose(random.Random(number), 12) for number in range(9)]
-    docs, benchmark = documents(spark, enumerate(items)), table(spark, BENCHMARK, enumerate(items))
-    in_blocks = rows(find_leaks(docs, benchmark, block_chars=250))
-    assert in_blocks == rows(find_leaks(docs, benchmark)) and len(in_blocks) == 9
+    numbers = F.sequence(F.col("id") * 50, F.col("id") * 50 + 9 + F.col("id") % 30)
+    benchmark = spark.range(20_000).select("id", F.array_join(numbers.cast("array<string>"), " "))
+    docs = benchmark.where("id % 100 = 7").toDF("doc_id", "text")
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark.toDF("item_id", "text"))
+    assert leaks.where("doc_id = item_id").count() == leaks.count() == read.value == 200
 
 
-def test_blocks_of_items_drop_the_leaking_rows_and_no_other_of_their_id(spark):
+def test_the_leaking_rows_go_and_no_other_of_their_id(spark):
     items = [prose(random.Random(number), 12) for number in range(6)]
     clean = [(None, ITEM), (None, None), (1, ITEM), (1, ITEM)]
     docs = documents(spark, [*clean, *((doc_id, it) for it in items for doc_id in (None, 1))])
-    benchmark = table(spark, BENCHMARK, enumerate(items * 2))
-    kept = drop_contaminated(docs, benchmark, block_chars=200)
+    benchmark = with_clashes(table(spark, BENCHMARK, enumerate(items * 2)), "item_no", "item")
+    kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and rows(kept) == rows(documents(spark, clean))
 
 
@@ -116,7 +163,7 @@ def test_blocks_of_items_drop_the_leaking_rows_and_no_other_of_their_id(spark):
 def test_odd_rows_go_only_if_they_leak(spark):
     clean = [(1, None), (2, ""), (3, "yes it is"), (3, "yes it is"), (4, ITEM[:30])]
     docs = documents(spark, [*clean, (5, ITEM), (5, ITEM), (None, f"{ITEM} {ITEM}")])
-    benchmark = table(spark, BENCHMARK, [(1, ITEM), (1, ITEM), (2, None), (3, ""), (None, "yes")])
+    benchmark = table(spark, BENCHMARK, [(1, ITEM), (1, ITEM), (2, None), (3, ""), (None, "no")])
     assert rows(find_leaks(docs, benchmark), "doc_id", "start") == [(None, 0), (5, 0), (5, 0)]
     assert rows(drop_contaminated(docs, benchmark)) == rows(documents(spark, clean))
 

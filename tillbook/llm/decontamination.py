@@ -1,110 +1,61 @@
 """Find benchmark items in documents, even with some words changed, added or left out.
 
-A CGK random walk (Chakraborty, Goldenberg and Koucký, 2016) writes out the word it stands on and
-then moves on or stays, by a coin that depends on the step and the word. Walks over similar texts
-fall back into step after each edit, so few edits give few differing steps. Sampling some steps
-then gives a key that similar texts are likely to share.
-
-Items are grouped by size. For each size, windows of the documents are keyed by as many walks as it
-takes to reach the target recall, and every match is verified by exact edit distance. The items'
-index travels to the documents, which are never shuffled.
+Item-sized windows are keyed by sampled random walks, as ``edit_keys`` describes, and every match of
+keys is verified by exact edit distance.
+
+Tasks key the items, and only two Bloom filters of bounded size travel to the documents, which are
+read once and never shuffled. The first filter passes over the stretches that have too few of the
+items' word pairs to hold any leak. The second drops the keys that no item has. What is left is
+joined with the items' keys, so the filters change the cost but never the result.
 """
 
-import itertools
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from tillbook.distributed.joins import lookup, spare_name, stack
-from tillbook.distributed.running import running
-from tillbook.distributed.scratch import materialize
-from tillbook.llm.arrays import bounded_runs, expand, odd_multipliers
-from tillbook.llm.documents import chunk_slices, text_hash, whole_text
+from tillbook.distributed.joins import lookup, spare_name
+from tillbook.distributed.scratch import materialize, materialize_result
+from tillbook.llm.documents import in_chunks, text_hash, whole_text
+from tillbook.llm.edit_keys import SizeClass, Tolerance, size_class, size_of, word_pairs
+from tillbook.llm.key_filter import may_hold, shared_filter
 from tillbook.llm.words import Words, split_words, word_spans
 
-# An item belongs to the largest size that it reaches. Items beyond the last size are covered by
-# overlapping windows, and are still verified whole.
-ITEM_SIZES = (1, 2, 3, 4, 6, 8, 12, 18, 27, 40, 60, 90, 135)
-SAMPLES_PER_WALK = 6
-STEPS_PER_SAMPLE = 5
-RECALL_TRIALS = 1000
-MAX_WALKS = 256
-BLOCK_CHARS = 4_000_000
-
 _FIGURES = ("item_words", "edits", "start", "end")
-_MIXER = -0x61C8864680B583EB
-_WINDOWS_AT_ONCE = 16384
-_PAIRS_AT_ONCE = 16384
-
-
-@dataclass(frozen=True)
-class Tolerance:
-    """What counts as a leak, and how surely it is found.
-
-    A passage leaks an item of at least ``min_words`` words if it takes at most ``edit_rate`` word
-    edits per word of the item to turn one into the other. Case, punctuation and spacing don't
-    count. Unedited copies are always found, and copies with the most edits allowed with
-    probability ``recall``.
-    """
-
-    edit_rate: float = 0.2
-    recall: float = 0.95
-    min_words: int = 5
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (0 <= self.edit_rate <= 0.25 and 0 < self.recall <= 0.99 and self.min_words > 0):
-            raise ValueError("need an edit rate up to 0.25, a recall up to 0.99, and some words")
 
-    def max_edits(self, words: np.ndarray | int) -> np.ndarray:
-        return np.floor(words * self.edit_rate + 1e-9).astype(np.int64)
+Batches = Iterator[pa.RecordBatch]
+Classes = dict[int, SizeClass]
 
 
 def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    tolerance: Tolerance = Tolerance(),
-    block_chars: int = BLOCK_CHARS,
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
     """``doc_id, item_id, item_words, edits, start, end`` for every item in every row that leaks it.
 
-    The span is that of the closest passage, the first one on a tie, in code points from 0 with the
-    end exclusive. ``benchmark`` has ``item_id, text``. It is indexed in blocks of ``block_chars``
-    characters. A block costs one pass over the documents, and its index about 30 bytes a character.
+    ``benchmark`` has ``item_id, text``. Every item with a word is searched for, however short, and
+    whether one is found does not depend on the others. The span is that of the closest passage, the
+    first one on a tie, in code points from 0 with the end exclusive. Texts of any length are
+    searched to their end.
 
     Null and empty texts match nothing. Repeated items count once; repeated documents, and those
-    without an id, are reported like any other.
+    without an id, are reported like any other. Other columns are ignored, and if either table is
+    empty, so is the result.
     """
-    searches = (_leaks(block, tolerance) for block in _blocks(benchmark, block_chars))
-    return stack(*(materialize(docs.select("doc_id", F.inline(leaks))) for leaks in searches))
+    return _leaks(docs, benchmark, tolerance).select("doc_id", "item_id", *_FIGURES)
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    tolerance: Tolerance = Tolerance(),
-    block_chars: int = BLOCK_CHARS,
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), min_words: int = 1
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing.
-
-    Rows are tested for the last block as they are read. The passes for any earlier blocks only
-    list the rows that leak, so however large the benchmark, no text is written in between.
-    """
-    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    *earlier, last = _blocks(distinct, block_chars)
-    if earlier:
-        hashed = spare_name(docs, "text_hash")
-        keyed, key = docs.withColumn(hashed, text_hash()), ["doc_id", hashed]
-        passes = (keyed.where(F.size(_leaks(block, tolerance)) > 0) for block in earlier)
-        leaking = stack(*(materialize(rows.select(*key)) for rows in passes)).distinct()
-        docs = lookup(keyed, leaking, key, "anti", spread_by=key, match_nulls=True).drop(hashed)
-    return docs.where(F.size(_leaks(last, tolerance)) == 0)
+    """The rows, unchanged, in which ``find_leaks`` finds no item of at least ``min_words``."""
+    hashed = spare_name(docs, "text_hash")
+    keyed, key = docs.withColumn(hashed, text_hash()), ["doc_id", hashed]
+    leaks = _leaks(docs, benchmark, tolerance).where(F.col("item_words") >= min_words)
+    leaking = leaks.select("doc_id", "text_hash").distinct().toDF(*key)
+    return lookup(keyed, leaking, key, "anti", spread_by=key, match_nulls=True).drop(hashed)
 
 
 def closest_passage(item: Sequence[int], words: Sequence[int]) -> tuple[int, int, int]:
@@ -134,223 +85,148 @@ def _closest_end(item: Sequence[int], words: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _leaks(block: DataFrame, tolerance: Tolerance) -> Column:
-    """For the ``text`` column, the array of its leaks of one block of items."""
-    index = ItemIndex(block.toArrow(), tolerance)
-
-    @F.arrow_udf(from_arrow_type(index.leaks_type))
-    def search(texts: pa.Array) -> pa.Array:
-        chunks = (texts[rows].to_pylist() for rows in chunk_slices(texts))
-        return pa.array([it for chunk in chunks for it in index.search(chunk)], index.leaks_type)
-
-    return search(whole_text())
+def _leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
+    number = F.monotonically_increasing_id()
+    texts = docs.select("doc_id", text_hash().alias("text_hash"), whole_text().alias("text"))
+
+    def search() -> DataFrame:
+        items = materialize(_with_sizes(benchmark).withColumn("item_no", number))
+        sizes = [row.size for row in items.select("size").distinct().collect() if row.size]
+        classes = {size: size_class(size, tolerance) for size in sizes}
+        index = materialize(_index(items, classes))
+        grams, keys = index.where("item_no IS NULL"), index.dropna()
+        passages = _keyed(_passages(texts.withColumn("row", number), classes, grams), classes, keys)
+        passages = materialize(passages.withColumn("passage_no", number))
+        candidates = (
+            passages.select("passage_no", F.explode("keys").alias("key"))
+            .join(keys, "key")
+            .select("passage_no", "item_no")
+            .distinct()
+            .join(passages.drop("keys").hint("merge"), "passage_no")
+            .join(items.select("item_no", "item_id", F.col("text").alias("item")), "item_no")
+        )
+        return (
+            _verified(candidates, tolerance)
+            .groupBy("row", "doc_id", "text_hash", "item_no", "item_id")
+            .agg(F.min(F.struct(*_FIGURES)).alias("closest"))
+            .select("doc_id", "text_hash", "item_id", "closest.*")
+        )
+
+    return materialize_result(docs.sparkSession, search)
+
+
+def _with_sizes(benchmark: DataFrame) -> DataFrame:
+    def add_size(batches: Batches) -> Batches:
+        for chunk in in_chunks(batches):
+            counts = split_words(chunk["text"].to_pylist()).counts
+            yield chunk.append_column("size", pa.array(map(size_of, counts), pa.int64()))
 
-
-def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
-    """Parts that each hold at most ``block_chars`` characters and one more item."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    size = F.length("text") + 1
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= block_chars:
-        return [items]
-    summed = materialize(running(items, "chars", size, [], ["item_id"], spread_by=["text"]))
-    return [
-        summed.where(F.col("chars").between(start + 1, start + block_chars))
-        for start in range(0, total, block_chars)
-    ]
-
-
-class _Sieve:
-    """A set of hashes that may claim a few members too many, but never too few."""
-
-    def __init__(self, members: np.ndarray):
-        bits = min(len(members).bit_length() + 4, 24)
-        self.shift = 8 * members.itemsize - bits
-        self.marked = np.zeros(1 << bits, bool)
-        self.marked[self._cells(members)] = True
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return self.marked.take(self._cells(hashes), mode="wrap")
-
-    def _cells(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> self.shift) + len(self.marked) // 2
-
-
-class _Walk:
-    """One CGK embedding of windows of ``window`` words, and the samples of steps that key it."""
-
-    def __init__(self, window: int, seed: int, number: int):
-        random = np.random.default_rng([seed, window, number])
-        # A walk spends two steps on a word on average. Later steps would only repeat the last word.
-        self.coins = odd_multipliers(random, 2 * window - 1, np.int32)
-        self.samples = [[] for _ in self.coins]
-        for sample in range(SAMPLES_PER_WALK):
-            steps = random.permutation(len(self.coins))[:STEPS_PER_SAMPLE]
-            for step, factor in zip(steps, odd_multipliers(random, len(steps), np.int32)):
-                self.samples[step].append((sample, factor))
-
-    def keys(self, ids: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        """The keys by sample and window. The windows ascend, and all take each step at once."""
-        keys = np.zeros((SAMPLES_PER_WALK, len(firsts)), np.int32)
-        symbols = ids[firsts[0] : lasts[-1] + 1].astype(np.int32)
-        positions, lasts = ((it - firsts[0]).astype(np.int32) for it in (firsts, lasts))
-        for coin, samples in zip(self.coins, self.samples):
-            word = symbols.take(positions, mode="wrap")
-            for sample, factor in samples:
-                keys[sample] += word * factor
-            word *= coin
-            positions -= word >> 31
-            np.minimum(positions, lasts, out=positions)
-        return keys
-
-
-class _SizeIndex:
-    """The keys of the items of one size under the given walks.
-
-    Windows start at every word of an item, and every ``stride`` words of a document. They are
-    ``stride - 1`` words shorter than the size, so a copy always holds one that lines up.
-    """
-
-    def __init__(
-        self, items: Words, members: np.ndarray, size: int, walks: range, tolerance: Tolerance
-    ):
-        self.stride = max(size // 4, 1)
-        self.window = size - self.stride + 1
-        self.walks = [_Walk(self.window, tolerance.seed, number) for number in walks]
-        self.max_edits = tolerance.max_edits(items.counts)
-
-        member, place = expand(items.counts[members])
-        item, positions = members[member], items.offsets[members[member]] + place
-        self.vocabulary = _Sieve((items.ids[positions] + item) * _MIXER)
-
-        fits = place + self.window <= items.counts[item]
-        item, firsts = item[fits], positions[fits]
-        keys = np.stack([it.keys(items.ids, firsts, firsts + self.window - 1) for it in self.walks])
-        entries = np.sort(keys.astype(np.int64) << 32 | item, axis=None)
-        self.keys, self.items = (entries >> 32).astype(np.int32), entries.astype(np.int32)
-        self.sieve = _Sieve(self.keys)
-
-    def candidates(self, words: Words) -> Iterator[list[int]]:
-        """Text, item, and the word of the text where a window that matches the item starts.
-
-        They come in the order of the texts and their words, and never all at once: the windows of
-        a question template match every item that uses it, in every text that quotes it.
-        """
-        n_windows = np.maximum(words.counts - self.window, 0) // self.stride + (words.counts > 0)
-        text, number = expand(n_windows)
-        for start in range(0, len(text), _WINDOWS_AT_ONCE):
-            batch = slice(start, start + _WINDOWS_AT_ONCE)
-            yield from self._match(words, text[batch], number[batch] * self.stride)
-
-    def _match(self, words: Words, text: np.ndarray, place: np.ndarray) -> Iterator[list[int]]:
-        firsts = words.offsets[text] + place
-        lasts = np.minimum(firsts + self.window, words.offsets[text + 1]) - 1
-        hits = np.hstack([self._hits(walk.keys(words.ids, firsts, lasts)) for walk in self.walks])
-        for window, item in self._pairs(*hits[:, np.argsort(hits[0])]):
-            # A window inside a leak has no more words that the item lacks than there are edits.
-            spanned = np.minimum(firsts[window, None] + np.arange(self.window), lasts[window, None])
-            foreign = ~self.vocabulary.may_hold((words.ids[spanned] + item[:, None]) * _MIXER)
-            is_close = foreign.sum(axis=1) <= self.max_edits[item]
-            yield from np.column_stack([text[window], item, place[window]])[is_close].tolist()
-
-    def _hits(self, keys: np.ndarray) -> np.ndarray:
-        """For each of the keys that the index has: its window, first entry and count of entries."""
-        passed = np.flatnonzero(self.sieve.may_hold(keys))
-        passed = passed[np.argsort(keys.take(passed))]
-        first, end = (self.keys.searchsorted(keys.take(passed), side) for side in ("left", "right"))
-        return np.stack([passed % keys.shape[1], first, end - first])[:, end > first]
-
-    def _pairs(self, window: np.ndarray, first: np.ndarray, count: np.ndarray) -> Iterator[tuple]:
-        """The windows and items that these hits pair up, some thousands at a time."""
-        for some in bounded_runs(count, _PAIRS_AT_ONCE):
-            hit, entry = expand(count[some])
-            pairs = window[some][hit] << 32 | self.items[first[some][hit] + entry]
-            yield np.divmod(np.unique_counts(pairs).values, 1 << 32)
-
-
-class ItemIndex:
-    """One block of benchmark items, ready to be searched for."""
-
-    def __init__(self, block: pa.Table, tolerance: Tolerance):
-        self.item_ids = block["item_id"].to_pylist()
-        leak = {"item_id": block["item_id"].type, **dict.fromkeys(_FIGURES, pa.int64())}
-        self.leaks_type = pa.list_(pa.struct(leak))
-        self.items = split_words(block["text"].to_pylist())
-        self.max_edits = tolerance.max_edits(self.items.counts)
-        usable = np.flatnonzero(self.items.counts >= tolerance.min_words)
-        ranks = np.searchsorted(ITEM_SIZES, self.items.counts[usable], "right") - 1
-        self.sizes = []
-        for rank in np.unique(ranks):
-            size, members = ITEM_SIZES[rank], usable[ranks == rank]
-            walks = _walks_for_recall(self.items.counts[members], size, tolerance)
-            self.sizes.append(_SizeIndex(self.items, members, size, range(walks), tolerance))
-
-    def search(self, texts: Sequence[str]) -> list[list[tuple]]:
-        """The verified leaks of each text."""
-        words, leaks = split_words(texts), [[] for _ in texts]
-        for size in self.sizes:
-            for text, matches in itertools.groupby(size.candidates(words), lambda row: row[0]):
-                places = defaultdict(list)
-                for _, item, place in matches:
-                    places[item].append(place)
-                leaks[text] += self._verify(texts[text], words.of(text), places)
-        return leaks
-
-    def _verify(self, text: str, ids: np.ndarray, places: dict[int, list[int]]) -> Iterator[tuple]:
-        """The items that have a close enough passage near one of their places in the text."""
-        spans = None
-        for item, own_places in places.items():
-            wanted, allowed = self.items.of(item).tolist(), self.max_edits[item]
-            passages = []
-            for first, end in _regions(own_places, reach=len(wanted) + allowed):
-                edits, start, stop = closest_passage(wanted, ids[first:end].tolist())
-                passages.append((edits, first + start, first + stop))
-            edits, start, stop = min(passages)
-            if edits <= allowed:
-                starts, ends = spans = spans or word_spans(text)
-                yield self.item_ids[item], len(wanted), edits, starts[start], ends[stop - 1]
-
-
-def _regions(places: Sequence[int], reach: int) -> list[list[int]]:
-    """The stretches within ``reach`` of the sorted places, joined where they overlap."""
-    regions = []
-    for place in places:
-        if regions and place - reach <= regions[-1][1]:
-            regions[-1][1] = place + reach
-        else:
-            regions.append([max(place - reach, 0), place + reach])
-    return regions
-
-
-def _walks_for_recall(lengths: np.ndarray, size: int, tolerance: Tolerance) -> int:
-    """How many walks find the target share of simulated leaks, each with the most edits allowed.
-
-    The embedding's proven distortion is quadratic in the edits, far too loose to plan with. The
-    share must be met by a margin of one standard error.
+    # Keying an item takes far longer than its bytes suggest, so all cores get some.
+    items = items.repartition(benchmark.sparkSession.sparkContext.defaultParallelism)
+    return items.mapInArrow(add_size, f"{items.schema.toDDL()}, size long")
+
+
+def _by_class(batches: Batches, classes: Classes) -> Iterator[tuple]:
+    """Chunks of rows of one ``size``, with their class and the words of their ``text``."""
+    for batch in batches:
+        for size, keying in classes.items():
+            for chunk in in_chunks([batch.filter(pc.equal(batch["size"], size))]):
+                yield chunk, keying, split_words(chunk["text"].to_pylist())
+
+
+def _index(items: DataFrame, classes: Classes) -> DataFrame:
+    """``key, item_no`` for the items' keys, and for their word pairs, which need no number."""
+
+    def keys_of(batches: Batches) -> Batches:
+        for chunk, keying, words in _by_class(batches, classes):
+            grams = keying.grams(words.ids, word_pairs(words.ids))
+            yield pa.record_batch({"key": grams, "item_no": pa.nulls(len(grams), pa.int64())})
+            for item, keys in keying.item_keys(words):
+                yield pa.record_batch({"key": keys, "item_no": chunk["item_no"].take(item)})
+
+    return items.mapInArrow(keys_of, "key long, item_no long")
+
+
+def _passages(texts: DataFrame, classes: Classes, grams: DataFrame) -> DataFrame:
+    """Replace ``text`` by each passage in whose first half a leak of some ``size`` may begin."""
+    known_grams = shared_filter(grams, F.col("key"))
+    added = pa.schema({"text": pa.string(), **dict.fromkeys(("size", "reach", "offset"), pa.int64())})
+
+    def cut(batches: Batches) -> Batches:
+        for chunk in in_chunks(batches):
+            whole = chunk["text"].to_pylist()
+            words, spans, owners, passages = split_words(whole), {}, [], []
+            pairs = word_pairs(words.ids)
+            for size, keying in classes.items():
+                hits = np.flatnonzero(may_hold(known_grams.value, keying.grams(words.ids, pairs)))
+                for text, first in _promising(words, hits, keying):
+                    starts, ends = spans[text] = spans.get(text) or word_spans(whole[text])
+                    start, end = starts[first], ends[first : first + 2 * keying.reach][-1]
+                    owners.append(text)
+                    passages.append((whole[text][start:end], size, keying.reach, start))
+            if passages:
+                rows = chunk.drop_columns("text").take(owners)
+                for field, values in zip(added, zip(*passages)):
+                    rows = rows.append_column(field, pa.array(values, field.type))
+                yield rows
+
+    kept = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(cut, f"{kept}, text string, size long, reach long, offset long")
+
+
+def _promising(words: Words, hits: np.ndarray, keying: SizeClass) -> set[tuple[int, int]]:
+    """The text and first word of each stretch of ``reach`` words in which a leak may begin.
+
+    ``hits`` are the places of word pairs that some item has. A leak holds enough of them in a row,
+    so it begins no later than the first of such a row, and within reach of the last.
     """
-    random = np.random.default_rng([tolerance.seed, size])
-    lengths = np.minimum(random.choice(np.sort(lengths), RECALL_TRIALS), 2 * size)
-    originals = [odd_multipliers(random, length) for length in lengths]
-    items = Words.joined(originals)
-    leaks = Words.joined([_planted(it, tolerance.max_edits(len(it)), random) for it in originals])
-    miss_rate = 1 - tolerance.recall
-    may_miss = RECALL_TRIALS * miss_rate - (RECALL_TRIALS * miss_rate * tolerance.recall) ** 0.5
-    missed = np.arange(RECALL_TRIALS)
-    for walks in itertools.count(1):
-        index = _SizeIndex(items, missed, size, range(walks - 1, walks), tolerance)
-        missed = np.setdiff1d(missed, [item for _, item, _ in index.candidates(leaks)])
-        if len(missed) <= may_miss:
-            return walks
-        if walks == MAX_WALKS:
-            raise ValueError(f"items of {size} words need fewer edits or a lower recall")
-
-
-def _planted(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The item amid other words, after random deletions, insertions and substitutions."""
-    words = item.tolist()
-    others = odd_multipliers(random, edits + len(item)).tolist()
-    for kind, where in zip(random.integers(3, size=edits), random.random(edits)):
-        place = int(where * len(words))
-        words[place : place + (kind != 1)] = [others.pop()] if kind else []
-    before = random.integers(len(others))
-    return np.array(others[:before] + words + others[before:])
+    lasts = hits[keying.least_grams - 1 :]
+    firsts = hits[: len(lasts)]
+    is_dense = (lasts - firsts < keying.reach) & (words.text_at(firsts) == words.text_at(lasts))
+    text = words.text_at(firsts[is_dense])
+    bounds = np.stack([lasts[is_dense] - keying.reach + 1, firsts[is_dense]]) - words.offsets[text]
+    starts = np.maximum(bounds, 0) // keying.reach * keying.reach
+    return set(zip(np.tile(text, 2).tolist(), starts.ravel().tolist()))
+
+
+def _keyed(passages: DataFrame, classes: Classes, item_keys: DataFrame) -> DataFrame:
+    """The passages that may share ``keys`` with an item."""
+    known_keys = shared_filter(item_keys, F.col("key"))
+
+    def add_keys(batches: Batches) -> Batches:
+        for chunk, keying, words in _by_class(batches, classes):
+            kept = []
+            for passage, keys in keying.passage_keys(words):
+                passes = np.flatnonzero(may_hold(known_keys.value, keys))
+                kept.append([passage[passes], keys[passes]])
+            passage, keys = np.hstack(kept)
+            offsets = np.append(0, np.bincount(passage, minlength=len(chunk)).cumsum())
+            by_passage = pa.ListArray.from_arrays(offsets, keys[np.argsort(passage)])
+            yield chunk.append_column("keys", by_passage)
+
+    keyed = passages.mapInArrow(add_keys, f"{passages.schema.toDDL()}, keys array<long>")
+    return keyed.withColumn("keys", F.array_distinct("keys")).where(F.size("keys") > 0)
+
+
+def _verified(candidates: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The candidates whose ``item`` has a close enough copy that begins in their first half."""
+    kept = candidates.drop("text", "item", "size", "reach", "offset")
+    names = kept.columns
+
+    def verify(batches: Batches) -> Batches:
+        for chunk in in_chunks(batches):
+            rows, leaks = chunk.select(["text", "reach", "offset"]).to_pylist(), []
+            passages, items = (split_words(chunk[name].to_pylist()) for name in ("text", "item"))
+            for index, row in enumerate(rows):
+                item = items.of(index).tolist()
+                edits, first, end = closest_passage(item, passages.of(index).tolist())
+                if edits <= tolerance.max_edits(len(item)) and first < row["reach"]:
+                    starts, ends = (row["offset"] + it for it in word_spans(row["text"]))
+                    leaks.append((index, len(item), edits, starts[first], ends[end - 1]))
+            index, *figures = np.array(leaks, np.int64).reshape(-1, 5).T
+            found = chunk.select(names).take(index)
+            yield pa.record_batch([*found.columns, *figures], names=[*names, *_FIGURES])
+
+    figures = ", ".join(f"{name} long" for name in _FIGURES)
+    return candidates.mapInArrow(verify, f"{kept.schema.toDDL()}, {figures}")
