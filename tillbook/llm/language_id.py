@@ -3,6 +3,8 @@
 Bytes are embedded, filters of several widths slide over a fixed-length window, each filter keeps
 its strongest response, and a softmax turns those into languages. The network is trained in NumPy
 on a bounded sample. Tasks then run it over every window of every text, in batches.
+
+The softmax has one more class, "none of these", which is taught by made-up foreign text and junk.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, spare_name
 from tillbook.llm.documents import bounded_sample, chunk_slices, in_chunks, whole_text
+from tillbook.llm.foreign_text import foreign_texts
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -27,8 +30,12 @@ EMBEDDING_SIZE = 8
 _PADDING = 0xFF
 _WIDEST = max(FILTER_WIDTHS)
 _TRAINING_BATCH = 64
+_FOREIGN_BATCH = 24
+_FOREIGN_TEXTS = 7000
 _SCORING_BATCH = 32
 _LEARNING_RATE = 0.02
+# The last entry, an ideograph, stands for all higher code points.
+_IS_LETTER = np.char.isalpha(np.arange(0x20001, dtype=np.uint32).view("U1"))
 
 
 @dataclass(frozen=True)
@@ -43,7 +50,7 @@ class LanguageModel:
     output_bias: np.ndarray
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """One row of language probabilities per window."""
+        """Per window, the probability of each language, and last that of none of them."""
         pooled = np.empty((len(windows), self.filters.shape[1]), np.float32)
         for start in range(0, len(windows), _SCORING_BATCH):
             batch = slice(start, start + _SCORING_BATCH)
@@ -87,8 +94,9 @@ def identify_language(model: LanguageModel) -> Column:
     """The struct ``lang, score`` for the ``text`` column.
 
     The score is the language's probability averaged over all windows by their letters, so a text
-    that is half English scores about 0.5. Ties go to the first language by code point. A text
-    that is null or has no letter is ``und`` with score 0, as is any text if nothing was learned.
+    that is half English scores about 0.5. A text in no taught language gets the nearest one, with a
+    score near 0. Ties go to the first language by code point. A text that is null or has no letter
+    is ``und`` with score 0, as is any text if nothing was learned.
     """
 
     @F.arrow_udf("lang string, score double")
@@ -109,7 +117,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (default: any).
 
-    A model that has learned nothing can only reject the texts that are null or have no letter.
+    Each row is judged by its text alone, repeated rows and null ids included. A model that has
+    learned nothing can only reject the texts that are null or have no letter.
     """
     if not model.languages:
         return docs.where(_text_with_letters() != "")
@@ -142,20 +151,25 @@ def _frames(windows: np.ndarray) -> np.ndarray:
 
 
 def _letter_counts(windows: np.ndarray) -> np.ndarray:
-    """ASCII letters and the bytes of all other scripts."""
-    lower = windows | 0x20
-    is_ascii_letter = (lower >= ord("a")) & (lower <= ord("z"))
-    return (is_ascii_letter | ((windows >= 0x80) & (windows != _PADDING))).sum(axis=1)
+    """How many letters begin in each of the windows of some whole texts."""
+    counts = ((windows | 0x20) - ord("a") < 26).sum(axis=1)
+    raw = windows.ravel()
+    beyond_ascii = np.flatnonzero((raw >= 0x80) & (raw != _PADDING))
+    codes = np.frombuffer(raw[beyond_ascii].tobytes().decode().encode("utf-32-le"), np.int32)
+    leads = beyond_ascii[raw[beyond_ascii] >= 0xC0][_IS_LETTER.take(codes, mode="clip")]
+    return counts + np.bincount(leads // WINDOW_BYTES, minlength=len(windows))
 
 
 def _identify(model: LanguageModel, texts: Sequence[bytes]) -> list[tuple[str, float]]:
-    votes = np.zeros((len(texts), len(model.languages)))
+    votes = np.zeros((len(texts), len(model.languages) + 1))
     if model.languages:
         windows, text = _cut_windows(texts)
-        np.add.at(votes, text, model.probabilities(windows) * _letter_counts(windows)[:, None])
+        # Python and the JVM may know different letters, so no window is left without any weight.
+        weights = _letter_counts(windows)[:, None] + 1e-9
+        np.add.at(votes, text, model.probabilities(windows) * weights)
     return [
-        (model.languages[row.argmax()], row.max() / row.sum()) if row.any() else (UNDETERMINED, 0.0)
-        for row in votes
+        (model.languages[taught.argmax()], taught.max() / total) if total else (UNDETERMINED, 0.0)
+        for taught, total in zip(votes[:, :-1], votes.sum(axis=1))
     ]
 
 
@@ -202,15 +216,20 @@ def _train(
             random.normal(0, 0.3, (256, EMBEDDING_SIZE)),
             random.normal(0, 0.2, in_width.shape) * in_width,
             np.zeros(len(widths)),
-            random.normal(0, 0.1, (len(widths), len(languages))),
-            np.zeros(len(languages)),
+            random.normal(0, 0.1, (len(widths), len(languages) + 1)),
+            np.zeros(len(languages) + 1),
         )
     ]
     model = LanguageModel(languages, *parameters)
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+    n_taught = len(windows)
+    if steps:
+        windows = np.vstack([windows, _foreign_windows(windows, random)])
+        labels = np.pad(labels, (0, len(windows) - n_taught), constant_values=len(languages))
     for step in range(1, steps + 1):
-        batch = random.integers(len(windows), size=_TRAINING_BATCH)
-        lengths = random.integers(4, 2 * WINDOW_BYTES, (_TRAINING_BATCH, 1))
+        foreign = random.integers(n_taught, len(windows), _FOREIGN_BATCH)
+        batch = np.append(random.integers(n_taught, size=_TRAINING_BATCH), foreign)
+        lengths = random.integers(4, 2 * WINDOW_BYTES, (len(batch), 1))
         shortened = np.where(np.arange(WINDOW_BYTES) < lengths, windows[batch], _PADDING)
         gradients = _gradients(model, shortened, labels[batch])
         gradients[1] *= in_width
@@ -222,12 +241,19 @@ def _train(
     return model
 
 
+def _foreign_windows(taught: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    some = random.permutation(taught)[:_FOREIGN_TEXTS]
+    texts = [window.tobytes().decode(errors="ignore") for window in some]
+    foreign = foreign_texts(texts, _FOREIGN_TEXTS, random)
+    return _cut_windows([text.encode()[:WINDOW_BYTES] for text in foreign])[0]
+
+
 def _gradients(model: LanguageModel, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     """Of the mean loss, in the order of the model's fields. Only pooled positions contribute."""
     frames = _frames(windows)
     responses = model.convolve(frames)
     features, probabilities = model.classify(responses.max(axis=0))
-    by_logit = (probabilities - np.eye(len(model.languages))[labels]) / len(labels)
+    by_logit = (probabilities - np.eye(len(model.output_bias))[labels]) / len(labels)
     by_feature = (by_logit @ model.output.T) * (features > 0)
 
     strongest = frames[responses.argmax(axis=0), np.arange(len(windows))[:, None]]
