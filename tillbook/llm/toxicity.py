@@ -99,16 +99,18 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
-    max_terms: int = 200_000,
+    max_terms: int = 2_000_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) marks as 0 or 1.
 
-    At most ``max_examples`` labels are sampled, and the lexicon holds at most ``max_terms``. Copies
-    and near copies of an example count once, and so do repeats of a word within an example. Null
-    ids and labels are ignored; of conflicting labels the toxic one wins, and of several texts under
-    one id a hash picks one. Without examples of both kinds the lexicon is empty, and all texts get
-    the same score.
+    At most ``max_examples`` labels are sampled. The lexicon holds every telling term of those, and
+    since it is sent to every task, more than ``max_terms`` are an error.
+
+    Copies and near copies of an example count once, and so do repeats of a word within an example.
+    Null ids and labels are ignored; of conflicting labels the toxic one wins, and of several texts
+    under one id a hash picks one. Without examples of both kinds the lexicon is empty, and all
+    texts get the same score.
     """
     is_toxic = (F.col("toxic").cast("int") > 0).cast("int")
     labels = labels.select("doc_id", is_toxic.alias("toxic")).dropna()
@@ -127,7 +129,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
 
     ``passages`` lists, in order, ``start, end, score, p_value`` of every maximal segment with a
     p-value up to ``significance``. Offsets count code points from 0, and the end is exclusive. A
-    null or empty text has no passage and the lowest score.
+    segment never grows by a part that adds nothing, so where totals tie, the shorter segments
+    stand. A null or empty text has no passage and the lowest score. An empty table gives no rows.
     """
     scanned = _scan(docs.select("doc_id", whole_text().alias("text")), model.lexicon)
     logit = model.intercept + model.slope * model.chance.strength()
@@ -221,7 +224,9 @@ def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     stem = F.col("term").bitwiseAND(STEM_MASK).alias("term")
     stems = words.where(~is_telling).groupBy(stem).agg(*sums)
     terms = words.unionByName(stems).where(is_telling)
-    kept = terms.orderBy(log_likelihood_ratio.desc(), "term").limit(max_terms).toArrow()
+    kept = terms.limit(max_terms + 1).toArrow()
+    if len(kept) > max_terms:
+        raise ValueError(f"over {max_terms} terms are telling: allow more, or take fewer examples")
     term, *counts = (column.to_numpy() for column in kept.sort_by("term").columns)
     return Lexicon(term, np.column_stack(counts), np.array(totals))
 
