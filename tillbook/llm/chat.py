@@ -77,35 +77,28 @@ def format_conversations(
     turns: DataFrame,
     template: Template = tagged_template,
     loss_roles: Collection[str] = ("assistant",),
-    turns_per_piece: int = 128,
+    turns_per_piece: int | None = None,
 ) -> DataFrame:
-    """From ``conv_id, turn, role, text`` to one row per piece of a conversation.
+    """From ``conv_id, turn, role, text`` to one row per conversation, or per piece of one.
 
     The columns are ``conv_id, piece, n_pieces, formatted, spans, rewrites_history``. ``spans`` has
     a ``Span`` for every turn, with ``loss`` true if its text is under the loss mask.
 
-    A conversation is one piece unless it has over ``turns_per_piece`` turns. Then its pieces,
-    numbered from 0, are rendered by different tasks, and their outputs join up to the whole. For
-    that, each is rendered after the conversation's first two turns and the two before the piece.
-    A template that looks further back, or rewrites history, needs pieces that hold everything.
+    By default a conversation is one piece, and the template sees its true prefixes. One task then
+    holds the conversation, and renders about its length times its number of turns.
+
+    Passing ``turns_per_piece`` declares the template local: what it writes for a turn depends at
+    most on the first two turns, the two before it and whether it is odd or even, and is never
+    rewritten. Longer conversations are then rendered by several tasks, in pieces that are numbered
+    from 0 and join up to the whole, and the cost is quadratic only within a piece.
 
     Rows are ordered by turn with null last, then by role and text. Repeated rows are repeated
-    turns. A null role or text is empty, and rows without ``conv_id`` form one conversation.
+    turns. A null role or text is empty, and rows without ``conv_id`` form one conversation. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    if turns_per_piece < CONTEXT_TURNS or turns_per_piece % 2:
-        raise ValueError("pieces need an even number of turns, so that roles keep alternating")
     role = F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role")
     turns = turns.select("conv_id", "turn", role, whole_text().alias("text"))
-    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_piece).alias("n_pieces"))
-    long_ones = materialize(sizes.where(F.col("n_pieces") > 1))
-
-    def matched(how: str) -> DataFrame:
-        return lookup(turns, long_ones, ["conv_id"], how, spread_by=["turn"], match_nulls=True)
-
-    whole = {"n_pieces": F.lit(1).cast("long"), "piece": F.lit(0), "is_context": F.lit(False)}
-    parts = [matched("anti").withColumns(whole)]
-    if not long_ones.isEmpty():
-        parts.append(_deal_into_pieces(matched("inner"), turns_per_piece))
+    parts = [_in_one_piece(turns)] if turns_per_piece is None else _split(turns, turns_per_piece)
 
     @F.arrow_udf(from_arrow_type(_RENDERING))
     def render(pieces: pa.Array) -> pa.Array:
@@ -170,6 +163,26 @@ def _render(piece: list[dict], template: Template, loss_roles: Collection[str])
     return rendering.formatted, spans, rendering.rewrites_history
 
 
+def _in_one_piece(turns: DataFrame) -> DataFrame:
+    whole = {"n_pieces": F.lit(1).cast("long"), "piece": F.lit(0), "is_context": F.lit(False)}
+    return turns.withColumns(whole)
+
+
+def _split(turns: DataFrame, turns_per_piece: int) -> list[DataFrame]:
+    """The turns of the conversations that make one piece, and those of any longer ones."""
+    if turns_per_piece < CONTEXT_TURNS or turns_per_piece % 2:
+        raise ValueError("pieces need an even number of turns, so that roles keep alternating")
+    sizes = turns.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_piece).alias("n_pieces"))
+    long_ones = materialize(sizes.where(F.col("n_pieces") > 1))
+
+    def matched(how: str) -> DataFrame:
+        return lookup(turns, long_ones, ["conv_id"], how, spread_by=["turn"], match_nulls=True)
+
+    if long_ones.isEmpty():
+        return [_in_one_piece(turns)]
+    return [_in_one_piece(matched("anti")), _deal_into_pieces(matched("inner"), turns_per_piece)]
+
+
 def _deal_into_pieces(turns: DataFrame, turns_per_piece: int) -> DataFrame:
     """Each turn for its own piece, and again as context for the later pieces that need it."""
     order = [F.asc_nulls_last("turn"), "role", "text"]
