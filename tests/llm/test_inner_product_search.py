@@ -6,12 +6,16 @@ import pytest
 
 from tests.llm.corpus import table, with_clashes
 from tests.support.frames import assert_same_rows, rows
+from tillbook.llm import vector_stripes
 from tillbook.llm.inner_product_search import Rotation, top_inner_products
+from tillbook.llm.vector_stripes import Tiling
+
+SMALLEST = Tiling(2, 2, 2)
 
 
 def vectors_of(spark, vectors, number=pa.int64()):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(number)})
-    return with_clashes(table(spark, schema, vectors), "band", "floor", "length", "query_id")
+    return with_clashes(table(spark, schema, vectors), "stripe", "task", "length", "query_id")
 
 
 def brute_force(matrix: np.ndarray, query_ids, k: int) -> list[tuple]:
@@ -29,9 +33,9 @@ def skewed(chance: np.random.Generator, count: int) -> np.ndarray:
     return chance.normal(size=(count, 12)) @ mixer * chance.lognormal(0, 1, (count, 1))
 
 
-@pytest.mark.parametrize("band_numbers", [1200, 1 << 20])
+@pytest.mark.parametrize("tiling", [Tiling(16 * 12, 1200, 4000), Tiling()])
 @pytest.mark.parametrize("kind", ["skewed", "tied", "double"])
-def test_the_top_is_that_of_comparing_everything(spark, kind, band_numbers):
+def test_the_top_is_that_of_comparing_everything(spark, kind, tiling):
     chance = np.random.default_rng(1)
     matrix = skewed(chance, 900) * 50 if kind != "tied" else chance.choice([-1, 1], (900, 12))
     if kind != "double":
@@ -39,7 +43,7 @@ def test_the_top_is_that_of_comparing_everything(spark, kind, band_numbers):
         matrix[::3], matrix[20] = matrix[0], 0
     vectors = vectors_of(spark, enumerate(matrix.tolist()), pa.from_numpy_dtype(matrix.dtype))
     queries = vectors.where("vec_id % 20 = 0")
-    top = top_inner_products(queries, vectors, 5, band_numbers=band_numbers, block_queries=16)
+    top = top_inner_products(queries, vectors, 5, tiling=tiling)
     assert_same_rows(top, brute_force(matrix, range(0, 900, 20), 5))
 
 
@@ -56,7 +60,7 @@ def test_odd_rows_take_no_part_and_short_vectors_are_padded(spark):
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, [])]
     unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [math.inf]), (None, [9.0])]
     vectors = vectors_of(spark, usable + unusable, pa.float64())
-    assert rows(top_inner_products(vectors, vectors, 5, band_numbers=2)) == [
+    assert rows(top_inner_products(vectors, vectors, 5, tiling=SMALLEST)) == [
         (1, 1, 3, 0),
         (1, 2, 2, -3),
         (2, 1, 3, 0),
@@ -66,19 +70,44 @@ def test_odd_rows_take_no_part_and_short_vectors_are_padded(spark):
     ]
 
 
-@pytest.mark.parametrize("band_numbers", [2, 1 << 20])
-def test_of_several_vectors_under_one_id_the_longest_counts(spark, band_numbers):
+@pytest.mark.parametrize("tiling", [SMALLEST, Tiling()])
+def test_of_several_vectors_under_one_id_the_longest_counts(spark, tiling):
     vectors = vectors_of(spark, [(1, [1, 0]), (1, [0, 2]), (2, [1, 1]), (2, [3, 4]), (2, [4, 3])])
-    top = top_inner_products(vectors, vectors, 5, band_numbers=band_numbers)
+    top = top_inner_products(vectors, vectors, 5, tiling=tiling)
     assert rows(top) == [(1, 1, 2, 6), (2, 1, 1, 6)]
 
 
 def test_integer_scores_stay_exact_beyond_the_precision_of_doubles(spark):
-    vectors = vectors_of(spark, [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [2**40])])
+    vectors = vectors_of(spark, [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [-(2**40)])])
     top = top_inner_products(vectors.where("vec_id = 1"), vectors, 3, exclude_own_id=False)
     assert rows(top) == [(1, 1, 3, 2**60 + 3), (1, 2, 2, 2**60 + 2), (1, 3, 1, 2**60 + 1)]
 
 
+def test_long_vectors_take_part_and_only_a_returned_score_has_to_fit(spark):
+    given = [(1, [1.0, 1.0]), (2, [0.5]), (3, [2e7, 0.0]), (4, [1e30, -1e30]), (5, [-1e30])]
+    vectors = vectors_of(spark, given, pa.float64())
+    top = top_inner_products(vectors.where("vec_id = 1"), vectors, 3, steps=256, tiling=SMALLEST)
+    assert rows(top) == [(1, 1, 3, 1_310_720_000_000), (1, 2, 2, 32768), (1, 3, 4, 0)]
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        top_inner_products(vectors.where("vec_id = 1"), vectors, 4, steps=256)
+
+
+def test_a_task_stops_reading_once_no_shorter_vector_can_enter(spark, monkeypatch):
+    read, read_bands = spark.sparkContext.accumulator(0), vector_stripes.read_bands
+
+    def read_and_count(*arguments):
+        for band in read_bands(*arguments):
+            read.add(len(band))
+            yield band
+
+    monkeypatch.setattr(vector_stripes, "read_bands", read_and_count)
+    matrix = skewed(np.random.default_rng(3), 3000)
+    vectors = vectors_of(spark, enumerate(matrix.tolist()), pa.float64())
+    top = top_inner_products(vectors.where("vec_id < 9"), vectors, 5, tiling=Tiling(999, 1200))
+    assert_same_rows(top, brute_force(matrix, range(9), 5))
+    assert 0 < read.value < 600
+
+
 def test_without_queries_or_without_vectors_nothing_is_found(spark):
     some, none = vectors_of(spark, [(1, [1])]), vectors_of(spark, [])
     assert rows(top_inner_products(some, none, 5)) == rows(top_inner_products(none, some, 5)) == []

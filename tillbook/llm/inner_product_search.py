@@ -1,28 +1,37 @@
 """Exact top-k search by inner product, pruned by vector lengths (Li and others, "FEXIPRO", 2017).
 
-Vectors are sorted by descending length into bands. The longest band gives each query a score to
-beat, and a query only visits those further bands whose longest vector could reach it. Within a
-band, vectors are rotated onto their singular directions, which puts most of a product into its
-first terms. Those are summed, Cauchy-Schwarz bounds the rest, and only pairs that may still make
-the top are multiplied out, in the original numbers.
+Vectors are read by descending length, and each query carries along the score that it has to beat.
+It drops out once no shorter vector could reach that, and a task stops reading when all its queries
+have. Vectors are also rotated onto their singular directions, which puts most of a product into
+its first terms. Those are summed, Cauchy-Schwarz bounds the rest, and only pairs that may still
+make the top are multiplied out, in the original numbers.
 
-Blocks of queries meet bands in a shuffle. Neither side is collected or broadcast.
+The vectors are sorted and written once. Neither side is collected or broadcast.
 """
 
 import math
+import operator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import IntegralType
 
-from tillbook.distributed.joins import lookup, stack
-from tillbook.distributed.scratch import materialize
+from tillbook.distributed.scratch import materialize, materialize_result
 from tillbook.llm.arrays import expand, gram_matrix
-from tillbook.llm.documents import constant
+from tillbook.llm.vector_stripes import (
+    HIGHEST,
+    LOWEST,
+    Bands,
+    Stripes,
+    Tiling,
+    as_matrix,
+    checked,
+    quantized,
+    usable_vectors,
+)
 
 HEAD_ENERGY = 0.85
 
@@ -30,6 +39,7 @@ HEAD_ENERGY = 0.85
 _SLACK = 1e-9
 _MAX_SLAB = 512
 _NUMBERS_AT_ONCE = 1 << 18
+_QUERIES_AT_ONCE = 2048
 
 
 def top_inner_products(
@@ -37,54 +47,43 @@ def top_inner_products(
     vectors: DataFrame,
     k: int,
     exclude_own_id: bool = True,
-    band_numbers: int = 1 << 20,
-    block_queries: int = 2048,
+    steps: int | None = None,
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if fewer.
 
-    Both tables have ``vec_id, embedding``. Ties go to the smaller id. If both hold integers, the
-    scores are exact 64-bit integers; otherwise they are doubles. A task holds one band of about
-    ``band_numbers`` components and one block of about ``block_queries`` queries.
+    Both tables have ``vec_id, embedding``, and other columns are ignored. With ``steps``, components
+    become ``floor(steps * x)``. Then, or if both tables hold integers, scores are exact integers,
+    and it is an error if one to be returned is beyond 64 bits. Otherwise they are doubles. Ties go
+    to the smaller id.
 
     Shorter vectors are padded with zeros. Rows take no part if their id, their vector or a
-    component is null or not finite, or if their squared length exceeds the type of the scores.
-    Of several vectors under one id, the longest counts, and of those the greatest by components.
+    component is null or not finite. Of several vectors under one id, the longest counts, and of
+    those the greatest by components. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     elements = (rows.schema["embedding"].dataType.elementType for rows in (queries, vectors))
     number = "long" if all(isinstance(it, IntegralType) for it in elements) else "double"
-    queries, vectors = materialize(_one_per_id(_usable(queries, number))), _usable(vectors, number)
-    (n_queries, query_width), (n_vectors, width) = (
-        rows.agg(F.count("*"), F.max(F.size("embedding"))).first() for rows in (queries, vectors)
-    )
-    width = max(width or 1, query_width or 1)
-
-    n_bands = n_vectors * width // band_numbers + 1
-    by_length = _one_per_id(vectors).repartitionByRange(n_bands, F.desc("length"), "vec_id")
-    bands = materialize(by_length.withColumn("band", F.spark_partition_id()))
-    longest = sorted(bands.groupBy("band").agg(F.max("length").alias("length")).collect())
-    gram = gram_matrix(bands.select("embedding"), lambda rows: _matrix(rows, width), width)
-    n_blocks = n_queries // block_queries + 1
-    search = _BandSearch(Rotation.of(gram), k, exclude_own_id)
-
-    def visit(visits: DataFrame, visited: DataFrame) -> DataFrame:
-        return _cells(visits, visited, n_blocks).applyInArrow(
-            lambda block, band: search.scan(block, band),
-            f"query_id long, vec_id long, score {number}",
+    embedding = quantized(steps) if steps else F.col("embedding").cast(f"array<{number}>")
+    is_exact = bool(steps) or number == "long"
+
+    def search() -> DataFrame:
+        asking, stored = (materialize(usable_vectors(it, embedding)) for it in (queries, vectors))
+        stripes = Stripes.write(stored, asking, [F.desc("length"), "vec_id"], tiling)
+        width = stripes.width
+        gram = gram_matrix(stored.select("embedding"), lambda rows: as_matrix(rows, width), width)
+        scan = _StripeSearch(Rotation.of(gram), k, exclude_own_id, is_exact).scan
+        schema = f"query_id long, vec_id long, score {'long' if is_exact else 'double'}"
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            stripes.search(asking, scan, schema)
+            .withColumn("rank", F.row_number().over(by_score))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", checked("score") if is_exact else "score")
         )
 
-    first_band = longest[0].band if longest else 0
-    is_first = F.col("band") == first_band
-    opening = queries.withColumns({"band": F.lit(first_band), "floor": F.lit(-math.inf)})
-    found = materialize(visit(opening, bands.where(is_first)))
-    further = _further_visits(queries, found, k, [row.asDict() for row in longest[1:]])
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        stack(found, visit(further, bands.where(~is_first)))
-        .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    return materialize_result(vectors.sparkSession, search)
 
 
 @dataclass(frozen=True)
@@ -110,118 +109,89 @@ class Rotation:
 
 @dataclass(frozen=True)
 class _Side:
-    """Rows by descending length."""
-
     ids: np.ndarray
     vectors: np.ndarray
     lengths: np.ndarray
     bounding: np.ndarray
-    rows: pa.Table
 
     @classmethod
-    def of(cls, rows: pa.Table, rotation: Rotation) -> "_Side":
-        rows = rows.sort_by([("length", "descending")])
-        vectors = _matrix(rows["embedding"].combine_chunks(), len(rotation.head))
+    def of(cls, rows: pa.RecordBatch, rotation: Rotation) -> "_Side":
+        vectors = as_matrix(rows["embedding"], len(rotation.head))
         ids, lengths = rows["vec_id"].to_numpy(), rows["length"].to_numpy()
-        return cls(ids, vectors, lengths, rotation.bounding(vectors, lengths), rows)
+        return cls(ids, vectors, lengths, rotation.bounding(vectors, lengths))
 
 
 @dataclass(frozen=True)
-class _BandSearch:
+class _StripeSearch:
     rotation: Rotation
     k: int
     exclude_own_id: bool
+    is_exact: bool
+
+    def scan(self, block: pa.Table, bands: Bands) -> pa.Table:
+        """Each query's ``k`` best of the bands, which are read only as long as one could enter."""
+        batches = block.combine_chunks().to_batches(_QUERIES_AT_ONCE)
+        searching = tops = [_Top(self, _Side.of(rows, self.rotation)) for rows in batches]
+        for rows in bands:
+            band = _Side.of(rows, self.rotation)
+            if not (searching := [top for top in searching if top.meet(band)]):
+                break
+        return pa.concat_tables(top.result() for top in tops)
+
 
-    def scan(self, query_rows: pa.Table, band_rows: pa.Table) -> pa.Table:
-        """For each query, the band's ``k`` best among those that reach the query's ``floor``."""
-        queries, band = _Side.of(query_rows, self.rotation), _Side.of(band_rows, self.rotation)
-        floor = queries.rows["floor"].to_numpy().copy()
-        query, vector = np.empty((2, 0), np.intp)
-        score = np.empty(0, band.vectors.dtype)
-        start = 0
+class _Top:
+    """The best vectors so far of some queries, and the ``floor`` that any other has to reach."""
+
+    def __init__(self, search: _StripeSearch, queries: _Side):
+        self.search, self.queries = search, queries
+        self.floor = np.full(len(queries.ids), -math.inf)
+        self.query, self.vec_id = np.empty((2, 0), np.int64)
+        self.score = np.empty(0, np.int64 if search.is_exact else np.float64)
+        # Slabs start small, since the floors rise fastest at first.
+        self.slab = min(search.k + 1, _MAX_SLAB)
+
+    def meet(self, band: _Side) -> bool:
+        """Take in a band, and tell whether a shorter vector might still enter."""
+        queries, start = self.queries, 0
         while start < len(band.ids):
-            # Slabs start small, since the floors rise fastest at first.
-            stop = start + min(start + self.k + 1, _MAX_SLAB)
-            active = np.flatnonzero(queries.lengths * band.lengths[start] * (1 + _SLACK) >= floor)
-            if not len(active):
-                break
-            bounds = queries.bounding[active] @ band.bounding[start:stop].T
-            row, column = np.nonzero(bounds >= floor[active, None])
-            entrants = self._multiply_out(queries, band, active[row], start + column, floor)
-            query, vector, score = map(np.concatenate, zip((query, vector, score), entrants))
-
-            order = np.lexsort((band.ids[vector], -score, query))
-            _, place = expand(np.bincount(query))
-            last = order[place == self.k - 1]
-            floor[query[last]] = score[last]
-            query, vector, score = (it[order[place < self.k]] for it in (query, vector, score))
-            start = stop
-        columns = [queries.ids[query], band.ids[vector], score]
+            reach = queries.lengths * band.lengths[start] * (1 + _SLACK)
+            if not len(active := np.flatnonzero(reach >= self.floor)):
+                return False
+            bounds = queries.bounding[active] @ band.bounding[start : start + self.slab].T
+            row, column = np.nonzero(~(bounds < self.floor[active, None]))
+            self._enter(band, active[row], start + column)
+            start, self.slab = start + self.slab, min(2 * self.slab, _MAX_SLAB)
+        return True
+
+    def result(self) -> pa.Table:
+        columns = [self.queries.ids[self.query], self.vec_id, self.score]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
-    def _multiply_out(
-        self, queries: _Side, band: _Side, query: np.ndarray, vector: np.ndarray, floor: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs whose exact score reaches the floor, with that score."""
-        score = np.empty(len(query), band.vectors.dtype)
+    def _enter(self, band: _Side, query: np.ndarray, vector: np.ndarray) -> None:
+        score, vec_id = self._multiply_out(band, query, vector), band.ids[vector]
+        enters = score >= self.floor[query]
+        if self.search.exclude_own_id:
+            enters &= self.queries.ids[query] != vec_id
+        kept, entrants = (self.query, self.vec_id, self.score), (query, vec_id, score)
+        query, vec_id, score = (np.append(old, new[enters]) for old, new in zip(kept, entrants))
+
+        order = np.lexsort((vec_id, ~score if self.search.is_exact else -score, query))
+        _, place = expand(np.bincount(query))
+        last, best = order[place == self.search.k - 1], order[place < self.search.k]
+        # How far below 64 bits the lowest score lies is not known, so it is no floor.
+        self.floor[query[last]] = np.where(score[last] == LOWEST, -math.inf, score[last])
+        self.query, self.vec_id, self.score = query[best], vec_id[best], score[best]
+
+    def _multiply_out(self, band: _Side, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        queries, score = self.queries, np.empty(len(query), self.score.dtype)
         step = _NUMBERS_AT_ONCE // band.vectors.shape[1] + 1
-        for start in range(0, len(query), step):
-            some = slice(start, start + step)
+        is_huge = self.search.is_exact & (queries.lengths[query] * band.lengths[vector] > 2.0**52)
+        ordinary = np.flatnonzero(~is_huge)
+        for some in np.split(ordinary, range(step, len(ordinary), step)):
             left, right = queries.vectors[query[some]], band.vectors[vector[some]]
             score[some] = np.einsum("ij,ij->i", left, right)
-        enters = score >= floor[query]
-        if self.exclude_own_id:
-            enters &= queries.ids[query] != band.ids[vector]
-        return query[enters], vector[enters], score[enters]
-
-
-def _usable(rows: DataFrame, number: str) -> DataFrame:
-    squared = F.aggregate(
-        F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, it: total + it * it
-    )
-    return rows.select(
-        F.col("vec_id").cast("long"),
-        F.col("embedding").cast(f"array<{number}>"),
-        F.sqrt(squared).alias("length"),
-    ).where(
-        F.col("vec_id").isNotNull()
-        & (F.col("length") < (math.sqrt(2.0**63) * (1 - _SLACK) if number == "long" else math.inf))
-    )
-
-
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    """Repeats of a row would all fall into one band or block, so they are merged beforehand."""
-    longest = F.max(F.struct("length", "embedding")).alias("longest")
-    return rows.groupBy("vec_id").agg(longest).select("vec_id", "longest.*")
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    values, sizes = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), width), values.dtype)
-    matrix[np.arange(width) < sizes[:, None]] = values
-    return matrix
-
-
-def _cells(visits: DataFrame, bands: DataFrame, n_blocks: int) -> PandasCogroupedOps:
-    """A band goes only to the blocks that visit it, so one that is out of reach never moves."""
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-    visitors = visits.groupBy("band").agg(F.collect_set("block").alias("block"))
-    bands = lookup(bands, visitors, ["band"], "inner", spread_by=["vec_id"])
-    bands = bands.withColumn("block", F.explode("block"))
-    return visits.groupBy("band", "block").cogroup(bands.groupBy("band", "block"))
-
-
-def _further_visits(queries: DataFrame, found: DataFrame, k: int, longest: list[dict]) -> DataFrame:
-    """Each query with its ``k``-th score so far, once for every band that could reach it."""
-    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(
-        F.when(F.count("*") == k, F.min("score")).cast("double").alias("floor")
-    )
-    reachable = F.filter(
-        constant(longest, "array<struct<band:int,length:double>>"),
-        lambda band: F.col("length") * band["length"] * (1 + _SLACK) >= F.col("floor"),
-    )
-    return (
-        queries.join(floors, "vec_id", "left")
-        .fillna({"floor": -math.inf})
-        .withColumn("band", F.explode(reachable["band"]))
-    )
+        for pair in np.flatnonzero(is_huge):
+            sides = queries.vectors[query[pair]], band.vectors[vector[pair]]
+            product = sum(map(operator.mul, *(map(int, side) for side in sides)))
+            score[pair] = min(max(product, LOWEST), HIGHEST)
+        return score
