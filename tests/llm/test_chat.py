@@ -10,6 +10,7 @@ from tests.llm.corpus import table, with_clashes
 from tests.support.frames import rows
 from tillbook.llm.chat import Turn, format_conversations, locate_turns, read_tagged, tagged_template
 from tillbook.llm.chat_digests import digest_conversations
+from tillbook.llm.queries import conversation_digests
 
 TURNS = pa.schema(
     {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
@@ -94,7 +95,29 @@ def test_the_pieces_of_a_long_conversation_join_up_to_the_whole(spark):
     assert [it.loss for piece in pieces for it in piece.spans] == [n % 3 == 1 for n in range(29)]
 
 
-@pytest.mark.parametrize("turns_per_piece", [2, 128])
+@pytest.mark.parametrize("rewrites", [False, True])
+def test_a_long_conversation_is_rendered_from_its_true_prefixes(spark, rewrites):
+    def numbering(turns):
+        return "".join(f"{n} {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+    def without_old_reasoning(turns):
+        return numbering([*((role, text.split("]")[-1]) for role, text in turns[:-1]), turns[-1]])
+
+    template = without_old_reasoning if rewrites else numbering
+    turns = [Turn(("user", "assistant")[n % 2], f"[hmm]text {n}") for n in range(300)]
+    given = conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    (whole,) = format_conversations(given, template).collect()
+    assert (whole.formatted, whole.rewrites_history) == (template(turns), rewrites)
+    assert texts_of(whole) == [line.split(": ")[1] for line in template(turns).splitlines()]
+
+
+def test_turns_that_imitate_control_strings_are_read_back(spark):
+    turns = [Turn(role, r"\### Assistant: </turn> ok") for role in ("user", "assistant")]
+    given = conversations(spark, [(-7, n, *turn) for n, turn in enumerate(turns)])
+    assert rows(conversation_digests(given)) == [expected_digest(-7, turns)]
+
+
+@pytest.mark.parametrize("turns_per_piece", [2, 128, None])
 def test_odd_rows_are_read_back_in_a_defined_order(spark, turns_per_piece):
     long_text = "<&>" * 300_000
     given = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "assistant", None)]

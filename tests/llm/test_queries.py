@@ -21,6 +21,26 @@ def test_nearest_embeddings_match_their_sql(spark, sample):
     assert_matches_sql(result, sample, queries_sql.NEAREST_EMBEDDINGS)
 
 
+def test_similar_documents_match_their_sql(spark, sample):
+    result = queries.similar_documents(spark, sample)
+    assert_matches_sql(result, sample, queries_sql.SIMILAR_DOCUMENTS)
+
+
+def test_top_collocations_match_their_sql(spark, sample):
+    result = queries.top_collocations(spark, sample)
+    assert_matches_sql(result, sample, queries_sql.TOP_COLLOCATIONS)
+
+
+def test_training_triples_match_their_sql(spark, sample):
+    result = queries.training_triples(queries.read_table(spark, sample, "embeddings"))
+    assert_matches_sql(result, sample, queries_sql.TRAINING_TRIPLES)
+
+
+def test_conversation_digests_match_their_sql(spark, sample):
+    result = queries.conversation_digests(queries.read_table(spark, sample, "conversations"))
+    assert_matches_sql(result, sample, queries_sql.CONVERSATION_DIGESTS)
+
+
 def test_held_out_languages_are_predicted(spark, sample):
     _, known = run_sql(sample, "SELECT doc_id, lang FROM documents")
     predicted = queries.document_languages(spark, sample)

@@ -1,10 +1,10 @@
 """Each corpus operator applied to a whole folder of tables, with its production parameters.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``conversations``
+(conv_id, turn, role, text), each as ``<name>.parquet``.
 """
 
-import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.scratch import new_folder
 from tillbook.llm import (
+    chat,
+    collocations,
     decontamination,
+    hard_negatives,
     inner_product_search,
+    jaccard_join,
     language_id,
     line_dedup,
     mixing,
@@ -22,6 +26,7 @@ from tillbook.llm import (
     token_counts,
     toxicity,
 )
+from tillbook.llm.chat_digests import digest_conversations
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -30,6 +35,8 @@ SHARDS = 8
 QUANTIZATION_STEPS = 256
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+# The tagged template writes each turn by itself, so long conversations can be rendered in pieces.
+TURNS_PER_PIECE = 128
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,15 +126,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th vector, the 5 others with the highest inner product after quantising."""
-
-    def quantize(component: Column) -> Column:
-        scaled = component.cast("double") * QUANTIZATION_STEPS
-        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
-
     vectors = read_table(spark, data_dir, "embeddings")
-    vectors = vectors.select("vec_id", F.transform("embedding", quantize).alias("embedding"))
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return inner_product_search.top_inner_products(queries, vectors, NEIGHBOURS)
+    return inner_product_search.top_inner_products(
+        queries, vectors, NEIGHBOURS, steps=QUANTIZATION_STEPS
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +149,29 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its 3-word shingles, and the smallest id reached over overlaps of 90%."""
+    similarity = jaccard_join.Similarity(shingle_words=3, percent=90)
+    return jaccard_join.jaccard_groups(read_table(spark, data_dir, "documents"), similarity)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2,000 tightest phrases of 2 to 5 words that occur 100 times or more."""
+    phrases = collocations.frequent_phrases(read_table(spark, data_dir, "documents"))
+    return collocations.rank_collocations(phrases)
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every 50th vector and its 5 positives, the 3 best negatives at 50% to 95% of the score."""
+    anchors = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return hard_negatives.mine_hard_negatives(anchors, embeddings, steps=QUANTIZATION_STEPS)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation: digests of what is read back from it, once it is formatted with tags."""
+    return digest_conversations(chat.format_conversations(turns, turns_per_piece=TURNS_PER_PIECE))
+
+
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    """A third of the ids. A row without an id teaches nothing, but is not counted as held out."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

@@ -39,3 +39,112 @@ SELECT query_id,
     vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SIMILAR_DOCUMENTS = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
+    FROM split
+),
+shingles AS (
+    SELECT DISTINCT doc_id, shingle FROM (
+        SELECT *, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) AS shingle
+        FROM words WINDOW own AS (PARTITION BY doc_id ORDER BY place))
+    WHERE place <= greatest(n_words - 2, 1)
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS reached_id FROM documents
+    UNION SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = reached_id
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached_id) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY ALL
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS MATERIALIZED (
+    SELECT lang, phrase, size, count(*) AS f FROM (
+        SELECT lang, size, unnest([
+            array_to_string(words[first:first + size - 1], ' ')
+            FOR first IN range(1, len(words) - size + 2)]) AS phrase
+        FROM pieces, range(1, 6) sizes(size))
+    GROUP BY ALL HAVING f >= 100
+),
+cuts AS (
+    SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM frequent c
+    WHERE NOT EXISTS (
+        FROM frequent longer
+        WHERE longer.lang = c.lang AND longer.size > c.size AND longer.f >= c.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+),
+scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, one.f AS l, other.f AS r, n,
+        (1000::HUGEINT * c.f * n // (one.f::HUGEINT * other.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN frequent one ON one.lang = c.lang AND one.phrase = array_to_string(words[:k], ' ')
+    JOIN frequent other ON other.lang = c.lang AND other.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+TRAINING_TRIPLES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS components
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+),
+scored AS (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS is_alike,
+        list_dot_product(a.components, v.components)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON a.vec_id <> v.vec_id
+    WHERE a.vec_id % 50 = 0
+),
+positives AS (
+    SELECT * FROM scored WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS spoken,
+        coalesce(string_agg(text, '' ORDER BY turn, text) FILTER (role = 'assistant'), '')
+            AS learned,
+        sum(length('<turn><text></turn>' || chr(10) || replace(replace(replace(
+            role || text, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')))::BIGINT AS formatted_chars
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(spoken) AS turns_sha256, length(learned) AS loss_chars,
+    sha256(learned) AS loss_sha256, formatted_chars, false AS rewrites_history
+FROM joined
+"""
