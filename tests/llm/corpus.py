@@ -45,3 +45,13 @@ def documents(spark, rows) -> DataFrame:
 def with_clashes(rows: DataFrame, *more: str) -> DataFrame:
     names = [name for name in (*CLASHING_NAMES, *more) if name not in rows.columns]
     return rows.withColumns({name: F.lit(f"my {name}") for name in names})
+
+
+def least_edits(item: list, text: list, anywhere: bool = True) -> int:
+    """By the full edit table: from ``item`` to the closest passage of ``text``, or to all of it."""
+    costs = [0 if anywhere else length for length in range(len(text) + 1)]
+    for row, wanted in enumerate(item, 1):
+        above, costs = costs, [row]
+        for place, word in enumerate(text):
+            costs.append(min(above[place] + (word != wanted), above[place + 1] + 1, costs[-1] + 1))
+    return min(costs) if anywhere else costs[-1]

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose, table, with_clashes, words
+from tests.llm.corpus import documents, least_edits, prose, table, with_clashes, words
 from tests.support.frames import rows, run_sql
 from tillbook.llm import decontamination, key_filter
 from tillbook.llm.decontamination import closest_passage, drop_contaminated, find_leaks
@@ -16,15 +16,6 @@ BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 ITEM = "Wie groß ist die Summe von 17 und 25, wenn man sie verdoppelt?"
 
 
-def least_edits(item: list, text: list, anywhere: bool = True) -> int:
-    costs = [0 if anywhere else length for length in range(len(text) + 1)]
-    for row, wanted in enumerate(item, 1):
-        above, costs = costs, [row]
-        for place, word in enumerate(text):
-            costs.append(min(above[place] + (word != wanted), above[place + 1] + 1, costs[-1] + 1))
-    return min(costs) if anywhere else costs[-1]
-
-
 def edited(chance: random.Random, item: list[str], edits: int) -> list[str]:
     copy = list(item)
     for _ in range(edits):
@@ -70,10 +61,10 @@ def test_each_kind_of_edit_reaches_the_target_recall_on_the_sample_benchmark(spa
     chance, copies = random.Random(6), []
     for item_id, text in items * 4:
         for kind, edit in enumerate(kinds):
-            item = text.split()
-            places = chance.sample(range(len(item)), len(item) // 5)
-            copy = [it for n, word in enumerate(item) for it in (edit(word) if n in places else [word])]
-            copies.append((kind, item_id, f"{prose(chance, 30)} {' '.join(copy)} {prose(chance, 9)}"))
+            copy = text.split()
+            for place in sorted(chance.sample(range(len(copy)), len(copy) // 5), reverse=True):
+                copy[place : place + 1] = edit(copy[place])
+            copies.append((kind, item_id, " ".join(words(chance, 30) + copy + words(chance, 9))))
 
     docs = documents(spark, [(doc_id, copy[2]) for doc_id, copy in enumerate(copies)])
     leaks = set(rows(find_leaks(docs, table(spark, BENCHMARK, items)), "doc_id", "item_id"))
@@ -108,7 +99,7 @@ def test_an_item_beyond_the_largest_size_is_verified_whole(spark):
     assert rows(find_leaks(docs, benchmark), "doc_id") == [(1,)]
 
 
-def test_an_opening_that_all_items_and_texts_share_brings_no_flood_of_candidates(spark, monkeypatch):
+def test_an_opening_that_all_items_and_texts_share_brings_few_candidates(spark, monkeypatch):
     chance, candidates, verified = random.Random(5), [], decontamination._verified
 
     def count_and_verify(pairs, tolerance):

@@ -78,7 +78,7 @@ def test_of_several_vectors_under_one_id_the_longest_counts(spark, tiling):
 
 
 def test_integer_scores_stay_exact_beyond_the_precision_of_doubles(spark):
-    vectors = vectors_of(spark, [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [-(2**40)])])
+    vectors = vectors_of(spark, [(n, [2**30, n]) for n in (1, 2, 3)] + [(4, [-(2**40)])])
     top = top_inner_products(vectors.where("vec_id = 1"), vectors, 3, exclude_own_id=False)
     assert rows(top) == [(1, 1, 3, 2**60 + 3), (1, 2, 2, 2**60 + 2), (1, 3, 1, 2**60 + 1)]
 

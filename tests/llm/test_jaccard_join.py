@@ -91,9 +91,9 @@ def test_a_large_family_is_connected_with_about_one_seat_per_set(spark, monkeypa
 
 def test_odd_rows_and_an_exact_tie(spark):
     long_text, nine = prose(random.Random(3), 400_000), "a b c d e f g h i j k"
-    docs = [(1, None), (2, ""), (3, " \t\n"), (4, "Hi\vTHERE"), (5, " hi there "), (6, "É"), (7, "é")]
+    docs = [(1, None), (2, ""), (3, " \t\n"), (4, "Hi\vTHERE"), (5, " hi there "), (6, "É")]
     docs += [(8, nine), (8, nine), (9, f"{nine} l"), (9, "other"), (None, "other"), (None, "alone")]
-    docs += [(10, long_text), (11, f"{long_text} end"), (12, "hi\N{NO-BREAK SPACE}there")]
+    docs += [(10, long_text), (11, f"{long_text} end"), (12, "hi\N{NO-BREAK SPACE}there"), (7, "é")]
     found = jaccard_groups(documents(spark, docs), Similarity(3, 90), count_links=True)
     assert_same_rows(found, brute_force(docs, Similarity(3, 90)))
     assert {(9, 10, 8, 2), (2, 0, 2, 0), (None, 1, None, 0)} <= set(rows(found))

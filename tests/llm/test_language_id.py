@@ -1,3 +1,4 @@
+import base64
 import dataclasses
 import random
 
@@ -60,6 +61,35 @@ def test_filtering_keeps_confident_rows_unchanged(spark, model):
     assert rows(keep_identified(docs, model, languages=["bb"]), "doc_id") == [(1,)]
 
 
+def test_untaught_scripts_and_junk_get_a_taught_language_with_a_low_score(spark, model):
+    texts = ["汉语是世界上使用人数最多的语言之一", "Η ελληνική γλώσσα ανήκει στην οικογένεια", "z" * 400]
+    texts += ["اللغة العربية هي أكثر اللغات", base64.b64encode(bytes(range(256))).decode()]
+    for lang, score in predictions(spark, model, texts):
+        assert lang in SYLLABLES and score < 0.5
+
+
+def test_scores_are_those_of_a_plain_forward_pass_in_which_only_letters_vote(spark, model):
+    def probabilities(window: bytes) -> np.ndarray:
+        embedded = model.embedding[list(window.ljust(64 + 3, b"\xff"))].astype(np.float64)
+        responses = [embedded[start : start + 4].ravel() @ model.filters for start in range(64)]
+        features = np.maximum(np.max(responses, axis=0) + model.filter_bias, 0)
+        odds = np.exp(features @ model.output + model.output_bias)
+        return odds / odds.sum()
+
+    chance, cars = random.Random(5), "\N{AUTOMOBILE}" * 40
+    parts = [[cars, *(prose(chance, 9, lang) for lang in SYLLABLES)] for _ in range(6)]
+    texts = [" ".join(chance.sample(some, 3)) for some in parts]
+    for text, (lang, score) in zip(texts, predictions(spark, model, texts)):
+        starts = [len(text[:n].encode()) // 64 * 64 for n, it in enumerate(text) if it.isalpha()]
+        votes = np.mean([probabilities(text.encode()[it : it + 64]) for it in starts], axis=0)[:-1]
+        assert lang == model.languages[votes.argmax()] and abs(score - votes.max()) < 1e-4
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    blank = dataclasses.replace(model, output=0 * model.output, output_bias=0 * model.output_bias)
+    assert predictions(spark, blank, ["прова"]) == [("aa", 0.25)]
+
+
 def test_the_model_does_not_depend_on_the_partitioning(training, model):
     again = fit_language_model(training.repartition(5), max_documents=60, steps=200)
     assert np.array_equal(again.output, model.output)

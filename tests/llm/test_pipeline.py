@@ -6,7 +6,7 @@ import pytest
 from pyarrow import parquet
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_clashes
 from tests.support.frames import rows
 from tillbook.distributed.scratch import materialize
 
@@ -47,6 +47,18 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, t
     assert ids[5] == ids[4] and docs.select("shard", "slot").distinct().count() == 44
 
 
+def test_rows_without_an_id_are_judged_by_their_text_and_spread_over_the_shards(spark, tmp_path):
+    chance = random.Random(2)
+    item = prose(chance, 20)
+    texts = [prose(chance, 60) for _ in range(60)] + [item, prose(chance, 60, "cc"), "z" * 400]
+    given = [(n, text, "aa") if n < 30 else (None, text) for n, text in enumerate(texts)]
+    docs = with_clashes(documents(spark, given), "region", "rack")
+    result = corpus_pipeline.run(spark, write_tables(tmp_path, docs, item))
+    assert rows(result, "text") == sorted((text,) for text in texts[:60])
+    assert result.where("doc_id IS NULL").select("shard").distinct().count() > 4
+    assert set(rows(result, "key", "region")) == {("my key", "region-0"), ("my key", "region-1")}
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents(spark, [])))
     assert rows(result, "doc_id", "text", "region", "rack", "shard", "slot") == []

@@ -1,9 +1,18 @@
 """The corpus queries on the sample tables."""
 
+import json
+import math
+import re
+import zlib
+from collections import Counter, defaultdict
+
 import pytest
+import xxhash
 
-from tests.support.frames import assert_matches_sql, rows, run_sql
+from tests.llm.corpus import least_edits
+from tests.support.frames import assert_matches_sql, assert_same_rows, rows, run_sql
 from tillbook.llm import queries, queries_sql
+from tillbook.llm.sharding import even_tree
 
 
 @pytest.fixture(scope="module")
@@ -11,6 +20,15 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+def spark_hash(*values: bytes | int) -> int:
+    """Spark's ``xxhash64`` of bytes and 64-bit numbers: each is seeded with the hash so far."""
+    digest = 42
+    for value in values:
+        raw = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        digest = xxhash.xxh64_intdigest(raw, digest)
+    return digest - (digest >> 63 << 64)
+
+
 def test_deduplicated_lines_match_their_sql(spark, sample):
     result = queries.deduplicated_lines(spark, sample)
     assert_matches_sql(result, sample, queries_sql.DEDUPLICATED_LINES)
@@ -63,6 +81,68 @@ def test_every_verbatim_benchmark_item_is_found(spark, sample):
     assert verbatim and set(verbatim) <= set(leaks) and len(leaks) <= 1.1 * len(verbatim)
 
 
+def test_the_leaks_are_those_of_the_full_edit_table(spark, sample):
+    def split(table: str) -> list[tuple]:
+        _, texts = run_sql(sample, f"SELECT #1, text FROM {table}")
+        return [(number, re.findall(r"[^\W_]+", text.casefold())) for number, text in texts]
+
+    expected, items = [], split("benchmark")
+    for doc_id, text in split("documents"):
+        known = set(text)
+        for item_id, item in items:
+            # Each word that the text lacks takes an edit, which spares most of the tables.
+            if sum(word not in known for word in item) <= len(item) // 5:
+                edits = least_edits(item, text)
+                expected += [(doc_id, item_id, len(item), edits)] if edits <= len(item) // 5 else []
+    assert_same_rows(queries.benchmark_leaks(spark, sample).drop("start", "end"), expected)
+
+
+def test_shards_and_slots_are_those_of_descending_the_tree_by_hand(spark, sample):
+    def descend(doc_id: int, leaves: list) -> int:
+        def draw(path: tuple) -> float:
+            bits = spark_hash(json.dumps(path).encode(), spark_hash(bytes(4), doc_id)) % 2**64 >> 12
+            weight = sum(leaf.weight for leaf in leaves if leaf[: len(path)] == path)
+            return -math.log((bits + 0.5) / 2**52) / weight
+
+        for depth in (1, 2, 3):
+            winner = min({leaf[:depth] for leaf in leaves}, key=draw)
+            leaves = [leaf for leaf in leaves if leaf[:depth] == winner]
+        return leaves[0].shard
+
+    _, docs = run_sql(sample, "SELECT doc_id, encode(text) FROM documents")
+    expected, filled = [], Counter()
+    for doc_id, text in sorted(docs, key=lambda doc: spark_hash(bytes(4), b"slot", doc[0])):
+        shard, grown = (descend(doc_id, even_tree(shards)) for shards in (8, 9))
+        place = "key", shard, filled[shard], grown
+        expected.append((doc_id, len(text) + 1, zlib.crc32(text), *place))
+        filled[shard] += 1
+    assert_same_rows(queries.document_shards(spark, sample).drop("region", "rack"), expected)
+
+
+def test_the_mix_is_that_of_filling_and_drawing_by_hand(spark, sample):
+    docs = defaultdict(dict)
+    for source, doc_id, text in run_sql(sample, "SELECT source, doc_id, text FROM documents")[1]:
+        docs[source][doc_id] = len(text.encode().split())
+    sizes = {source: sum(docs[source].values()) for source in sorted(docs)}
+    weights, capped = {source: n % 3 + 1 for n, source in enumerate(sizes)}, {}
+    while True:
+        open_weight = sum(weights[source] for source in sizes.keys() - capped)
+        level = (sum(sizes.values()) - sum(capped.values())) / open_weight
+        targets = {source: weight * level for source, weight in weights.items()} | capped
+        if not (over := {it: 3 * size for it, size in sizes.items() if targets[it] > 3 * size}):
+            break
+        capped |= over
+
+    expected = []
+    for source, own in docs.items():
+        epochs, rest = divmod(targets[source], sizes[source])
+        for doc_id in sorted(own, key=lambda it: spark_hash(bytes(4), b"mix", it)):
+            taken = own[doc_id] * (epochs + (own[doc_id] / 2 < rest))
+            expected.append((doc_id, own[doc_id], sizes[source], targets[source], taken))
+            rest -= own[doc_id]
+    assert_same_rows(queries.source_mix(spark, sample).drop("repeats", "source"), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "law"),
     [

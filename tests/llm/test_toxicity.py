@@ -1,6 +1,7 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from tests.llm.corpus import documents, prose, table, words
 from tests.support.frames import rows
 from tillbook.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from tillbook.llm.words import STEM_MASK, split_words
 
 INSULTS = ["blarg", "snorf", "grunk", "zibble"]
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -56,6 +58,42 @@ def test_the_scan_finds_exactly_the_maximal_segments():
         assert [(rising[it.first], rising[it.last]) for it in found] == best_segments(list(scores))
 
 
+def test_where_totals_tie_the_shorter_segments_stand():
+    # The scores are 2, -2, 2, -1, 1.
+    found = maximal_segments(lows=[0, 0, 1], highs=[2, 2, 2])
+    assert [(it.first, it.last) for it in found] == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_scores_are_those_of_trying_every_segment_of_the_text(spark, model):
+    lexicon, law = model.lexicon, model.chance
+    counts = dict(zip(lexicon.terms.tolist(), lexicon.counts.tolist()))
+    toxic_share = (lexicon.totals[1] + 1) / (lexicon.totals.sum() + 2)
+
+    def log_odds(word: int) -> float:
+        if seen := counts.get(word, counts.get(word & STEM_MASK)):
+            return math.log((seen[1] / toxic_share + 1) / (seen[0] / (1 - toxic_share) + 1))
+        return lexicon.background
+
+    def by_hand(text: str) -> float:
+        scores, evidence = list(map(log_odds, split_words([text]).ids.tolist())), 0.0
+        for first, last in best_segments(scores):
+            by_chance = math.exp(law.log_rate - law.decay * sum(scores[first : last + 1]))
+            evidence -= math.log(-math.expm1(-len(scores) * by_chance))
+        return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(evidence)))
+
+    chance = random.Random(8)
+    texts = [abusive(chance)[: chance.randint(1, 600)] for _ in range(40)]
+    scores = rows(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(list(map(by_hand, texts)))
+
+
+def test_a_lexicon_is_never_cut_to_fit(spark):
+    texts = [f"blarg snorf {n}" if n % 2 else f"ka ri {n}" for n in range(40)]
+    labels = table(spark, LABELS, [(n, n % 2) for n in range(40)])
+    with pytest.raises(ValueError, match="over 1 terms"):
+        fit_toxicity(documents(spark, enumerate(texts)), labels, max_terms=1)
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     chance = random.Random(5)
     texts = [abusive(chance) if doc_id < 50 else prose(chance, 80) for doc_id in range(300)]

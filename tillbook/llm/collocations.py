@@ -49,7 +49,7 @@ def frequent_phrases(
     shards: int = 3,
     table_bits: int = TABLE_BITS,
 ) -> DataFrame:
-    """``lang, phrase, count`` of all words and phrases that occur ``min_count`` times in a ``lang``.
+    """``lang, phrase, count`` of the words and phrases that a language has ``min_count`` times.
 
     Texts are cut into pieces at ``.,;:!?`` and line breaks, and those into words at spaces and
     tabs, with A-Z in lower case. Occurrences lie within a piece and may overlap. The empty phrase
@@ -85,11 +85,11 @@ def frequent_phrases(
 def rank_collocations(phrases: DataFrame, top: int = 2000, absorb_percent: int = 100) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: each language's best of ``frequent_phrases``.
 
-    A phrase of several words occurs ``a`` times among ``n`` words. Cut in two, its parts occur ``l``
-    and ``r`` times, and it scores ``1000 * a * n / (l * r)``, rounded down in exact arithmetic. The
-    lowest cut counts, and of equal ones the earliest. A phrase is dropped if a longer one that
-    holds it has ``absorb_percent`` of its occurrences. Ties in rank go to the more frequent phrase,
-    and then to the first by bytes. A language without such phrases has no rows.
+    A phrase of several words occurs ``a`` times among ``n`` words. Cut in two, its parts occur
+    ``l`` and ``r`` times, and it scores ``1000 * a * n / (l * r)``, rounded down in exact
+    arithmetic. The lowest cut counts, and of equal ones the earliest. A phrase is dropped if a
+    longer one that holds it has ``absorb_percent`` of its occurrences. Ties in rank go to the more
+    frequent phrase, and then to the first by bytes. A language without such phrases has no rows.
     """
     words, length = F.col("words"), F.size("words")
     candidates = phrases.select(*_PHRASE, F.col("count").alias("a"))
@@ -184,7 +184,9 @@ def _write_shards(docs: DataFrame, shards: int) -> list[DataFrame]:
     return [written.where(F.col("shard") == number).drop("shard") for number in range(shards)]
 
 
-def _count_active(shard: DataFrame, reached: np.ndarray, starts: range, max_words: int) -> DataFrame:
+def _count_active(
+    shard: DataFrame, reached: np.ndarray, starts: range, max_words: int
+) -> DataFrame:
     """A written table of what one shard adds to the counts."""
     shared = shard.sparkSession.sparkContext.broadcast(pa.compress(reached, asbytes=True))
     size = len(reached)

@@ -151,7 +151,6 @@ def _index(items: DataFrame, classes: Classes) -> DataFrame:
 def _passages(texts: DataFrame, classes: Classes, grams: DataFrame) -> DataFrame:
     """Replace ``text`` by each passage in whose first half a leak of some ``size`` may begin."""
     known_grams = shared_filter(grams, F.col("key"))
-    added = pa.schema({"text": pa.string(), **dict.fromkeys(("size", "reach", "offset"), pa.int64())})
 
     def cut(batches: Batches) -> Batches:
         for chunk in in_chunks(batches):
@@ -167,8 +166,8 @@ def _passages(texts: DataFrame, classes: Classes, grams: DataFrame) -> DataFrame
                     passages.append((whole[text][start:end], size, keying.reach, start))
             if passages:
                 rows = chunk.drop_columns("text").take(owners)
-                for field, values in zip(added, zip(*passages)):
-                    rows = rows.append_column(field, pa.array(values, field.type))
+                for name, values in zip(("text", "size", "reach", "offset"), zip(*passages)):
+                    rows = rows.append_column(name, pa.array(values))
                 yield rows
 
     kept = texts.drop("text").schema.toDDL()

@@ -117,7 +117,7 @@ class SizeClass:
         return max(min(it - 1 - 2 * self.tolerance.max_edits(it) for it in self.lengths), 1)
 
     def grams(self, ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """This class's hash of each of the ``word_pairs``, or for items of one word, of the word."""
+        """This class's hashes of the ``word_pairs``, or of the words if its items have but one."""
         tag = scramble(np.array([self.lengths[0]]))
         return (pairs if self.lengths[0] > 1 else scramble(ids)) ^ tag
 

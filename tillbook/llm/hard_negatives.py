@@ -71,8 +71,8 @@ def mine_hard_negatives(
                 return _select(block, bands, width, count, is_positive)
 
             order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
-            found = stripes.search(searching, scan, _FOUND)
-            return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+            found, rank = stripes.search(searching, scan, _FOUND), F.row_number().over(order)
+            return found.withColumn("rank", rank).where(F.col("rank") <= count)
 
         everything = F.array(_window(F.lit(0), F.lit(LOWEST), F.lit(HIGHEST)))
         pairs = materialize(

@@ -52,10 +52,10 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if fewer.
 
-    Both tables have ``vec_id, embedding``, and other columns are ignored. With ``steps``, components
-    become ``floor(steps * x)``. Then, or if both tables hold integers, scores are exact integers,
-    and it is an error if one to be returned is beyond 64 bits. Otherwise they are doubles. Ties go
-    to the smaller id.
+    Both tables have ``vec_id, embedding``, and other columns are ignored. With ``steps``,
+    components become ``floor(steps * x)``. Then, or if both tables hold integers, scores are exact
+    integers, and it is an error if one to be returned is beyond 64 bits. Otherwise they are
+    doubles. Ties go to the smaller id.
 
     Shorter vectors are padded with zeros. Rows take no part if their id, their vector or a
     component is null or not finite. Of several vectors under one id, the longest counts, and of

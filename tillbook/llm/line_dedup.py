@@ -33,7 +33,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
     ``keep_runs`` is the run-length encoded bitmap: so many lines kept, so many dropped, and so on.
 
     A null or empty text is one empty line. Rows that share an id count as one document, with a
-    bitmap for each of their different texts. Rows without an id take no part.
+    bitmap for each of their different texts. Rows without an id take no part. Other columns are
+    ignored, and an empty table gives no rows.
     """
     # Written out because range partitioning reads its input twice, and hashes are cheaper to read.
     lines = materialize(_hashed_lines(docs, min_length))

@@ -44,7 +44,8 @@ def plan_mix(
     document of the target.
 
     Null is a source like any other, and a null size is 0. Weights of one source add up. A source
-    without a positive weight gets nothing. Rows that share an id are taken or left together.
+    without a positive weight gets nothing. Rows that share an id are taken or left together. Other
+    columns are ignored, and empty tables give an empty plan.
     """
     if max_epochs <= 0 or (budget is not None and budget < 0):
         raise ValueError("max_epochs must be positive, and the budget not negative")

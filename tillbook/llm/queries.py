@@ -162,7 +162,7 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_triples(embeddings: DataFrame) -> DataFrame:
-    """For every 50th vector and its 5 positives, the 3 best negatives at 50% to 95% of the score."""
+    """For every 50th vector and its 5 positives, the 3 best negatives at 50% to 95% of each."""
     anchors = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
     return hard_negatives.mine_hard_negatives(anchors, embeddings, steps=QUANTIZATION_STEPS)
 

@@ -94,11 +94,11 @@ cuts AS (
             AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
 ),
 scored AS (
-    SELECT c.lang, c.phrase, c.f AS a, one.f AS l, other.f AS r, n,
-        (1000::HUGEINT * c.f * n // (one.f::HUGEINT * other.f))::BIGINT AS score
+    SELECT c.lang, c.phrase, c.f AS a, one.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * c.f * n // (one.f::HUGEINT * rest.f))::BIGINT AS score
     FROM cuts c JOIN totals USING (lang)
     JOIN frequent one ON one.lang = c.lang AND one.phrase = array_to_string(words[:k], ' ')
-    JOIN frequent other ON other.lang = c.lang AND other.phrase = array_to_string(words[k + 1:], ' ')
+    JOIN frequent rest ON rest.lang = c.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
 )
 SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,

@@ -17,7 +17,7 @@ _COLUMNS_AT_ONCE = 1024
 
 
 def primes_for(bound: int, width: int) -> list[int]:
-    """The fewest safe primes whose remainders tell all scores from ``-bound`` to ``bound`` apart."""
+    """The fewest safe primes whose remainders tell apart all scores within ``bound`` of zero."""
     primes = []
     for prime in _safe_primes(min(width, _COLUMNS_AT_ONCE)):
         primes.append(prime)

@@ -73,6 +73,8 @@ def assign_shards(
     Rows with equal keys share a shard, so ``key="text"`` keeps copies together. Slots count from
     0 without gaps, in a seeded random order of the ``spread_by`` columns. Rows that agree in those,
     nulls included, get consecutive slots from one task, so add ``text`` if many rows lack an id.
+
+    Columns of those four names are replaced, and all others kept. An empty table gives no rows.
     """
     home = spare_name(docs, "home")
     placed = docs.withColumn(home, place(F.col(key), tree, seed))

@@ -44,7 +44,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
     ``component_id`` is the smallest id that can be reached over links of at most ``max_distance``
     bits. Texts without words form a group like any other. Rows without an id link others, but
-    name no group: the component of a group without any id is null.
+    name no group: the component of a group without any id is null. Repeated rows are copies. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint"))
     labelled = _with_components(rows, max_distance)

@@ -68,10 +68,11 @@ def count_tokens(
 ) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, cached`` for every row, and an updated cache.
 
-    By default normalising only turns null into the empty text and mends broken UTF-8, so counts
-    are exactly the library's. With ``normalize``, they are those of the text it returns.
-    ``cached`` says that the count was stored before this run. Rows with a repeated or null id are
-    counted like any other. Let one run write to a cache at a time.
+    By default normalising only turns null into the empty text and mends broken UTF-8, so counts are
+    exactly the library's. With ``normalize``, they are those of the text it returns. ``cached``
+    says that the count was stored before this run. Rows with a repeated or null id are counted like
+    any other. A text is encoded whole, so a task holds all its token ids at once. Other columns are
+    ignored, and an empty table gives no rows. Let one run write to a cache at a time.
     """
     content = docs.select("doc_id", F.coalesce(normalize(whole_text()), F.lit("")).alias("text"))
     content = content.withColumn("content", F.unhex(F.sha2("text", 256)))
