@@ -1,16 +1,20 @@
 """From raw documents to a sharded training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on
-all that the stage before it kept. All but the last return the columns of ``docs``.
+all that the stage before it kept. All but the last return the columns of ``docs``, whatever their
+names. Texts of any length are read whole, and an empty table passes through as an empty table.
 """
 
 import argparse
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import spare_name
 from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.llm import decontamination, language_id, mixing, sharding, simhash
+from tillbook.llm.documents import text_hash
 from tillbook.llm.queries import SHARDS, read_table
 from tillbook.llm.stored_results import stored_result
 from tillbook.session import build_session
@@ -19,7 +23,9 @@ from tillbook.session import build_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are at least half in one of the languages that ``lang`` teaches.
 
-    Null texts and texts without letters go. If no row has a language, only those go.
+    Other scripts and languages go, as do encoded data, null texts and texts without letters. If no
+    row has a language, only the last two go. Each row is judged by its text alone, so repeated rows
+    share their fate, and a null id makes no difference.
     """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
@@ -30,19 +36,31 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none.
+
+    Repeated rows share their fate, and a row without an id is judged like any other.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row 0 to 3 times, so that every source, null included, meets its share of words."""
+    """Take each row 0 to 3 times, so that every source, null included, meets its share of words.
+
+    Rows of a source that share an id, or have none, are all taken equally often.
+    """
     sizes = mixing.word_sizes(docs)
     return mixing.apply_mix(docs, mixing.plan_mix(sizes, mixing.cycling_weights(sizes)))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``region, rack, shard, slot``. A document's repeats get their own slots in one shard."""
-    return sharding.assign_shards(docs, sharding.even_tree(SHARDS))
+    """Add ``region, rack, shard, slot``, in place of any columns of those names.
+
+    A document's repeats get their own slots in one shard. Rows without an id are placed by their
+    text, so that they don't all meet in one shard and task.
+    """
+    key = spare_name(docs, "key")
+    keyed = docs.withColumn(key, F.coalesce("doc_id", text_hash()))
+    return sharding.assign_shards(keyed, sharding.even_tree(SHARDS), key, spread_by=[key]).drop(key)
 
 
 STAGES = [
