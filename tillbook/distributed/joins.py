@@ -1,19 +1,24 @@
 """Joins of many rows against one row per key, safe for hot keys and for lookups of any size."""
 
 import functools
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.scratch import materialize
 from tillbook.schemas import LINE_KEY
 from tillbook.session import byte_setting
 
-SALTS = 8
+MAX_SALTS = 32
+MAX_HOT_KEYS = 1000
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Rows may take this many times the room in a task that they take in compressed files.
+_INFLATION = 8
+
 
 def lookup(
     rows: DataFrame,
@@ -26,9 +31,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row per key. ``how``: left, inner, semi or anti.
 
-    The table is broadcast only if its size allows. Otherwise the rows of each key are salted by
-    their ``spread_by`` columns. The salt also gives the join shuffles of its own on both sides,
-    which adaptive execution needs in order to split a hot key further.
+    The table is broadcast only if its size allows. Otherwise the rows of the ``hot_keys`` are
+    salted by their ``spread_by`` columns, and only those keys of the table are copied. The salt
+    also gives the join shuffles of its own on both sides, which adaptive execution needs to split
+    them further.
     """
     table, is_small = measure(table)
     their_keys = {key: spare_name(rows, f"_their_{key}") for key in on}
@@ -41,13 +47,33 @@ def lookup(
     if is_small:
         table = F.broadcast(table)
     else:
+        if hot := hot_keys(rows, on):
+            last_salt = _salts(their_keys.values(), hot) - 1
+            table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+            matches.append(F.pmod(F.hash(*spread_by), _salts(on, hot)) == F.col(salt))
         # Without the hint, the planner would go by the compressed size and might still broadcast.
-        table = table.withColumn(salt, F.explode(F.lit(list(range(SALTS))))).hint("merge")
-        matches.append(F.pmod(F.hash(*spread_by), F.lit(SALTS)) == F.col(salt))
+        table = table.hint("merge")
     joined = rows.join(table, functools.reduce(operator.and_, matches), how)
     return joined.drop(salt, *their_keys.values())
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
+    """The hash of each key that has more rows than a task's share, and how many shares it has.
+
+    One pass over the key columns fills a frequent-items sketch of fixed size. It is spared where
+    all rows together would suit one task, and for a stream, whose rows are yet to come.
+    """
+    spark = rows.sparkSession
+    task_bytes = byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    if rows.isStreaming or _source_bytes(rows) * _INFLATION <= task_bytes:
+        return {}
+    sizes = F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS)
+    frequent = F.call_function("approx_top_k", _key_hash(key), *sizes)
+    total, top = rows.agg(F.count("*"), frequent).first()
+    share = max(total / int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    return {item: count / share for item, count in top if count > share}
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -76,6 +102,21 @@ def measure(table: DataFrame) -> tuple[DataFrame, bool]:
     return table, size <= tiny or (size <= limit and table.count() <= MAX_BROADCAST_ROWS)
 
 
+def _key_hash(key: Iterable[str]) -> Column:
+    """Of the key as text, so that it does not depend on the width of a number."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in key))
+
+
+def _salts(key: Iterable[str], hot: dict[int, float]) -> Column:
+    salts = min(math.ceil(2 * max(hot.values())), MAX_SALTS)
+    return F.when(_key_hash(key).isin(*hot), salts).otherwise(1)
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    sources = _plan(rows).collectLeaves()
+    return sum(int(sources.apply(it).stats().sizeInBytes()) for it in range(sources.size()))
+
+
 def _file_bytes(table: DataFrame) -> int:
     return int(_plan(table).stats().sizeInBytes())
 
