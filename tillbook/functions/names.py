@@ -1,5 +1,6 @@
 """Hand-typed names and codes."""
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 PLACEHOLDER_CODE = "-"
 
+_UNSAFE = "[^A-Za-z0-9 -]|^$"
+_MAX_PART_LENGTH = 80
+
 
 def clean_code(code: Column) -> Column:
     """The code as written, or null if it is the placeholder, empty or all spaces."""
@@ -19,6 +23,11 @@ def plain_form(name: Column) -> Column:
     return F.trim(F.regexp_replace(lowered, "[ \t\n\N{NO-BREAK SPACE}]+", " "))
 
 
-def file_name_part(name: Column, max_length: int = 80) -> Column:
+def file_name_part(name: Column) -> Column:
     """A readable rendering of ``name`` that every file system accepts. It need not be unique."""
-    return F.left(F.regexp_replace(name, "[^A-Za-z0-9 -]|^$", "+"), F.lit(max_length))
+    return F.left(F.regexp_replace(name, _UNSAFE, "+"), F.lit(_MAX_PART_LENGTH))
+
+
+def folder_name(name: str) -> str:
+    """The ``file_name_part`` of a single name."""
+    return re.sub(_UNSAFE, "+", name)[:_MAX_PART_LENGTH]

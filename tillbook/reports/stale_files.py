@@ -4,7 +4,7 @@ Files and journal are first reduced to a count and a checksum per site and month
 next to nothing. Only the months that then differ are compared record by record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ def find_stale_upload_files(
     folder: str,
     layout: UploadFormat = DEFAULT_RULES.upload,
     once_exported: DataFrame | None = None,
+    periods: Collection[str] | None = None,
 ) -> DataFrame:
     """One row for each ``site``, ``period`` and ``file_path`` with a ``problem``.
 
@@ -45,8 +46,9 @@ def find_stale_upload_files(
 
     A file's name shows its site only roughly. An orphan's exact site is looked up among the
     site-months that were ``once_exported``. Files that are not named like upload files don't count.
+    If ``journal`` holds only some ``periods``, naming them leaves the other months' files unlisted.
     """
-    files = materialize(list_upload_files(journal.sparkSession, folder))
+    files = materialize(list_upload_files(journal.sparkSession, folder, periods))
     months = materialize(_compare_checksums(journal, files, folder, layout, once_exported))
 
     is_stale = F.col("problem") == STALE

@@ -4,6 +4,8 @@ An ordinary month is sorted and written by one task. A large month is sorted and
 by the whole cluster, and the parts are then joined.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,13 @@ from tillbook.distributed.scratch import materialize
 from tillbook.functions.csv_text import join_fields, quote_field, split_fields, unquote_field
 from tillbook.functions.labels import MONTH_TITLE
 from tillbook.functions.money import money_text
-from tillbook.functions.names import file_name_part
+from tillbook.functions.names import file_name_part, folder_name
 from tillbook.operators.upload import JOURNAL_ORDER, format_upload_rows
 from tillbook.rules import DEFAULT_RULES, UploadFormat
 from tillbook.schemas import LINE_KEY, MONEY, SITE_MONTH, UPLOAD, UPLOAD_HEADERS
 from tillbook.sinks.files import write_files, write_large_files
 from tillbook.sources.csv_records import read_csv_records
-from tillbook.sources.folder import Folder, list_files
+from tillbook.sources.folder import Folder, list_files, list_subfolders
 
 HEADER = ",".join(UPLOAD_HEADERS.values())
 LARGE_MONTH_ROWS = 250_000
@@ -87,25 +89,32 @@ def upload_folder(path: str) -> Folder:
     return Folder(path, ".csv", recursive=True, may_be_absent=True)
 
 
-def list_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_upload_files(
+    spark: SparkSession, folder: str, periods: Collection[str] | None = None
+) -> DataFrame:
     """The files named like an upload file, with the ``site`` and ``period`` that the name shows.
 
     Those are exact only for short, plain names. ``with_file_paths`` leads from exact ones to paths.
+    Each month is listed by a task of its own, and with ``periods``, no other month is.
     """
     shown = {
         "site": F.regexp_extract("file_path", _FILE_PATH, 2),
         "period": F.regexp_extract("file_path", _FILE_PATH, 1),
     }
-    files = list_files(spark, upload_folder(folder))
+    if periods is None:
+        files = list_files(spark, upload_folder(folder))
+    else:
+        files = list_subfolders(spark, upload_folder(folder), set(map(folder_name, periods)))
     return files.where(F.col("file_path").rlike(_FILE_PATH)).withColumns(shown)
 
 
 def read_upload_records(folder: str, months: DataFrame) -> DataFrame:
     """``site, period, row_pos, csv_record`` from the files that exist for the given site-months.
 
-    The header is row 0. No other file is opened.
+    The header is row 0. No other file is opened, and no other month listed.
     """
-    files = list_files(months.sparkSession, upload_folder(folder))
+    periods = [row.period for row in months.select("period").distinct().collect()]
+    files = list_upload_files(months.sparkSession, folder, periods).drop(*SITE_MONTH)
     files = materialize(files.join(with_file_paths(months), "file_path"))
     return read_csv_records(files, upload_folder(folder), keep=SITE_MONTH).select(
         *SITE_MONTH, F.col("record_no").alias("row_pos"), F.col("record").alias("csv_record")

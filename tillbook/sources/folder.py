@@ -3,17 +3,18 @@
 Spark's file sources walk every subfolder, silently pass over empty files and names that begin with
 ``_`` or ``.``, and cannot open a name with ``:``. A drop folder may have years of archives beneath
 it, and a sales file must never go unnoticed. So one task lists the folder, once and one level deep,
-and the files are then dealt out to the tasks that read them.
+and where subfolders count, each is listed by a task of its own. The files are then packed by size
+into the tasks that read them.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -30,7 +31,9 @@ NAME_SPARK_SKIPS = r"(^|/)[_.]|:|\._COPYING_$"
 _LISTING = schema_of(file_path=TEXT, size_bytes=LONG, modified_at=MOMENT)
 _FILES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 8 << 20
-_OPEN_COST_BYTES = 256 << 10
+_OPEN_COST_BYTES = 32 << 10
+_FILES_PER_LOT = 1_000_000
+_MAX_LISTING_TASKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,20 @@ def drop_folder(path: str, suffix: str = ".xlsx", excluded_text: str = MONTH_TIT
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` of each file that counts, unopened."""
-    return _listed(spark.range(1, numPartitions=1), folder)
+    entries = _entries(spark.range(1, numPartitions=1).select(F.lit("")), folder, recursive=False)
+    if folder.recursive:
+        entries = materialize(entries)
+        subfolders = entries.where(F.isnull("size_bytes")).select("file_path")
+        if tasks := min(subfolders.count(), _MAX_LISTING_TASKS):
+            entries = entries.union(_entries(subfolders.repartition(tasks), folder, recursive=True))
+    return _files_that_count(entries, folder)
+
+
+def list_subfolders(spark: SparkSession, folder: Folder, names: Collection[str]) -> DataFrame:
+    """Like ``list_files``, for only the named subfolders."""
+    tasks = spark.range(len(names), numPartitions=max(len(names), 1))
+    subfolders = tasks.select(F.lit(sorted(names)).cast("array<string>")[F.col("id")])
+    return _files_that_count(_entries(subfolders, folder, folder.recursive), folder)
 
 
 def read_files(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -76,13 +92,13 @@ def stream_new_files(spark: SparkSession, folder: Folder) -> DataFrame:
     spread over the cluster.
     """
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return _listed(ticks.load(), folder).dropDuplicates(["file_path"])
+    entries = _entries(ticks.load().select(F.lit("")), folder, folder.recursive)
+    return _files_that_count(entries, folder).dropDuplicates(["file_path"])
 
 
 def with_content(files: DataFrame, folder: Folder) -> DataFrame:
-    """Add ``content`` to rows of a written listing. The tasks get about equally many files."""
-    spark = files.sparkSession
-    root = filesystem.qualified(spark, folder.path)
+    """Add ``content`` to rows of a written listing. Tasks read the files as ``packed_by_size``."""
+    root = filesystem.qualified(files.sparkSession, folder.path)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = filesystem.arrow_path(root)
@@ -95,10 +111,26 @@ def with_content(files: DataFrame, folder: Folder) -> DataFrame:
                         contents.append(stream.read())
                 yield some.append_column("content", pa.array(contents, pa.binary()))
 
-    count, work = files.agg(F.count("*"), F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
-    by_size = (work or 0) // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    tasks = min(max(by_size, spark.sparkContext.defaultParallelism), max(count, 1))
-    return files.repartition(tasks).mapInArrow(fetch, schema_of(files.schema, content=BYTES))
+    return packed_by_size(files).mapInArrow(fetch, schema_of(files.schema, content=BYTES))
+
+
+def packed_by_size(files: DataFrame) -> DataFrame:
+    """The rows of a listing, partitioned so that all tasks have about as many bytes to read.
+
+    A task's share is that of one core, or ``spark.sql.files.maxPartitionBytes`` if that is less. A
+    file that fills a share gets a task of its own, and no other task gets two shares. The largest
+    files start first. Each lot of a million files is packed by itself.
+    """
+    spark, work = files.sparkSession, F.col("size_bytes") + _OPEN_COST_BYTES
+    count, total = files.agg(F.count("*"), F.coalesce(F.sum(work), F.lit(1))).first()
+    per_core = -(-total // spark.sparkContext.defaultParallelism)
+    share = min(per_core, byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    lots = count // _FILES_PER_LOT + 1
+    lot, load = F.pmod(F.hash("file_path"), F.lit(lots)), F.least(work, F.lit(share))
+    so_far = F.sum(load).over(Window.partitionBy(lot).orderBy(F.desc("size_bytes"), "file_path"))
+    task = (F.floor((so_far - load) / share) * lots + lot).cast("int")
+    tasks = max(min(-(-total // share) + lots - 1, count), 1)
+    return files.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
 def read_text_lines(spark: SparkSession, folder: Folder, file_paths: Sequence[str]) -> DataFrame:
@@ -123,21 +155,26 @@ def path_of_file_id(file_id: Column) -> Column:
     return F.url_decode(F.replace(file_id, F.lit("+"), F.lit("%2B")))
 
 
-def _listed(ticks: DataFrame, folder: Folder) -> DataFrame:
-    """The listing of the folder, made anew for each row of ``ticks``."""
-    root = filesystem.qualified(ticks.sparkSession, folder.path)
-    options = {"recursive": folder.recursive, "allow_not_found": folder.may_be_absent}
+def _files_that_count(entries: DataFrame, folder: Folder) -> DataFrame:
+    return entries.where(F.isnotnull("size_bytes") & folder.accepts(F.col("file_path")))
+
+
+def _entries(subfolders: DataFrame, folder: Folder, recursive: bool) -> DataFrame:
+    """The listing of each row's subfolder; an empty name is the folder. Folders have no size."""
+    root = filesystem.qualified(subfolders.sparkSession, folder.path)
+    options = {"recursive": recursive, "allow_not_found": folder.may_be_absent}
     row_type = pa.struct(to_arrow_schema(_LISTING))
 
-    def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = filesystem.arrow_path(root)
-        files = (
+        paths = (f"{base}/{name}".rstrip("/") for it in batches for name in it[0].to_pylist())
+        entries = (
             (entry.path.removeprefix(base).lstrip("/"), entry.size, entry.mtime)
-            for _ in range(sum(map(len, batches)))
-            for entry in file_system.get_file_info(FileSelector(base, **options))
-            if entry.is_file
+            for path in paths
+            for entry in file_system.get_file_info(FileSelector(path, **options))
+            if entry.type in (FileType.File, FileType.Directory)
         )
-        while chunk := list(itertools.islice(files, _FILES_PER_BATCH)):
+        while chunk := list(itertools.islice(entries, _FILES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    return ticks.mapInArrow(list_folder, _LISTING).where(folder.accepts(F.col("file_path")))
+    return subfolders.toDF("name").mapInArrow(list_folders, _LISTING)
