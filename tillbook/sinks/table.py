@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 from tillbook import filesystem
 from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize, scratch_scope
+from tillbook.functions.checksums import rows_checksum
 from tillbook.schemas import INT, schema_of
 
 BUCKET = "bucket"
+SMALL_FILE_BYTES = 4 << 20
 
 Partition = Mapping[str, object]
 
@@ -51,7 +53,7 @@ class KeyedTable:
 
     It expects one writer at a time. ``buckets`` counts only when the table is created: more
     buckets make a small correction cheaper, fewer make files larger. By default the number follows
-    the distinct names in the first write.
+    the distinct names in the first write, and ``split_buckets`` raises it later.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int | None = None):
@@ -59,14 +61,18 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.layout = layout
         self._buckets_if_new = buckets
-        self._noted_buckets = None
         self._buckets_note = f"{self.path}/_buckets"
+        self._splits_folder = f"{self.path}/_splits"
         self._backup_note = f"{self.path}/_backup"
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
         return not self.partition_values()
 
+    def buckets(self) -> int:
+        """The number of buckets. While they are being split, the new number."""
+        return self._bucket_counts()[-1]
+
     def partition_values(self) -> set[str]:
         """The values of the first partition column that have a folder."""
         return set(self._subfolders("", self.layout.partition_by[0]))
@@ -83,7 +89,8 @@ class KeyedTable:
         """
         rows = self._scan_partitions([{self.layout.partition_by[0]: value} for value in values])
         if bucket_of is not None:
-            in_bucket = F.col(BUCKET) == self._bucket(F.lit(bucket_of))
+            buckets = [_bucket(F.lit(bucket_of), count) for count in self._bucket_counts()]
+            in_bucket = F.col(BUCKET).isin(*buckets)
             rows = rows.where(in_bucket & (F.col(self.layout.bucket_by) == bucket_of))
         return rows.select(*self.layout.schema.names)
 
@@ -101,6 +108,10 @@ class KeyedTable:
         near, spread_by = self.read_near(keys), self.layout.sort_by
         return lookup(near, keys.distinct(), keys.columns, "semi", spread_by=spread_by)
 
+    def read_with_files(self) -> DataFrame:
+        """The rows of a written table as they lie, blank ones too, with ``BUCKET`` and ``file``."""
+        return self._read_folders([""]).withColumn("file", F.col("_metadata"))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack become null."""
         self.recover()
@@ -134,14 +145,67 @@ class KeyedTable:
                 kept = self._without_keys(copy, changes)
                 self._write(stack(self._conform(rows), kept, blanks), "overwrite")
 
+    def compact(self) -> bool:
+        """Rewrite the partitions that have several small files, and tell if there were any."""
+        self.recover()
+        if self.is_empty():
+            return False
+        columns = self.layout.partition_by
+        small = self.read_with_files().where(F.col("file.file_size") < SMALL_FILE_BYTES)
+        files = small.groupBy(*columns).agg(F.count_distinct("file.file_path").alias("files"))
+        crowded = _partitions(files.where("files > 1"), columns)
+        for value in {each[columns[0]] for each in crowded}:
+            self._rewrite([each for each in crowded if each[columns[0]] == value])
+        return bool(crowded)
+
+    def split_buckets(self, buckets: int) -> bool:
+        """Raise the number of buckets to a multiple of itself, and tell if that changed it.
+
+        The rows move one value of the first partition column at a time. Until all have, readers
+        look in a name's old bucket as well as its new one, and the next writer finishes the work.
+        """
+        self.recover()
+        if self.is_empty() or buckets == self.buckets():
+            return False
+        if buckets < 1 or buckets % self.buckets():
+            raise ValueError(f"{self.buckets()} buckets cannot be split into {buckets}")
+        filesystem.write_note(self.spark, f"{self._splits_folder}/{buckets}/begun", "")
+        self.recover()
+        return True
+
     def recover(self) -> None:
-        """Put back the partitions of a ``replace`` that was cut off, so that it can be repeated.
+        """Undo a rewrite that was cut off, so that it can be repeated, and finish a split.
 
         A job that reads this table in order to write to it calls this first.
         """
         if backup := filesystem.read_note(self.spark, self._backup_note):
             self._write(self._read_folders([f"{backup}/rows"]), "overwrite")
             filesystem.write_note(self.spark, self._backup_note, "")
+        if len(counts := self._bucket_counts()) > 1:
+            self._finish_split(f"{self._splits_folder}/{counts[-1]}")
+
+    def _finish_split(self, notes: str) -> None:
+        column = self.layout.partition_by[0]
+        for value in sorted(self.partition_values()):
+            note = f"{notes}/moved-{quote(value, safe='')}"
+            if not filesystem.exists(self.spark, note):
+                self._rewrite([{column: int(value) if column == BUCKET else value}])
+                filesystem.write_note(self.spark, note, "")
+        filesystem.write_note(self.spark, f"{notes}/finished", "")
+
+    def _rewrite(self, partitions: Sequence[Partition]) -> None:
+        """Write the rows of some partitions anew, each in the bucket where it now belongs.
+
+        Here the backup already has the new layout, so recovering from it completes the rewrite.
+        """
+        stored, names = self._scan_partitions(partitions), self.layout.schema.names
+        checksum, columns = stored.agg(rows_checksum(*names)).first(), self.layout.partition_by
+        moved = self._conform(stored)
+        blanks = stored.select(*columns).subtract(moved.select(*columns))
+        with self._backed_up(stack(moved, blanks)) as copy:
+            self._write(copy, "overwrite")
+            if self._scan_partitions(partitions).agg(rows_checksum(*names)).first() != checksum:
+                raise OSError(f"rows of {self.path} changed while they were rewritten")
 
     @contextmanager
     def _backed_up(self, stored: DataFrame) -> Iterator[DataFrame]:
@@ -173,6 +237,9 @@ class KeyedTable:
         return stored.where(~_is_in(filled, columns)).select(*columns).distinct()
 
     def _scan_partitions(self, wanted: Sequence[Partition]) -> DataFrame:
+        if wanted and BUCKET in wanted[0]:
+            counts = self._bucket_counts()
+            wanted = [{**each, BUCKET: each[BUCKET] % count} for each in wanted for count in counts]
         folders = self._find_folders("", wanted, self.layout.partition_by) if wanted else []
         if not folders:
             return self._conform(self.spark.range(0).limit(0))
@@ -188,7 +255,7 @@ class KeyedTable:
         the way are listed, never the files of another partition.
         """
         given = [column for column in columns if column in wanted[0]]
-        if given == [BUCKET] and len({each[BUCKET] for each in wanted}) == self._buckets():
+        if given == [BUCKET] and len({each[BUCKET] for each in wanted}) == self.buckets():
             given = []
         if not given:
             return [parent] if parent or not self.is_empty() else []
@@ -223,18 +290,15 @@ class KeyedTable:
             .alias(field.name)
             for field in self.layout.schema
         ]
-        return rows.select(*columns).withColumn(BUCKET, self._bucket(F.col(self.layout.bucket_by)))
+        bucket = _bucket(F.col(self.layout.bucket_by), self.buckets())
+        return rows.select(*columns).withColumn(BUCKET, bucket)
 
-    def _bucket(self, value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(self._buckets())).cast(INT)
-
-    def _buckets(self) -> int:
-        """The noted number. It is final, and remembered, once the table has rows."""
-        if self._noted_buckets:
-            return self._noted_buckets
-        noted = int(filesystem.read_note(self.spark, self._buckets_note) or 1)
-        self._noted_buckets = None if self.is_empty() else noted
-        return noted
+    def _bucket_counts(self) -> list[int]:
+        """The number of buckets. While they are being split, the old number and the new."""
+        splits = sorted(map(int, filesystem.child_names(self.spark, self._splits_folder)))
+        if splits and filesystem.exists(self.spark, f"{self._splits_folder}/{splits[-1]}/finished"):
+            return splits[-1:]
+        return [int(filesystem.read_note(self.spark, self._buckets_note) or 1), *splits][-2:]
 
     def _create_if_absent(self, keys: DataFrame) -> bool:
         """Settle the number of buckets of an empty table, and tell whether it was empty."""
@@ -284,6 +348,10 @@ class BatchTable(KeyedTable):
         self._write(self._conform(rows), "overwrite")
 
 
+def _bucket(name: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast(INT)
+
+
 def _partitions(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
     """One entry per folder, so the calendar and the number of buckets bound this list."""
     return [row.asDict() for row in rows.select(*columns).distinct().collect()]
