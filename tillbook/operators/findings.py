@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import stack
@@ -22,8 +22,7 @@ from tillbook.schemas import FINDINGS, LINE_KEY, SITE_DAY
 UNBALANCED_DAY = "unbalanced_day"
 UNMAPPED_ITEM = "unmapped_item"
 UNMAPPED_SITE = "unmapped_site"
-
-SITES_IN_MESSAGE = 10
+PASSED_OVER = "passed_over"
 
 
 def unbalanced(days: DataFrame) -> DataFrame:
@@ -44,7 +43,8 @@ def collect_findings(
     """One row per finding and batch.
 
     ``deliveries`` are vetted and have their ``net``. Those that are held back are not examined
-    for balance, since they will have to be sent again anyway.
+    for balance, since they will have to be sent again anyway. Those that have a ``holder`` were
+    passed over, because that later batch holds their day.
     """
     postable = deliveries.where(~is_held())
     contested_days = deliveries.select(*BATCH_DAY, "file_count").dropna().distinct()
@@ -83,19 +83,18 @@ def collect_findings(
         ),
         _findings(UNMAPPED_SITE, uncoded_sites, ["site"], F.concat(F.lit("No code for "), "site")),
     ]
+    if "holder" in deliveries.columns:
+        message = F.format_string("%s on %s stays as %s posted it", "site", day, "holder")
+        kinds.append(_findings(PASSED_OVER, deliveries.dropna(subset="holder"), SITE_DAY, message))
     return stack(*kinds).select(*FINDINGS.names)
 
 
 def _mixed_files(deliveries: DataFrame) -> DataFrame:
-    """The files with several sites, and as many of those ``sites`` as fit a message."""
-    by_name = Window.partitionBy(*BATCH_FILE).orderBy("site")
-    more = F.when(F.col("site_count") > SITES_IN_MESSAGE, "...")
+    """The files with several sites, and the names of all those ``sites``."""
     return (
         deliveries.dropna(subset="site_count")
-        .withColumn("place", F.dense_rank().over(by_name))
-        .where(F.col("place") <= SITES_IN_MESSAGE)
         .groupBy(*BATCH_FILE, "site_count")
-        .agg(F.concat_ws(", ", F.sort_array(F.collect_set("site")), more).alias("sites"))
+        .agg(F.concat_ws(", ", F.sort_array(F.collect_set("site"))).alias("sites"))
     )
 
 

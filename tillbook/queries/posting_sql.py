@@ -8,9 +8,9 @@ from tillbook.queries.common_sql import (
     WITH_INPUTS,
     cents,
     journal_of,
-    vetted,
     off_by_message,
     summary_of,
+    vetted,
 )
 
 
@@ -79,8 +79,7 @@ FROM (
   UNION ALL BY NAME
   SELECT 'multiple_sites' AS kind, source_file,
          'Number of Sites Error: ' || count(DISTINCT site) || ' in ' || source_file || ': '
-           || array_to_string(list_sort(list(DISTINCT site))[:10], ', ')
-           || CASE WHEN count(DISTINCT site) > 10 THEN ', ...' ELSE '' END AS message
+           || array_to_string(list_sort(list(DISTINCT site)), ', ') AS message
   FROM vetted WHERE mixed GROUP BY source_file
   UNION ALL BY NAME
   SELECT 'multiple_files' AS kind, site, business_date,
