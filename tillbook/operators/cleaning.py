@@ -1,5 +1,6 @@
 """From delivered rows to sales lines that have an amount, a site and a business date."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +72,11 @@ def as_nightly_batches(
     return sales.withColumn("batch_id", F.concat(F.lit(NIGHTLY_PREFIX), night))
 
 
+def is_nightly(batch_id: str) -> bool:
+    """Whether a batch is one of ``as_nightly_batches``."""
+    return bool(re.fullmatch(rf"{NIGHTLY_PREFIX}\d{{4}}-\d\d-\d\d", batch_id))
+
+
 def nightly_batch_date(batch_id: Column) -> Column:
     """The date of a nightly batch; null for any other batch."""
     night = F.substr(batch_id, F.lit(len(NIGHTLY_PREFIX) + 1)).try_cast("date")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.distributed.joins import lookup
+from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.running import number_rows
 from tillbook.functions.names import PLACEHOLDER_CODE, clean_code
 from tillbook.rules import DEFAULT_RULES
@@ -94,10 +94,13 @@ def placeholder_rows(
     They are in order of name, or first of the lowest ``first_seen`` value of each name.
     """
     order = [first_seen, kind.key] if first_seen else [kind.key]
-    new = rows.where(F.col(kind.key).isNotNull()).select(*order).distinct()
-    new = new.join(code_map.select(kind.key).distinct(), kind.key, "anti")
-    if first_seen:
-        new = new.groupBy(kind.key).agg(F.min(first_seen).alias(first_seen))
+    earliest = [F.min(name).alias(name) for name in ("row_no", *order[:-1])]
+    new = (
+        stack(rows.select(*order), code_map.select(kind.key, F.lit(0).alias("row_no")))
+        .groupBy(kind.key)
+        .agg(*earliest)
+        .where(F.col(kind.key).isNotNull() & F.col("row_no").isNull())
+    )
     blank = {column: F.lit(None).cast("string") for column in kind.values}
     new = new.withColumns({**blank, kind.code: F.lit(PLACEHOLDER_CODE)})
     return number_after(new, code_map, order).select(*kind.schema.names)

@@ -1,15 +1,19 @@
 """What posting some batches of sales comes to, before anything is written to the ledger."""
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup, stack
+from tillbook.distributed.joins import lookup
 from tillbook.distributed.scratch import materialize
+from tillbook.distributed.tally import Tally
 from tillbook.distributed.threads import run_together
+from tillbook.functions.checksums import row_hash
+from tillbook.functions.money import credit, total
 from tillbook.operators import cleaning
+from tillbook.operators.control_totals import Totals
 from tillbook.operators.findings import collect_findings
 from tillbook.operators.holdback import (
     DELIVERY,
@@ -20,8 +24,9 @@ from tillbook.operators.holdback import (
 )
 from tillbook.operators.journal import adjusting_entries, assemble_journal, day_sums
 from tillbook.operators.mapping import ITEMS, SITES, code_table, lookup_codes
+from tillbook.operators.versions import night
 from tillbook.rules import DEFAULT_RULES, PostingRules
-from tillbook.schemas import LOCAL_TIME, MONEY_TOTAL
+from tillbook.schemas import LOCAL_TIME, MONEY_TOTAL, SITE_DAY
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,10 @@ class Posting:
     uncoded items keep rows of their own. It alone decides what is held back, which batch has the
     last word on a day, what the adjusting entries are and what is reported. Months of batches
     therefore cost no more passes than one batch does.
+
+    ``totals`` are the control totals of all lines with an amount. The ``fingerprint`` changes with
+    any line, with the codes that the lines get, and with the rules. The placeholders that a run
+    adds to the maps give no code, so they leave it as it is.
     """
 
     sales: DataFrame
@@ -40,6 +49,8 @@ class Posting:
     rules: PostingRules
     digest: DataFrame
     deliveries: DataFrame
+    totals: Totals
+    fingerprint: str
 
     @classmethod
     def of(
@@ -57,25 +68,35 @@ class Posting:
             lambda: materialize(code_table(item_map, ITEMS)),
             lambda: materialize(code_table(site_map, SITES)),
         )
-        digest = materialize(_digest(sales, item_codes, rules))
-        deliveries = lookup_codes(_deliveries(digest, rules), site_codes, SITES, DELIVERY)
-        return cls(sales, item_codes, site_codes, rules, digest, materialize(deliveries))
-
-    def fingerprint(self) -> str:
-        """Changes with any line, with the codes that the lines get, and with the rules.
-
-        The placeholders that a run adds to the maps give no code, so they leave it as it is.
-        """
-        hashes = stack(
-            *(rows.select(_row_hash(*rows.columns)) for rows in (self.digest, self.deliveries))
+        lines = F.coalesce(F.sum("line_count"), F.lit(0)).alias("line_count")
+        sums = (total(name).alias(name) for name in ("net", "credit"))
+        digest, of_lines = _tallied(_digest(sales, item_codes, rules), lines, *sums)
+        deliveries, of_days = _tallied(
+            lookup_codes(_deliveries(digest, rules), site_codes, SITES, DELIVERY)
         )
-        (checksum,) = hashes.agg(F.bit_xor("hash")).first()
-        return hashlib.sha256(f"{checksum} {self.rules}".encode()).hexdigest()
+        described = f"{of_lines.pop('checksum')} {of_days['checksum']} {rules}"
+        fingerprint = hashlib.sha256(described.encode()).hexdigest()
+        return cls(sales, item_codes, site_codes, rules, digest, deliveries, of_lines, fingerprint)
+
+    def yielding_to(self, holders: DataFrame) -> "Posting":
+        """This posting, with the days superseded on which the ``day_holders`` outrank it."""
+        is_outranked = F.coalesce(F.col("is_final") & (night() < F.col("open_from")), F.lit(False))
+        deliveries = lookup(self.deliveries, holders, SITE_DAY, spread_by=DELIVERY).withColumns(
+            {
+                "holder": F.when(is_outranked, F.col("holder")),
+                "is_final": F.col("is_final") & ~is_outranked,
+            }
+        )
+        return replace(self, deliveries=materialize(deliveries.drop("open_from")))
 
     def days(self) -> DataFrame:
         """The site-days that get posted, one row each."""
         return cleaning.assign_period(self.deliveries.where("is_final")).drop("source_file")
 
+    def versions(self) -> DataFrame:
+        """Like ``days``, with a row for each batch that may post a day, superseded or not."""
+        return cleaning.assign_period(self.deliveries.where(~is_held())).drop("source_file")
+
     def journal(self) -> DataFrame:
         """The journal of the posted days, with the ``batch_id`` and ``received_at`` of each row."""
         left_out = self.deliveries.where(~F.col("is_final")).select(*DELIVERY)
@@ -83,7 +104,7 @@ class Posting:
         return self._journal_of(lines, self.days())
 
     def superseded_journal(self) -> DataFrame:
-        """Like ``journal``, for the versions of days that a later one of the batches replaces."""
+        """Like ``journal``, for the versions of days that a later batch replaces or holds."""
         earlier = self.deliveries.where(~is_held() & ~F.col("is_final"))
         lines = cleaning.valid_lines(self.sales)
         lines = lookup(lines, earlier.select(*DELIVERY), DELIVERY, "semi")
@@ -117,15 +138,16 @@ class Posting:
         return assemble_journal(coded, entries, keep=["batch_id", "received_at"])
 
 
-def _row_hash(*columns: str) -> Column:
-    """Spark's hash passes over nulls, so which columns are null goes in too."""
-    return F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash")
+def _tallied(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+    """A written table of distinct rows, and their ``checksum`` and other aggregates."""
+    tally = Tally(rows, F.bit_xor(row_hash(*rows.columns)).alias("checksum"), *aggregates)
+    return materialize(tally.rows), tally.observed()
 
 
 def _digest(sales: DataFrame, item_codes: DataFrame, rules: PostingRules) -> DataFrame:
     lines = cleaning.assign_business_date(cleaning.drop_empty_amounts(sales))
     is_valid, is_uncoded = cleaning.has_site_and_date(), F.col("gl_account").isNull()
-    checksum = F.bit_xor(_row_hash("line_no", "item_name", "amount", *ITEMS.values))
+    checksum = F.bit_xor(row_hash("line_no", "item_name", "amount", *ITEMS.values))
     return (
         lookup_codes(lines, item_codes, ITEMS)
         .groupBy(
@@ -136,7 +158,10 @@ def _digest(sales: DataFrame, item_codes: DataFrame, rules: PostingRules) -> Dat
             F.when(is_uncoded, F.col("item_name")).alias("item_name"),
         )
         .agg(
-            *day_sums(rules), F.max("received_at").alias("received_at"), checksum.alias("checksum")
+            *day_sums(rules),
+            F.sum(credit(F.col("amount"))).alias("credit"),
+            F.max("received_at").alias("received_at"),
+            checksum.alias("checksum"),
         )
     )
 

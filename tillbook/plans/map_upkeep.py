@@ -4,24 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup
-from tillbook.distributed.scratch import materialize, scratch_scope
+from tillbook.distributed.scratch import materialize, materialize_result, scratch_scope
 from tillbook.distributed.threads import run_together
+from tillbook.operators import map_merge
 from tillbook.operators.map_edits import DELETE, edited_rows, last_edits
-from tillbook.operators.mapping import MapKind, placeholder_rows
+from tillbook.operators.mapping import ITEMS, SITES, MapKind, placeholder_rows
 from tillbook.operators.recoding import Recoding
 from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.schemas import SITE_DAY
 from tillbook.sinks.ledger import Ledger
 from tillbook.sinks.table import KeyedTable
+from tillbook.sources.folder import Folder, read_files
+from tillbook.sources.mapping_workbooks import scan_mapping_workbooks
+
+RECODE_JOB = "recode"
+MAX_MAP_FILES = 8
 
 
 def register_names(
     table: KeyedTable, kind: MapKind, rows: DataFrame, first_seen: str | None = None
 ) -> None:
-    """Append the names in ``rows`` that the map lacks, for the bookkeepers to code."""
+    """Append the names in ``rows`` that the map lacks, for the bookkeepers to code.
+
+    Each run with new names adds a small file. Beyond ``MAX_MAP_FILES``, the small ones are merged.
+    """
     table.recover()
     with scratch_scope(table.spark):
         table.append(placeholder_rows(rows, table.read(), kind, first_seen))
+    if len(table.read().inputFiles()) > MAX_MAP_FILES:
+        table.compact()
 
 
 def apply_map_edits(item_map: KeyedTable, edits: DataFrame) -> None:
@@ -33,12 +44,52 @@ def apply_map_edits(item_map: KeyedTable, edits: DataFrame) -> None:
         item_map.replace(edited_rows(item_map.read(), deciding), dropped=deleted)
 
 
+def merge_lookup_books(
+    folder: Folder, ledger: Ledger, batch_id: str, rules: PostingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Take over the codes that the maps lack from regional lookup workbooks, where those agree.
+
+    Returns each name that a workbook codes, with its ``book_count``, its ``outcome`` and the map's
+    ``row_no, code, pwc`` afterwards. A coded name is ``confirmed`` or ``overruled``, and any other
+    is ``disputed``, ``filled`` in or ``added``. The proposals for disputed and overruled names go
+    to the ledger's ``map_conflicts``, and unusable sheets to its ``rejected_files``, both under
+    ``batch_id``. Merging again changes neither map.
+    """
+    spark, flag = ledger.spark, rules.split.flag
+    ledger.recover()
+
+    def listed() -> DataFrame:
+        return map_merge.counting_rows(ledger.item_map.read(), ledger.site_map.read())
+
+    def update(table: KeyedTable, kind: MapKind, decisions: DataFrame) -> None:
+        rows = materialize(map_merge.merged_rows(table.read(), kind, decisions))
+        if not rows.isEmpty():
+            table.replace(rows, keys=rows)
+
+    def merge() -> DataFrame:
+        scan = scan_mapping_workbooks(read_files(spark, folder))
+        proposed = materialize(map_merge.proposals(scan.entries, flag))
+        decisions = materialize(map_merge.decide(proposed, listed(), flag))
+        conflicts = map_merge.disagreements(proposed, decisions)
+        run_together(
+            spark,
+            lambda: update(ledger.item_map, ITEMS, decisions),
+            lambda: update(ledger.site_map, SITES, decisions),
+            lambda: ledger.map_conflicts.store(conflicts, batch_id),
+            lambda: ledger.rejected_files.store(scan.rejected, batch_id),
+        )
+        outcomes = decisions.select(*map_merge.NAME, "book_count", "outcome")
+        return outcomes.join(listed(), list(map_merge.NAME), "left")
+
+    return materialize_result(spark, merge)
+
+
 def recode_journal(ledger: Ledger, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Repost the stored journal under the ledger's maps, and return the reclassifications.
 
     Only the site-days that come out differently are replaced. Upload files are not written again:
     the reclassifications are what a ledger that already holds those months has to book. For
-    months that it doesn't hold yet, ``refresh_upload_files`` brings the files up to date.
+    months that it doesn't hold yet, ``publish_changed_months`` brings the files up to date.
     """
     spark = ledger.spark
     ledger.recover()
@@ -52,5 +103,5 @@ def recode_journal(ledger: Ledger, rules: PostingRules = DEFAULT_RULES) -> DataF
     with scratch_scope(spark):
         rows = lookup(recoding.journal(), changed.select(*SITE_DAY), SITE_DAY, "semi")
         emptied = changed.where(~F.col("has_rows"))
-        ledger.journal.replace(rows, keys=changed.where("has_rows"), dropped=emptied)
+        ledger.store_days(RECODE_JOB, rows, changed.where("has_rows"), dropped=emptied)
     return report

@@ -1,26 +1,30 @@
 """Withdraw batches that were posted in error.
 
 Posting keeps every version of a day that it replaces in the ledger's history, so a rollback needs
-nothing but the ledger. Withdrawn versions go to the history too, marked never to return.
+nothing but the ledger. Withdrawn versions go to the history too, marked never to return. The
+ledger's index tells which days a batch wrote, so the cost does not grow with the ledger's age.
 """
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.functions.money import debit_and_credit_totals
-from tillbook.operators.cleaning import NIGHTLY_PREFIX, nightly_batch_date
+from tillbook.operators.cleaning import NIGHTLY_PREFIX, is_nightly
 from tillbook.operators.holdback import BATCH_DAY
+from tillbook.operators.versions import night, number_versions
 from tillbook.plans.refresh import renew_months
 from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.schemas import SITE_DAY
 from tillbook.sinks.ledger import Ledger
 from tillbook.sinks.upload_files import with_file_paths
 
+JOB = "roll_back"
+
 
 def roll_back_batches(
     ledger: Ledger, first: date, last: date, rules: PostingRules = DEFAULT_RULES
@@ -34,9 +38,9 @@ def roll_back_batches(
     Returns each day that the nights posted, with its ``outcome`` (``restored``, ``removed``, or
     ``superseded`` by a later batch) and its ``batch_date``, rows and totals as now stored.
     """
-    # The test on the ids themselves is the one that reaches the Parquet scan.
-    in_range = F.col("batch_id").between(f"{NIGHTLY_PREFIX}{first}", f"{NIGHTLY_PREFIX}{last}")
-    return _withdraw(ledger, in_range & _night().isNotNull(), rules)
+    first_id, last_id = (f"{NIGHTLY_PREFIX}{it}" for it in (first, last))
+    nights = [it for it in ledger.batch_ids() if is_nightly(it) and first_id <= it <= last_id]
+    return withdraw_batches(ledger, nights, rules)
 
 
 def withdraw_batches(
@@ -47,32 +51,28 @@ def withdraw_batches(
     Days return only to versions that were stored. Lines that a stream passed over as outdated
     never were, and a day that a later micro-batch has completed belongs to that batch.
     """
-    return _withdraw(ledger, F.col("batch_id").isin(list(batch_ids)), rules)
-
-
-def _withdraw(ledger: Ledger, is_withdrawn: Column, rules: PostingRules) -> DataFrame:
     ledger.recover()
+    days, is_withdrawn = ledger.days_of(batch_ids), F.col("batch_id").isin(list(batch_ids))
+    pending = ledger.changes.pending()
     with scratch_scope(ledger.spark):
-        undone = materialize(ledger.journal.read().where(is_withdrawn))
-        _mark_withdrawn(ledger, undone, is_withdrawn)
+        undone = materialize(ledger.journal.read_near(days).where(is_withdrawn))
+        _mark_withdrawn(ledger, undone, ledger.history.read_near(days).where(is_withdrawn))
         if not undone.isEmpty():
-            ledger.journal.replace(_versions_before(ledger, undone), dropped=undone)
+            restored = materialize(_versions_before(ledger, undone))
+            ledger.store_days(JOB, restored, restored, dropped=undone)
 
     # All that follows is read from the tables, whichever attempt has changed them.
-    outcomes = materialize(_outcomes(ledger, ledger.history.read().where(is_withdrawn)))
+    outcomes = materialize(_outcomes(ledger, ledger.history.read_near(days).where(is_withdrawn)))
     with scratch_scope(ledger.spark):
         changed = outcomes.where(F.col("outcome") != "superseded")
         months = with_file_paths(changed.withColumn("period", F.explode("periods")))
         renew_months(ledger, materialize(months), rules)
+    ledger.changes.mark_published([it for it in ledger.changes.pending() if it not in pending])
     return outcomes.drop("periods")
 
 
-def _night() -> Column:
-    return nightly_batch_date(F.col("batch_id"))
-
-
-def _mark_withdrawn(ledger: Ledger, in_force: DataFrame, is_withdrawn: Column) -> None:
-    replaced = ledger.history.read().where(is_withdrawn & ~F.col("is_withdrawn"))
+def _mark_withdrawn(ledger: Ledger, in_force: DataFrame, in_history: DataFrame) -> None:
+    replaced = in_history.where(~F.col("is_withdrawn"))
     replaced = lookup(replaced, in_force.select(*BATCH_DAY).distinct(), BATCH_DAY, "anti")
     versions = materialize(stack(in_force, replaced).withColumn("is_withdrawn", F.lit(True)))
     if not versions.isEmpty():
@@ -84,25 +84,24 @@ def _standing_history(ledger: Ledger, days: DataFrame) -> DataFrame:
 
 
 def _versions_before(ledger: Ledger, days: DataFrame) -> DataFrame:
-    """The rows of each day's most recently replaced version that is not withdrawn."""
+    """The rows of each day's last version in the history that is not withdrawn."""
     history = _standing_history(ledger, days)
-    latest = history.groupBy(*SITE_DAY).agg(
-        F.max(F.struct("replaced_at", "batch_id"))["batch_id"].alias("batch_id")
-    )
+    versions = number_versions(history.select(*BATCH_DAY, "replaced_at").distinct())
+    latest = versions.groupBy(*SITE_DAY).agg(F.max_by("batch_id", "version").alias("batch_id"))
     return lookup(history, latest, BATCH_DAY, "semi", match_nulls=True)
 
 
 def _outcomes(ledger: Ledger, withdrawn: DataFrame) -> DataFrame:
     """A day is restored if a withdrawn version was in force, and one from the history now is."""
     was_in_force = F.isnull("replaced_at").alias("was_in_force")
-    days = withdrawn.select(*SITE_DAY, "period", was_in_force, _night().alias("withdrawn_night"))
+    days = withdrawn.select(*SITE_DAY, "period", was_in_force, night().alias("withdrawn_night"))
     days = materialize(days.distinct())
     known = _standing_history(ledger, days).select(*BATCH_DAY).distinct()
     stored = ledger.journal.read_matching(days.select(*SITE_DAY))
     stored = lookup(stored, known.withColumn("is_known", F.lit(True)), BATCH_DAY, match_nulls=True)
     outcome = (
         F.when(F.count("leg") == 0, "removed")
-        .when(F.max(_night()) > F.max("withdrawn_night"), "superseded")
+        .when(F.max(night()) > F.max("withdrawn_night"), "superseded")
         .when(F.bool_or("was_in_force") & F.bool_or("is_known"), "restored")
         .otherwise("superseded")
     )
@@ -111,7 +110,7 @@ def _outcomes(ledger: Ledger, withdrawn: DataFrame) -> DataFrame:
         .groupBy(*SITE_DAY)
         .agg(
             outcome.alias("outcome"),
-            F.max(_night()).alias("batch_date"),
+            F.max(night()).alias("batch_date"),
             F.count("leg").alias("row_count"),
             *debit_and_credit_totals(),
             F.collect_set("period").alias("periods"),

@@ -2,15 +2,18 @@
 
 import dataclasses
 import functools
+from collections.abc import Collection
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import filesystem
 from tillbook.distributed.joins import stack
 from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.distributed.threads import run_together
 from tillbook.schemas import (
+    DATE,
     FINDINGS,
     FLAG,
     ITEM_MAP,
@@ -28,6 +31,7 @@ from tillbook.schemas import (
     TEXT,
     schema_of,
 )
+from tillbook.sinks.change_log import ChangeLog, differing_months
 from tillbook.sinks.table import BUCKET, BatchTable, KeyedTable, Layout
 
 # Besides the journal's own columns, each row records the batch and the delivery that posted it.
@@ -60,6 +64,19 @@ QUARANTINE = schema_of(SHEET_LINES, reason=TEXT, batch_id=TEXT)
 REJECTED_FILES = schema_of(
     file_path=TEXT, sheet_name=TEXT, status=TEXT, first_bad_row=LONG, error=TEXT, batch_id=TEXT
 )
+BATCH_DAYS = schema_of(site=TEXT, period=TEXT, business_date=DATE, batch_id=TEXT)
+MAP_CONFLICTS = schema_of(
+    map_name=TEXT,
+    lookup_name=TEXT,
+    outcome=TEXT,
+    map_code=TEXT,
+    map_pwc=TEXT,
+    file_path=TEXT,
+    row_no=LONG,
+    code=TEXT,
+    pwc=TEXT,
+    batch_id=TEXT,
+)
 MODEL_SCORES = schema_of(metric=TEXT, value=REAL, batch_id=TEXT)
 
 
@@ -81,10 +98,20 @@ class Ledger:
             spark, f"{root}/rejected_files", REJECTED_FILES, ("file_path",)
         )
         self.model_scores = BatchTable(spark, f"{root}/model_scores", MODEL_SCORES, ("metric",))
+        self.map_conflicts = BatchTable(
+            spark, f"{root}/map_conflicts", MAP_CONFLICTS, ("map_name", "lookup_name", "file_path")
+        )
+        self.batch_days = BatchTable(spark, f"{root}/batch_days", BATCH_DAYS, SITE_DAY)
+        self.changes = ChangeLog(spark, f"{root}/changes", self.days_of)
+        self._indexed_note = f"{self.batch_days.path}/_complete"
         self.upload_folder = f"{root}/upload"
         self.withdrawn_folder = f"{root}/withdrawn_uploads"
         self.runs_folder = f"{root}/runs"
 
+    @property
+    def tables(self) -> dict[str, KeyedTable]:
+        return {name: it for name, it in vars(self).items() if isinstance(it, KeyedTable)}
+
     def seed(
         self,
         item_map: DataFrame | None = None,
@@ -93,6 +120,8 @@ class Ledger:
     ) -> "Ledger":
         """Start from existing maps or an existing journal. Tables with rows are left alone."""
         self.recover()
+        if journal is not None and self.journal.is_empty():
+            self._complete_index([journal] if "batch_id" in journal.columns else [])
         given = {self.item_map: item_map, self.site_map: site_map, self.journal: journal}
         loads = [
             functools.partial(table.append, rows)
@@ -104,16 +133,59 @@ class Ledger:
 
     def recover(self) -> None:
         """Undo any write that a crash cut off. Every job that writes starts with this."""
-        for table in (self.item_map, self.site_map, self.journal, self.history, self.summary):
-            table.recover()
+        for name in self.tables.keys() & filesystem.child_names(self.spark, self.root):
+            self.tables[name].recover()
+
+    def store_days(
+        self, job: str, rows: DataFrame, days: DataFrame, dropped: DataFrame | None = None
+    ) -> None:
+        """Replace whole ``days`` of the journal, and record the months that this ``job`` changes.
+
+        ``rows`` are read twice. Days of a new batch are first passed to ``index_days``.
+        """
+        touched = days if dropped is None else stack(days, dropped)
+        old = self.journal.read_matching(touched.select(*SITE_DAY))
+        with self.changes.recording(job, differing_months(old, rows)):
+            self.journal.replace(rows, keys=days, dropped=dropped)
+
+    def index_days(self, days: DataFrame, batch_ids: Collection[str]) -> None:
+        """Note which days these batches are about to write to the journal or to the history.
+
+        The index names days rather than folders, so it stays true when buckets are split.
+        """
+        days = days.select(*BATCH_DAYS.names)
+        if known := self.batch_ids() & set(batch_ids):
+            days = days.subtract(self.batch_days.read_partitions(known))
+        self.batch_days.append(days)
+
+    def batch_ids(self) -> set[str]:
+        """The batches that have written a day."""
+        if not filesystem.exists(self.spark, self._indexed_note):
+            tables = self.journal, self.history
+            self._complete_index([table.read() for table in tables if not table.is_empty()])
+        return self.batch_days.partition_values()
+
+    def days_of(self, batch_ids: Collection[str]) -> DataFrame:
+        """``site, period, business_date, batch_id`` of all that the batches may have written."""
+        return self.batch_days.read_partitions(self.batch_ids() & set(batch_ids))
+
+    def _complete_index(self, unindexed: list[DataFrame]) -> None:
+        """Index the rows that no job of this ledger has announced."""
+        if unindexed:
+            self.batch_days.append(stack(*unindexed).select(*BATCH_DAYS.names).dropna().distinct())
+        filesystem.write_note(self.spark, self._indexed_note, "")
 
     def keep_history(self, *versions: DataFrame) -> None:
-        """Keep whole days that are about to be replaced. Pass the oldest versions first."""
+        """Keep whole days that are superseded. Pass the oldest versions first.
+
+        Rows that say when they were ``replaced_at`` keep that moment, and so their place in the
+        order.
+        """
         if not versions:
             return
         now = datetime.now(UTC)
         stamped = (
-            rows.withColumn("replaced_at", F.lit(now + place * datetime.resolution))
+            rows.withColumn("replaced_at", _replaced_at(rows, now + place * datetime.resolution))
             for place, rows in enumerate(versions)
         )
         with scratch_scope(self.spark):
@@ -132,3 +204,8 @@ class Ledger:
     def read_months(self, months: DataFrame) -> DataFrame:
         """The whole stored month of each ``site`` and ``period``, from just their buckets."""
         return self.journal.read_matching(months.select(*SITE_MONTH)).select(*JOURNAL.names)
+
+
+def _replaced_at(rows: DataFrame, moment: datetime) -> Column:
+    known = ["replaced_at"] if "replaced_at" in rows.columns else []
+    return F.coalesce(*known, F.lit(moment))
