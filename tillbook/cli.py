@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
 from tillbook.operators.cleaning import project_sales
-from tillbook.plans import intake, map_upkeep, posting, refresh, rollback
+from tillbook.operators.versions import audit_trail
+from tillbook.plans import compaction, intake, map_upkeep, posting, refresh, rollback
 from tillbook.queries.catalog import named_queries
 from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.session import build_session
@@ -36,6 +37,12 @@ def load_maps(spark: SparkSession, args: Arguments) -> None:
     intake.load_lookup_workbooks(_workbooks(args), _ledger(spark, args), args.batch_id)
 
 
+def merge_maps(spark: SparkSession, args: Arguments) -> None:
+    """Take over missing codes from regional lookup workbooks, and tell what became of each name."""
+    folder, ledger = _workbooks(args), _ledger(spark, args)
+    _deliver(map_upkeep.merge_lookup_books(folder, ledger, args.batch_id, args.rules), args)
+
+
 def post_folder(spark: SparkSession, args: Arguments) -> None:
     """Post a folder of sales workbooks as one batch."""
     folder = drop_folder(args.source, args.suffix)
@@ -68,14 +75,21 @@ def export(spark: SparkSession, args: Arguments) -> None:
     write_upload_files(months, ledger.upload_folder, args.rules.upload)
 
 
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Write the summaries and upload files of the months that jobs have changed, and list them."""
+    _deliver(refresh.publish_changed_months(_ledger(spark, args), args.rules), args)
+
+
 def check_uploads(spark: SparkSession, args: Arguments) -> None:
     """List the site-months whose upload file does not equal the journal."""
-    _deliver(refresh.check_upload_files(_ledger(spark, args), args.rules), args)
+    ledger = _ledger(spark, args)
+    _deliver(refresh.check_upload_files(ledger, args.rules, periods=args.periods), args)
 
 
 def refresh_uploads(spark: SparkSession, args: Arguments) -> None:
     """Renew the upload files and summaries that do not equal the journal, and list them."""
-    _deliver(refresh.refresh_upload_files(_ledger(spark, args), args.batch_id, args.rules), args)
+    ledger, periods = _ledger(spark, args), args.periods
+    _deliver(refresh.refresh_upload_files(ledger, args.batch_id, args.rules, periods=periods), args)
 
 
 def roll_back(spark: SparkSession, args: Arguments) -> None:
@@ -88,6 +102,19 @@ def withdraw(spark: SparkSession, args: Arguments) -> None:
     _deliver(rollback.withdraw_batches(_ledger(spark, args), args.batch_ids, args.rules), args)
 
 
+def history(spark: SparkSession, args: Arguments) -> None:
+    """List every version of the days of some months, and tell which one is in force."""
+    ledger = _ledger(spark, args)
+    stored = (table.read_partitions(args.periods) for table in (ledger.journal, ledger.history))
+    _deliver(audit_trail(*stored), args)
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the ledger's small files, and split the buckets that hold too many sites."""
+    ledger = _ledger(spark, args)
+    _deliver(compaction.compact_ledger(ledger, args.buckets or 1, args.sites_per_bucket), args)
+
+
 def convert_months(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of month workbooks into upload files."""
     intake.export_month_workbooks(_workbooks(args), _ledger(spark, args), args.batch_id)
@@ -155,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
         "--ledger": {"required": True, "help": "the folder that holds all outputs"},
         "--item-map": {"help": "a Parquet item map for a ledger that has none yet"},
         "--site-map": {"help": "a Parquet site map for a ledger that has none yet"},
-        "--buckets": {"type": int, "help": "site buckets per day, for a new ledger"},
+        "--buckets": {"type": int, "help": "site buckets per day, for a new or compacted ledger"},
+        "--sites-per-bucket": {"type": int, "help": "split the buckets that hold more sites"},
+        "--periods": {"nargs": "+", "help": "look only at these months, like 2017-03"},
         "--batch-id": {"required": True, "help": "names the findings; reusing one replaces them"},
         "--suffix": {"help": "read only the files whose names end so (default: %(default)s)"},
         "--rules": {"type": _read_rules, "default": DEFAULT_RULES, "help": "a JSON file of rules"},
@@ -186,21 +215,25 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, **defaults)
 
     ledger = ("--ledger", "--item-map", "--site-map", "--buckets")
-    run = ("--rules", "--stop-after", "--resume")
+    run, report = ("--rules", "--stop-after", "--resume"), ("--rules", "--output")
     add(load_maps, "source", *ledger, "--batch-id", "--suffix", suffix=".xlsx")
+    add(merge_maps, "source", *ledger, "--batch-id", "--suffix", *report, suffix=".xlsx")
     add(post_folder, "source", *ledger, "--batch-id", "--suffix", *run, suffix=".xlsx")
     add(post_csv, "source", *ledger, "--batch-id", "--suffix", *run, suffix=".csv")
     add(post_lines, "source", *ledger, "--batch-id", *run)
     add(backfill, "source", *ledger, "--first", "--last", *run)
     add(export, "periods", *ledger, "--rules")
-    add(check_uploads, *ledger, "--rules", "--output")
-    add(refresh_uploads, *ledger, "--batch-id", "--rules", "--output")
-    add(roll_back, *ledger, "--nights", "--rules", "--output")
-    add(withdraw, "batch_ids", *ledger, "--rules", "--output")
+    add(publish, *ledger, *report)
+    add(check_uploads, *ledger, "--periods", *report)
+    add(refresh_uploads, *ledger, "--batch-id", "--periods", *report)
+    add(roll_back, *ledger, "--nights", *report)
+    add(withdraw, "batch_ids", *ledger, *report)
+    add(history, "periods", *ledger, "--output")
+    add(compact, *ledger, "--sites-per-bucket", "--output")
     add(convert_months, "source", *ledger, "--batch-id", "--suffix", suffix=".xlsx")
     add(import_months, "source", *ledger, "--batch-id", "--suffix", "--rules", suffix=".xlsx")
     add(apply_edits, "source", *ledger)
-    add(recode, *ledger, "--rules", "--output")
+    add(recode, *ledger, *report)
     add(watch, "source", "--ledger", "--suffix", "--every", suffix=".xlsx")
     add(query, "name", "data_dir", "--output")
     return parser

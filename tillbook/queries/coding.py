@@ -6,9 +6,10 @@ from tillbook.operators import map_edits
 from tillbook.operators.cleaning import drop_empty_amounts
 from tillbook.operators.mapping import ITEMS, SITES, resolve_repeats
 from tillbook.plans import map_upkeep, modelling
-from tillbook.queries.workspace import BATCH_ID, new_ledger
+from tillbook.queries.workspace import BATCH_ID, new_ledger, unpacked
 from tillbook.reports import coding, spelling
 from tillbook.sources.dataset import Dataset
+from tillbook.sources.folder import Folder
 
 
 def dedupe_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,13 @@ def apply_map_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_map.read()
 
 
+def merge_lookup_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the regional lookup workbooks into the maps, and tell what became of each name."""
+    data = Dataset(spark, data_dir)
+    folder = Folder(unpacked(data, "lookup_books"), recursive=True)
+    return map_upkeep.merge_lookup_books(folder, new_ledger(spark).seed(*data.maps), BATCH_ID)
+
+
 def recode_stored_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repost the stored journal under today's maps, and return the reclassifications."""
     data = Dataset(spark, data_dir)

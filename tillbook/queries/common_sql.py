@@ -36,17 +36,18 @@ def vetted(batch: str = "1") -> str:
     FROM valid"""
 
 
-def journal_of(lines: str) -> str:
-    """The journal of a table of valid lines."""
+def journal_of(lines: str, *per: str) -> str:
+    """The journal of a table of valid lines, made apart ``per`` value of some further columns."""
+    more = "".join(f", {column}" for column in per)
     return f"""
     WITH coded AS (
       SELECT l.site, l.period, l.business_date, 0 AS leg, l.source_file, l.line_no, s.site_id,
-             i.gl_account, l.item_name, i.pwc, l.amount
+             i.gl_account, l.item_name, i.pwc, l.amount{more}
       FROM {lines} l
       LEFT JOIN items i ON i.item_name = l.item_name
       LEFT JOIN sites s ON s.site = l.site),
     sums AS (
-      SELECT site, period, business_date, site_id,
+      SELECT site, period, business_date, site_id{more},
              {total("amount", "gl_account = '2164'")} AS s, {total("amount", "pwc = 'x'")} AS p
       FROM coded GROUP BY ALL),
     legs AS (
@@ -60,7 +61,7 @@ def journal_of(lines: str) -> str:
     SELECT * FROM coded
     UNION ALL
     SELECT site, period, business_date, leg, NULL, NULL, site_id, gl_account, item_name, NULL,
-           CAST(amount AS DECIMAL(18, 4))
+           CAST(amount AS DECIMAL(18, 4)){more}
     FROM legs WHERE {cents("CASE WHEN leg <= 2 THEN s ELSE p END")} <> 0"""
 
 

@@ -23,3 +23,20 @@ SELECT site, business_date,
 FROM (SELECT DISTINCT site, business_date FROM postable WHERE withdrawn)
 LEFT JOIN store USING (site, business_date)
 GROUP BY site, business_date"""
+
+KEEP_DAY_HISTORY = f"""{WITH_INPUTS},
+postable AS (
+  SELECT *, CAST(received_at AS DATE) AS batch_date
+  FROM ({vetted("CAST(received_at AS DATE)")})
+  WHERE NOT mixed AND NOT contested),
+versions AS (
+  SELECT site, business_date, batch_date, count(*) AS row_count, {DEBIT} AS debit,
+         {CREDIT} AS credit
+  FROM (SELECT * FROM ({journal_of("postable", "batch_date")})
+        UNION ALL SELECT *, NULL FROM stored_journal)
+  GROUP BY ALL)
+SELECT site, business_date, row_number() OVER in_order AS version, batch_date,
+       lead(batch_date) OVER in_order AS superseded_on, superseded_on IS NULL AS in_force,
+       row_count, debit, credit
+FROM versions
+WINDOW in_order AS (PARTITION BY site, business_date ORDER BY batch_date NULLS FIRST)"""
