@@ -128,6 +128,20 @@ def note_listings(monkeypatch, log: Path):
     return lambda: log.read_text().splitlines()
 
 
+def note_scans(monkeypatch, table) -> list[tuple[str, ...]]:
+    """From now on, note the partition of every file that a read of the table lists."""
+    partitions, read_folders = [], table._read_folders
+
+    def read_and_note(*args, **options):
+        found = read_folders(*args, **options)
+        paths = (name.split(f"{table.path}/")[1] for name in found.inputFiles())
+        partitions.extend(tuple(path.split("/")[:-1]) for path in paths if "_backup" not in path)
+        return found
+
+    monkeypatch.setattr(table, "_read_folders", read_and_note)
+    return partitions
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     before = {name: spark.conf.get(name) for name in changes}

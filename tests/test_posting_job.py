@@ -5,12 +5,14 @@ import pytest
 
 from tests.support.frames import assert_same_rows, file_lines, frame, read_folder, rows, sales_frame
 from tillbook.distributed.scratch import shared_folder
+from tillbook.distributed.tally import Tally
 from tillbook.operators.cleaning import as_one_batch
+from tillbook.operators.control_totals import ControlTotalError
 from tillbook.operators.posting import Posting
 from tillbook.operators.summary import account_summary
 from tillbook.plans import posting
 from tillbook.plans.map_upkeep import apply_map_edits, recode_journal
-from tillbook.plans.posting import post_nightly_batches, post_sales
+from tillbook.plans.posting import control_totals, post_nightly_batches, post_sales
 from tillbook.plans.refresh import check_upload_files
 from tillbook.reports.audit import audit_stored_entries
 from tillbook.rules import DEFAULT_RULES, PostingRules
@@ -85,6 +87,41 @@ def test_a_stopped_run_is_finished_by_resuming(spark, sales, unbroken, tmp_path,
     post_nightly_batches(sales, reopened, resume=True)
     assert contents(reopened) == unbroken
     assert read_folder(tmp_path / "findings") == findings_files
+    assert control_totals(reopened, "nightly-start-to-end") == {
+        "read": {"line_count": 10, "net": "-21.0000", "credit": "14.0000"},
+        "posted": {"line_count": 6, "net": "-4.0000", "credit": "4.0000"},
+        "superseded": {"line_count": 2, "net": "0.0000", "credit": "10.0000"},
+        "held": {"line_count": 2, "net": "-17.0000", "credit": "0.0000"},
+    }
+
+
+def test_control_totals_cost_no_pass_of_their_own(spark, sales, tmp_path, monkeypatch):
+    monkeypatch.delattr(Tally, "recounted")
+    post_nightly_batches(sales, with_maps(spark, tmp_path), stop_after="journal")
+
+
+def test_a_run_that_loses_a_balanced_day_stops_before_any_export(spark, ledger, monkeypatch):
+    days = [file_lines(day, "007", day, ("Wash", 1), ("Cash", -1)) for day in map(str, NIGHTS)]
+    journal = Posting.journal
+    monkeypatch.setattr(Posting, "journal", lambda it: journal(it).where("day(business_date) = 6"))
+    with pytest.raises(ControlTotalError, match="line_count.*2.*credit.*1"):
+        post_sales(sales_frame(spark, *days), ledger, "lossy")
+    assert not Path(ledger.upload_folder).exists()
+
+
+def test_rows_that_were_counted_twice_are_recounted_instead_of_failing_the_run(
+    spark, ledger, monkeypatch
+):
+    def tally_twice(lines, is_line):
+        tally = tally_lines(lines, is_line)
+        tally.observed = lambda: {name: 2 * it for name, it in tally.recounted().items()}
+        return tally
+
+    tally_lines = posting.tally_lines
+    monkeypatch.setattr(posting, "tally_lines", tally_twice)
+    sales = sales_frame(spark, file_lines("a", "007", "2017-03-09", ("Wash", 1)))
+    post_sales(sales, ledger, "retried", stop_after="journal")
+    assert control_totals(ledger, "retried")["posted"]["line_count"] == 1
 
 
 def test_resuming_starts_over_if_more_sales_have_come_in(spark, sales, unbroken, tmp_path):
@@ -119,14 +156,14 @@ def test_held_lines_are_quarantined_under_their_own_night(unbroken):
     ]
 
 
-def test_the_error_for_several_sites_names_as_many_as_fit(spark):
+def test_the_error_for_several_sites_names_them_all(spark):
     def mixed(name, sites):
         return [(name, n, site, "2017-03-05", "Cash", 1) for n, site in enumerate(sites)]
 
     sales = as_one_batch(sales_frame(spark, mixed("few", "SNS"), mixed("many", "abcdefghijkl")))
     findings = Posting.of(sales, frame(spark, ITEM_MAP, []), frame(spark, SITE_MAP, [])).findings()
     assert rows(findings.where("kind = 'multiple_sites'"), "message") == [
-        ("Number of Sites Error: 12 in many: a, b, c, d, e, f, g, h, i, j, ...",),
+        ("Number of Sites Error: 12 in many: a, b, c, d, e, f, g, h, i, j, k, l",),
         ("Number of Sites Error: 2 in few: N, S",),
     ]
 
