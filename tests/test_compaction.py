@@ -84,10 +84,12 @@ def test_a_split_that_was_cut_off_is_finished_by_the_next_writer(
     assert read_folder(f"{grown.journal.path}/period=2017-03") == march
 
 
-def test_buckets_split_only_into_multiples(spark, ledger):
-    ledger.seed(journal=frame(spark, JOURNAL, [("North", "2017-03", "2017-03-05", 0)]))
+def test_a_table_without_months_splits_too_but_only_into_multiples(spark, ledger):
+    items = frame(spark, ITEM_MAP, enumerate(SITES))
+    assert ledger.seed(items).item_map.split_buckets(2)
+    assert rows(ledger.item_map.read_matching(items.select("item_name"))) == rows(items)
     with pytest.raises(ValueError, match="2 buckets cannot be split into 3"):
-        ledger.journal.split_buckets(3)
+        ledger.item_map.split_buckets(3)
 
 
 def test_a_map_keeps_few_files_and_its_row_numbers_over_many_runs(spark, ledger, monkeypatch):

@@ -38,9 +38,9 @@ class Posting:
     last word on a day, what the adjusting entries are and what is reported. Months of batches
     therefore cost no more passes than one batch does.
 
-    ``totals`` are the control totals of all lines with an amount. The ``fingerprint`` changes with
-    any line, with the codes that the lines get, and with the rules. The placeholders that a run
-    adds to the maps give no code, so they leave it as it is.
+    ``totals`` are the control totals of all lines with an amount, and ``site_count`` is an
+    estimate. The ``fingerprint`` changes with any line, with the codes that the lines get, and with
+    the rules. The placeholders that a run adds to the maps give no code, so they leave it as it is.
     """
 
     sales: DataFrame
@@ -50,6 +50,7 @@ class Posting:
     digest: DataFrame
     deliveries: DataFrame
     totals: Totals
+    site_count: int
     fingerprint: str
 
     @classmethod
@@ -72,11 +73,12 @@ class Posting:
         sums = (total(name).alias(name) for name in ("net", "credit"))
         digest, of_lines = _tallied(_digest(sales, item_codes, rules), lines, *sums)
         deliveries, of_days = _tallied(
-            lookup_codes(_deliveries(digest, rules), site_codes, SITES, DELIVERY)
+            lookup_codes(_deliveries(digest, rules), site_codes, SITES, DELIVERY),
+            F.hll_sketch_estimate(F.hll_sketch_agg("site")).alias("sites"),
         )
         described = f"{of_lines.pop('checksum')} {of_days['checksum']} {rules}"
-        fingerprint = hashlib.sha256(described.encode()).hexdigest()
-        return cls(sales, item_codes, site_codes, rules, digest, deliveries, of_lines, fingerprint)
+        figures = of_lines, of_days["sites"], hashlib.sha256(described.encode()).hexdigest()
+        return cls(sales, item_codes, site_codes, rules, digest, deliveries, *figures)
 
     def yielding_to(self, holders: DataFrame) -> "Posting":
         """This posting, with the days superseded on which the ``day_holders`` outrank it."""

@@ -69,6 +69,10 @@ class KeyedTable:
         """Whether nothing has been written yet."""
         return not self.partition_values()
 
+    def expect_names(self, count: int) -> None:
+        """Size a new table for so many names, which spares its first write counting them."""
+        self._buckets_if_new = self._buckets_if_new or count // self.layout.names_per_bucket + 1
+
     def buckets(self) -> int:
         """The number of buckets. While they are being split, the new number."""
         return self._bucket_counts()[-1]
@@ -128,7 +132,7 @@ class KeyedTable:
         """
         self.recover()
         with scratch_scope(self.spark):
-            if keys is None:
+            if keys is None and not (self._buckets_if_new and self.is_empty()):
                 keys = rows = materialize(rows)
             if self._create_if_absent(keys):
                 self._write(self._conform(rows), "append")
@@ -186,10 +190,11 @@ class KeyedTable:
 
     def _finish_split(self, notes: str) -> None:
         column = self.layout.partition_by[0]
-        for value in sorted(self.partition_values()):
-            note = f"{notes}/moved-{quote(value, safe='')}"
+        steps = {value: {column: value} for value in sorted(self.partition_values())}
+        for name, partition in ({"all": {}} if column == BUCKET else steps).items():
+            note = f"{notes}/moved-{quote(name, safe='')}"
             if not filesystem.exists(self.spark, note):
-                self._rewrite([{column: int(value) if column == BUCKET else value}])
+                self._rewrite([partition])
                 filesystem.write_note(self.spark, note, "")
         filesystem.write_note(self.spark, f"{notes}/finished", "")
 
@@ -304,11 +309,9 @@ class KeyedTable:
         """Settle the number of buckets of an empty table, and tell whether it was empty."""
         if not self.is_empty():
             return False
-        buckets = self._buckets_if_new
-        if buckets is None:
-            (names,) = keys.agg(F.approx_count_distinct(self.layout.bucket_by)).first()
-            buckets = names // self.layout.names_per_bucket + 1
-        filesystem.write_note(self.spark, self._buckets_note, str(buckets))
+        if self._buckets_if_new is None:
+            self.expect_names(*keys.agg(F.approx_count_distinct(self.layout.bucket_by)).first())
+        filesystem.write_note(self.spark, self._buckets_note, str(self._buckets_if_new))
         return True
 
     def _write(self, rows: DataFrame, mode: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize
+from tillbook.distributed.tally import Tally
 from tillbook.functions.csv_text import join_fields, quote_field, split_fields, unquote_field
 from tillbook.functions.labels import MONTH_TITLE
 from tillbook.functions.money import money_text
@@ -63,13 +64,14 @@ def write_upload_files(
         records = _as_records(format_upload_rows(rows, layout, keep=[*SITE_MONTH, *_ORDER, *keep]))
         return stack(records, files.withColumn("content", F.lit(HEADER + "\n")))
 
-    sizes = materialize(journal.groupBy(*SITE_MONTH).count())
     is_large = F.col("count") > large_month_rows
+    tally = Tally(journal.groupBy(*SITE_MONTH).count(), F.count_if(is_large).alias("large"))
+    sizes = materialize(tally.rows)
     large, ordinary = (
         sizes.where(condition).select(*SITE_MONTH, upload_file_path().alias("file_path"))
         for condition in (is_large, ~is_large)
     )
-    if not large.isEmpty():
+    if tally.observed()["large"]:
         named = lookup(journal, large, SITE_MONTH, "inner")
         write_large_files(chunks(named, large, "file_path"), folder, SITE_MONTH, _ORDER)
         journal = lookup(journal, large, SITE_MONTH, "anti")
