@@ -65,10 +65,10 @@ def test_nights_in_any_order_or_twice_end_as_one_run_does_and_roll_back_by_date(
     ]
 
 
-def test_a_repeated_night_neither_erases_nor_overtakes_corrections_by_hand(spark, sales, tmp_path):
+def test_a_repeated_batch_neither_erases_nor_overtakes_corrections_by_hand(spark, sales, tmp_path):
     ledger = with_maps(spark, tmp_path)
     post_nightly_batches(sales, ledger, last=EARLY, stop_after="journal")
-    for amount in (20, 30):
+    for amount in (20, 30, 20):
         by_hand = sales_frame(spark, file_lines("fix", "North", "2017-03-05", ("Wash", amount)))
         post_sales(by_hand, ledger, f"fix {amount}", stop_after="journal")
     post_nightly_batches(sales, ledger, last=EARLY, stop_after="journal")
@@ -88,6 +88,7 @@ def test_each_kind_of_holder_leaves_its_day_open_to_the_right_nights(spark):
     replaced = [("corrected", f"nightly-{night}", None, night == LATE) for night in (EARLY, LATE)]
     assert rows(day_holders(versions(*in_force), versions(*replaced)), "site", "open_from") == [
         ("corrected", MIDDLE),
+        ("first by hand", None),
         ("night", MIDDLE),
         ("streamed", LATE),
     ]

@@ -24,7 +24,7 @@ from tillbook.operators.holdback import (
 )
 from tillbook.operators.journal import adjusting_entries, assemble_journal, day_sums
 from tillbook.operators.mapping import ITEMS, SITES, code_table, lookup_codes
-from tillbook.operators.versions import night
+from tillbook.operators.versions import is_outranked
 from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.schemas import LOCAL_TIME, MONEY_TOTAL, SITE_DAY
 
@@ -82,14 +82,13 @@ class Posting:
 
     def yielding_to(self, holders: DataFrame) -> "Posting":
         """This posting, with the days superseded on which the ``day_holders`` outrank it."""
-        is_outranked = F.coalesce(F.col("is_final") & (night() < F.col("open_from")), F.lit(False))
         deliveries = lookup(self.deliveries, holders, SITE_DAY, spread_by=DELIVERY).withColumns(
             {
-                "holder": F.when(is_outranked, F.col("holder")),
-                "is_final": F.col("is_final") & ~is_outranked,
+                "holder": F.when(F.col("is_final") & is_outranked(), F.col("holder")),
+                "is_final": F.col("is_final") & ~is_outranked(),
             }
         )
-        return replace(self, deliveries=materialize(deliveries.drop("open_from")))
+        return replace(self, deliveries=materialize(deliveries.drop("open_from", "named_batches")))
 
     def days(self) -> DataFrame:
         """The site-days that get posted, one row each."""

@@ -20,15 +20,11 @@ def night() -> Column:
 
 
 def day_holders(journal: DataFrame, history: DataFrame) -> DataFrame:
-    """Per stored site-day: the batch that is its ``holder``, and the night it is ``open_from``.
-
-    A night may replace itself and earlier nights. It may replace another kind of batch unless that
-    one's lines arrived after it, or this or a later night had posted the day before.
-    """
+    """Per site-day that a batch has stored: that ``holder``, and what ``is_outranked`` needs."""
     batch_id, in_force = F.col("batch_id"), F.col("in_force")
-    holder, last_night = F.max(F.when(in_force, batch_id)), F.max(night())
+    holder = F.max(F.when(in_force, batch_id))
     arrived = F.max(F.when(in_force, F.col("received_at"))).cast("date")
-    after_others = F.when(holder.isNotNull(), F.greatest(F.date_add(last_night, 1), arrived))
+    after_others = F.greatest(F.date_add(F.max(night()), 1), arrived)
     return (
         _standing(journal, history)
         .groupBy(*BATCH_DAY, in_force)
@@ -37,11 +33,23 @@ def day_holders(journal: DataFrame, history: DataFrame) -> DataFrame:
         .agg(
             holder.alias("holder"),
             F.coalesce(nightly_batch_date(holder), after_others).alias("open_from"),
+            F.collect_set(F.when(night().isNull(), batch_id)).alias("named_batches"),
         )
-        .dropna()
+        .dropna(subset="holder")
     )
 
 
+def is_outranked() -> Column:
+    """Whether the row's batch must leave its day to the ``holder``.
+
+    A batch may replace its own version, but not one that has replaced it. A night also yields to
+    later nights, and to another kind of batch that followed one or whose lines arrived after it.
+    """
+    batch_id = F.col("batch_id")
+    was_replaced = F.array_contains("named_batches", batch_id) & (batch_id != F.col("holder"))
+    return F.coalesce(was_replaced | (night() < F.col("open_from")), F.lit(False))
+
+
 def number_versions(versions: DataFrame) -> DataFrame:
     """Add ``version``, from 1, to one row per site-day and batch, with its ``replaced_at``."""
     of_day, replaced = Window.partitionBy(*SITE_DAY), F.asc_nulls_last("replaced_at")
