@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schemas
-from tillbook.operators.cleaning import project_sales
+from tillbook.operators.cleaning import as_nightly_batches, project_sales
+from tillbook.operators.control_totals import tie_out
 from tillbook.operators.versions import audit_trail
 from tillbook.plans import compaction, intake, map_upkeep, posting, refresh, rollback
 from tillbook.queries.catalog import named_queries
@@ -68,6 +69,14 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     posting.post_nightly_batches(sales, ledger, args.first, args.last, **_run_options(args))
 
 
+def check_backfill(spark: SparkSession, args: Arguments) -> None:
+    """Tell for each backfilled night whether the ledger still holds exactly the delivered lines."""
+    sales = spark.read.schema(schemas.SALES_LINES).parquet(args.source)
+    ledger = _ledger(spark, args)
+    stored = (table.read() for table in (ledger.journal, ledger.history, ledger.quarantine))
+    _deliver(tie_out(as_nightly_batches(sales, args.first, args.last), *stored), args)
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the upload files of some stored months again."""
     ledger = _ledger(spark, args)
@@ -94,12 +103,17 @@ def refresh_uploads(spark: SparkSession, args: Arguments) -> None:
 
 def roll_back(spark: SparkSession, args: Arguments) -> None:
     """Withdraw a range of backfilled nights, and tell what became of the days that they posted."""
-    _deliver(rollback.roll_back_batches(_ledger(spark, args), *args.nights, args.rules), args)
+    args.batch_ids = rollback.nights_between(_ledger(spark, args), *args.nights)
+    withdraw(spark, args)
 
 
 def withdraw(spark: SparkSession, args: Arguments) -> None:
     """Withdraw batches by their ids, and tell what became of the days that they posted."""
-    _deliver(rollback.withdraw_batches(_ledger(spark, args), args.batch_ids, args.rules), args)
+    ledger = _ledger(spark, args)
+    if args.dry_run:
+        _deliver(rollback.preview_withdrawal(ledger, args.batch_ids), args)
+    else:
+        _deliver(rollback.withdraw_batches(ledger, args.batch_ids, args.rules), args)
 
 
 def history(spark: SparkSession, args: Arguments) -> None:
@@ -190,8 +204,8 @@ def _parser() -> argparse.ArgumentParser:
         "--rules": {"type": _read_rules, "default": DEFAULT_RULES, "help": "a JSON file of rules"},
         "--stop-after": {"choices": posting.STEPS, "help": "end the run after this write"},
         "--resume": {"action": "store_true", "help": "finish a stopped or failed run"},
-        "--first": {"type": date.fromisoformat, "help": "the first night to post"},
-        "--last": {"type": date.fromisoformat, "help": "the last night to post"},
+        "--first": {"type": date.fromisoformat, "help": "the first night to take"},
+        "--last": {"type": date.fromisoformat, "help": "the last night to take"},
         "--nights": {
             "required": True,
             "nargs": 2,
@@ -199,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
             "metavar": ("FIRST", "LAST"),
             "help": "the nights to withdraw",
         },
+        "--dry-run": {"action": "store_true", "help": "only show what would change"},
         "--every": {"help": "keep watching at this interval, like '5 minutes'"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     }
@@ -222,12 +237,13 @@ def _parser() -> argparse.ArgumentParser:
     add(post_csv, "source", *ledger, "--batch-id", "--suffix", *run, suffix=".csv")
     add(post_lines, "source", *ledger, "--batch-id", *run)
     add(backfill, "source", *ledger, "--first", "--last", *run)
+    add(check_backfill, "source", *ledger, "--first", "--last", "--output")
     add(export, "periods", *ledger, "--rules")
     add(publish, *ledger, *report)
     add(check_uploads, *ledger, "--periods", *report)
     add(refresh_uploads, *ledger, "--batch-id", "--periods", *report)
-    add(roll_back, *ledger, "--nights", *report)
-    add(withdraw, "batch_ids", *ledger, *report)
+    add(roll_back, *ledger, "--nights", "--dry-run", *report)
+    add(withdraw, "batch_ids", *ledger, "--dry-run", *report)
     add(history, "periods", *ledger, "--output")
     add(compact, *ledger, "--sites-per-bucket", "--output")
     add(convert_months, "source", *ledger, "--batch-id", "--suffix", suffix=".xlsx")

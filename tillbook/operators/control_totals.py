@@ -6,8 +6,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.distributed.joins import stack
 from tillbook.distributed.tally import Tally
+from tillbook.functions.checksums import rows_checksum
 from tillbook.functions.money import credit, total
+from tillbook.operators.cleaning import drop_empty_amounts
+from tillbook.operators.holdback import BATCH_DAY
+from tillbook.operators.journal import is_sales_line
+from tillbook.schemas import LINE_KEY
 
 READ = "read"
 DESTINATIONS = ("posted", "superseded", "held")
@@ -36,3 +42,45 @@ def unaccounted(totals: Mapping[str, Totals]) -> dict[str, Decimal]:
         for figure in FIGURES
     }
     return {figure: gap for figure, gap in gaps.items() if gap}
+
+
+def tie_out(
+    sales: DataFrame, journal: DataFrame, history: DataFrame, quarantine: DataFrame
+) -> DataFrame:
+    """The same proof at any later time, from the stored tables, for each ``batch_id`` of ``sales``.
+
+    Gives the lines and the credits that were read, and those at each destination. A batch
+    ``ties_out`` if its stored lines are exactly the delivered ones, by file, number, item and
+    amount. Withdrawn lines count as superseded.
+    """
+    destination = F.col("destination")
+    sums = [
+        F.count("*").alias("lines"),
+        total(credit(F.col("amount"))).alias("credit"),
+        rows_checksum(*LINE_KEY, "item_name", "amount").alias("checksum"),
+    ]
+
+    def labelled(**tables: DataFrame) -> DataFrame:
+        return stack(*(rows.withColumn("destination", F.lit(it)) for it, rows in tables.items()))
+
+    # A version that a rollback has restored is in both tables, and counts as posted.
+    versions = (
+        labelled(posted=journal, superseded=history)
+        .where(is_sales_line())
+        .groupBy(*BATCH_DAY, destination)
+        .agg(*sums)
+        .groupBy(*BATCH_DAY)
+        .agg(F.min(F.struct(destination, "lines", "credit", "checksum")).alias("counted"))
+        .select("batch_id", "counted.*")
+    )
+    others = labelled(read=drop_empty_amounts(sales), held=quarantine)
+    is_at = {name: destination == name for name in (READ, *DESTINATIONS)}
+    lines = [total("lines", at).cast("long").alias(f"{name}_lines") for name, at in is_at.items()]
+    credits = [total("credit", at).alias(f"{name}_credit") for name, at in is_at.items()]
+    gap = F.sum(F.when(is_at[READ], F.col("checksum")).otherwise(-F.col("checksum")))
+    return (
+        stack(versions, others.groupBy("batch_id", destination).agg(*sums))
+        .groupBy("batch_id")
+        .agg(*lines, *credits, (gap == 0).alias("ties_out"))
+        .where(F.col("read_lines") > 0)
+    )

@@ -4,11 +4,13 @@ Nights rank by their dates, whenever they are posted. Any other batch ranks just
 replaced. The journal holds the last version, and the history the others.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import stack
-from tillbook.functions.money import debit_and_credit_totals
+from tillbook.functions.money import debit_and_credit_totals, difference
 from tillbook.operators.cleaning import nightly_batch_date
 from tillbook.operators.holdback import BATCH_DAY
 from tillbook.schemas import SITE_DAY
@@ -86,6 +88,39 @@ def audit_trail(journal: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def without_batches(trail: DataFrame, batch_ids: Collection[str]) -> DataFrame:
+    """What would become of each day in an ``audit_trail`` if its versions by these batches went.
+
+    The ``outcome`` is ``restored``, ``removed``, or ``superseded`` where nothing would change. With
+    it come the ``batch_date`` then in force, and the change in the day's rows, debits and credits.
+    """
+    goes = F.coalesce(F.col("batch_id").isin(list(batch_ids)), F.lit(False))
+    figures = {"row_count": "row_change", "debit": "debit_change", "credit": "credit_change"}
+    staying, in_force = F.when(~goes, F.col("version")), F.when(F.col("in_force"), 1)
+    outcome = (
+        F.when(F.bool_or(F.col("in_force") & ~goes), "superseded")
+        .when(F.bool_and(goes), "removed")
+        .otherwise("restored")
+    )
+    sides = [
+        F.coalesce(F.max_by(name, rank), F.lit(0)).alias(f"{side}_{name}")
+        for side, rank in (("new", staying), ("old", in_force))
+        for name in figures
+    ]
+    changes = {change: difference(f"new_{it}", f"old_{it}") for it, change in figures.items()}
+    return (
+        trail.groupBy(*SITE_DAY)
+        .agg(
+            F.when(F.bool_or(goes), outcome).alias("outcome"),
+            F.max_by("batch_date", staying).alias("batch_date"),
+            *sides,
+        )
+        .dropna(subset="outcome")
+        .withColumns(changes | {"row_change": changes["row_change"].cast("long")})
+        .select(*SITE_DAY, "outcome", "batch_date", *changes)
+    )
+
+
 def _standing(journal: DataFrame, history: DataFrame) -> DataFrame:
     return stack(
         journal.withColumn("in_force", F.lit(True)),

@@ -16,7 +16,7 @@ from tillbook.distributed.scratch import materialize, scratch_scope
 from tillbook.functions.money import debit_and_credit_totals
 from tillbook.operators.cleaning import NIGHTLY_PREFIX, is_nightly
 from tillbook.operators.holdback import BATCH_DAY
-from tillbook.operators.versions import night, number_versions
+from tillbook.operators.versions import audit_trail, night, number_versions, without_batches
 from tillbook.plans.refresh import renew_months
 from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.schemas import SITE_DAY
@@ -38,9 +38,23 @@ def roll_back_batches(
     Returns each day that the nights posted, with its ``outcome`` (``restored``, ``removed``, or
     ``superseded`` by a later batch) and its ``batch_date``, rows and totals as now stored.
     """
+    return withdraw_batches(ledger, nights_between(ledger, first, last), rules)
+
+
+def nights_between(ledger: Ledger, first: date, last: date) -> list[str]:
+    """The ids of the nightly batches from ``first`` to ``last`` that have written a day."""
     first_id, last_id = (f"{NIGHTLY_PREFIX}{it}" for it in (first, last))
-    nights = [it for it in ledger.batch_ids() if is_nightly(it) and first_id <= it <= last_id]
-    return withdraw_batches(ledger, nights, rules)
+    return [it for it in ledger.batch_ids() if is_nightly(it) and first_id <= it <= last_id]
+
+
+def preview_withdrawal(ledger: Ledger, batch_ids: Collection[str]) -> DataFrame:
+    """What ``withdraw_batches`` would do to each day, as ``without_batches`` tells it.
+
+    The ledger stays as it is, and only the partitions of those days are read.
+    """
+    days = ledger.days_of(batch_ids).select(*SITE_DAY)
+    stored = (table.read_matching(days) for table in (ledger.journal, ledger.history))
+    return without_batches(audit_trail(*stored), batch_ids)
 
 
 def withdraw_batches(

@@ -1,6 +1,6 @@
 """What the queries of ``upkeep`` return, in DuckDB SQL, where they need no file to be parsed."""
 
-from tillbook.queries.common_sql import CREDIT, DEBIT, WITH_INPUTS, journal_of, vetted
+from tillbook.queries.common_sql import CREDIT, DEBIT, WITH_INPUTS, journal_of, total, vetted
 
 ROLL_BACK_BATCHES = f"""{WITH_INPUTS},
 postable AS (
@@ -40,3 +40,34 @@ SELECT site, business_date, row_number() OVER in_order AS version, batch_date,
        row_count, debit, credit
 FROM versions
 WINDOW in_order AS (PARTITION BY site, business_date ORDER BY batch_date NULLS FIRST)"""
+
+PREVIEW_ROLLBACK = f"""
+WITH trail AS (
+  SELECT *, coalesce(batch_date BETWEEN DATE '2017-10-02' AND DATE '2017-10-15', false) AS goes
+  FROM ({KEEP_DAY_HISTORY})),
+before AS (
+  SELECT * FROM trail QUALIFY in_force AND bool_or(goes) OVER (PARTITION BY site, business_date)),
+after AS (
+  SELECT * FROM trail WHERE NOT goes
+  QUALIFY version = max(version) OVER (PARTITION BY site, business_date))
+SELECT site, business_date,
+       CASE WHEN NOT before.goes THEN 'superseded' WHEN after.version IS NULL THEN 'removed'
+            ELSE 'restored' END AS outcome,
+       after.batch_date, coalesce(after.row_count, 0) - before.row_count AS row_change,
+       CAST(coalesce(after.debit, 0) - before.debit AS DECIMAL(28, 4)) AS debit_change,
+       CAST(coalesce(after.credit, 0) - before.credit AS DECIMAL(28, 4)) AS credit_change
+FROM before LEFT JOIN after USING (site, business_date)"""
+
+TIE_OUT_BATCHES = f"""{WITH_INPUTS},
+fates AS (
+  SELECT source_file, line_no, CAST(received_at AS DATE) AS night,
+         night = max(night) OVER (PARTITION BY site, business_date) AS is_last
+  FROM ({vetted("CAST(received_at AS DATE)")})
+  WHERE NOT mixed AND NOT contested)
+SELECT 'nightly-' || CAST(received_at AS DATE) AS batch_id, count(*) AS read_lines,
+       count(*) FILTER (is_last) AS posted_lines, count(*) FILTER (NOT is_last) AS superseded_lines,
+       count(*) FILTER (is_last IS NULL) AS held_lines,
+       {CREDIT} AS read_credit, {total("amount", "amount > 0 AND is_last")} AS posted_credit,
+       {total("amount", "amount > 0 AND NOT is_last")} AS superseded_credit,
+       {total("amount", "amount > 0 AND is_last IS NULL")} AS held_credit, true AS ties_out
+FROM sold LEFT JOIN fates USING (source_file, line_no) GROUP BY batch_id"""
