@@ -1,7 +1,9 @@
 """The benchmark items and their corrupted copies are made up for the tests."""
 
+import functools
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from tests.llm.corpus import documents, least_edits, prose, table, with_clashes,
 from tests.support.frames import rows, run_sql
 from tillbook.llm import decontamination, key_filter
 from tillbook.llm.decontamination import closest_passage, drop_contaminated, find_leaks
-from tillbook.llm.edit_keys import Tolerance
+from tillbook.llm.edit_keys import Tolerance, size_class, size_of
+from tillbook.llm.words import split_words
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 ITEM = "Wie groß ist die Summe von 17 und 25, wenn man sie verdoppelt?"
@@ -55,6 +58,19 @@ def test_leaks_are_all_true_and_reach_the_target_recall(spark, tolerance):
     assert sum(pair in found for pair in hardest) >= tolerance.recall * len(hardest)
 
 
+@pytest.mark.parametrize("edit_rate", [0, 0.1, 0.2, 0.25])
+def test_the_gram_filter_never_passes_over_the_start_of_a_leak(edit_rate):
+    chance, tolerance = random.Random(8), Tolerance(edit_rate, recall=1)
+    for length in chance.choices(range(1, 150), k=1500):
+        item, before = [f"w{n}" for n in range(length)], chance.randrange(200)
+        text = ["before"] * before + edited(chance, item, tolerance.max_edits(length))
+        keying = size_class(size_of(length), tolerance)
+        ids, texts = split_words([" ".join(item)]).ids, split_words(["a b", " ".join(text)])
+        known = np.hstack([keying.grams(ids, it)[: length - it + 1] for it in keying.densities])
+        starts = keying.possible_starts(texts, functools.partial(np.isin, test_elements=known))
+        assert (1, before - before % keying.reach) in starts
+
+
 def test_each_kind_of_edit_reaches_the_target_recall_on_the_sample_benchmark(spark, data_root):
     _, items = run_sql(data_root / "sf0.1", "SELECT item_id, text FROM benchmark ORDER BY 1")
     kinds = [lambda word: [], lambda word: [word, "other"], lambda word: ["other"]]

@@ -5,10 +5,11 @@ keys is verified by exact edit distance.
 
 Tasks key the items, and only two Bloom filters of bounded size travel to the documents, which are
 read once and never shuffled. The first filter passes over the stretches that have too few of the
-items' word pairs to hold any leak. The second drops the keys that no item has. What is left is
+items' word grams to hold any leak. The second drops the keys that no item has. What is left is
 joined with the items' keys, so the filters change the cost but never the result.
 """
 
+import functools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from tillbook.distributed.joins import lookup, spare_name
 from tillbook.distributed.scratch import materialize, materialize_result
 from tillbook.llm.documents import in_chunks, text_hash, whole_text
-from tillbook.llm.edit_keys import SizeClass, Tolerance, size_class, size_of, word_pairs
+from tillbook.llm.edit_keys import SizeClass, Tolerance, size_class, size_of
 from tillbook.llm.key_filter import may_hold, shared_filter
-from tillbook.llm.words import Words, split_words, word_spans
+from tillbook.llm.words import split_words, word_spans
 
 _FIGURES = ("item_words", "edits", "start", "end")
 
@@ -136,11 +137,12 @@ def _by_class(batches: Batches, classes: Classes) -> Iterator[tuple]:
 
 
 def _index(items: DataFrame, classes: Classes) -> DataFrame:
-    """``key, item_no`` for the items' keys, and for their word pairs, which need no number."""
+    """``key, item_no`` for the items' keys, and for their word grams, which need no number."""
 
     def keys_of(batches: Batches) -> Batches:
         for chunk, keying, words in _by_class(batches, classes):
-            grams = keying.grams(words.ids, word_pairs(words.ids))
+            grams = np.hstack([keying.grams(words.ids, length) for length in keying.densities])
+            grams = np.unique_counts(grams).values
             yield pa.record_batch({"key": grams, "item_no": pa.nulls(len(grams), pa.int64())})
             for item, keys in keying.item_keys(words):
                 yield pa.record_batch({"key": keys, "item_no": chunk["item_no"].take(item)})
@@ -153,13 +155,12 @@ def _passages(texts: DataFrame, classes: Classes, grams: DataFrame) -> DataFrame
     known_grams = shared_filter(grams, F.col("key"))
 
     def cut(batches: Batches) -> Batches:
+        is_known = functools.partial(may_hold, known_grams.value)
         for chunk in in_chunks(batches):
             whole = chunk["text"].to_pylist()
             words, spans, owners, passages = split_words(whole), {}, [], []
-            pairs = word_pairs(words.ids)
             for size, keying in classes.items():
-                hits = np.flatnonzero(may_hold(known_grams.value, keying.grams(words.ids, pairs)))
-                for text, first in _promising(words, hits, keying):
+                for text, first in keying.possible_starts(words, is_known):
                     starts, ends = spans[text] = spans.get(text) or word_spans(whole[text])
                     start, end = starts[first], ends[first : first + 2 * keying.reach][-1]
                     owners.append(text)
@@ -174,21 +175,6 @@ def _passages(texts: DataFrame, classes: Classes, grams: DataFrame) -> DataFrame
     return texts.mapInArrow(cut, f"{kept}, text string, size long, reach long, offset long")
 
 
-def _promising(words: Words, hits: np.ndarray, keying: SizeClass) -> set[tuple[int, int]]:
-    """The text and first word of each stretch of ``reach`` words in which a leak may begin.
-
-    ``hits`` are the places of word pairs that some item has. A leak holds enough of them in a row,
-    so it begins no later than the first of such a row, and within reach of the last.
-    """
-    lasts = hits[keying.least_grams - 1 :]
-    firsts = hits[: len(lasts)]
-    is_dense = (lasts - firsts < keying.reach) & (words.text_at(firsts) == words.text_at(lasts))
-    text = words.text_at(firsts[is_dense])
-    bounds = np.stack([lasts[is_dense] - keying.reach + 1, firsts[is_dense]]) - words.offsets[text]
-    starts = np.maximum(bounds, 0) // keying.reach * keying.reach
-    return set(zip(np.tile(text, 2).tolist(), starts.ravel().tolist()))
-
-
 def _keyed(passages: DataFrame, classes: Classes, item_keys: DataFrame) -> DataFrame:
     """The passages that may share ``keys`` with an item."""
     known_keys = shared_filter(item_keys, F.col("key"))

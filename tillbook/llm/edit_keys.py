@@ -12,7 +12,7 @@ Nothing here depends on which items there are.
 import dataclasses
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +24,13 @@ SAMPLES_PER_WALK = 6
 STEPS_PER_SAMPLE = 5
 RECALL_TRIALS = 600
 MAX_WALKS = 256
+MAX_GRAM_WORDS = 3
 # Longer items are covered by overlapping windows for this size, and are still verified whole.
 LARGEST_WINDOW_SIZE = 94
 
 _WINDOWS_AT_ONCE = 16384
+_DENSITY_BANDS = 8
+_GRAM_FACTOR = 0x2545F4914F6CDD1D
 # How many words each kind of edit takes out and puts in.
 _EDITS = {"deletion": (1, 0), "insertion": (0, 1), "substitution": (1, 1)}
 
@@ -98,28 +101,49 @@ class Run:
 
 @dataclass(frozen=True)
 class SizeClass:
-    """How items of the given ``lengths``, and the passages that may leak them, are keyed."""
+    """How items of the given ``lengths``, and the passages that may leak them, are keyed.
+
+    A gram is a few words in a row. For each length of gram, longest first, every leak meets one of
+    the ``densities``: it has so many of its item's grams among its first so many.
+    """
 
     lengths: range
     tolerance: Tolerance
+    densities: dict[int, set[tuple[int, int]]]
     window: int
     stride: int
     walks: dict[int, Walk | Run]
 
-    @functools.cached_property
+    @property
     def reach(self) -> int:
         """No leak has more words."""
         return self.lengths[-1] + self.tolerance.max_edits(self.lengths[-1])
 
-    @functools.cached_property
-    def least_grams(self) -> int:
-        """No leak has fewer of its item's ``grams``, since an edit spoils at most two."""
-        return max(min(it - 1 - 2 * self.tolerance.max_edits(it) for it in self.lengths), 1)
-
-    def grams(self, ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """This class's hashes of the ``word_pairs``, or of the words if its items have but one."""
-        tag = scramble(np.array([self.lengths[0]]))
-        return (pairs if self.lengths[0] > 1 else scramble(ids)) ^ tag
+    def grams(self, ids: np.ndarray, words: int) -> np.ndarray:
+        """This class's hash of so many words in a row, from each word on."""
+        grams = ids + self.lengths[0]
+        for step in range(1, words):
+            grams = grams * _GRAM_FACTOR + np.roll(ids, -step)
+        return scramble(grams)
+
+    def possible_starts(
+        self, texts: Words, is_known: Callable[[np.ndarray], np.ndarray]
+    ) -> set[tuple[int, int]]:
+        """The text and first word of each stretch of ``reach`` words in which a leak may begin.
+
+        ``is_known`` tells the grams that some item may have. Shorter grams are tried only on the
+        texts that the longer ones leave.
+        """
+        found, left, some = None, np.arange(len(texts.counts)), texts
+        for gram_words, densities in self.densities.items():
+            hits = np.flatnonzero(is_known(self.grams(some.ids, gram_words)))
+            owners = some.text_at(hits)
+            dense = set(self._dense(left[owners], hits - some.offsets[owners], densities))
+            if not (found := dense if found is None else found & dense):
+                break
+            left = np.array(sorted({text for text, _ in found}))
+            some = Words.joined([texts.of(text) for text in left])
+        return found
 
     def item_keys(self, items: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Items and their keys, from windows every ``stride`` words and one at the end."""
@@ -132,6 +156,15 @@ class SizeClass:
         starts = np.maximum(passages.counts - self.window // 2, passages.counts > 0)
         return self._keys(passages, *expand(starts))
 
+    def _dense(self, texts: np.ndarray, places: np.ndarray, densities: set) -> Iterator[tuple]:
+        """A leak begins no later than the first hit of a dense row, and within span of the last."""
+        for count, span in densities:
+            lasts = places[count - 1 :]
+            firsts, owners = places[: len(lasts)], texts[: len(lasts)]
+            is_dense = (lasts - firsts < span) & (owners == texts[count - 1 :])
+            for bound in (np.maximum(lasts[is_dense] - span + 1, 0), firsts[is_dense]):
+                yield from zip(owners[is_dense].tolist(), (bound - bound % self.reach).tolist())
+
     def _keys(self, words: Words, text: np.ndarray, place: np.ndarray) -> Iterator[tuple]:
         for start in range(0, len(text), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
@@ -144,11 +177,6 @@ class SizeClass:
                 yield np.tile(text[some], len(keys)), scramble(tagged.ravel())
 
 
-def word_pairs(ids: np.ndarray) -> np.ndarray:
-    """A hash of each word together with the next."""
-    return scramble(ids * 0x2545F4914F6CDD1D + np.roll(ids, -1))
-
-
 def size_of(words: int) -> int:
     """The shortest length in the class of an item of so many words."""
     size = 0
@@ -160,12 +188,14 @@ def size_of(words: int) -> int:
 @functools.cache
 def size_class(size: int, tolerance: Tolerance) -> SizeClass:
     lengths = range(size, _next_size(size))
+    # Of one more run of words than there are edits, some run stays whole.
+    run = min(LARGEST_WINDOW_SIZE, *(it // (tolerance.max_edits(it) + 1) for it in lengths))
+    gram_lengths = range(min(run, MAX_GRAM_WORDS), 0, -1)
+    known = lengths, tolerance, {it: _densities(lengths, it, tolerance) for it in gram_lengths}
     if tolerance.recall == 1:
-        # Of one more run than there are edits, some run stays whole.
-        run = min(LARGEST_WINDOW_SIZE, *(it // (tolerance.max_edits(it) + 1) for it in lengths))
-        return SizeClass(lengths, tolerance, run, run, {0: Run(run)})
+        return SizeClass(*known, window=run, stride=run, walks={0: Run(run)})
     stride = max(min(size, LARGEST_WINDOW_SIZE) // 4, 1)
-    bare = SizeClass(lengths, tolerance, min(size, LARGEST_WINDOW_SIZE) - stride + 1, stride, {})
+    bare = SizeClass(*known, min(size, LARGEST_WINDOW_SIZE) - stride + 1, stride, walks={})
     most_edited = max(lengths, key=lambda it: tolerance.max_edits(it) / it)
     hardest = {min(it, 3 * LARGEST_WINDOW_SIZE) for it in (size, most_edited)}
     needed = max(_walks_for_recall(bare, length, edit) for length in hardest for edit in _EDITS)
@@ -176,6 +206,14 @@ def _next_size(size: int) -> int:
     return max(size + 1, size * 3 // 2)
 
 
+def _densities(lengths: range, gram_words: int, tolerance: Tolerance) -> set[tuple[int, int]]:
+    """An edit spoils, and brings in, no more grams than a gram has words."""
+    spoilt = gram_words * np.array([tolerance.max_edits(it) for it in lengths])
+    kept = np.array(lengths) - (gram_words - 1) - spoilt
+    bands = np.array_split(np.arange(len(lengths)), min(len(lengths), _DENSITY_BANDS))
+    return {(kept[band].min(), kept[band].min() + spoilt[band].max()) for band in bands}
+
+
 def _with_walks(bare: SizeClass, numbers: range) -> SizeClass:
     walks = {number: Walk(bare.window, bare.tolerance.seed, number) for number in numbers}
     return dataclasses.replace(bare, walks=walks)
