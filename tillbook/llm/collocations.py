@@ -1,9 +1,9 @@
 """Mine collocations by dynamic itemset counting (Brin, Motwani, Ullman and Tsur, 1997).
 
-The corpus is cut into shards, which are scanned in a cycle, with a stop after each. Words are
-counted from the start. A longer phrase becomes active at the stop at which both its subphrases,
-without its last word and without its first, have reached the threshold, and it is then counted for
-one full cycle. All lengths are thus counted side by side, and most phrases never at all.
+The corpus is split into words once, and stored in shards. Those are scanned in a cycle, with a stop
+after each. Words are counted from the start. A longer phrase becomes active at the stop at which
+both its subphrases, without its last word and without its first, have reached the threshold, and is
+then counted for one full cycle. So all lengths are counted side by side, and most phrases never.
 
 Active phrases are not listed, since the pairs of frequent words alone would be too many. Tasks get
 a table of fixed size that tells, by hash, at which stop a phrase reached the threshold. A collision
@@ -12,6 +12,7 @@ only starts a phrase's cycle early. Phrases are counted by their text, so all co
 
 import itertools
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _AS_FULL_STOPS = bytes.maketrans(_PIECE_ENDS, b"." * len(_PIECE_ENDS))
 _PHRASE = ["lang", "phrase"]
 _NEVER = 255
-_CHUNK_BYTES = 8 << 20
+_BLOCK_BYTES = 6 << 20
 _RANKING_SALTS = 256
 
 Batches = Iterator[pa.RecordBatch]
@@ -59,7 +60,7 @@ def frequent_phrases(
     frequent phrases outnumber those bytes, more and more rare ones are counted too.
 
     A null language is ``und`` and a null text is empty. Repeated rows count each time, and no other
-    column is read. A task holds a few megabytes of text at a time, or one longer text. An empty
+    column is read. A task holds some megabytes of text at a time, or one longer text. An empty
     table gives no rows.
     """
     if min(min_count, max_words, shards) < 1 or max_words * shards >= _NEVER or table_bits < 6:
@@ -130,20 +131,50 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, absorb_percent: int =
     return scored.select("lang", "rank", "phrase", *"alrn", "score")
 
 
-def active_phrases(
-    words: SpacedWords, lang: str, reached: np.ndarray, starts: range, max_words: int
+class _Block(NamedTuple):
+    """Texts of one language as ``codes`` of words, with a full stop as a word between pieces."""
+
+    vocabulary: pa.Array
+    hashes: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, lang: str) -> "_Block":
+        joined = b".".join(texts.cast(pa.large_binary()).to_pylist()).translate(_AS_FULL_STOPS)
+        spaced = pa.array([joined.replace(b".", b" . ")], pa.large_binary())
+        words = SpacedWords.of(spaced.view(pa.large_string()))
+        return cls(words.vocabulary, words.hashes(_seed(lang)), words.codes)
+
+    @classmethod
+    def unpacked(cls, packed: pa.Buffer) -> "_Block":
+        (row,) = pa.ipc.open_stream(packed)
+        vocabulary, *numbers = (column.values for column in row.columns)
+        return cls(vocabulary, *(it.to_numpy() for it in numbers))
+
+    def packed(self) -> bytes:
+        """As one value, which the JVM passes along without looking at each word."""
+        lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in self]
+        row = pa.record_batch(lists, names=self._fields)
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), row.schema, options=options) as out:
+            out.write(row)
+        return sink.getvalue().to_pybytes()
+
+
+def _active_phrases(
+    block: _Block, reached: np.ndarray, starts: range, max_words: int
 ) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Length by length, the phrases whose cycle began at one of ``starts``, and their counts."""
-    vocabulary, codes = words.vocabulary, words.codes
+    (vocabulary, of_word, codes), mask = block, len(reached) - 1
     is_word = pc.not_equal(vocabulary, ".").to_numpy(zero_copy_only=False)
     if 0 in starts:
         counts = np.bincount(codes, minlength=len(vocabulary)) * is_word
         yield vocabulary.filter(counts > 0), pa.array(counts[counts > 0])
         yield pa.array([""]), pa.array([counts.sum()])
 
-    mask, of_word = len(reached) - 1, words.hashes(_seed(lang))
     since = np.where(is_word, reached[of_word & mask], _NEVER)[codes]
-    places, hashes = np.arange(len(codes)), of_word[codes]
+    places = np.flatnonzero(since != _NEVER)
+    since, hashes = since[places], of_word[codes[places]]
     for length in range(2, max_words + 1):
         start = np.maximum(since[:-1], since[1:])
         begun = np.flatnonzero((start != _NEVER) & (places[1:] == places[:-1] + 1))
@@ -160,26 +191,27 @@ def _seed(lang: str) -> int:
     return xxhash.xxh3_64_intdigest(lang.encode())
 
 
-def _by_language(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
-    for chunk in in_chunks(batches, _CHUNK_BYTES):
+def _by_language(batches: Batches, size: int = _BLOCK_BYTES) -> Iterator[tuple[str, pa.Array]]:
+    for chunk in in_chunks(batches, size):
         for lang in chunk["lang"].unique():
             yield lang.as_py(), chunk["text"].filter(pc.equal(chunk["lang"], lang))
 
 
-def _in_pieces(texts: pa.Array) -> SpacedWords:
-    """The words of all texts in a row, with a full stop as a word between any two pieces."""
-    joined = b".".join(texts.cast(pa.large_binary()).to_pylist()).translate(_AS_FULL_STOPS)
-    spaced = pa.array([joined.replace(b".", b" . ")], pa.large_binary())
-    return SpacedWords.of(spaced.view(pa.large_string()))
+def _write_shards(docs: DataFrame, shards: int) -> list[DataFrame]:
+    """Texts are dealt out in turn, so that every shard resembles the whole corpus."""
 
+    def deal(batches: Batches) -> Batches:
+        turns = itertools.cycle(range(shards))
+        for lang, texts in _by_language(batches, shards * _BLOCK_BYTES):
+            for first in range(min(shards, len(texts))):
+                block = _Block.of(texts[first::shards], lang).packed()
+                yield pa.record_batch({"lang": [lang], "block": [block], "shard": [next(turns)]})
 
-def _write_shards(docs: DataFrame, shards: int) -> list[DataFrame]:
-    """Rows are dealt out in turn, so that every shard resembles the whole corpus."""
     lang = F.coalesce(F.make_valid_utf8("lang"), F.lit(NO_LANGUAGE)).alias("lang")
-    shard = (F.monotonically_increasing_id() % shards).alias("shard")
-    rows = docs.select(lang, whole_text().alias("text"), shard)
+    rows = docs.select(lang, whole_text().alias("text"))
+    rows = rows.mapInArrow(deal, "lang string, block binary, shard long")
     folder = new_folder(docs.sparkSession, "shards")
-    rows.write.partitionBy("shard").parquet(folder)
+    rows.write.partitionBy("shard").parquet(folder, compression="none")
     written = docs.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_glob(folder))
     return [written.where(F.col("shard") == number).drop("shard") for number in range(shards)]
 
@@ -193,8 +225,9 @@ def _count_active(
 
     def count(batches: Batches) -> Batches:
         table = np.frombuffer(pa.decompress(shared.value, size), np.uint8)
-        for lang, texts in _by_language(batches):
-            for found, counts in active_phrases(_in_pieces(texts), lang, table, starts, max_words):
+        for lang, packed in (row for batch in batches for row in zip(*batch.columns)):
+            block = _Block.unpacked(packed.as_buffer())
+            for found, counts in _active_phrases(block, table, starts, max_words):
                 columns = [pa.repeat(lang, len(found)), found.cast(pa.string()), counts]
                 yield pa.record_batch(columns, names=[*_PHRASE, "count"])
 
