@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import filesystem
 from tillbook.distributed.joins import stack
+from tillbook.distributed.running import number_rows
 from tillbook.distributed.scratch import materialize, materialize_result, new_folder
 from tillbook.llm.documents import in_chunks, whole_text
 from tillbook.llm.key_filter import narrow, single_bit
@@ -38,7 +39,6 @@ _AS_FULL_STOPS = bytes.maketrans(_PIECE_ENDS, b"." * len(_PIECE_ENDS))
 _PHRASE = ["lang", "phrase"]
 _NEVER = 255
 _BLOCK_BYTES = 6 << 20
-_RANKING_SALTS = 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -123,12 +123,9 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, absorb_percent: int =
         .where(100 * F.col("longer") < absorb_percent * F.col("weakest.a"))
         .select(*_PHRASE, "weakest.*")
     )
-    # The best of each salt are found first, so that no task sorts a whole language.
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_SALTS))], ["lang"]):
-        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        rank = F.row_number().over(order).cast("long")
-        scored = scored.withColumn("rank", rank).where(F.col("rank") <= top)
-    return scored.select("lang", "rank", "phrase", *"alrn", "score")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    ranked = number_rows(materialize(scored), "rank", ["lang"], order).where(F.col("rank") <= top)
+    return ranked.select("lang", "rank", "phrase", *"alrn", "score")
 
 
 class _Block(NamedTuple):
