@@ -34,7 +34,7 @@ CELL_SHINGLES = 1 << 18
 # Sending a row through a shuffle costs about as much as scanning this many entries of a list.
 ROW_COST = 16
 # The sets of a longer list mostly share cells, so it costs no more to scan.
-LONGEST_SCAN = 64
+LONGEST_SCAN = 32
 
 _CELL = ["hub", "piece"]
 _ALONE = -1
@@ -211,7 +211,9 @@ def _in_shared_lists(postings: DataFrame) -> DataFrame:
     """
     oddness = F.col("n_rare") + F.hash("node") / 2.0**32
     lists = postings.groupBy("key").agg(
-        F.count("*").alias("length"), F.min_by("node", oddness).alias("hub")
+        F.count("*").alias("length"),
+        F.min_by("node", oddness).alias("hub"),
+        F.min_by("size", oddness).alias("hub_size"),
     )
     return _joined(postings.drop("n_rare"), materialize(lists.where("length > 1")), ["key"])
 
@@ -219,9 +221,14 @@ def _in_shared_lists(postings: DataFrame) -> DataFrame:
 def _deal_into_cells(
     sets: DataFrame, postings: DataFrame, similarity: Similarity, cell_shingles: int
 ) -> DataFrame:
-    """Each set with its cell and that ``cell_load``. A set without a hub is a cell of its own."""
+    """Each set with its cell and that ``cell_load``. A set without a hub is a cell of its own.
+
+    In a short list, a hub of quite another size was met by chance, and is not followed.
+    """
+    ratio = F.least("size", "hub_size") / F.greatest("size", "hub_size")
+    may_be_kin = (ratio >= (similarity.percent / 100) ** 2) | (F.col("length") > LONGEST_SCAN)
     followers = materialize(
-        postings.where(F.col("node") != F.col("hub"))
+        postings.where(may_be_kin & (F.col("node") != F.col("hub")))
         .groupBy("node", "size", "hub")
         .agg(F.sum("hits").alias("hits"), F.max("length").alias("length"))
         .where(F.col("hits") >= similarity.subset_size)
@@ -264,7 +271,7 @@ def _ranked_by_component(members: DataFrame, found: DataFrame) -> DataFrame:
 def _scan_lists(postings: DataFrame, ranked: DataFrame, similarity: Similarity) -> DataFrame:
     """The cells that each set has to visit: those that it meets often enough in its lists."""
     ranks = ranked.select("node", "rank", *_CELL)
-    postings = materialize(_joined(postings.drop("length", "hub"), ranks, ["node"]))
+    postings = materialize(_joined(postings.drop("length", "hub", "hub_size"), ranks, ["node"]))
     entries = materialize(
         postings.groupBy("key", *_CELL).agg(
             F.min("size").alias("least_size"),
