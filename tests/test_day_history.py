@@ -6,11 +6,11 @@ import pytest
 
 from tests.support.frames import assert_same_rows, file_lines, frame, read_folder, rows, sales_frame
 from tillbook.cli import main
-from tillbook.operators.versions import audit_trail, day_holders
+from tillbook.operators.versions import audit_trail, day_holders, journal_as_of
 from tillbook.plans.posting import post_nightly_batches, post_sales
 from tillbook.plans.rollback import roll_back_batches, withdraw_batches
 from tillbook.schemas import ITEM_MAP, SITE_MAP
-from tillbook.sinks.ledger import HISTORY_LAYOUT, Ledger
+from tillbook.sinks.ledger import HISTORY_LAYOUT, JOURNAL_LAYOUT, Ledger
 
 EARLY, MIDDLE, LATE = (date(2017, 3, day) for day in (6, 7, 9))
 
@@ -92,3 +92,39 @@ def test_each_kind_of_holder_leaves_its_day_open_to_the_right_nights(spark):
         ("night", MIDDLE),
         ("streamed", LATE),
     ]
+
+
+@pytest.mark.parametrize(
+    ("last_night", "amounts"),
+    [
+        (date(2017, 3, 5), [1]),
+        (EARLY, [2, 10, 20, 31]),
+        (MIDDLE, [2, 10, 21, 31]),
+        (LATE, [3, 10, 21, 31, 40]),
+    ],
+)
+def test_an_earlier_night_shows_each_day_once_as_it_was_then(spark, last_night, amounts):
+    def versions(layout, *given: tuple):
+        names = ("site", "amount", "batch_id", "is_withdrawn", "received_at")
+        day = {"business_date": "2017-03-05", "replaced_at": datetime(2017, 4, 1)}
+        return frame(spark, layout.schema, [dict(zip(names, it)) | day for it in given])
+
+    early, middle, late = (f"nightly-{night}" for night in (EARLY, MIDDLE, LATE))
+    journal = versions(
+        JOURNAL_LAYOUT,
+        ("corrected", 3, late),
+        ("restored", 10, early),
+        ("streamed", 21, "stream-1", None, f"{MIDDLE} 23:59"),
+        ("by hand", 31, "fix"),
+        ("new", 40, late),
+    )
+    history = versions(
+        HISTORY_LAYOUT,
+        ("corrected", 1, None, False),
+        ("corrected", 2, early, False),
+        ("restored", 10, early, False),
+        ("restored", 11, middle, True),
+        ("streamed", 20, early, False),
+        ("by hand", 30, early, False),
+    )
+    assert rows(journal_as_of(journal, history, last_night), "amount") == [(it,) for it in amounts]

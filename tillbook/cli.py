@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.operators.cleaning import as_nightly_batches, project_sales
 from tillbook.operators.control_totals import tie_out
-from tillbook.operators.versions import audit_trail
-from tillbook.plans import compaction, intake, map_upkeep, posting, refresh, rollback
+from tillbook.operators.versions import audit_trail, journal_as_of
+from tillbook.plans import compaction, handover, intake, map_upkeep, posting, refresh, rollback
 from tillbook.queries.catalog import named_queries
 from tillbook.rules import DEFAULT_RULES, PostingRules
 from tillbook.session import build_session
@@ -123,6 +123,22 @@ def history(spark: SparkSession, args: Arguments) -> None:
     _deliver(audit_trail(*stored), args)
 
 
+def as_of(spark: SparkSession, args: Arguments) -> None:
+    """Give the journal of some months as an earlier night left it."""
+    ledger = _ledger(spark, args)
+    stored = (table.read_partitions(args.periods) for table in (ledger.journal, ledger.history))
+    _deliver(journal_as_of(*stored, args.night), args)
+
+
+def hand_over(spark: SparkSession, args: Arguments) -> None:
+    """Export just what the general ledger does not yet have of some months, and list the files."""
+    ledger = _ledger(spark, args)
+    if args.dry_run:
+        _deliver(handover.outstanding(ledger, args.periods), args)
+    else:
+        _deliver(handover.hand_over(ledger, args.handover_id, args.periods, args.rules), args)
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the ledger's small files, and split the buckets that hold too many sites."""
     ledger = _ledger(spark, args)
@@ -206,6 +222,8 @@ def _parser() -> argparse.ArgumentParser:
         "--resume": {"action": "store_true", "help": "finish a stopped or failed run"},
         "--first": {"type": date.fromisoformat, "help": "the first night to take"},
         "--last": {"type": date.fromisoformat, "help": "the last night to take"},
+        "--night": {"required": True, "type": date.fromisoformat, "help": "the last night to count"},
+        "--handover-id": {"required": True, "help": "names the folder of the files"},
         "--nights": {
             "required": True,
             "nargs": 2,
@@ -245,6 +263,8 @@ def _parser() -> argparse.ArgumentParser:
     add(roll_back, *ledger, "--nights", "--dry-run", *report)
     add(withdraw, "batch_ids", *ledger, "--dry-run", *report)
     add(history, "periods", *ledger, "--output")
+    add(as_of, "periods", *ledger, "--night", "--output")
+    add(hand_over, "periods", *ledger, "--handover-id", "--dry-run", *report)
     add(compact, *ledger, "--sites-per-bucket", "--output")
     add(convert_months, "source", *ledger, "--batch-id", "--suffix", suffix=".xlsx")
     add(import_months, "source", *ledger, "--batch-id", "--suffix", "--rules", suffix=".xlsx")

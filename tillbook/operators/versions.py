@@ -5,11 +5,12 @@ replaced. The journal holds the last version, and the history the others.
 """
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import stack
+from tillbook.distributed.joins import lookup, stack
 from tillbook.functions.money import debit_and_credit_totals, difference
 from tillbook.operators.cleaning import nightly_batch_date
 from tillbook.operators.holdback import BATCH_DAY
@@ -88,6 +89,29 @@ def audit_trail(journal: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def journal_as_of(journal: DataFrame, history: DataFrame, last_night: date) -> DataFrame:
+    """The journal as if nothing had arrived after ``last_night``, in whatever order it was posted.
+
+    A night's version counts from that night, and any other from the date on which its lines
+    arrived, if that is known. None counts before the version that it follows, and a withdrawn one
+    never does. Recoding makes no version, so rows have the codes that they were last given.
+    """
+    rows, copy = _standing(journal, history), F.struct("in_force", "replaced_at")
+    arrived = F.coalesce(night(), F.max("received_at").cast("date")).alias("arrived")
+    # A version that a rollback has restored is in both tables, and the journal's copy is taken.
+    versions = rows.groupBy(*BATCH_DAY).agg(arrived, F.max(copy).alias("copy"))
+    counts_from = F.max("arrived").over(Window.partitionBy(*SITE_DAY).orderBy("version"))
+    last = (
+        number_versions(versions.select(*BATCH_DAY, "arrived", "copy.*"))
+        .withColumn("is_later", F.coalesce(counts_from > last_night, F.lit(False)))
+        .where(~F.col("is_later"))
+        .groupBy(*SITE_DAY)
+        .agg(F.max_by(F.struct("batch_id", "in_force"), "version").alias("last"))
+        .select(*SITE_DAY, "last.*")
+    )
+    return lookup(rows, last, last.columns, "semi", match_nulls=True).select(*journal.columns)
+
+
 def without_batches(trail: DataFrame, batch_ids: Collection[str]) -> DataFrame:
     """What would become of each day in an ``audit_trail`` if its versions by these batches went.
 

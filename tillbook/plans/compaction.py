@@ -25,7 +25,7 @@ def compact_ledger(
 ) -> DataFrame:
     """Merge small files and split full buckets, and give each table's figures before and after.
 
-    The journal, the history and the summaries double their buckets until they have ``min_buckets``,
+    The tables that are kept by site and month double their buckets until they have ``min_buckets``,
     and at most about ``sites_per_bucket`` in each; by default, as many as a new table gets. The
     work is done month by month, and each month's rows are verified before its backup goes. A job
     that was cut off goes on where it was, and the ledger can be read meanwhile. Running it again
@@ -36,7 +36,7 @@ def compact_ledger(
     def maintain(name: str, table: KeyedTable) -> tuple:
         before = _figures(table)
         buckets = before.buckets
-        if table in (ledger.journal, ledger.history, ledger.summary):
+        if table in (ledger.journal, ledger.history, ledger.summary, ledger.handed_over):
             wanted = before.names / (sites_per_bucket or table.layout.names_per_bucket)
             while buckets < max(min_buckets, wanted):
                 buckets *= 2

@@ -1,6 +1,28 @@
 """What the queries of ``upkeep`` return, in DuckDB SQL, where they need no file to be parsed."""
 
-from tillbook.queries.common_sql import CREDIT, DEBIT, WITH_INPUTS, journal_of, total, vetted
+from tillbook.queries.common_sql import (
+    CREDIT,
+    DEBIT,
+    UPLOAD_COLUMNS,
+    WITH_INPUTS,
+    journal_of,
+    total,
+    vetted,
+)
+
+
+def _store_after(last_night: str) -> str:
+    """The journal once the nights up to one have been posted, oldest first."""
+    return f"""
+    WITH winning AS (
+      SELECT *, CAST(received_at AS DATE) AS batch_date
+      FROM ({vetted("CAST(received_at AS DATE)")})
+      WHERE NOT mixed AND NOT contested AND batch_date <= DATE '{last_night}'
+      QUALIFY batch_date = max(batch_date) OVER (PARTITION BY site, business_date))
+    SELECT * FROM ({journal_of("winning", "batch_date")})
+    UNION ALL
+    SELECT *, NULL FROM stored_journal ANTI JOIN winning USING (site, business_date)"""
+
 
 ROLL_BACK_BATCHES = f"""{WITH_INPUTS},
 postable AS (
@@ -41,6 +63,26 @@ SELECT site, business_date, row_number() OVER in_order AS version, batch_date,
 FROM versions
 WINDOW in_order AS (PARTITION BY site, business_date ORDER BY batch_date NULLS FIRST)"""
 
+SCAN_JOURNAL_AS_OF = f"{WITH_INPUTS} SELECT * FROM ({_store_after('2017-10-31')})"
+
+AMEND_CLOSED_MONTHS = f"""{WITH_INPUTS},
+closed AS ({_store_after("2017-10-31")}),
+corrected AS ({_store_after("infinity")}),
+gaps AS (
+  SELECT site, period, business_date, leg, site_id, gl_account, item_name, sum(amount) AS amount
+  FROM (SELECT * FROM corrected WHERE period IN (SELECT period FROM closed)
+        UNION ALL SELECT * REPLACE (-amount AS amount) FROM closed)
+  GROUP BY ALL)
+SELECT * REPLACE (nullif(description, '') AS description)
+FROM (
+  SELECT site, period,
+         row_number() OVER (
+           PARTITION BY site, period
+           ORDER BY business_date, leg, site_id NULLS FIRST, gl_account NULLS FIRST,
+                    item_name NULLS FIRST) AS row_pos,
+         {UPLOAD_COLUMNS}
+  FROM gaps WHERE amount <> 0)"""
+
 PREVIEW_ROLLBACK = f"""
 WITH trail AS (
   SELECT *, coalesce(batch_date BETWEEN DATE '2017-10-02' AND DATE '2017-10-15', false) AS goes

@@ -49,6 +49,15 @@ HISTORY_LAYOUT = dataclasses.replace(
     schema=schema_of(JOURNAL_LAYOUT.schema, replaced_at=MOMENT, is_withdrawn=FLAG),
     key=(*SITE_DAY, "batch_id"),
 )
+# The entries that each handover has given to the general ledger, under its id as ``batch_id``.
+HANDED_OVER_LAYOUT = Layout(
+    schema=schema_of(JOURNAL, batch_id=TEXT),
+    key=(*SITE_MONTH, "batch_id"),
+    partition_by=("period", "batch_id", BUCKET),
+    bucket_by="site",
+    sort_by=("site", "line_no"),
+    required="line_no",
+)
 SUMMARY_LAYOUT = Layout(
     schema=SUMMARY,
     key=SITE_MONTH,
@@ -91,6 +100,7 @@ class Ledger:
         self.journal = KeyedTable(spark, f"{root}/journal", JOURNAL_LAYOUT, buckets)
         self.history = KeyedTable(spark, f"{root}/history", HISTORY_LAYOUT, buckets)
         self.summary = KeyedTable(spark, f"{root}/summary", SUMMARY_LAYOUT, buckets)
+        self.handed_over = KeyedTable(spark, f"{root}/handed_over", HANDED_OVER_LAYOUT, buckets)
         self.findings = BatchTable(spark, f"{root}/findings", FINDINGS, ("kind", *LINE_KEY))
         self.quarantine = BatchTable(spark, f"{root}/quarantine", QUARANTINE, LINE_KEY)
         self.bad_records = BatchTable(spark, f"{root}/bad_records", QUARANTINE, LINE_KEY)
@@ -106,6 +116,7 @@ class Ledger:
         self._indexed_note = f"{self.batch_days.path}/_complete"
         self.upload_folder = f"{root}/upload"
         self.withdrawn_folder = f"{root}/withdrawn_uploads"
+        self.handovers_folder = f"{root}/handovers"
         self.runs_folder = f"{root}/runs"
 
     @property
