@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import table, with_clashes
 from tests.support.frames import assert_same_rows, rows
+from tillbook.llm import hard_negatives
 from tillbook.llm.hard_negatives import mine_hard_negatives
 from tillbook.llm.residue_products import Residues, primes_for
 from tillbook.llm.vector_stripes import HIGHEST, LOWEST, Tiling
@@ -66,6 +67,25 @@ def test_negatives_are_those_of_comparing_everything(spark, tiling):
     assert_same_rows(triples, brute_force(given, 50))
 
 
+def test_positives_are_exact_though_rows_of_other_labels_are_not_multiplied(monkeypatch):
+    def count_and_multiply(*arguments):
+        sizes.append((scores := products(*arguments)).size)
+        return scores
+
+    sizes, products = [], Residues.products
+    monkeypatch.setattr(Residues, "products", count_and_multiply)
+    ids, matrix = np.arange(2000), np.random.default_rng(2).integers(-9, 10, (2000, 4))
+    vectors = pa.table({"vec_id": ids, "embedding": matrix.tolist(), "label": ids % 20})
+    ends = pa.list_(pa.struct(dict.fromkeys(["name", "low", "high"], pa.int64())))
+    anchors = vectors.append_column("windows", pa.array([[(0, LOWEST, HIGHEST)]] * len(ids), ends))
+    found = hard_negatives._select(anchors, iter(vectors.to_batches()), 4, 1, is_positive=True)
+
+    allowed = (ids[:, None] % 20 == ids % 20) & (ids[:, None] != ids)
+    best = np.where(allowed, matrix @ matrix.T, LOWEST).argmax(axis=1)
+    assert found.sort_by("anchor_id")["vec_id"].to_pylist() == best.tolist()
+    assert sum(sizes) < 0.15 * len(ids) ** 2
+
+
 def test_odd_rows_take_no_part_and_both_ends_of_the_window_count(spark):
     usable = [(0, [1.0, 1.0], "a"), (1, [100.0], "a"), (2, [-1.0], "a"), (3, [], "a")]
     usable += [(10 + x, [float(x)], "b") for x in (0, 49, 50, 95, 96)]

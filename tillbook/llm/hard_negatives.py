@@ -124,12 +124,16 @@ class _Selection:
         self.kept = np.empty((3, 0), np.int64)
 
     def offer(self, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
-        entrants = [self.kept]
-        for slot, (low, high) in enumerate(zip(self.low, self.high)):
-            inside = (scores >= low[:, None]) & (scores <= high[:, None]) & allowed
-            anchor, row = np.divmod(np.flatnonzero(inside), len(ids))
-            entrants.append([self.first_window[anchor] + slot, ids[row], scores[anchor, row]])
-        window, vec_id, score = entered = np.hstack(entrants)
+        """Only the few scores within the span of an anchor's windows are held against each."""
+        low, high = self.low.min(axis=0)[:, None], self.high.max(axis=0)[:, None]
+        in_span = np.flatnonzero((scores >= low) & (scores <= high) & allowed)
+        (anchor, row), near = np.divmod(in_span, len(ids)), scores.ravel()[in_span]
+        slot, at = np.nonzero((near >= self.low[:, anchor]) & (near <= self.high[:, anchor]))
+        if len(at):
+            self._admit([self.first_window[anchor[at]] + slot, ids[row[at]], near[at]])
+
+    def _admit(self, entrants: list[np.ndarray]) -> None:
+        window, vec_id, score = entered = np.hstack([self.kept, entrants])
         order = np.lexsort((vec_id, ~score, window))
         _, place = expand(np.bincount(window))
         self.kept = entered[:, order[place < self.count]]
@@ -154,15 +158,25 @@ def _select(block: pa.Table, bands: Bands, width: int, count: int, is_positive:
         _Selection(anchors, label_codes(anchors), width, count)
         for anchors in block.to_batches(_ANCHORS_AT_ONCE)
     ]
+    offer = _offer_alike if is_positive else _offer_unlike
     for ids, labels, residues in _tiles(bands, label_codes, width):
         for selection in selections:
-            is_alike = selection.labels[:, None] == labels
-            allowed = is_alike & (selection.ids[:, None] != ids) if is_positive else ~is_alike
-            if allowed.any():
-                selection.offer(ids, selection.residues.products(residues), allowed)
+            offer(selection, ids, labels, residues)
     return pa.concat_tables(selection.result() for selection in selections)
 
 
+def _offer_alike(anchors: _Selection, ids: np.ndarray, labels: np.ndarray, rows: Residues) -> None:
+    """Anchors come sorted by label, so only the rows in their range of labels are multiplied."""
+    if len(near := np.flatnonzero((labels >= anchors.labels[0]) & (labels <= anchors.labels[-1]))):
+        allowed = (anchors.labels[:, None] == labels[near]) & (anchors.ids[:, None] != ids[near])
+        anchors.offer(ids[near], anchors.residues.products(rows, near), allowed)
+
+
+def _offer_unlike(anchors: _Selection, ids: np.ndarray, labels: np.ndarray, rows: Residues) -> None:
+    if (allowed := anchors.labels[:, None] != labels).any():
+        anchors.offer(ids, anchors.residues.products(rows), allowed)
+
+
 def _tiles(
     bands: Bands, label_codes: Callable[[pa.RecordBatch], np.ndarray], width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, Residues]]:

@@ -36,36 +36,40 @@ class Residues:
         self._by_prime = {}
 
     def modulo(self, prime: int) -> np.ndarray:
-        """The remainders nearest to zero, as float32."""
+        """The remainders nearest to zero, as float32. Small components are their own."""
         if prime not in self._by_prime:
-            whole = self.matrix.astype(np.int64) if self.longest < HIGHEST else self.matrix
-            rest = (whole % prime).astype(np.float32)
-            self._by_prime[prime] = np.where(rest > prime // 2, rest - prime, rest)
+            rest = self.matrix
+            if self.longest > prime // 2:
+                rest = (rest.astype(np.int64) if self.longest < HIGHEST else rest) % prime
+                rest = np.where(rest > prime // 2, rest - prime, rest)
+            self._by_prime[prime] = rest.astype(np.float32)
         return self._by_prime[prime]
 
-    def products(self, other: "Residues") -> np.ndarray:
-        """Each row's product with each row of ``other``, clipped to 64 bits.
+    def products(self, other: "Residues", rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Each row's product with each of the ``rows`` of ``other``, clipped to 64 bits.
 
         The scores are put together from their remainders digit by digit (Garner, 1959).
         """
         primes = primes_for(self.longest * other.longest, self.matrix.shape[1])
         span = math.prod(primes)
         number = np.int32 if span < 2**31 else np.int64 if span < 2**63 else object
-        scores, modulus = self._remainders(other, primes[0]).astype(number), primes[0]
-        for prime in primes[1:]:
-            lacking = self._remainders(other, prime) - _remainder(scores, prime).astype(np.int32)
+        remainders = (_product_modulo(self.modulo(it), other.modulo(it)[rows], it) for it in primes)
+        scores, modulus = next(remainders).astype(number), primes[0]
+        for prime, wanted in zip(primes[1:], remainders):
+            lacking = wanted - _remainder(scores, prime).astype(np.int32)
             scores += _remainder(lacking * pow(modulus, -1, prime), prime).astype(number) * modulus
             modulus *= prime
         scores -= (scores > span // 2).astype(number) * span
         return (scores.clip(LOWEST, HIGHEST) if number is object else scores).astype(np.int64)
 
-    def _remainders(self, other: "Residues", prime: int) -> np.ndarray:
-        left, right, total = self.modulo(prime), other.modulo(prime), 0
-        for start in range(0, left.shape[1], _COLUMNS_AT_ONCE):
-            columns = slice(start, start + _COLUMNS_AT_ONCE)
-            product = left[:, columns] @ right[:, columns].T
-            total = _remainder(product.astype(np.int32) + total, prime)
-        return total
+
+def _product_modulo(left: np.ndarray, right: np.ndarray, prime: int) -> np.ndarray:
+    total = 0
+    for start in range(0, left.shape[1], _COLUMNS_AT_ONCE):
+        columns = slice(start, start + _COLUMNS_AT_ONCE)
+        product = left[:, columns] @ right[:, columns].T
+        total = _remainder(product.astype(np.int32) + total, prime)
+    return total
 
 
 def _remainder(values: np.ndarray, prime: int) -> np.ndarray:
