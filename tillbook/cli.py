@@ -80,6 +80,7 @@ def check_backfill(spark: SparkSession, args: Arguments) -> None:
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the upload files of some stored months again."""
     ledger = _ledger(spark, args)
+    ledger.failed_proofs.require_none()
     months = ledger.journal.read_partitions(args.periods)
     write_upload_files(months, ledger.upload_folder, args.rules.upload)
 
@@ -222,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         "--resume": {"action": "store_true", "help": "finish a stopped or failed run"},
         "--first": {"type": date.fromisoformat, "help": "the first night to take"},
         "--last": {"type": date.fromisoformat, "help": "the last night to take"},
-        "--night": {"required": True, "type": date.fromisoformat, "help": "the last night to count"},
+        "--night": {"required": True, "type": date.fromisoformat, "help": "the last night taken"},
         "--handover-id": {"required": True, "help": "names the folder of the files"},
         "--nights": {
             "required": True,

@@ -58,6 +58,7 @@ def handover_folder(ledger: Ledger, handover_id: str) -> str:
 
 
 def _store(ledger: Ledger, handover_id: str, periods: Collection[str]) -> None:
+    ledger.failed_proofs.require_none()
     spark, table = ledger.spark, ledger.handed_over
     filesystem.write_note(spark, _note(ledger, _BEGUN, handover_id), json.dumps(sorted(periods)))
     with scratch_scope(spark):

@@ -71,9 +71,12 @@ def withdraw_batches(
     with scratch_scope(ledger.spark):
         undone = materialize(ledger.journal.read_near(days).where(is_withdrawn))
         _mark_withdrawn(ledger, undone, ledger.history.read_near(days).where(is_withdrawn))
+        if failed := ledger.failed_proofs.batches() & set(batch_ids):
+            undone = materialize(stack(undone, _lost_days(ledger, failed)))
         if not undone.isEmpty():
             restored = materialize(_versions_before(ledger, undone))
             ledger.store_days(JOB, restored, restored, dropped=undone)
+    ledger.failed_proofs.settle(batch_ids)
 
     # All that follows is read from the tables, whichever attempt has changed them.
     outcomes = materialize(_outcomes(ledger, ledger.history.read_near(days).where(is_withdrawn)))
@@ -93,6 +96,13 @@ def _mark_withdrawn(ledger: Ledger, in_force: DataFrame, in_history: DataFrame)
         ledger.history.replace(versions, keys=versions)
 
 
+def _lost_days(ledger: Ledger, batch_ids: Collection[str]) -> DataFrame:
+    """The days that the batches set out to write, but that have no rows in the journal."""
+    days = ledger.days_of(batch_ids)
+    stored = ledger.journal.read_near(days).select(*SITE_DAY).distinct()
+    return lookup(days, stored, SITE_DAY, "anti", spread_by=["batch_id"])
+
+
 def _standing_history(ledger: Ledger, days: DataFrame) -> DataFrame:
     return ledger.history.read_matching(days.select(*SITE_DAY)).where(~F.col("is_withdrawn"))
 

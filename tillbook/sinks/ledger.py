@@ -32,6 +32,7 @@ from tillbook.schemas import (
     schema_of,
 )
 from tillbook.sinks.change_log import ChangeLog, differing_months
+from tillbook.sinks.failed_proofs import FailedProofs
 from tillbook.sinks.table import BUCKET, BatchTable, KeyedTable, Layout
 
 # Besides the journal's own columns, each row records the batch and the delivery that posted it.
@@ -113,6 +114,7 @@ class Ledger:
         )
         self.batch_days = BatchTable(spark, f"{root}/batch_days", BATCH_DAYS, SITE_DAY)
         self.changes = ChangeLog(spark, f"{root}/changes", self.days_of)
+        self.failed_proofs = FailedProofs(spark, f"{root}/failed_proofs")
         self._indexed_note = f"{self.batch_days.path}/_complete"
         self.upload_folder = f"{root}/upload"
         self.withdrawn_folder = f"{root}/withdrawn_uploads"
