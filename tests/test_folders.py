@@ -9,7 +9,7 @@ from tests.support.frames import frame, note_listings, rows, settings, write_fol
 from tillbook.plans.refresh import check_upload_files
 from tillbook.schemas import JOURNAL, LONG, TEXT, schema_of
 from tillbook.sinks.upload_files import list_upload_files, read_upload_records, write_upload_files
-from tillbook.sources.folder import Folder, list_files, packed_by_size
+from tillbook.sources.folder import Folder, list_files, packed_by_size, read_text_lines
 
 PERIODS = [f"2017-{month:02}" for month in range(1, 13)]
 
@@ -61,3 +61,16 @@ def test_a_very_large_file_gets_its_own_task_and_no_other_task_gets_much(spark):
         by_task[task].append(size)
     assert [by_task.pop(0), by_task.pop(1)] == [[90 << 20], [share]]
     assert sum(map(len, by_task.values())) == 2000 and max(map(sum, by_task.values())) < 2 * share
+
+
+def test_a_large_file_of_any_name_is_read_by_many_tasks_and_each_line_once(spark, tmp_path):
+    lines = [b"x" * length for length in (4, 7, 0, 0, 5, 30, 1, 8, 2)]
+    names = ["_first.csv", ".second.csv", "12:30 100%.csv"]
+    content = "\N{BOM}".encode() + b"\n".join(lines)
+    folder = Folder(write_folder(tmp_path, dict.fromkeys(names, content)))
+    found = read_text_lines(list_files(spark, folder), folder, split_bytes=8)
+    found = found.withColumn("task", F.spark_partition_id()).collect()
+    for name in names:
+        own = sorted((it for it in found if it.file_path == name), key=lambda it: it.split_start)
+        assert [it.line for it in own] == lines
+        assert len({it.task for it in own}) > 2

@@ -21,11 +21,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def as_url(spark: SparkSession, path: str) -> str:
-    """``path`` percent-encoded the way Spark reports the files that it reads."""
-    return hadoop_path(spark, path)[1].toUri().toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)

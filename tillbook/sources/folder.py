@@ -7,12 +7,15 @@ and where subfolders count, each is listed by a task of its own. The files are t
 into the tasks that read them.
 """
 
+import codecs
+import io
 import itertools
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +29,6 @@ from tillbook.session import byte_setting
 
 LOCK_FILE_PREFIX = "~$"
 UNFINISHED_SUFFIX = ".tillbook-part"
-NAME_SPARK_SKIPS = r"(^|/)[_.]|:|\._COPYING_$"
 
 _LISTING = schema_of(file_path=TEXT, size_bytes=LONG, modified_at=MOMENT)
 _FILES_PER_BATCH = 10_000
@@ -133,26 +135,37 @@ def packed_by_size(files: DataFrame) -> DataFrame:
     return files.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
-def read_text_lines(spark: SparkSession, folder: Folder, file_paths: Sequence[str]) -> DataFrame:
-    """The bytes of each LF-separated ``line`` of some large files, each read by many tasks.
+def read_text_lines(files: DataFrame, folder: Folder, split_bytes: int) -> DataFrame:
+    """The bytes of each LF-separated ``line`` of some large files, rows of a written listing.
 
-    ``file_id`` and ``split_start`` name the split that a line is in. No name may be one that Spark
-    skips.
+    Splits of ``split_bytes`` are dealt out to as many tasks. Each gives the lines that begin in it,
+    in order, with its ``file_path`` and ``split_start``. A byte order mark is dropped.
     """
-    root = filesystem.qualified(spark, folder.path).rstrip("/")
-    paths = [filesystem.literal_glob(f"{root}/{file_path}") for file_path in file_paths]
-    after_root = len(filesystem.as_url(spark, root).encode()) + 2
-    url_bytes = F.col("_metadata.file_path").cast("binary")
-    return spark.read.text(paths, lineSep="\n").select(
-        F.substr(url_bytes, F.lit(after_root)).cast("string").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").cast("binary").alias("line"),
-    )
-
-
-def path_of_file_id(file_id: Column) -> Column:
-    """The path within the folder. An id is that path percent-encoded, as Spark reports it."""
-    return F.url_decode(F.replace(file_id, F.lit("+"), F.lit("%2B")))
+    root = filesystem.qualified(files.sparkSession, folder.path)
+    starts = F.sequence(F.lit(0), F.col("size_bytes"), F.lit(split_bytes))
+    splits = files.select("file_path", F.explode(starts).alias("split_start"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = filesystem.arrow_path(root)
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            file_path, start = split.values()
+            with io.BufferedReader(file_system.open_input_file(f"{base}/{file_path}")) as stream:
+                for lines in _lines_beginning(stream, start, start + split_bytes):
+                    repeated = {name: pa.repeat(it, len(lines)) for name, it in split.items()}
+                    yield pa.record_batch(repeated | {"line": lines})
+
+    tasks = splits.repartition(max(splits.count(), 1))
+    return tasks.mapInArrow(read, schema_of(splits.schema, line=BYTES))
+
+
+def _lines_beginning(stream: io.BufferedReader, start: int, end: int) -> Iterator[pa.Array]:
+    if start:
+        stream.seek(start - 1)
+        stream.readline()
+    while (at := stream.tell()) < end and (text := stream.read(min(end - at, _BYTES_PER_BATCH))):
+        text += b"" if text.endswith(b"\n") else stream.readline()
+        text = text if at else text.removeprefix(codecs.BOM_UTF8)
+        yield compute.split_pattern(pa.array([text.removesuffix(b"\n")]), b"\n").flatten()
 
 
 def _files_that_count(entries: DataFrame, folder: Folder) -> DataFrame:
