@@ -64,8 +64,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
     all rows together would suit one task, and for a stream, whose rows are yet to come.
     """
     spark = rows.sparkSession
-    task_bytes = byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    if rows.isStreaming or _source_bytes(rows) * _INFLATION <= task_bytes:
+    if rows.isStreaming or suits_one_task(rows):
         return {}
     sizes = F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS)
     frequent = F.call_function("approx_top_k", _key_hash(key), *sizes)
@@ -74,6 +73,12 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
     return {item: count / share for item, count in top if count > share}
 
 
+def suits_one_task(rows: DataFrame) -> bool:
+    """Whether the sources of ``rows`` are so small that it is not worth planning their shuffle."""
+    task_bytes = byte_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return _source_bytes(rows) * _INFLATION <= task_bytes
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -1,14 +1,19 @@
 """What a general ledger must still book in order to agree with the journal."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import stack
-from tillbook.distributed.running import number_rows
+from tillbook.distributed.running import number_rows, split_off_large
+from tillbook.distributed.scratch import materialize
+from tillbook.distributed.selective import screen
+from tillbook.functions.checksums import row_hash
 from tillbook.operators.upload import JOURNAL_ORDER
 from tillbook.schemas import MONEY, SITE_MONTH
 
 _WITHIN_MONTH = (*JOURNAL_ORDER, "site_id", "gl_account", "item_name")
+_ENTRY = (*SITE_MONTH, *_WITHIN_MONTH)
+_DAY = (*SITE_MONTH, "business_date")
 
 
 def amendments(journal: DataFrame, booked: DataFrame) -> DataFrame:
@@ -18,10 +23,28 @@ def amendments(journal: DataFrame, booked: DataFrame) -> DataFrame:
     gives a reversal on its old account and an entry on its new one, and a day that has left the
     journal is reversed whole. ``line_no`` counts each site's month from 1, missing codes first.
     """
-    gaps = (
-        stack(journal, booked.withColumn("amount", -F.col("amount")))
-        .groupBy(*SITE_MONTH, *_WITHIN_MONTH)
-        .agg(F.sum("amount").cast(MONEY).alias("amount"))
-        .where(F.col("amount") != 0)
-    )
-    return number_rows(gaps, "line_no", SITE_MONTH, _WITHIN_MONTH)
+    signed = stack(journal, booked.withColumn("amount", -F.col("amount"))).select(*_ENTRY, "amount")
+    if not booked.isEmpty():
+        signed = materialize(screen(signed, _changed_days(signed), _DAY)[0])
+    ordinary, large = split_off_large(signed, SITE_MONTH, spread_by=_WITHIN_MONTH)
+    # One shuffle by month serves both the sums and the numbering.
+    line_no = F.row_number().over(Window.partitionBy(*SITE_MONTH).orderBy(*_WITHIN_MONTH))
+    entries = _gaps(ordinary.repartition(*SITE_MONTH)).withColumn("line_no", line_no.cast("long"))
+    if large is None:
+        return entries
+    return stack(entries, number_rows(_gaps(large), "line_no", SITE_MONTH, _WITHIN_MONTH))
+
+
+def _gaps(signed: DataFrame) -> DataFrame:
+    nets = signed.groupBy(*_ENTRY).agg(F.sum("amount").cast(MONEY).alias("amount"))
+    return nets.where(F.col("amount") != 0)
+
+
+def _changed_days(signed: DataFrame) -> DataFrame:
+    """The days whose amounts, each weighted by the 64-bit hash of its entry, do not cancel out.
+
+    A day whose checksum overflows counts as changed.
+    """
+    weighted = F.col("amount") * row_hash(*_WITHIN_MONTH).cast("decimal(19,0)")
+    days = signed.groupBy(*_DAY).agg(F.try_sum(weighted).alias("checksum"))
+    return materialize(days.where(~F.col("checksum").eqNullSafe(0)).select(*_DAY))

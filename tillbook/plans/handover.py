@@ -60,11 +60,17 @@ def handover_folder(ledger: Ledger, handover_id: str) -> str:
 def _store(ledger: Ledger, handover_id: str, periods: Collection[str]) -> None:
     ledger.failed_proofs.require_none()
     spark, table = ledger.spark, ledger.handed_over
+    was_begun = handover_id in _handovers(ledger, _BEGUN)
     filesystem.write_note(spark, _note(ledger, _BEGUN, handover_id), json.dumps(sorted(periods)))
     with scratch_scope(spark):
         entries = outstanding(ledger, periods).withColumn("batch_id", F.lit(handover_id))
-        earlier_attempt = _entries(ledger, handover_id).select(*table.layout.key).distinct()
-        table.replace(entries, dropped=materialize(earlier_attempt))
+        if table.is_empty() and not was_begun:
+            # The first handover holds whole months, and they come evenly spread over the tasks.
+            table.expect_buckets(ledger.journal.buckets())
+            table.append_in_place(entries)
+        else:
+            earlier_attempt = _entries(ledger, handover_id).select(*table.layout.key).distinct()
+            table.replace(entries, dropped=materialize(earlier_attempt))
     filesystem.write_note(spark, _note(ledger, _STORED, handover_id), "")
 
 

@@ -71,7 +71,11 @@ class KeyedTable:
 
     def expect_names(self, count: int) -> None:
         """Size a new table for so many names, which spares its first write counting them."""
-        self._buckets_if_new = self._buckets_if_new or count // self.layout.names_per_bucket + 1
+        self.expect_buckets(count // self.layout.names_per_bucket + 1)
+
+    def expect_buckets(self, buckets: int) -> None:
+        """Give a new table so many buckets, unless it has been given a number already."""
+        self._buckets_if_new = self._buckets_if_new or buckets
 
     def buckets(self) -> int:
         """The number of buckets. While they are being split, the new number."""
@@ -122,6 +126,15 @@ class KeyedTable:
         self._create_if_absent(rows)
         self._write(self._conform(rows), "append")
 
+    def append_in_place(self, rows: DataFrame) -> None:
+        """Like ``append`` without its shuffle: each task writes a file per partition that it has.
+
+        This is for rows that have just been shuffled. ``compact`` merges any small files.
+        """
+        self.recover()
+        self._create_if_absent(rows)
+        self._write_in_place(self._conform(rows), "append")
+
     def replace(
         self, rows: DataFrame, keys: DataFrame | None = None, dropped: DataFrame | None = None
     ) -> None:
@@ -315,11 +328,13 @@ class KeyedTable:
         return True
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        partition_by = self.layout.partition_by
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        self._write_in_place(rows.hint("rebalance", *self.layout.partition_by), mode)
+
+    def _write_in_place(self, rows: DataFrame, mode: str) -> None:
+        partition_by = self.layout.partition_by
         (
-            rows.hint("rebalance", *partition_by)
-            .sortWithinPartitions(*partition_by, *self.layout.sort_by)
+            rows.sortWithinPartitions(*partition_by, *self.layout.sort_by)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
