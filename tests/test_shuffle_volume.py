@@ -55,3 +55,10 @@ def test_amendments_number_a_large_month_like_an_ordinary_one(journal, monkeypat
     expected = rows(amendments(lines, lines.limit(0)))
     monkeypatch.setattr(running, "LARGE_GROUP_ROWS", 50)
     assert_same_rows(amendments(lines, lines.limit(0)), expected)
+
+
+def test_summarising_the_posted_days_shuffles_no_journal_row(spark, ledger, journal, maps):
+    post_sales(sales_of(journal), ledger.seed(*maps), "one", stop_after="journal")
+    with noting_shuffles(spark, "gl_account") as shuffled:
+        post_sales(sales_of(journal), ledger, "one", stop_after="summary", resume=True)
+    assert sum(shuffled) < 10 and rows(ledger.summary.read(), "amount") == [(2,)] * 2000
