@@ -62,3 +62,12 @@ def test_summarising_the_posted_days_shuffles_no_journal_row(spark, ledger, jour
     with noting_shuffles(spark, "gl_account") as shuffled:
         post_sales(sales_of(journal), ledger, "one", stop_after="summary", resume=True)
     assert sum(shuffled) < 10 and rows(ledger.summary.read(), "amount") == [(2,)] * 2000
+
+
+def test_replacing_many_days_sorts_out_the_stored_rows_without_a_shuffle(spark, ledger, journal):
+    ledger.seed(journal=journal)
+    recoded = journal.where("line_no % 2000 > 0").withColumn("gl_account", F.lit("4100"))
+    with noting_shuffles(spark, "item_name") as shuffled:
+        ledger.journal.replace(recoded, keys=recoded)
+    assert sum(shuffled) == 0
+    assert_same_rows(ledger.read_journal(), recoded.union(journal.where("line_no % 2000 = 0")))
