@@ -71,3 +71,12 @@ def test_replacing_many_days_sorts_out_the_stored_rows_without_a_shuffle(spark,
         ledger.journal.replace(recoded, keys=recoded)
     assert sum(shuffled) == 0
     assert_same_rows(ledger.read_journal(), recoded.union(journal.where("line_no % 2000 = 0")))
+
+
+def test_withdrawing_many_days_restores_them_without_joining_their_rows(spark, ledger, journal):
+    ledger.seed(journal=journal.withColumns({"batch_id": F.lit("wrong"), "amount": F.lit(9)}))
+    ledger.keep_history(journal)
+    with noting_shuffles(spark, "item_name") as shuffled:
+        restored = materialize(rollback._versions_before(ledger, journal))
+    assert sum(shuffled) == 0
+    assert_same_rows(restored.select(*journal.columns), journal)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.distributed.joins import lookup, stack
 from tillbook.distributed.scratch import materialize, scratch_scope
+from tillbook.distributed.selective import filter_by_keys
 from tillbook.functions.money import debit_and_credit_totals
 from tillbook.operators.cleaning import NIGHTLY_PREFIX, is_nightly
 from tillbook.operators.holdback import BATCH_DAY
@@ -74,6 +75,7 @@ def withdraw_batches(
         if failed := ledger.failed_proofs.batches() & set(batch_ids):
             undone = materialize(stack(undone, _lost_days(ledger, failed)))
         if not undone.isEmpty():
+            undone = materialize(undone.select("period", *SITE_DAY).distinct())
             restored = materialize(_versions_before(ledger, undone))
             ledger.store_days(JOB, restored, restored, dropped=undone)
     ledger.failed_proofs.settle(batch_ids)
@@ -90,7 +92,7 @@ def withdraw_batches(
 
 def _mark_withdrawn(ledger: Ledger, in_force: DataFrame, in_history: DataFrame) -> None:
     replaced = in_history.where(~F.col("is_withdrawn"))
-    replaced = lookup(replaced, in_force.select(*BATCH_DAY).distinct(), BATCH_DAY, "anti")
+    replaced = filter_by_keys(replaced, in_force.select(*BATCH_DAY).distinct(), "anti")
     versions = materialize(stack(in_force, replaced).withColumn("is_withdrawn", F.lit(True)))
     if not versions.isEmpty():
         ledger.history.replace(versions, keys=versions)
@@ -112,7 +114,7 @@ def _versions_before(ledger: Ledger, days: DataFrame) -> DataFrame:
     history = _standing_history(ledger, days)
     versions = number_versions(history.select(*BATCH_DAY, "replaced_at").distinct())
     latest = versions.groupBy(*SITE_DAY).agg(F.max_by("batch_id", "version").alias("batch_id"))
-    return lookup(history, latest, BATCH_DAY, "semi", match_nulls=True)
+    return filter_by_keys(history, latest, match_nulls=True)
 
 
 def _outcomes(ledger: Ledger, withdrawn: DataFrame) -> DataFrame:
