@@ -80,3 +80,14 @@ def test_withdrawing_many_days_restores_them_without_joining_their_rows(spark, l
         restored = materialize(rollback._versions_before(ledger, journal))
     assert sum(shuffled) == 0
     assert_same_rows(restored.select(*journal.columns), journal)
+
+
+def test_ordinary_months_are_numbered_in_one_shuffle_and_large_ones_alike(
+    spark, journal, monkeypatch
+):
+    lines = journal.withColumn("site", F.expr("if(line_no < 90, 'large', site)"))
+    with noting_shuffles(spark, "source_file") as shuffled:
+        numbered = materialize(order_journal(lines))
+    assert shuffled == [4000]
+    monkeypatch.setattr(running, "LARGE_GROUP_ROWS", 50)
+    assert_same_rows(order_journal(lines), numbered)

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.distributed.running import running_line_total
+from tillbook.distributed.joins import stack
+from tillbook.distributed.running import running_line_total, split_off_large
 from tillbook.functions.labels import account_string, accounting_date, line_description
 from tillbook.functions.money import credit, debit
 from tillbook.rules import DEFAULT_RULES, UploadFormat
-from tillbook.schemas import SITE_MONTH
+from tillbook.schemas import LINE_KEY, SITE_MONTH
 
 # A month lists its days in order, and each day its sales lines before its entries. Rows that agree
 # in these columns follow the order of their file.
@@ -17,8 +18,18 @@ JOURNAL_ORDER = ("business_date", "leg")
 
 
 def order_journal(journal: DataFrame) -> DataFrame:
-    """Add ``row_pos``, the position of each row in its site's month."""
-    return running_line_total(journal, "row_pos", F.lit(1), SITE_MONTH, JOURNAL_ORDER)
+    """Add ``row_pos``, the position of each row in its site's month.
+
+    An ordinary month is numbered by one task, and a large one in blocks by many.
+    """
+    ordinary, large = split_off_large(journal, SITE_MONTH, spread_by=LINE_KEY)
+    # Names often begin alike, and the hash spares the sort comparing them.
+    month = Window.partitionBy(F.xxhash64(*SITE_MONTH), *SITE_MONTH)
+    row_pos = F.row_number().over(month.orderBy(*JOURNAL_ORDER, *LINE_KEY))
+    rows = ordinary.withColumn("row_pos", row_pos.cast("long"))
+    if large is None:
+        return rows
+    return stack(rows, running_line_total(large, "row_pos", F.lit(1), SITE_MONTH, JOURNAL_ORDER))
 
 
 def format_upload_rows(
