@@ -91,3 +91,12 @@ def test_ordinary_months_are_numbered_in_one_shuffle_and_large_ones_alike(
     assert shuffled == [4000]
     monkeypatch.setattr(running, "LARGE_GROUP_ROWS", 50)
     assert_same_rows(order_journal(lines), numbered)
+
+
+def test_an_earlier_journal_is_rebuilt_without_shuffling_its_rows(spark, ledger, journal):
+    ledger.seed(journal=journal.withColumn("batch_id", F.lit("nightly-2017-04-02")))
+    ledger.keep_history(journal.withColumn("amount", F.lit(9)))
+    with settings(spark, BEYOND_BROADCAST):
+        earlier = journal_as_of(ledger.journal.read(), ledger.history.read(), date(2017, 4, 1))
+        assert shuffles_of(earlier, "item_name") == []
+        assert rows(earlier, "amount") == [(9,)] * 4000

@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.distributed.joins import lookup, stack
+from tillbook.distributed.joins import stack
+from tillbook.distributed.selective import filter_by_keys
 from tillbook.functions.money import debit_and_credit_totals, difference
 from tillbook.operators.cleaning import nightly_batch_date
 from tillbook.operators.holdback import BATCH_DAY
@@ -109,7 +110,8 @@ def journal_as_of(journal: DataFrame, history: DataFrame, last_night: date) -> D
         .agg(F.max_by(F.struct("batch_id", "in_force"), "version").alias("last"))
         .select(*SITE_DAY, "last.*")
     )
-    return lookup(rows, last, last.columns, "semi", match_nulls=True).select(*journal.columns)
+    counted = filter_by_keys(rows, last, per=["batch_id", "in_force"], match_nulls=True)
+    return counted.select(*journal.columns)
 
 
 def without_batches(trail: DataFrame, batch_ids: Collection[str]) -> DataFrame:
