@@ -100,3 +100,12 @@ def test_an_earlier_journal_is_rebuilt_without_shuffling_its_rows(spark, ledger,
         earlier = journal_as_of(ledger.journal.read(), ledger.history.read(), date(2017, 4, 1))
         assert shuffles_of(earlier, "item_name") == []
         assert rows(earlier, "amount") == [(9,)] * 4000
+
+
+def test_reading_many_stored_days_shuffles_none_of_their_rows(spark, ledger, journal):
+    wanted = journal.where("line_no % 2000 > 0")
+    ledger.seed(journal=journal)
+    with settings(spark, BEYOND_BROADCAST):
+        found = ledger.journal.read_matching(wanted.select("site", "business_date"))
+        assert shuffles_of(found, "item_name") == []
+        assert_same_rows(found.select(*journal.columns), wanted)

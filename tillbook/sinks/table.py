@@ -114,8 +114,7 @@ class KeyedTable:
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows of ``read_near`` that agree with a row of ``keys`` in all of its columns."""
-        near, spread_by = self.read_near(keys), self.layout.sort_by
-        return lookup(near, keys.distinct(), keys.columns, "semi", spread_by=spread_by)
+        return self._filter(self.read_near(keys), keys, "semi", match_nulls=False)
 
     def read_with_files(self) -> DataFrame:
         """The rows of a written table as they lie, blank ones too, with ``BUCKET`` and ``file``."""
