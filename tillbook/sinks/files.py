@@ -32,14 +32,9 @@ def write_files(
     One task sorts each file, so this is for files of bounded size. Only the first chunk of a file
     needs to carry its ``file_path``.
     """
-    root = _made_folder(chunks, folder)
-
-    def write(batches: Batches) -> None:
-        file_system, base = filesystem.arrow_path(root)
-        for file_path, contents in _contents_by_file(batches):
-            _publish(file_system, _within(base, file_path), contents)
-
-    _for_each_task(_in_order(chunks.repartition(*per), [*per, *order]), write)
+    # Names often begin alike, and the hash spares the sort comparing them.
+    by_file = chunks.withColumn("_file_hash", F.xxhash64(*per)).repartition(*per)
+    _write_in_turn(_in_order(by_file, ["_file_hash", *per, *order]), folder)
 
 
 def write_large_files(
@@ -102,8 +97,31 @@ def move_files(files: DataFrame, folder: str, new_home: str) -> None:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Restore a folder from a table with one row of ``file_path`` and ``file_bytes`` per file."""
-    write_files(archive.select("file_path", F.col("file_bytes").alias("content")), folder)
+    """Restore a folder from a table with one row of ``file_path`` and ``file_bytes`` per file.
+
+    A large file reaches the Python process that writes it in pieces, never whole.
+    """
+    files = archive.select("file_path", F.col("file_bytes").alias("content"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(_COPY_BYTES))
+    piece = F.substr("content", F.col("start"), F.lit(_COPY_BYTES))
+    pieces = (
+        _in_order(files.repartition("file_path"), ["file_path"])
+        .withColumn("start", F.explode(starts))
+        .select("file_path", piece.alias("content"))
+    )
+    _write_in_turn(pieces, folder)
+
+
+def _write_in_turn(chunks: DataFrame, folder: str) -> None:
+    """Write files whose chunks already follow one another within a task."""
+    root = _made_folder(chunks, folder)
+
+    def write(batches: Batches) -> None:
+        file_system, base = filesystem.arrow_path(root)
+        for file_path, contents in _contents_by_file(batches):
+            _publish(file_system, _within(base, file_path), contents)
+
+    _for_each_task(chunks, write)
 
 
 def _made_folder(rows: DataFrame, folder: str) -> str:
