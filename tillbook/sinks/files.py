@@ -9,6 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import compute
 from pyarrow.fs import FileSystem
@@ -178,12 +179,16 @@ def _contents_by_file(batches: Batches) -> Iterator[tuple[str, Iterator[pa.Buffe
 
 
 def _runs_of_bytes(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each file's path with its share of each batch, joined without a loop over the chunks."""
+    """Each file's path with its share of each batch, whose chunks lie end to end in its buffer."""
     file_path = None
     for batch in batches:
         paths, contents = compute.run_end_encode(batch["file_path"]), batch["content"]
-        runs = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], contents)
-        joined = compute.binary_join(runs, pa.scalar(b"", contents.type))
-        for named, run in zip(paths.values.to_pylist(), joined):
+        if contents.null_count:
+            raise ValueError("the content of a file is null")
+        contents = contents.cast(pa.large_binary())
+        _, offsets, data = contents.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[contents.offset :]
+        bounds = offsets[[0, *paths.run_ends.to_pylist()]].tolist()
+        for named, (start, end) in zip(paths.values.to_pylist(), itertools.pairwise(bounds)):
             file_path = file_path if named is None else named
-            yield file_path, run.as_buffer()
+            yield file_path, data[start:end]
