@@ -109,3 +109,12 @@ def test_reading_many_stored_days_shuffles_none_of_their_rows(spark, ledger, jou
         found = ledger.journal.read_matching(wanted.select("site", "business_date"))
         assert shuffles_of(found, "item_name") == []
         assert_same_rows(found.select(*journal.columns), wanted)
+
+
+def test_splitting_buckets_finds_the_emptied_folders_without_joining_rows(spark, ledger, journal):
+    ledger.seed(journal=journal)
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with noting_shuffles(spark, "bucket") as shuffled, settings(spark, no_broadcast):
+        ledger.journal.split_buckets(4)
+    assert sum(shuffled) < 50
+    assert_same_rows(ledger.read_journal(), journal)

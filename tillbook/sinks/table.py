@@ -219,8 +219,8 @@ class KeyedTable:
         stored, names = self._scan_partitions(partitions), self.layout.schema.names
         checksum, columns = stored.agg(rows_checksum(*names)).first(), self.layout.partition_by
         moved = self._conform(stored)
-        blanks = stored.select(*columns).subtract(moved.select(*columns))
-        with self._backed_up(stack(moved, blanks)) as copy:
+        old, new = (rows.select(*columns).distinct() for rows in (stored, moved))
+        with self._backed_up(stack(moved, old.exceptAll(new))) as copy:
             self._write(copy, "overwrite")
             if self._scan_partitions(partitions).agg(rows_checksum(*names)).first() != checksum:
                 raise OSError(f"rows of {self.path} changed while they were rewritten")
