@@ -118,3 +118,12 @@ def test_splitting_buckets_finds_the_emptied_folders_without_joining_rows(spark,
         ledger.journal.split_buckets(4)
     assert sum(shuffled) < 50
     assert_same_rows(ledger.read_journal(), journal)
+
+
+def test_a_micro_batch_picks_the_newest_versions_without_shuffling_lines(
+    spark, ledger, journal, maps
+):
+    ledger.seed(*maps)
+    with noting_shuffles(spark, "amount") as shuffled:
+        post_latest_days(sales_of(journal), ledger, "stream-1")
+    assert sum(shuffled) == 0 and ledger.read_journal().count() == 4000
