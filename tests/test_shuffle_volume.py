@@ -111,6 +111,16 @@ def test_reading_many_stored_days_shuffles_none_of_their_rows(spark, ledger, jou
         assert_same_rows(found.select(*journal.columns), wanted)
 
 
+def test_a_posting_shuffles_only_the_lines_of_days_that_were_sent_again(spark, maps):
+    first = sales_of(wide_journal(spark, sites=10_000)).withColumn("batch_id", F.lit("1"))
+    again = first.where("line_no % 10 = 0").withColumn("batch_id", F.lit("2"))
+    posting = Posting.of(first.union(again), *maps)
+    with noting_shuffles(spark, "amount") as shuffled:
+        posted, superseded = map(materialize, (posting.journal(), posting.superseded_journal()))
+    assert (posted.count(), superseded.count()) == (20_000, 2000)
+    assert 0 < sum(shuffled) < 5000
+
+
 def test_splitting_buckets_finds_the_emptied_folders_without_joining_rows(spark, ledger, journal):
     ledger.seed(journal=journal)
     no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
